@@ -14,7 +14,9 @@ from carrierlake.functions.text import clean_field
 from carrierlake.operators import ledger as L
 from carrierlake.operators import registry as R
 from carrierlake.operators import reports as P
-from carrierlake.plans.stored_tables_sql import STORED_TABLES_SQL
+from carrierlake.functions.taxid import FIRST_CHECK_WEIGHTS, SECOND_CHECK_WEIGHTS
+from carrierlake.plans.stored_tables_sql import (MISSING_TOKENS_SQL, REGISTRY_COLUMNS, STORED_TABLES_SQL,
+                                                cents_sql, clean_sql, date_sql, sanitize_sql)
 from carrierlake.sources.tables import raw_ledger_lines, raw_registry
 
 
@@ -267,3 +269,162 @@ SELECT file_name, line_no, entity_id, entity_id NOT IN (SELECT entity_id FROM re
 FROM accepted
 """
 SURROGATE_ID_KEYS_SQL = STORED_TABLES_SQL + "SELECT file_name, line_no FROM ledger"
+ORPHAN_REPORT_SQL = STORED_TABLES_SQL + f"""
+, older AS (
+  SELECT DISTINCT {clean_sql('entity_id')} AS entity_id FROM carrier_registry
+  WHERE snapshot_date <> (SELECT max(snapshot_date) FROM carrier_registry)
+)
+SELECT a.entity_id, count(*) AS n_lines,
+       CAST(sum(closing - opening) AS DECIMAL(26,2)) AS total_movement,
+       min(yr) AS first_yr, max(yr) AS last_yr,
+       bool_or(o.entity_id IS NOT NULL) AS in_older_snapshot
+FROM accepted a LEFT JOIN older o USING (entity_id)
+WHERE a.entity_id NOT IN (SELECT entity_id FROM reg_ids)
+GROUP BY a.entity_id
+"""
+
+
+def _present_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} <> '' AND {c} NOT IN ({MISSING_TOKENS_SQL}))"
+
+
+LOAD_REPORT_SQL = STORED_TABLES_SQL + f"""
+, d AS (SELECT DISTINCT ON (file_name, landed_at, line_no) * FROM ledger_lines),
+per AS (
+  SELECT file_name, landed_at, count(*) AS n_rows, count(extra_field) AS n_corrupt,
+    count(*) FILTER (WHERE ({_present_sql('entry_date')} AND {date_sql(clean_sql('entry_date'))} IS NULL)
+        OR ({_present_sql('opening')} AND {cents_sql('opening')} IS NULL)
+        OR ({_present_sql('closing')} AND {cents_sql('closing')} IS NULL)) AS n_coerced,
+    count(*) FILTER (WHERE substr({clean_sql('entity_id')}, 1, 20) NOT IN (SELECT entity_id FROM reg_ids)) AS n_orphans
+  FROM d GROUP BY 1, 2
+)
+SELECT file_name, landed_at, n_rows, n_corrupt, n_coerced, n_orphans,
+  CASE WHEN NOT regexp_full_match(file_name, '[1-4]T[0-9]{{4}}.*\\.csv') THEN 'ignored'
+       WHEN landed_at < max(landed_at) OVER (PARTITION BY file_name) THEN 'superseded'
+       WHEN n_corrupt > 0 THEN 'rejected' ELSE 'loaded' END AS status
+FROM per
+"""
+PERIOD_FILES_UNION_SQL = """
+SELECT * FROM ledger_lines WHERE regexp_full_match(file_name, '[1-4]T[0-9]{4}.*\\.csv')
+"""
+PERIOD_FROM_FILENAME_SQL = """
+SELECT file_name,
+  CASE WHEN regexp_full_match(file_name, '[1-4]T[0-9]{4}.*\\.csv') THEN CAST(substr(file_name, 3, 4) AS INTEGER) END AS yr,
+  CASE WHEN regexp_full_match(file_name, '[1-4]T[0-9]{4}.*\\.csv') THEN CAST(substr(file_name, 1, 1) AS INTEGER) END AS qtr
+FROM (SELECT DISTINCT file_name FROM ledger_lines)
+"""
+LEDGER_DEDUP_SQL = """
+SELECT file_name, line_no, landed_at, entry_date, entity_id, account_code, description, opening,
+       closing, extra_field, count(*) AS copies
+FROM ledger_lines GROUP BY ALL
+"""
+CONFORM_SCHEMA_SQL = f"""
+SELECT file_name, line_no, landed_at,
+  {date_sql(clean_sql('entry_date'))} AS entry_date,
+  substr({clean_sql('entity_id')}, 1, 20) AS entity_id,
+  substr({clean_sql('account_code')}, 1, 20) AS account_code,
+  substr({clean_sql('description')}, 1, 255) AS description,
+  coalesce({cents_sql('opening')}, CAST(0 AS DECIMAL(15,2))) AS opening,
+  coalesce({cents_sql('closing')}, CAST(0 AS DECIMAL(15,2))) AS closing,
+  list_filter([
+    CASE WHEN {_present_sql('entry_date')} AND {date_sql(clean_sql('entry_date'))} IS NULL THEN 'entry_date' END,
+    CASE WHEN {_present_sql('entity_id')} AND length({clean_sql('entity_id')}) > 20 THEN 'entity_id' END,
+    CASE WHEN {_present_sql('account_code')} AND length({clean_sql('account_code')}) > 20 THEN 'account_code' END,
+    CASE WHEN {_present_sql('description')} AND length({clean_sql('description')}) > 255 THEN 'description' END,
+    CASE WHEN {_present_sql('opening')} AND {cents_sql('opening')} IS NULL THEN 'opening' END,
+    CASE WHEN {_present_sql('closing')} AND {cents_sql('closing')} IS NULL THEN 'closing' END
+  ], lambda x: x IS NOT NULL) AS issues
+FROM ledger_lines
+"""
+
+
+def _decimal_comma_sql(c: str) -> str:
+    t = f"replace(trim({c}), '.', '')"
+    return (f"CASE WHEN regexp_full_match({t}, '-?([0-9]+(,[0-9]*)?|,[0-9]+)') "
+            f"THEN TRY_CAST(replace({t}, ',', '.') AS DECIMAL(15,2)) END")
+
+
+PARSE_MONEY_SQL = f"""
+SELECT file_name, line_no, landed_at,
+  {cents_sql('opening')} AS opening, {cents_sql('closing')} AS closing,
+  {_decimal_comma_sql('opening')} AS opening_dc, {_decimal_comma_sql('closing')} AS closing_dc
+FROM ledger_lines
+"""
+RESTATEMENT_DIFF_SQL = """
+WITH dl AS (SELECT DISTINCT file_name, landed_at FROM ledger_lines),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC) AS k,
+         count(*) OVER (PARTITION BY file_name) AS n FROM dl
+),
+rows AS (
+  SELECT DISTINCT ON (l.file_name, l.landed_at, l.line_no) l.*, r.k
+  FROM ledger_lines l JOIN ranked r USING (file_name, landed_at) WHERE r.n >= 2 AND r.k <= 2
+),
+nw AS (SELECT * FROM rows WHERE k = 1), od AS (SELECT * FROM rows WHERE k = 2)
+SELECT coalesce(nw.file_name, od.file_name) AS file_name, coalesce(nw.line_no, od.line_no) AS line_no,
+  CASE WHEN od.line_no IS NULL THEN 'added' WHEN nw.line_no IS NULL THEN 'removed' ELSE 'changed' END AS status,
+  od.closing AS old_closing, nw.closing AS new_closing
+FROM nw FULL OUTER JOIN od ON nw.file_name = od.file_name AND nw.line_no = od.line_no
+WHERE od.line_no IS NULL OR nw.line_no IS NULL
+   OR nw.entry_date IS DISTINCT FROM od.entry_date OR nw.entity_id IS DISTINCT FROM od.entity_id
+   OR nw.account_code IS DISTINCT FROM od.account_code OR nw.description IS DISTINCT FROM od.description
+   OR nw.opening IS DISTINCT FROM od.opening OR nw.closing IS DISTINCT FROM od.closing
+   OR nw.extra_field IS DISTINCT FROM od.extra_field
+"""
+SANITIZE_TABLE_SQL = "SELECT " + ", ".join(
+    f"{sanitize_sql(c)} AS {c}" for c in REGISTRY_COLUMNS) + ", snapshot_date FROM carrier_registry"
+KEY_VIOLATIONS_SQL = f"""
+SELECT snapshot_date, {clean_sql('entity_id')} AS entity_id, count(*) AS n
+FROM carrier_registry GROUP BY 1, 2 HAVING {clean_sql('entity_id')} = '' OR count(*) > 1
+"""
+DUPLICATE_NAMES_SQL = STORED_TABLES_SQL + """
+SELECT lower(legal_name) AS name_key, min(legal_name) AS legal_name,
+       count(DISTINCT entity_id) AS n_operators, list_sort(list(DISTINCT entity_id)) AS entity_ids
+FROM registry GROUP BY 1 HAVING count(DISTINCT entity_id) >= 2
+"""
+
+
+def _check_sql(weights: tuple[int, ...]) -> str:
+    total = " + ".join(f"CAST(substr(tax_id, {i + 1}, 1) AS INTEGER) * {w}"
+                       for i, w in enumerate(weights))
+    return f"(CASE WHEN ({total}) % 11 < 2 THEN 0 ELSE 11 - ({total}) % 11 END)"
+
+
+TAX_ID_VALIDATION_SQL = STORED_TABLES_SQL + f"""
+, sharing AS (
+  SELECT tax_id, count(DISTINCT entity_id) AS n FROM registry WHERE tax_id <> '' GROUP BY 1
+)
+SELECT entity_id, tax_id,
+  CASE WHEN tax_id = '' THEN 'missing'
+       WHEN NOT regexp_full_match(tax_id, '[0-9]+') THEN 'bad_format'
+       WHEN length(tax_id) <> 14 THEN 'bad_length'
+       WHEN {_check_sql(FIRST_CHECK_WEIGHTS)} <> CAST(substr(tax_id, 13, 1) AS INTEGER)
+         OR {_check_sql(SECOND_CHECK_WEIGHTS)} <> CAST(substr(tax_id, 14, 1) AS INTEGER)
+       THEN 'bad_check' ELSE 'valid' END AS status,
+  coalesce(s.n, 0) AS n_sharing
+FROM registry LEFT JOIN sharing s USING (tax_id)
+"""
+_CLEAN_ALL = ", ".join(f"{clean_sql(c)} AS {c}" for c in REGISTRY_COLUMNS)
+_ATTRS = [c for c in REGISTRY_COLUMNS if c != "entity_id"]
+REGISTRY_CHANGES_SQL = f"""
+WITH c AS (SELECT DISTINCT {_CLEAN_ALL}, snapshot_date FROM carrier_registry),
+ok AS (SELECT * FROM c QUALIFY count(*) OVER (PARTITION BY snapshot_date, entity_id) = 1),
+dates AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date
+          FROM (SELECT DISTINCT snapshot_date FROM carrier_registry)),
+pairs AS (SELECT * FROM dates WHERE prev_date IS NOT NULL),
+cur AS (SELECT ok.* FROM ok JOIN pairs USING (snapshot_date)),
+prv AS (SELECT p.snapshot_date AS next_date, ok.* EXCLUDE (snapshot_date)
+        FROM ok JOIN pairs p ON ok.snapshot_date = p.prev_date),
+j AS (
+  SELECT coalesce(cur.snapshot_date, prv.next_date) AS snapshot_date,
+         coalesce(cur.entity_id, prv.entity_id) AS entity_id,
+         cur.entity_id IS NULL AS gone, prv.entity_id IS NULL AS new,
+         list_filter([{", ".join(f"CASE WHEN cur.{c} IS DISTINCT FROM prv.{c} THEN '{c}' END" for c in _ATTRS)}],
+                     lambda x: x IS NOT NULL) AS diff
+  FROM cur FULL OUTER JOIN prv ON cur.snapshot_date = prv.next_date AND cur.entity_id = prv.entity_id
+)
+SELECT snapshot_date, entity_id,
+  CASE WHEN new THEN 'added' WHEN gone THEN 'removed' ELSE 'changed' END AS change,
+  CASE WHEN new OR gone THEN CAST([] AS VARCHAR[]) ELSE diff END AS changed_columns
+FROM j WHERE new OR gone OR len(diff) > 0
+"""

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from carrierlake.functions.text import MISSING_TOKENS
 
-_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+MISSING_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
 
 def clean_sql(expr: str) -> str:
     """Missing token to '', accents stripped, whitelist kept."""
-    return (f"regexp_replace(strip_accents(CASE WHEN {expr} IS NULL OR {expr} IN ({_TOKENS}) "
+    return (f"regexp_replace(strip_accents(CASE WHEN {expr} IS NULL OR {expr} IN ({MISSING_TOKENS_SQL}) "
             f"THEN '' ELSE {expr} END), '[^A-Za-z0-9@._ -]', '', 'g')")
 
 
