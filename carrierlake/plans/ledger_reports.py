@@ -428,3 +428,16 @@ SELECT snapshot_date, entity_id,
   CASE WHEN new OR gone THEN CAST([] AS VARCHAR[]) ELSE diff END AS changed_columns
 FROM j WHERE new OR gone OR len(diff) > 0
 """
+_IDS_CTE = """
+, file_numbers AS (
+  SELECT file_name, row_number() OVER (ORDER BY file_name) AS file_no
+  FROM (SELECT DISTINCT file_name FROM loaded)
+), stored AS (
+  SELECT l.file_name, l.line_no, CAST((f.file_no << 32) + l.line_no AS BIGINT) AS id,
+         l.entry_date, l.entity_id, l.account_code, l.description, l.opening, l.closing, l.yr, l.qtr
+  FROM ledger l JOIN file_numbers f USING (file_name)
+)
+"""
+LEDGER_LOAD_SQL = STORED_TABLES_SQL + _IDS_CTE + "SELECT * FROM stored"
+SURROGATE_ID_SQL = STORED_TABLES_SQL + _IDS_CTE + "SELECT file_name, line_no, id FROM stored"
+REGISTRY_LOAD_SQL = STORED_TABLES_SQL + "SELECT * FROM registry"

@@ -71,3 +71,33 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file://"):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Jobs that run Python inside tasks (archive, fetch, document and ZIP
+    work) call this first. The package is zipped into the shared work folder
+    and handed to ``SparkContext.addPyFile``, which distributes it to every
+    executor. Clusters that install the package on executors lose nothing.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import carrierlake
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(carrierlake.__file__))
+    target = work_dir(spark, "pyfiles").replace("file://", "")
+    archive = os.path.join(target, "carrierlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
