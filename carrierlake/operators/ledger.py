@@ -30,7 +30,11 @@ DELIVERY_KEY = ["file_name", "landed_at"]
 LINE_KEY = ["file_name", "landed_at", "line_no"]
 LEDGER_COLUMNS = ["file_name", "line_no", "id", "entry_date", "entity_id", "account_code",
                   "description", "opening", "closing", "yr", "qtr"]
-# Line numbers share a 64-bit id with a file number: 32 bits each.
+# Bit fields of the 64-bit line id: quarter since FIRST_ID_YEAR, file number
+# within the quarter, line number within the file.
+FIRST_ID_YEAR = 1900
+PERIOD_BITS = 10
+FILE_NO_BITS = 16
 LINE_NO_BITS = 32
 
 
@@ -138,23 +142,32 @@ def parse_money(lines: DataFrame) -> DataFrame:
 
 
 def file_numbers(names: DataFrame) -> DataFrame:
-    """(file_name, file_no): a dense number per distinct file name in name
-    order, computed on the small table of file names (one row per file)."""
-    names = names.select("file_name").distinct()
-    return names.withColumn("file_no", F.row_number().over(Window.orderBy("file_name")))
+    """(file_name, file_no): per reporting quarter, a dense number for each
+    distinct file name in name order, computed on the small table of file
+    names (one row per file)."""
+    names = names.select("file_name").distinct().select(
+        "file_name", period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr"))
+    w = Window.partitionBy("yr", "qtr").orderBy("file_name")
+    return names.select("file_name", F.row_number().over(w).alias("file_no"))
 
 
 def with_line_ids(df: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Add ``id = file_no << 32 | line_no``: unique per (file_name, line_no)
-    and the same on every run over the same file names. A line number outside
-    32 bits fails the job rather than risk a clash."""
-    limit = 1 << LINE_NO_BITS
-    checked = F.when((F.col("line_no") >= 0) & (F.col("line_no") < limit), F.col("line_no")) \
-        .otherwise(F.raise_error(F.lit("line_no outside the 32-bit id range")))
-    return (df.join(numbers, "file_name")
-            .withColumn("id", F.shiftleft(F.col("file_no").cast("bigint"), LINE_NO_BITS)
-                        + checked.cast("bigint"))
-            .drop("file_no"))
+    """Add ``id``: the quarter, the file's number within its quarter and the
+    line number packed into 64 bits (10 + 16 + 32). It is unique per
+    (file_name, line_no), the same on every run over the same file names, and
+    a quarter's ids depend only on that quarter's files, so reloading one
+    quarter never clashes with another. Values outside the fields fail the job
+    rather than risk a clash."""
+    period = (F.col("yr") - FIRST_ID_YEAR) * 4 + (F.col("qtr") - 1)
+    ok = ((F.col("line_no") >= 0) & (F.col("line_no") < (1 << LINE_NO_BITS))
+          & (F.col("file_no") < (1 << FILE_NO_BITS))
+          & (period >= 0) & (period < (1 << PERIOD_BITS)))
+    packed = (F.shiftleft(period.cast("bigint"), FILE_NO_BITS + LINE_NO_BITS)
+              + F.shiftleft(F.col("file_no").cast("bigint"), LINE_NO_BITS)
+              + F.col("line_no").cast("bigint"))
+    checked = F.when(ok, packed).otherwise(
+        F.raise_error(F.lit("ledger line outside the id range (year, files per quarter or line_no)")))
+    return df.join(numbers, "file_name").withColumn("id", checked).drop("file_no")
 
 
 def typed_lines(accepted: DataFrame) -> DataFrame:

@@ -195,3 +195,42 @@ def registry_history(raw: DataFrame) -> DataFrame:
                     F.col("attrs.tax_id").alias("tax_id"),
                     F.col("attrs.city").alias("city"),
                     F.col("attrs.phone").alias("phone")))
+
+
+def company_groups(raw: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Connected components of operators linked by a shared tax-id root (first
+    8 digits of a 14-digit tax id) or a shared lower-cased legal name, in any
+    snapshot. Each operator is linked to its keys, never to every other
+    operator with that key, so a key shared by a third of all operators costs
+    one row per operator. Labels (smallest entity_id) propagate through keys
+    until no label changes; each round checkpoints its labels."""
+    from carrierlake.session import checkpoint_root
+    checkpoint_root(raw.sparkSession)
+    clean = raw.select(clean_field("entity_id").alias("entity_id"),
+                       clean_field("tax_id").alias("tax_id"),
+                       F.lower(clean_field("legal_name")).alias("name_key"))
+    clean = clean.filter(F.col("entity_id") != "")
+    root = F.when(F.col("tax_id").rlike("^[0-9]{14}$"),
+                  F.concat(F.lit("t:"), F.substring("tax_id", 1, 8)))
+    name = F.when(F.col("name_key") != "", F.concat(F.lit("n:"), F.col("name_key")))
+    edges = (clean.select("entity_id", F.explode(F.array_compact(F.array(root, name))).alias("key"))
+             .distinct().checkpoint())
+    labels = clean.select("entity_id").distinct().withColumn("label", F.col("entity_id")) \
+        .checkpoint()
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
+        key_label = (edges.join(labels, "entity_id")
+                     .groupBy("key").agg(F.min("label").alias("key_label")))
+        proposed = (edges.join(key_label, "key").groupBy("entity_id")
+                    .agg(F.min("key_label").alias("proposed")))
+        updated = (labels.join(proposed, "entity_id", "left")
+                   .select("entity_id", F.least("label", F.coalesce("proposed", "label"))
+                           .alias("label"), (F.col("proposed") < F.col("label")).alias("moved"))
+                   .checkpoint())
+        labels = updated.select("entity_id", "label")
+        if updated.filter("moved").isEmpty():
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return (labels.join(sizes, "label")
+            .select("entity_id", F.col("label").alias("group_id"), "group_size"))

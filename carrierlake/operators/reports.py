@@ -177,3 +177,85 @@ def orphan_report(orphans: DataFrame, older_ids: DataFrame) -> DataFrame:
     return (per.join(known, "entity_id", "left")
             .select("entity_id", "n_lines", "total_movement", "first_yr", "last_yr",
                     F.coalesce("_older", F.lit(False)).alias("in_older_snapshot")))
+
+
+def approx_expense_quantiles(series: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per quarter: number of operators and approximate 50th, 90th and 99th
+    percentiles of their movement. ``percentile_approx`` merges per-partition
+    sketches, so its rank error is about n / accuracy and each percentile is
+    one of the input values."""
+    q = F.percentile_approx(F.col("total_expense").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return (series.groupBy("yr", "qtr")
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("p"))
+            .select("yr", "qtr", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"),
+                    F.col("p")[2].alias("p99")))
+
+
+def audit_sample(ledger: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
+    """Each stored line chosen independently with probability ``fraction``.
+    The draw is a hash of (seed, file_name, line_no), so the same seed and
+    input give the same sample however the data is partitioned."""
+    bits = 53
+    draw = (F.xxhash64(F.lit(seed), "file_name", "line_no").bitwiseAND((1 << bits) - 1)
+            .cast("double") / float(1 << bits))
+    return ledger.filter(draw < fraction).select("file_name", "line_no", "yr", "qtr")
+
+
+def expense_forecast(series: DataFrame) -> DataFrame:
+    """Next-quarter movement per operator from a least-squares linear trend
+    over its quarterly history (sums of x, y, xy and x^2 are aggregated, so a
+    long history is never sorted or collected). One quarter of history gives
+    that value as the forecast."""
+    x = quarter_index("yr", "qtr").cast("double")
+    y = F.col("total_expense").cast("double")
+    stats = (series.groupBy("entity_id")
+             .agg(F.count(F.lit(1)).alias("n_quarters"), F.sum(x).alias("sx"),
+                  F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
+                  F.max(quarter_index("yr", "qtr")).alias("last_qi"),
+                  F.max_by("total_expense", quarter_index("yr", "qtr")).alias("last_total")))
+    n = F.col("n_quarters").cast("double")
+    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(denom != 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom) \
+        .otherwise(F.lit(0.0))
+    intercept = (F.col("sy") - slope * F.col("sx")) / n
+    next_qi = F.col("last_qi") + 1
+    forecast = intercept + slope * next_qi.cast("double")
+    return stats.select(
+        "entity_id",
+        F.floor(next_qi / 4).cast("int").alias("yr"),
+        (next_qi % 4 + 1).cast("int").alias("qtr"),
+        "n_quarters", "last_total",
+        slope.alias("trend_per_quarter"),
+        F.round(forecast, 2).alias("forecast"),
+        F.when(F.col("n_quarters") >= 2, "linear_trend").otherwise("last_value").alias("method"))
+
+
+def expense_anomalies(series: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Operator quarters far from the operator's own history or from the other
+    operators in the same quarter, by robust z-scores (median and median
+    absolute deviation, both from approximate percentiles so hot groups are
+    merged from partial sketches)."""
+    v = F.col("total_expense").cast("double")
+    median = F.percentile_approx(v, 0.5, 10000)
+    own = series.groupBy("entity_id").agg(median.alias("own_median"),
+                                          F.count(F.lit(1)).alias("own_n"))
+    peer = series.groupBy("yr", "qtr").agg(median.alias("peer_median"))
+    joined = series.join(own, "entity_id").join(peer, ["yr", "qtr"])
+    own_mad = (joined.groupBy("entity_id")
+               .agg(F.percentile_approx(F.abs(v - F.col("own_median")), 0.5, 10000)
+                    .alias("own_mad")))
+    peer_mad = (joined.groupBy("yr", "qtr")
+                .agg(F.percentile_approx(F.abs(v - F.col("peer_median")), 0.5, 10000)
+                     .alias("peer_mad")))
+    scored = joined.join(own_mad, "entity_id").join(peer_mad, ["yr", "qtr"])
+
+    def score(center: str, spread: str):
+        return F.when(F.col(spread) > 0, (v - F.col(center)) / (F.lit(1.4826) * F.col(spread)))
+
+    own_score = score("own_median", "own_mad")
+    peer_score = score("peer_median", "peer_mad")
+    flagged = ((F.col("own_n") >= 3) & (F.abs(own_score) > threshold)) \
+        | (F.abs(peer_score) > threshold)
+    return scored.select("entity_id", "yr", "qtr", "total_expense",
+                         own_score.alias("own_score"), peer_score.alias("peer_score"),
+                         F.coalesce(flagged, F.lit(False)).alias("is_anomaly"))

@@ -168,6 +168,27 @@ def registry_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.registry_changes(raw_registry(spark, base_dir))
 
 
+def company_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.company_groups(raw_registry(spark, base_dir))
+
+
+def approx_expense_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.approx_expense_quantiles(quarterly_expense_series(spark, base_dir))
+
+
+def ledger_audit_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01,
+                        seed: int = 0) -> DataFrame:
+    return P.audit_sample(stored_ledger(spark, base_dir), fraction, seed)
+
+
+def expense_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.expense_forecast(quarterly_expense_series(spark, base_dir))
+
+
+def expense_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.expense_anomalies(quarterly_expense_series(spark, base_dir))
+
+
 # Reference SQL (DuckDB) for the reports above, over the raw tables as views.
 _PATTERN = P.HOSPITAL_EXPENSE_PATTERN
 
@@ -430,10 +451,12 @@ FROM j WHERE new OR gone OR len(diff) > 0
 """
 _IDS_CTE = """
 , file_numbers AS (
-  SELECT file_name, row_number() OVER (ORDER BY file_name) AS file_no
+  SELECT file_name, row_number() OVER (PARTITION BY substr(file_name, 3, 4), substr(file_name, 1, 1)
+                                       ORDER BY file_name) AS file_no
   FROM (SELECT DISTINCT file_name FROM loaded)
 ), stored AS (
-  SELECT l.file_name, l.line_no, CAST((f.file_no << 32) + l.line_no AS BIGINT) AS id,
+  SELECT l.file_name, l.line_no,
+         CAST((((l.yr - 1900) * 4 + l.qtr - 1)::BIGINT << 48) + (f.file_no::BIGINT << 32) + l.line_no AS BIGINT) AS id,
          l.entry_date, l.entity_id, l.account_code, l.description, l.opening, l.closing, l.yr, l.qtr
   FROM ledger l JOIN file_numbers f USING (file_name)
 )
