@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import sys
 
 import duckdb
 import pytest
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from carrierlake.sources.tables import RAW_TABLES
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
