@@ -15,17 +15,31 @@ LEDGER_ARCHIVE_PATTERN = r"^[1-4]T[0-9]{4}.*\.zip$"
 LEDGER_TEXT_LIMITS = {"entity_id": 20, "account_code": 20, "description": 255}
 
 
+def _digits_only(text: Column) -> Column:
+    return F.translate(text, "0123456789", "") == F.lit("")
+
+
 def parse_date(col: Column | str) -> Column:
-    """A date written ``yyyy-MM-dd`` or ``yyyyMMdd``; anything else is null."""
+    """A date written ``yyyy-MM-dd`` or ``yyyyMMdd``; anything else is null.
+    The shape is checked with plain string functions before parsing."""
     c = F.col(col) if isinstance(col, str) else col
-    dashed = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
-    compact = F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    dashed_shape = ((F.length(c) == 10) & (F.substring(c, 5, 1) == "-")
+                    & (F.substring(c, 8, 1) == "-") & (F.translate(c, "0123456789", "") == "--"))
+    compact_shape = (F.length(c) == 8) & _digits_only(c)
+    dashed = F.when(dashed_shape, F.try_to_date(c, "yyyy-MM-dd"))
+    compact = F.when(compact_shape, F.try_to_date(c, "yyyyMMdd"))
     return F.coalesce(dashed, compact)
 
 
 def is_ledger_file(col: Column | str) -> Column:
+    """``[1-4]T`` + four digits + anything + ``.csv`` (the rule of
+    LEDGER_FILE_PATTERN, written with plain string functions)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.rlike(LEDGER_FILE_PATTERN), F.lit(False))
+    year = F.substring(c, 3, 4)
+    ok = ((F.length(c) >= 10) & F.substring(c, 1, 1).isin("1", "2", "3", "4")
+          & (F.substring(c, 2, 1) == "T") & (F.length(year) == 4) & _digits_only(year)
+          & c.endswith(".csv"))
+    return F.coalesce(ok, F.lit(False))
 
 
 def period_year(col: Column | str) -> Column:

@@ -10,9 +10,15 @@ spreadsheet missing-value tokens. Before storage every text cell is cleaned:
   are deleted, never replaced by a space; case is kept; nothing is trimmed.
 
 Spark has no NFD function, but none is needed: each non-ASCII code point that
-leaves a kept ASCII character after decomposition leaves exactly one, so a
-``translate`` map derived from :mod:`unicodedata` followed by one whitelist
-``regexp_replace`` is exact and stays inside whole-stage code generation.
+leaves a kept ASCII character after decomposition leaves exactly one, so one
+``translate`` derived from :mod:`unicodedata` does the folding. The same
+``translate`` deletes every disallowed ASCII character and the non-ASCII
+blocks met in Portuguese text (Latin supplements and extensions, combining
+marks, general punctuation, currency and letterlike symbols, full-width
+forms). A text that still holds a non-ASCII character after it (its byte
+length differs from its character length) goes through a whitelist
+``regexp_replace``; regular expressions cost several times a ``translate`` in
+Spark, so most cells never pay for one.
 """
 
 from __future__ import annotations
@@ -34,6 +40,9 @@ MISSING_TOKENS = (
 )
 
 DISALLOWED_PATTERN = r"[^A-Za-z0-9@._ \-]"
+# Code point blocks deleted by the translate step (when not folded).
+DELETED_BLOCKS = ((0x0000, 0x007F), (0x0080, 0x024F), (0x0300, 0x036F), (0x2000, 0x206F),
+                  (0x20A0, 0x20CF), (0x2100, 0x214F), (0xFF00, 0xFFEF))
 
 
 @functools.lru_cache(maxsize=1)
@@ -57,12 +66,25 @@ def accent_fold_map() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+@functools.lru_cache(maxsize=1)
+def clean_translate_map() -> tuple[str, str]:
+    """(from, to) for the single cleaning ``translate``: folded characters
+    first, then the deleted ones (no replacement, so translate drops them)."""
+    src, dst = accent_fold_map()
+    kept = set(string.ascii_letters + string.digits + KEPT_PUNCTUATION)
+    folded = set(src)
+    deleted = [chr(cp) for lo, hi in DELETED_BLOCKS for cp in range(lo, hi + 1)
+               if chr(cp) not in kept and chr(cp) not in folded]
+    return src + "".join(deleted), dst
+
+
 def clean_text(col: Column | str) -> Column:
     """Fold accents and delete disallowed characters; null becomes ''."""
     c = F.col(col) if isinstance(col, str) else col
-    src, dst = accent_fold_map()
+    src, dst = clean_translate_map()
     folded = F.translate(F.coalesce(c, F.lit("")), src, dst)
-    return F.regexp_replace(folded, DISALLOWED_PATTERN, "")
+    return F.when(F.length(folded) == F.octet_length(folded), folded) \
+        .otherwise(F.regexp_replace(folded, DISALLOWED_PATTERN, ""))
 
 
 def is_missing(col: Column | str) -> Column:

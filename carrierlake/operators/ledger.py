@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from carrierlake.functions.fields import (LEDGER_TEXT_LIMITS, is_ledger_file, parse_date,
                                           period_quarter, period_year)
-from carrierlake.functions.money import amount_or_zero, cents_amount, decimal_comma_amount
+from carrierlake.functions.money import (cents_amount, cents_from_clean, clean_amount_or_zero,
+                                         decimal_comma_amount)
 from carrierlake.functions.text import clean_field, is_present
 
 RAW_FIELDS = ["entry_date", "entity_id", "account_code", "description", "opening", "closing"]
@@ -58,9 +59,12 @@ def ledger_dedup(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Landed lines with exact copies collapsed. Copies agree on the key
-    (file_name, landed_at, line_no), so the shuffle is keyed on it."""
-    return lines.dropDuplicates(LINE_KEY)
+    """Landed lines with exact copies collapsed. A landed line is identified by
+    (file_name, landed_at, line_no) and its copies are identical rows, so a
+    whole-row distinct is the same as one row per key; it runs as a hash
+    aggregate with map-side combining, where a keyed first-row pick would need
+    a sort."""
+    return lines.distinct()
 
 
 def deliveries(lines: DataFrame) -> DataFrame:
@@ -89,47 +93,77 @@ def loaded_deliveries(lines: DataFrame) -> DataFrame:
 def accepted_lines(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """Raw lines of loaded deliveries, copies collapsed. The delivery table is
     one row per file; the optimizer broadcasts it when its size allows."""
+    return distinct_lines(loaded_lines(lines, loaded))
+
+
+def loaded_lines(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """Raw lines of loaded deliveries, copies not yet collapsed."""
     if loaded is None:
         loaded = loaded_deliveries(lines)
     valid = lines.filter(is_ledger_file("file_name"))
-    return distinct_lines(valid.join(loaded, DELIVERY_KEY, "left_semi"))
+    return valid.join(loaded, DELIVERY_KEY, "left_semi")
+
+
+def accepted_typed_lines(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """Typed lines of loaded deliveries, copies collapsed. Cleaning and typing
+    run before the copy collapse, in the scan's tasks, so the shuffle moves
+    typed values and the costly expressions use every scan split; copies are
+    identical rows, so they stay identical once typed."""
+    return typed_lines(loaded_lines(lines, loaded)).distinct()
+
+
+CLEAN = "_clean_"
+
+
+def with_clean_fields(df: DataFrame) -> DataFrame:
+    """Add the cleaned text of the six fields as ``_clean_<field>`` columns.
+
+    Typing and issue flags read these columns; Catalyst keeps the projection
+    separate because each cleaned value is used several times, so every field
+    is cleaned once per row and the typing stays in whole-stage code."""
+    return df.select("*", *[clean_field(c).alias(CLEAN + c) for c in RAW_FIELDS])
+
+
+def _cleaned(c: str) -> Column:
+    return F.col(CLEAN + c)
 
 
-def typed_fields(df: DataFrame) -> list[Column]:
-    """The six fields cleaned and typed as the ledger stores them."""
-    cleaned = {c: clean_field(c) for c in RAW_FIELDS}
+def typed_fields() -> list[Column]:
+    """The six fields typed as the ledger stores them (needs
+    :func:`with_clean_fields`)."""
     return [
-        parse_date(cleaned["entry_date"]).alias("entry_date"),
-        *[F.substring(cleaned[c], 1, n).alias(c) for c, n in LEDGER_TEXT_LIMITS.items()],
-        amount_or_zero("opening").alias("opening"),
-        amount_or_zero("closing").alias("closing"),
+        parse_date(_cleaned("entry_date")).alias("entry_date"),
+        *[F.substring(_cleaned(c), 1, n).alias(c) for c, n in LEDGER_TEXT_LIMITS.items()],
+        clean_amount_or_zero(_cleaned("opening")).alias("opening"),
+        clean_amount_or_zero(_cleaned("closing")).alias("closing"),
     ]
 
 
 def coercion_issues() -> Column:
     """array<string> of the fields whose present value became null or 0.00, or
-    was cut, in field order."""
-    flags = [F.when(is_present("entry_date") & parse_date(clean_field("entry_date")).isNull(),
+    was cut, in field order (needs :func:`with_clean_fields`)."""
+    flags = [F.when(is_present("entry_date") & parse_date(_cleaned("entry_date")).isNull(),
                     F.lit("entry_date"))]
     for c, n in LEDGER_TEXT_LIMITS.items():
-        flags.append(F.when(is_present(c) & (F.length(clean_field(c)) > n), F.lit(c)))
+        flags.append(F.when(is_present(c) & (F.length(_cleaned(c)) > n), F.lit(c)))
     for c in ("opening", "closing"):
-        flags.append(F.when(is_present(c) & cents_amount(c).isNull(), F.lit(c)))
+        flags.append(F.when(is_present(c) & cents_from_clean(_cleaned(c)).isNull(), F.lit(c)))
     return F.array_compact(F.array(*flags))
 
 
 def coerced_flag() -> Column:
-    """True when an amount or the date was present but could not be read."""
-    return ((is_present("entry_date") & parse_date(clean_field("entry_date")).isNull())
-            | (is_present("opening") & cents_amount("opening").isNull())
-            | (is_present("closing") & cents_amount("closing").isNull()))
+    """True when an amount or the date was present but could not be read
+    (needs :func:`with_clean_fields`)."""
+    return ((is_present("entry_date") & parse_date(_cleaned("entry_date")).isNull())
+            | (is_present("opening") & cents_from_clean(_cleaned("opening")).isNull())
+            | (is_present("closing") & cents_from_clean(_cleaned("closing")).isNull()))
 
 
 def conform_schema(lines: DataFrame) -> DataFrame:
     """Every landed line typed as the ledger stores it, with the list of fields
     that were coerced or cut. Nothing is filtered."""
-    return lines.select("file_name", "line_no", "landed_at", *typed_fields(lines),
-                        coercion_issues().alias("issues"))
+    return with_clean_fields(lines).select("file_name", "line_no", "landed_at", *typed_fields(),
+                                           coercion_issues().alias("issues"))
 
 
 def parse_money(lines: DataFrame) -> DataFrame:
@@ -172,7 +206,8 @@ def with_line_ids(df: DataFrame, numbers: DataFrame) -> DataFrame:
 
 def typed_lines(accepted: DataFrame) -> DataFrame:
     """Accepted raw lines cleaned and typed, with their period."""
-    return accepted.select("file_name", "line_no", "landed_at", *typed_fields(accepted),
+    return with_clean_fields(accepted).select("file_name", "line_no", "landed_at",
+                                              *typed_fields(),
                            period_year("file_name").alias("yr"),
                            period_quarter("file_name").alias("qtr"))
 
@@ -180,7 +215,7 @@ def typed_lines(accepted: DataFrame) -> DataFrame:
 def orphan_split(lines: DataFrame, registered: DataFrame) -> DataFrame:
     """Accepted lines with ``is_orphan``: its cleaned entity_id is not among the
     registered ids (one column ``entity_id``, distinct)."""
-    typed = typed_lines(accepted_lines(lines))
+    typed = accepted_typed_lines(lines)
     ids = registered.select(F.col("entity_id").alias("_rid"), F.lit(True).alias("_known"))
     return (typed.join(ids, typed["entity_id"] == ids["_rid"], "left")
             .select("file_name", "line_no", "entity_id",
@@ -191,7 +226,7 @@ def ledger_rows(lines: DataFrame, registered: DataFrame) -> DataFrame:
     """The stored ledger: accepted, cleaned, typed lines of registered
     operators, each with a reproducible unique id."""
     loaded = loaded_deliveries(lines)
-    typed = typed_lines(accepted_lines(lines, loaded))
+    typed = accepted_typed_lines(lines, loaded)
     kept = typed.join(registered.select("entity_id"), "entity_id", "left_semi")
     return with_line_ids(kept, file_numbers(loaded)).select(*LEDGER_COLUMNS)
 
@@ -204,15 +239,17 @@ def load_report(lines: DataFrame, registered: DataFrame) -> DataFrame:
     """Per delivery: distinct lines, malformed, coerced and orphaned lines, and
     whether it was loaded, ignored, superseded or rejected."""
     status = deliveries(lines).select(*DELIVERY_KEY, "status")
-    distinct = distinct_lines(lines)
     ids = registered.select(F.col("entity_id").alias("_rid"), F.lit(True).alias("_known"))
-    cleaned_id = F.substring(clean_field("entity_id"), 1, LEDGER_TEXT_LIMITS["entity_id"])
-    flagged = (distinct.select(*DELIVERY_KEY, "line_no", "extra_field",
-                               coerced_flag().alias("coerced"), cleaned_id.alias("eid"))
+    cleaned_id = F.substring(_cleaned("entity_id"), 1, LEDGER_TEXT_LIMITS["entity_id"])
+    # Flags are computed in the scan's tasks; copies give identical flag rows.
+    flagged = (with_clean_fields(lines).select(*DELIVERY_KEY, "line_no", F.col("extra_field").isNotNull()
+                            .alias("corrupt"), coerced_flag().alias("coerced"),
+                            cleaned_id.alias("eid"))
+               .distinct()
                .join(ids, F.col("eid") == F.col("_rid"), "left"))
     counts = (flagged.groupBy(*DELIVERY_KEY)
               .agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.count_if(F.col("extra_field").isNotNull()).alias("n_corrupt"),
+                   F.count_if("corrupt").alias("n_corrupt"),
                    F.count_if("coerced").alias("n_coerced"),
                    F.count_if(F.col("_known").isNull()).alias("n_orphans")))
     return (counts.join(status, DELIVERY_KEY)

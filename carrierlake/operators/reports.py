@@ -67,12 +67,26 @@ def net_movement(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     return movement_by_name(ledger, registry)
 
 
+def number_top(top: DataFrame, order: list, columns: list[str]) -> DataFrame:
+    """Number the rows of an already limited top-k result from 1 in ``order``
+    (a list of (column, descending) pairs). The k rows are gathered into one
+    sorted array and exploded with their position: no window, no extra sort of
+    anything but those k rows."""
+    keys = [(-F.col(c) if desc else F.col(c)).alias(f"_k{i}")
+            for i, (c, desc) in enumerate(order)]
+    packed = top.agg(F.sort_array(F.collect_list(F.struct(*keys, *columns))).alias("_rows"))
+    return (packed.select(F.posexplode("_rows").alias("_pos", "_row"))
+            .select((F.col("_pos") + 1).cast("int").alias("rank"),
+                    *[F.col("_row")[c].alias(c) for c in columns]))
+
+
 def rank_names(totals: DataFrame, k: int = 10) -> DataFrame:
     """Top k by total_expense, ties by legal_name, with rank from 1. The input
-    is one row per name group; ``limit`` after ``orderBy`` is a bounded top-k."""
+    is one row per name group; ``limit`` after ``orderBy`` is a bounded top-k
+    (``TakeOrderedAndProject``)."""
     top = totals.orderBy(F.col("total_expense").desc(), F.col("legal_name").asc()).limit(k)
-    w = Window.orderBy(F.col("total_expense").desc(), F.col("legal_name").asc())
-    return top.select(F.row_number().over(w).alias("rank"), "legal_name", "total_expense")
+    return number_top(top, [("total_expense", True), ("legal_name", False)],
+                      ["legal_name", "total_expense"])
 
 
 def top_quarter(ledger: DataFrame, registry: DataFrame,

@@ -29,10 +29,11 @@ CARD_FIELDS = ["entity_id", "legal_name", "tax_id", "location"]
 
 def registry_search(registry: DataFrame, term: str, k: int = 10) -> DataFrame:
     """Up to k operators whose tax id contains ``term``, by entity_id."""
+    from carrierlake.operators.reports import number_top
     hits = registry.filter(F.col("tax_id").ilike(contains_term(term)))
     top = hits.orderBy("entity_id").limit(k)
-    return top.select(F.row_number().over(Window.orderBy("entity_id")).alias("rank"),
-                      "entity_id", "tax_id", "legal_name", "city", "state")
+    return number_top(top, [("entity_id", False)],
+                      ["entity_id", "tax_id", "legal_name", "city", "state"])
 
 
 def _grams(text: Column) -> Column:

@@ -107,7 +107,7 @@ def orphan_report(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = raw_ledger_lines(spark, base_dir)
     raw = raw_registry(spark, base_dir)
     registered = R.registry_ids(raw)
-    typed = L.typed_lines(L.accepted_lines(lines))
+    typed = L.accepted_typed_lines(lines)
     orphans = typed.join(registered, "entity_id", "left_anti")
     newest = raw.agg(F.max("snapshot_date")).scalar()
     older = (raw.filter(F.col("snapshot_date") != newest)

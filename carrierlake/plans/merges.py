@@ -122,9 +122,9 @@ def restatement_job(lines: DataFrame, registered: DataFrame, warehouse: str,
         return current if current is not None else L.ledger_rows(lines.limit(0), registered)
     applicable = pending.filter(F.col("valid_name") & (F.col("n_extra") == 0))
     latest = (applicable.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")))
-    chosen = L.distinct_lines(lines.filter(is_ledger_file("file_name"))
-                              .join(latest, L.DELIVERY_KEY, "left_semi"))
-    typed = L.typed_lines(chosen).join(registered.select("entity_id"), "entity_id", "left_semi")
+    chosen = lines.filter(is_ledger_file("file_name")).join(latest, L.DELIVERY_KEY, "left_semi")
+    typed = L.typed_lines(chosen).distinct() \
+        .join(registered.select("entity_id"), "entity_id", "left_semi")
     numbers = L.file_numbers(lines.filter(is_ledger_file("file_name")).select("file_name"))
     fresh = L.with_line_ids(typed, numbers).select(*L.LEDGER_COLUMNS)
     if current is None:

@@ -33,6 +33,9 @@ def build_session(app_name: str = "carrierlake", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+               # Small inputs still split over all cores; large files keep
+               # the 128 MB split size.
+               .config("spark.sql.files.openCostInBytes", str(1 << 20))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
