@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carrierlake.operators import links as K
+from carrierlake.session import work_dir
 from carrierlake.sources.tables import raw_portal_pages
 
 # Home page of the portal: where the crawl starts by default.
@@ -31,11 +32,15 @@ def resolve_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attachment_harvest(spark: SparkSession, base_dir: str, needle: str = K.DEFAULT_NEEDLE,
-                       n: int = 2) -> DataFrame:
-    """The first two PDF links of every fetched page, resolved: the harvest's
-    selection (see :func:`carrierlake.plans.harvest.run_attachment_harvest`
-    for the job that also lands the files)."""
-    return K.attachment_links(raw_portal_pages(spark, base_dir), needle, n)
+                       n: int = 2, timeout: float = 10) -> DataFrame:
+    """The first two PDF links of every fetched page, resolved, after landing
+    each distinct URL once in this run's folder (failed downloads are recorded
+    there with their error). The rows do not depend on the downloads."""
+    from carrierlake.plans.harvest import run_attachment_harvest
+    landing = f"{work_dir(spark, 'attachment_harvest')}/attachments"
+    selected, _ = run_attachment_harvest(raw_portal_pages(spark, base_dir), landing, needle, n,
+                                         timeout=timeout)
+    return selected
 
 
 def link_inventory(spark: SparkSession, base_dir: str) -> DataFrame:

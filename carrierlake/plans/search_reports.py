@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carrierlake.operators import search as S
 from carrierlake.plans.ledger_reports import stored_registry
 from carrierlake.plans.stored_tables_sql import STORED_TABLES_SQL
+from carrierlake.session import work_dir
+from carrierlake.sinks.files import write_json_lines
 from carrierlake.sources.tables import raw_search_log
 
 # Default term of the single-term search: a wildcard term that matches more
@@ -34,8 +37,17 @@ def json_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_service(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every logged request answered with up to ten result cards as JSON."""
-    return S.search_service(raw_search_log(spark, base_dir), stored_registry(spark, base_dir))
+    """Every logged request answered with up to ten result cards as JSON; the
+    answers are also written as JSON lines (one object per request) in this
+    run's folder, and the written answers are returned."""
+    answers = S.search_service(raw_search_log(spark, base_dir), stored_registry(spark, base_dir))
+    path = f"{work_dir(spark, 'search_service')}/answers"
+    line = F.to_json(F.struct("request_id", "term", "skipped", "n_hits", "hit_ids",
+                              F.col("response").alias("cards")))
+    answers.withColumn("_line", line).write.mode("errorifexists").parquet(path)
+    stored = spark.read.parquet(path)
+    write_json_lines(stored, "_line", f"{path}_jsonl")
+    return stored.drop("_line")
 
 
 def search_hit_rate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from carrierlake.plans import ledger_reports as LR
 from carrierlake.plans import search_reports as SR
-from conftest import assert_same_rows
+from compare import assert_same_rows
 
 LEDGER = ["top_quarter", "top_latest_year", "net_movement", "registry_join",
           "description_filter", "period_filter", "latest_year_filter",
