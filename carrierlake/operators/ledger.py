@@ -185,13 +185,13 @@ def file_numbers(names: DataFrame) -> DataFrame:
     return names.select("file_name", F.row_number().over(w).alias("file_no"))
 
 
-def with_line_ids(df: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Add ``id``: the quarter, the file's number within its quarter and the
-    line number packed into 64 bits (10 + 16 + 32). It is unique per
-    (file_name, line_no), the same on every run over the same file names, and
-    a quarter's ids depend only on that quarter's files, so reloading one
-    quarter never clashes with another. Values outside the fields fail the job
-    rather than risk a clash."""
+def line_id() -> Column:
+    """``id`` from yr, qtr, file_no and line_no: the quarter, the file's number
+    within its quarter and the line number packed into 64 bits (10 + 16 + 32).
+    It is unique per (file_name, line_no), the same on every run over the same
+    file names, and a quarter's ids depend only on that quarter's files, so
+    reloading one quarter never clashes with another. Values outside the
+    fields fail the job rather than risk a clash."""
     period = (F.col("yr") - FIRST_ID_YEAR) * 4 + (F.col("qtr") - 1)
     ok = ((F.col("line_no") >= 0) & (F.col("line_no") < (1 << LINE_NO_BITS))
           & (F.col("file_no") < (1 << FILE_NO_BITS))
@@ -199,9 +199,13 @@ def with_line_ids(df: DataFrame, numbers: DataFrame) -> DataFrame:
     packed = (F.shiftleft(period.cast("bigint"), FILE_NO_BITS + LINE_NO_BITS)
               + F.shiftleft(F.col("file_no").cast("bigint"), LINE_NO_BITS)
               + F.col("line_no").cast("bigint"))
-    checked = F.when(ok, packed).otherwise(
+    return F.when(ok, packed).otherwise(
         F.raise_error(F.lit("ledger line outside the id range (year, files per quarter or line_no)")))
-    return df.join(numbers, "file_name").withColumn("id", checked).drop("file_no")
+
+
+def with_line_ids(df: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Add ``id`` (see :func:`line_id`) with file numbers from ``numbers``."""
+    return df.join(numbers, "file_name").withColumn("id", line_id()).drop("file_no")
 
 
 def typed_lines(accepted: DataFrame) -> DataFrame:
@@ -225,10 +229,17 @@ def orphan_split(lines: DataFrame, registered: DataFrame) -> DataFrame:
 def ledger_rows(lines: DataFrame, registered: DataFrame) -> DataFrame:
     """The stored ledger: accepted, cleaned, typed lines of registered
     operators, each with a reproducible unique id."""
-    loaded = loaded_deliveries(lines)
-    typed = accepted_typed_lines(lines, loaded)
+    # One small table per loaded delivery, numbered within its quarter: the
+    # join with it both keeps the loaded lines and brings the file number.
+    loaded = loaded_deliveries(lines).withColumn(
+        "file_no", F.row_number().over(Window.partitionBy(
+            period_year("file_name"), period_quarter("file_name")).orderBy("file_name")))
+    valid = lines.filter(is_ledger_file("file_name")).join(loaded, DELIVERY_KEY)
+    typed = with_clean_fields(valid).select(
+        "file_name", "line_no", "file_no", *typed_fields(),
+        period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr")).distinct()
     kept = typed.join(registered.select("entity_id"), "entity_id", "left_semi")
-    return with_line_ids(kept, file_numbers(loaded)).select(*LEDGER_COLUMNS)
+    return kept.withColumn("id", line_id()).select(*LEDGER_COLUMNS)
 
 
 def surrogate_ids(ledger: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrierlake.functions.fields import quarter_index
+from carrierlake.session import checkpoint_root
 
 # Default account selector: the hospital-expense account as stored after
 # cleaning ('/' deleted, hence two spaces after EVENTOS).
@@ -54,7 +55,11 @@ def movement_by_operator(ledger: DataFrame) -> DataFrame:
 def movement_by_name(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """(legal_name, total_expense) per lower-cased legal name; the label is the
     smallest stored name of the group."""
-    per_operator = movement_by_operator(ledger)
+    return named_totals(movement_by_operator(ledger), registry)
+
+
+def named_totals(per_operator: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per-operator totals regrouped by lower-cased legal name."""
     names = registry.select("entity_id", "legal_name")
     return (per_operator.join(names, "entity_id")
             .groupBy(F.lower("legal_name").alias("name_key"))
@@ -101,9 +106,25 @@ def top_quarter(ledger: DataFrame, registry: DataFrame,
 def top_latest_year(ledger: DataFrame, registry: DataFrame,
                     pattern: str = HOSPITAL_EXPENSE_PATTERN, k: int = 10) -> DataFrame:
     """The same ranking over every quarter of the newest year; the year is
-    chosen over all stored lines before the description filter."""
-    lines = description_filter(latest_year_filter(ledger), pattern)
-    return rank_names(movement_by_name(lines, registry), k)
+    chosen over all stored lines before the description filter.
+
+    One pass over the ledger builds a small (entity_id, yr) aggregate holding
+    both the matching movement and whether the year has lines at all; the
+    newest year and the ranking are both taken from it, so the ledger is not
+    scanned again for the maximum."""
+    matches = F.col("description").ilike(pattern)
+    per = (ledger.groupBy("entity_id", "yr")
+           .agg(F.sum(F.when(matches, F.col("closing") - F.col("opening")))
+                .cast(MOVEMENT_TYPE).alias("total_expense"),
+                F.count_if(matches).alias("n_matching")))
+    # The aggregate is small (operators x years) and read twice; checkpointing
+    # it keeps the ledger from being derived a second time for the maximum.
+    checkpoint_root(ledger.sparkSession)
+    per = per.checkpoint()
+    newest = per.agg(F.max("yr")).scalar()
+    chosen = (per.filter((F.col("yr") == newest) & (F.col("n_matching") > 0))
+              .select("entity_id", "total_expense"))
+    return rank_names(named_totals(chosen, registry), k)
 
 
 def quarterly_expense_series(ledger: DataFrame,
@@ -118,12 +139,14 @@ def quarterly_expense_series(ledger: DataFrame,
 
 def expense_growth(series: DataFrame) -> DataFrame:
     """Each operator quarter next to the operator's previous calendar quarter
-    (a missing quarter is not bridged). A self-join on the quarter number keeps
-    the work keyed by operator without sorting whole histories."""
+    (a missing quarter is not bridged). The series is already one row per
+    operator and quarter, so the window per operator holds at most one row per
+    quarter however many lines an operator has; it reads the series once."""
+    w = Window.partitionBy("entity_id").orderBy("qi")
     cur = series.withColumn("qi", quarter_index("yr", "qtr"))
-    prev = series.select("entity_id", (quarter_index("yr", "qtr") + 1).alias("qi"),
-                         F.col("total_expense").alias("prev_total"))
-    joined = cur.join(prev, ["entity_id", "qi"], "left")
+    prev_total = F.when(F.lag("qi").over(w) == F.col("qi") - 1,
+                        F.lag("total_expense").over(w))
+    joined = cur.withColumn("prev_total", prev_total)
     change = (F.col("total_expense") - F.col("prev_total")).cast("decimal(27,2)")
     pct = F.when(F.col("prev_total") != 0,
                  change.cast("double") / F.abs(F.col("prev_total")).cast("double"))
@@ -163,15 +186,18 @@ def account_totals(ledger: DataFrame) -> DataFrame:
 
 def balance_continuity(ledger: DataFrame) -> DataFrame:
     """Operator accounts whose opening total in a quarter differs from the
-    closing total of the preceding calendar quarter."""
+    closing total of the preceding calendar quarter. Totals are aggregated
+    first (partially, before the shuffle); the window per operator account
+    then holds at most one row per quarter."""
     groups = (ledger.groupBy("entity_id", "account_code", "yr", "qtr")
               .agg(F.sum("opening").cast("decimal(25,2)").alias("opening_total"),
                    F.sum("closing").cast("decimal(25,2)").alias("closing_total"))
               .withColumn("qi", quarter_index("yr", "qtr")))
-    prev = groups.select("entity_id", "account_code", (F.col("qi") + 1).alias("qi"),
-                         F.col("closing_total").alias("prev_closing_total"))
-    return (groups.join(prev, ["entity_id", "account_code", "qi"])
-            .filter(F.col("opening_total") != F.col("prev_closing_total"))
+    w = Window.partitionBy("entity_id", "account_code").orderBy("qi")
+    prev = F.when(F.lag("qi").over(w) == F.col("qi") - 1, F.lag("closing_total").over(w))
+    return (groups.withColumn("prev_closing_total", prev)
+            .filter(F.col("prev_closing_total").isNotNull()
+                    & (F.col("opening_total") != F.col("prev_closing_total")))
             .select("entity_id", "account_code", "yr", "qtr", "opening_total",
                     "prev_closing_total",
                     (F.col("opening_total") - F.col("prev_closing_total"))
