@@ -67,12 +67,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def _local_form(path: str) -> str:
+    """'file:/x' and 'file:///x' as '/x'; other URIs unchanged."""
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        return "/" + rest.lstrip("/")
+    return path
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, below the checkpoint folder."""
-    root = checkpoint_root(spark)
+    root = _local_form(checkpoint_root(spark))
     path = f"{root}/carrierlake/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
     return path
 
 
@@ -83,8 +91,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 
     Jobs that run Python inside tasks (archive, fetch, document and ZIP
-    work) call this first. The package is zipped into the shared work folder
-    and handed to ``SparkContext.addPyFile``, which distributes it to every
+    work) call this first. The package is zipped into the work folder and
+    handed to ``SparkContext.addPyFile``, which distributes it to every
     executor. Clusters that install the package on executors lose nothing.
     """
     sc = spark.sparkContext
@@ -93,7 +101,11 @@ def ship_package(spark: SparkSession) -> None:
     import carrierlake
     import zipfile
     package_dir = os.path.dirname(os.path.abspath(carrierlake.__file__))
-    target = work_dir(spark, "pyfiles").replace("file://", "")
+    target = work_dir(spark, "pyfiles")
+    if "://" in target:
+        # addPyFile ships the archive from the driver to every executor, so
+        # only the driver reads this folder.
+        target = tempfile.mkdtemp(prefix="carrierlake-pyfiles-")
     archive = os.path.join(target, "carrierlake.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
