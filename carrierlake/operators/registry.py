@@ -202,8 +202,11 @@ def company_groups(raw: DataFrame, max_rounds: int | None = None) -> DataFrame:
     8 digits of a 14-digit tax id) or a shared lower-cased legal name, in any
     snapshot. Each operator is linked to its keys, never to every other
     operator with that key, so a key shared by a third of all operators costs
-    one row per operator. Labels (smallest entity_id) propagate through keys
-    until no label changes; each round checkpoints its labels."""
+    one row per operator. Labels (smallest entity_id) propagate through keys;
+    after each propagation every operator also takes its label's label
+    (pointer jumping), so a long chain of links collapses in a logarithmic
+    number of rounds instead of one round per link. Rounds stop when no label
+    changes; each round checkpoints its labels."""
     from carrierlake.session import checkpoint_root
     checkpoint_root(raw.sparkSession)
     clean = raw.select(clean_field("entity_id").alias("entity_id"),
@@ -224,12 +227,18 @@ def company_groups(raw: DataFrame, max_rounds: int | None = None) -> DataFrame:
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         proposed = (edges.join(key_label, "key").groupBy("entity_id")
                     .agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, "entity_id", "left")
+        stepped = (labels.join(proposed, "entity_id", "left")
                    .select("entity_id", F.least("label", F.coalesce("proposed", "label"))
-                           .alias("label"), (F.col("proposed") < F.col("label")).alias("moved"))
+                           .alias("label"), F.col("label").alias("before")))
+        parent = stepped.select(F.col("entity_id").alias("label"),
+                                F.col("label").alias("parent_label"))
+        updated = (stepped.join(parent, "label", "left")
+                   .select("entity_id",
+                           F.least("label", F.coalesce("parent_label", "label")).alias("label"),
+                           "before")
                    .checkpoint())
         labels = updated.select("entity_id", "label")
-        if updated.filter("moved").isEmpty():
+        if updated.filter(F.col("label") < F.col("before")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")

@@ -144,3 +144,12 @@ def test_company_groups_equal_union_find(spark, sf001):
             members.setdefault(find(r.e), set()).add(r.e)
     want = {(e, min(g), len(g)) for g in members.values() for e in g}
     assert _as_set(R.company_groups(raw)) == want
+
+
+def test_company_groups_collapse_long_chains(spark):
+    from rows import registry
+    # Made-up operators forming one chain: 2k and 2k+1 share a name, 2k+1 and
+    # 2k+2 share a tax-id root.
+    rows = [(f"{i:04d}", f"{(i + 1) // 2:08d}000100", f"N{i // 2}") for i in range(64)]
+    groups = R.company_groups(registry(spark, rows)).collect()
+    assert {(r.group_id, r.group_size) for r in groups} == {("0000", 64)}
