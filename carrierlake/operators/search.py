@@ -161,21 +161,57 @@ def search_sessions(log: DataFrame) -> DataFrame:
                  F.max_by("client", order).alias("client")))
 
 
-def typing_bursts(log: DataFrame, gap_seconds: int = 2) -> DataFrame:
+BURST_BUCKET_SECONDS = 3600
+
+
+def typing_bursts(log: DataFrame, gap_seconds: int = 2,
+                  bucket_seconds: int = BURST_BUCKET_SECONDS) -> DataFrame:
     """Per-keystroke requests collapsed into bursts: a request continues the
     burst when the session's previous request is at most ``gap_seconds``
-    earlier and its term is a prefix of this term."""
-    w = Window.partitionBy("session_id").orderBy("ts", "request_id")
-    req = distinct_requests(log).select("session_id", "request_id", "ts", "term")
-    prev_ts = F.lag("ts").over(w)
-    prev_term = F.lag("term").over(w)
-    continues = (prev_ts.isNotNull()
-                 & (F.timestamp_diff("MICROSECOND", prev_ts, F.col("ts")) <= gap_seconds * 1_000_000)
-                 & F.startswith(F.col("term"), prev_term))
-    marked = req.withColumn("starts", F.when(continues, 0).otherwise(1))
-    numbered = marked.withColumn("burst", F.sum("starts").over(w))
+    earlier and its term is a prefix of this term.
+
+    The ordered scan is split by (session, time bucket), so a session with a
+    huge number of requests spreads over many tasks. Only the bucket edges
+    travel between buckets: each bucket's last request (the predecessor of the
+    next bucket's first) and its last burst start (carried into buckets that
+    continue a burst) come from a small per-bucket table, ordered per session
+    by a window over buckets."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("ts"))
     order = F.struct("ts", "request_id")
-    return (numbered.groupBy("session_id", "burst")
+    req = (distinct_requests(log).select("session_id", "request_id", "ts", "term")
+           .withColumn("bucket", F.floor(micros / (bucket_seconds * 1_000_000))))
+    in_bucket = Window.partitionBy("session_id", "bucket").orderBy("ts", "request_id")
+
+    def continues(prev_ts, prev_term):
+        return (prev_ts.isNotNull()
+                & (F.timestamp_diff("MICROSECOND", prev_ts, F.col("ts")) <= gap_seconds * 1_000_000)
+                & F.startswith(F.col("term"), prev_term))
+
+    # Predecessor of each bucket's first request: the previous bucket's last.
+    edges = req.groupBy("session_id", "bucket").agg(
+        F.max_by(F.struct("ts", "term"), order).alias("last"))
+    by_bucket = Window.partitionBy("session_id").orderBy("bucket")
+    edges = edges.withColumn("before", F.lag("last").over(by_bucket)).select(
+        "session_id", "bucket", "before")
+    marked = (req.join(edges, ["session_id", "bucket"])
+              .withColumn("prev_ts", F.coalesce(F.lag("ts").over(in_bucket), F.col("before.ts")))
+              .withColumn("prev_term", F.coalesce(F.lag("term").over(in_bucket),
+                                                  F.col("before.term")))
+              .withColumn("starts", ~F.coalesce(continues(F.col("prev_ts"), F.col("prev_term")),
+                                                F.lit(False))))
+    start_key = F.when(F.col("starts"), order)
+    marked = marked.withColumn("local_start", F.last(start_key, ignorenulls=True).over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Start carried into a bucket whose first requests continue a burst.
+    last_starts = (marked.groupBy("session_id", "bucket")
+                   .agg(F.max(start_key).alias("bucket_start")))
+    carried = last_starts.withColumn("carried", F.last("bucket_start", ignorenulls=True).over(
+        by_bucket.rowsBetween(Window.unboundedPreceding, -1))).select(
+        "session_id", "bucket", "carried")
+    keyed = (marked.join(carried, ["session_id", "bucket"])
+             .withColumn("burst", F.coalesce("local_start", "carried")))
+    return (keyed.groupBy("session_id", "burst")
             .agg(F.min_by("ts", order).alias("burst_start"),
                  F.max_by("term", order).alias("final_term"),
                  F.count(F.lit(1)).alias("n_requests"))

@@ -131,3 +131,12 @@ def test_heavy_terms_and_distinct_estimates(spark, sf001):
             .agg(F.count_distinct("term").alias("n")).collect()}
     assert est.keys() == true.keys()
     assert all(abs(est[d] - true[d]) <= 0.05 * true[d] for d in true)
+
+
+def test_bursts_do_not_depend_on_bucket_size(spark, sf001):
+    from carrierlake.plans import search_reports as SR
+    from carrierlake.sources.tables import raw_search_log
+    from compare import assert_same_rows
+    for seconds in (1, 5):
+        bursts = S.typing_bursts(raw_search_log(spark, sf001), bucket_seconds=seconds)
+        assert_same_rows(bursts, sf001, SR.TYPING_BURST_FINAL_TERMS_SQL)
