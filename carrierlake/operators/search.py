@@ -99,8 +99,10 @@ def json_records(registry: DataFrame) -> DataFrame:
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request_id (a request logged twice is one request)."""
-    return log.dropDuplicates(["request_id"])
+    """One row per request_id (a request logged twice is one request). A
+    request logged twice gives identical rows, so a whole-row distinct (hash
+    aggregate, combined map-side) is the same as one row per request_id."""
+    return log.distinct()
 
 
 def search_service(log: DataFrame, registry: DataFrame, k: int = 10) -> DataFrame:
