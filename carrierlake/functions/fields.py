@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carrierlake.functions.text import per_name
+
 # A ledger file name carries its period: quarter, 'T', four-digit year, then
 # anything, ending in '.csv' (e.g. 1T2024_000.csv). Other names are not read.
 LEDGER_FILE_PATTERN = r"^[1-4]T[0-9]{4}.*\.csv$"
@@ -34,7 +36,10 @@ def parse_date(col: Column | str) -> Column:
 def is_ledger_file(col: Column | str) -> Column:
     """``[1-4]T`` + four digits + anything + ``.csv`` (the rule of
     LEDGER_FILE_PATTERN, written with plain string functions)."""
-    c = F.col(col) if isinstance(col, str) else col
+    return per_name("is_ledger_file", col, _is_ledger_file)
+
+
+def _is_ledger_file(c: Column) -> Column:
     year = F.substring(c, 3, 4)
     ok = ((F.length(c) >= 10) & F.substring(c, 1, 1).isin("1", "2", "3", "4")
           & (F.substring(c, 2, 1) == "T") & (F.length(year) == 4) & _digits_only(year)
@@ -44,14 +49,14 @@ def is_ledger_file(col: Column | str) -> Column:
 
 def period_year(col: Column | str) -> Column:
     """Year of a ledger file name (characters 3 to 6); null for other names."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(is_ledger_file(c), F.substring(c, 3, 4).cast("int"))
+    return per_name("period_year", col, lambda c: F.when(
+        is_ledger_file(col if isinstance(col, str) else c), F.substring(c, 3, 4).cast("int")))
 
 
 def period_quarter(col: Column | str) -> Column:
     """Quarter of a ledger file name (character 1); null for other names."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(is_ledger_file(c), F.substring(c, 1, 1).cast("int"))
+    return per_name("period_quarter", col, lambda c: F.when(
+        is_ledger_file(col if isinstance(col, str) else c), F.substring(c, 1, 1).cast("int")))
 
 
 def quarter_index(yr: Column | str, qtr: Column | str) -> Column:

@@ -78,9 +78,31 @@ def clean_translate_map() -> tuple[str, str]:
     return src + "".join(deleted), dst
 
 
+_BUILT: dict[tuple, Column] = {}
+
+
+def per_name(kind: str, col: Column | str, build) -> Column:
+    """Build an expression of a named column once per Spark context.
+
+    Building these expressions from Python costs one gateway call per node,
+    and the same cleaned columns appear in many plans; an expression of a
+    column name is unresolved and can be shared by every plan."""
+    if not isinstance(col, str):
+        return build(col)
+    from pyspark import SparkContext
+    key = (id(SparkContext._active_spark_context), kind, col)
+    expr = _BUILT.get(key)
+    if expr is None:
+        expr = _BUILT[key] = build(F.col(col))
+    return expr
+
+
 def clean_text(col: Column | str) -> Column:
     """Fold accents and delete disallowed characters; null becomes ''."""
-    c = F.col(col) if isinstance(col, str) else col
+    return per_name("clean_text", col, _clean_text)
+
+
+def _clean_text(c: Column) -> Column:
     src, dst = clean_translate_map()
     folded = F.translate(F.coalesce(c, F.lit("")), src, dst)
     return F.when(F.length(folded) == F.octet_length(folded), folded) \
@@ -89,18 +111,16 @@ def clean_text(col: Column | str) -> Column:
 
 def is_missing(col: Column | str) -> Column:
     """True when the raw value is null or exactly one of the missing tokens."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | c.isin(*MISSING_TOKENS)
+    return per_name("is_missing", col, lambda c: c.isNull() | c.isin(*MISSING_TOKENS))
 
 
 def is_present(col: Column | str) -> Column:
     """True when the raw value is not null, not empty and not a missing token."""
-    c = F.col(col) if isinstance(col, str) else col
-    return ~is_missing(c) & (c != F.lit(""))
+    return per_name("is_present", col, lambda c: ~is_missing(c) & (c != F.lit("")))
 
 
 def clean_field(col: Column | str) -> Column:
     """Cleaning of a loaded field: a missing token counts as null, then
     :func:`clean_text`."""
-    c = F.col(col) if isinstance(col, str) else col
-    return clean_text(F.when(is_missing(c), F.lit(None).cast("string")).otherwise(c))
+    return per_name("clean_field", col, lambda c: _clean_text(
+        F.when(is_missing(c), F.lit(None).cast("string")).otherwise(c)))
