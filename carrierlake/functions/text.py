@@ -90,7 +90,8 @@ def per_name(kind: str, col: Column | str, build) -> Column:
     if not isinstance(col, str):
         return build(col)
     from pyspark import SparkContext
-    key = (id(SparkContext._active_spark_context), kind, col)
+    sc = SparkContext._active_spark_context
+    key = (id(sc), sc.applicationId if sc is not None else None, kind, col)
     expr = _BUILT.get(key)
     if expr is None:
         expr = _BUILT[key] = build(F.col(col))

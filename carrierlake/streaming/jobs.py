@@ -68,7 +68,7 @@ def utc_instant(col: str) -> F.Column:
 def unique_requests(log: DataFrame) -> DataFrame:
     """Requests of a log stream with copies dropped across micro-batches; ``ts``
     becomes an instant for the event-time watermark."""
-    return (log.withColumn("ts", utc_instant("ts"))
+    return (log.withColumn("logged_ts", F.col("ts")).withColumn("ts", utc_instant("ts"))
             .withWatermark("ts", LATE_ARRIVAL).dropDuplicates(["request_id", "ts"]))
 
 
@@ -81,11 +81,13 @@ def _batch_folder_writer(output: str, build):
 def search_counts_stream(log: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Requests per 10-minute window and client (late requests counted in the
     window of their ts), with distinct sessions."""
-    requests = unique_requests(log).select("request_id", "ts", "session_id", "client")
+    requests = unique_requests(log).select("request_id", "ts", "logged_ts", "session_id",
+                                           "client")
 
     def per_batch(batch: DataFrame) -> DataFrame:
-        return (batch.groupBy(F.window("ts", WINDOW).start.alias("window_start"), "client",
-                              "session_id")
+        # Windows are taken on the logged time, so window_start keeps its type.
+        return (batch.groupBy(F.window("logged_ts", WINDOW).start.alias("window_start"),
+                              "client", "session_id")
                 .agg(F.count(F.lit(1)).alias("n")))
 
     _run(requests.writeStream.foreachBatch(_batch_folder_writer(output, per_batch)), checkpoint)
