@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from carrierlake.plans import exports as EX
 from carrierlake.plans import ledger_reports as LR
 from carrierlake.plans import search_reports as SR
 from compare import assert_same_rows
@@ -47,3 +48,8 @@ def test_stored_ledger_matches_sql(spark, sf001):
 
 def test_stored_registry_matches_sql(spark, sf001):
     assert_same_rows(LR.stored_registry(spark, sf001), sf001, LR.REGISTRY_LOAD_SQL)
+
+
+@pytest.mark.parametrize("name", ["tables_flatten", "expand_codes", "table_export"])
+def test_table_rows_match_sql(spark, sf001, name):
+    assert_same_rows(getattr(EX, name)(spark, sf001), sf001, getattr(EX, name.upper() + "_SQL"))
