@@ -50,6 +50,7 @@ def test_stored_registry_matches_sql(spark, sf001):
     assert_same_rows(LR.stored_registry(spark, sf001), sf001, LR.REGISTRY_LOAD_SQL)
 
 
-@pytest.mark.parametrize("name", ["tables_flatten", "expand_codes", "table_export"])
+@pytest.mark.parametrize("name", ["tables_flatten", "expand_codes", "table_export",
+                                  "csv_export", "zip_export"])
 def test_table_rows_match_sql(spark, sf001, name):
     assert_same_rows(getattr(EX, name)(spark, sf001), sf001, getattr(EX, name.upper() + "_SQL"))
