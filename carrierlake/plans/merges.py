@@ -18,7 +18,8 @@ from carrierlake.functions.fields import is_ledger_file
 from carrierlake.operators import ledger as L
 from carrierlake.operators import registry as R
 from carrierlake.plans.loading import _read_pointer, _write_pointer
-from carrierlake.session import work_dir
+from carrierlake.plans.stored_tables_sql import REGISTRY_COLUMNS, clean_sql
+from carrierlake.session import checkpoint_root, work_dir
 from carrierlake.sources.tables import raw_ledger_lines, raw_registry
 
 HISTORY_COLUMNS = ["entity_id", "valid_from", "valid_to", "is_current", *R.ATTRIBUTE_COLUMNS]
@@ -72,6 +73,9 @@ def registry_history_job(raw: DataFrame, warehouse: str) -> tuple[DataFrame, Dat
     spark = raw.sparkSession
     folder = f"{warehouse.rstrip('/')}/registry_history"
     rows, conflicts = R.consistent_snapshots(raw)
+    # Cleaned once for all snapshots; each step reads its snapshot from here.
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
     conflicts.write.mode("overwrite").parquet(f"{folder}/_skipped_keys")
     applied = _read_pointer(f"{folder}/_progress")
     # Snapshot dates: one value per published snapshot, a short list.
@@ -142,3 +146,36 @@ def ledger_restatement_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     raw_reg = raw_registry(spark, base_dir)
     return restatement_job(raw_ledger_lines(spark, base_dir), R.registry_ids(raw_reg),
                            work_dir(spark, "warehouse"))
+
+
+# Reference SQL (DuckDB) for the merged history, over the raw tables as views:
+# versions found as runs of unchanged consecutive snapshots.
+_ATTRS = [c for c in REGISTRY_COLUMNS if c != "entity_id"]
+REGISTRY_HISTORY_MERGE_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT {", ".join(f"{clean_sql(col)} AS {col}" for col in REGISTRY_COLUMNS)},
+         snapshot_date
+  FROM carrier_registry
+), ok AS (
+  SELECT * FROM c QUALIFY count(*) OVER (PARTITION BY snapshot_date, entity_id) = 1
+), snaps AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS sn
+  FROM (SELECT DISTINCT snapshot_date FROM carrier_registry)
+), x AS (
+  SELECT ok.*, s.sn, ROW({", ".join(_ATTRS)}) AS attrs FROM ok JOIN snaps s USING (snapshot_date)
+), m AS (
+  SELECT *, CASE WHEN lag(sn) OVER w IS NULL OR lag(sn) OVER w <> sn - 1
+                   OR lag(attrs) OVER w IS DISTINCT FROM attrs THEN 1 ELSE 0 END AS starts
+  FROM x WINDOW w AS (PARTITION BY entity_id ORDER BY sn)
+), v AS (
+  SELECT *, sum(starts) OVER (PARTITION BY entity_id ORDER BY sn) AS version FROM m
+), g AS (
+  SELECT entity_id, min(snapshot_date) AS valid_from, max(sn) AS last_sn,
+         arg_min(legal_name, sn) AS legal_name, arg_min(tax_id, sn) AS tax_id,
+         arg_min(city, sn) AS city, arg_min(phone, sn) AS phone
+  FROM v GROUP BY entity_id, version
+)
+SELECT g.entity_id, g.valid_from, s.snapshot_date AS valid_to, s.snapshot_date IS NULL AS is_current,
+       g.legal_name, g.tax_id, g.city, g.phone
+FROM g LEFT JOIN snaps s ON s.sn = g.last_sn + 1
+"""

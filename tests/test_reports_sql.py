@@ -54,3 +54,9 @@ def test_stored_registry_matches_sql(spark, sf001):
                                   "csv_export", "zip_export"])
 def test_table_rows_match_sql(spark, sf001, name):
     assert_same_rows(getattr(EX, name)(spark, sf001), sf001, getattr(EX, name.upper() + "_SQL"))
+
+
+def test_registry_history_matches_sql(spark, sf001):
+    from carrierlake.plans import merges
+    assert_same_rows(merges.registry_history_merge(spark, sf001), sf001,
+                     merges.REGISTRY_HISTORY_MERGE_SQL)
