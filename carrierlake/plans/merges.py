@@ -18,7 +18,8 @@ from carrierlake.functions.fields import is_ledger_file
 from carrierlake.operators import ledger as L
 from carrierlake.operators import registry as R
 from carrierlake.plans.loading import _read_pointer, _write_pointer
-from carrierlake.plans.stored_tables_sql import REGISTRY_COLUMNS, clean_sql
+from carrierlake.plans.stored_tables_sql import (MERGED_LOADED, REGISTRY_COLUMNS, clean_sql,
+                                                stored_tables_sql)
 from carrierlake.session import checkpoint_root, work_dir
 from carrierlake.sources.tables import raw_ledger_lines, raw_registry
 
@@ -179,3 +180,15 @@ SELECT g.entity_id, g.valid_from, s.snapshot_date AS valid_to, s.snapshot_date I
        g.legal_name, g.tax_id, g.city, g.phone
 FROM g LEFT JOIN snaps s ON s.sn = g.last_sn + 1
 """
+LEDGER_RESTATEMENT_MERGE_SQL = stored_tables_sql(MERGED_LOADED) + """
+, file_numbers AS (
+  SELECT file_name, row_number() OVER (PARTITION BY substr(file_name, 3, 4), substr(file_name, 1, 1)
+                                       ORDER BY file_name) AS file_no
+  FROM (SELECT DISTINCT file_name FROM valid_lines)
+)
+SELECT l.file_name, l.line_no,
+       CAST((((l.yr - 1900) * 4 + l.qtr - 1)::BIGINT << 48) + (f.file_no::BIGINT << 32) + l.line_no
+            AS BIGINT) AS id,
+       l.entry_date, l.entity_id, l.account_code, l.description, l.opening, l.closing, l.yr, l.qtr
+FROM ledger l JOIN file_numbers f USING (file_name)
+"""

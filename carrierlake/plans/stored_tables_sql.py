@@ -48,6 +48,17 @@ _REGISTRY_SELECT = ",\n    ".join(
     (date_sql(clean_sql(c)) if c == "registered_on" else clean_sql(c)) + f" AS {c}"
     for c in REGISTRY_COLUMNS)
 
+_NEWEST_LOADED = "SELECT file_name, landed_at FROM deliveries WHERE newest AND n_extra = 0"
+# A merge applies, per file, the newest delivery without malformed lines.
+MERGED_LOADED = ("SELECT file_name, max(landed_at) AS landed_at FROM deliveries "
+                 "WHERE n_extra = 0 GROUP BY file_name")
+
+
+def stored_tables_sql(loaded: str = _NEWEST_LOADED) -> str:
+    """The CTE prefix below, with the query choosing the loaded deliveries."""
+    return STORED_TABLES_SQL.replace(f"loaded AS ({_NEWEST_LOADED})", f"loaded AS ({loaded})")
+
+
 STORED_TABLES_SQL = f"""
 WITH newest AS (
   SELECT * FROM carrier_registry

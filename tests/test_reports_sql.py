@@ -60,3 +60,9 @@ def test_registry_history_matches_sql(spark, sf001):
     from carrierlake.plans import merges
     assert_same_rows(merges.registry_history_merge(spark, sf001), sf001,
                      merges.REGISTRY_HISTORY_MERGE_SQL)
+
+
+def test_restatement_merge_matches_sql(spark, sf001):
+    from carrierlake.plans import merges
+    assert_same_rows(merges.ledger_restatement_merge(spark, sf001), sf001,
+                     merges.LEDGER_RESTATEMENT_MERGE_SQL)
