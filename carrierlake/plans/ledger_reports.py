@@ -464,3 +464,23 @@ _IDS_CTE = """
 LEDGER_LOAD_SQL = STORED_TABLES_SQL + _IDS_CTE + "SELECT * FROM stored"
 SURROGATE_ID_SQL = STORED_TABLES_SQL + _IDS_CTE + "SELECT file_name, line_no, id FROM stored"
 REGISTRY_LOAD_SQL = STORED_TABLES_SQL + "SELECT * FROM registry"
+COMPANY_GROUPS_SQL = f"""
+WITH RECURSIVE c AS (
+  SELECT {clean_sql('entity_id')} AS entity_id, {clean_sql('tax_id')} AS tax_id,
+         lower({clean_sql('legal_name')}) AS name_key
+  FROM carrier_registry
+), keys AS (
+  SELECT DISTINCT entity_id, 't:' || substr(tax_id, 1, 8) AS key FROM c
+  WHERE entity_id <> '' AND regexp_full_match(tax_id, '[0-9]{{14}}')
+  UNION
+  SELECT DISTINCT entity_id, 'n:' || name_key FROM c WHERE entity_id <> '' AND name_key <> ''
+), nodes AS (SELECT DISTINCT entity_id FROM c WHERE entity_id <> ''),
+reach(entity_id, other) AS (
+  SELECT entity_id, entity_id FROM nodes
+  UNION
+  SELECT r.entity_id, k2.entity_id
+  FROM reach r JOIN keys k1 ON k1.entity_id = r.other JOIN keys k2 ON k2.key = k1.key
+)
+SELECT entity_id, min(other) AS group_id, count(DISTINCT other) AS group_size
+FROM reach GROUP BY entity_id
+"""

@@ -18,7 +18,7 @@ LEDGER = ["top_quarter", "top_latest_year", "net_movement", "registry_join",
           "orphan_report", "load_report", "period_files_union", "period_from_filename",
           "ledger_dedup", "conform_schema", "parse_money", "restatement_diff", "sanitize_table",
           "key_violations", "duplicate_names", "tax_id_validation", "registry_changes",
-          "surrogate_id"]
+          "surrogate_id", "company_groups"]
 SEARCH = ["registry_search", "batch_search", "result_cards", "search_hit_rate",
           "popular_terms", "search_sessions", "typing_burst_final_terms"]
 
