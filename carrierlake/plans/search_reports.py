@@ -135,3 +135,22 @@ SELECT session_id, min(ts) AS burst_start, arg_max(term, (ts, request_id)) AS fi
        count(*) AS n_requests
 FROM b GROUP BY session_id, burst
 """
+SEARCH_SERVICE_SQL = STORED_TABLES_SQL + _MATCHES_CTE + """
+, req AS (SELECT DISTINCT ON (request_id) request_id, term FROM search_log),
+cards AS (
+  SELECT entity_id, legal_name,
+    regexp_replace(tax_id, '^(.*?)([0-9]{2})([0-9]{3})([0-9]{3})([0-9]{4})([0-9]{2})', '\\1\\2.\\3.\\4/\\5-\\6') AS tax_id,
+    city || '/' || state AS location
+  FROM registry
+), agg AS (
+  SELECT h.term, list(h.entity_id ORDER BY h.rank) AS hit_ids,
+         list({'entity_id': c.entity_id, 'legal_name': c.legal_name, 'tax_id': c.tax_id,
+               'location': c.location} ORDER BY h.rank) AS cards
+  FROM hits h JOIN cards c USING (entity_id) GROUP BY h.term
+)
+SELECT request_id, term, length(term) < 3 AS skipped,
+       CAST(coalesce(len(hit_ids), 0) AS INTEGER) AS n_hits,
+       coalesce(hit_ids, CAST([] AS VARCHAR[])) AS hit_ids,
+       coalesce(CAST(to_json(cards) AS VARCHAR), '[]') AS response
+FROM req LEFT JOIN agg USING (term)
+"""

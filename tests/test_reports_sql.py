@@ -20,7 +20,7 @@ LEDGER = ["top_quarter", "top_latest_year", "net_movement", "registry_join",
           "key_violations", "duplicate_names", "tax_id_validation", "registry_changes",
           "surrogate_id", "company_groups"]
 SEARCH = ["registry_search", "batch_search", "result_cards", "search_hit_rate",
-          "popular_terms", "search_sessions", "typing_burst_final_terms"]
+          "popular_terms", "search_sessions", "typing_burst_final_terms", "search_service"]
 
 
 @pytest.mark.parametrize("name", LEDGER)
