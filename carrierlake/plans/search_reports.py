@@ -154,3 +154,22 @@ SELECT request_id, term, length(term) < 3 AS skipped,
        coalesce(CAST(to_json(cards) AS VARCHAR), '[]') AS response
 FROM req LEFT JOIN agg USING (term)
 """
+JSON_RECORDS_SQL = STORED_TABLES_SQL + """
+SELECT entity_id, CAST(to_json({'entity_id': entity_id, 'tax_id': tax_id, 'legal_name': legal_name,
+  'trade_name': trade_name, 'category': category, 'street': street, 'street_number': street_number,
+  'address_extra': address_extra, 'district': district, 'city': city, 'state': state,
+  'postal_code': postal_code, 'area_code': area_code, 'phone': phone, 'fax': fax, 'email': email,
+  'representative': representative, 'representative_role': representative_role,
+  'sales_region': sales_region, 'registered_on': registered_on}) AS VARCHAR) AS json
+FROM registry
+"""
+SEARCH_STREAM_COUNTS_SQL = """
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM search_log)
+SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, client,
+       count(*) AS n_requests, count(DISTINCT session_id) AS n_sessions
+FROM req GROUP BY 1, 2
+"""
+SEARCH_STREAM_ANSWERS_SQL = STORED_TABLES_SQL + _MATCHES_CTE + """
+, req AS (SELECT DISTINCT ON (request_id) request_id, term FROM search_log)
+SELECT r.request_id, h.rank, h.entity_id FROM req r JOIN hits h USING (term)
+"""

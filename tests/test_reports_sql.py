@@ -66,3 +66,12 @@ def test_restatement_merge_matches_sql(spark, sf001):
     from carrierlake.plans import merges
     assert_same_rows(merges.ledger_restatement_merge(spark, sf001), sf001,
                      merges.LEDGER_RESTATEMENT_MERGE_SQL)
+
+
+def test_json_records_and_streams_match_sql(spark, sf001):
+    from carrierlake.plans import exports
+    from carrierlake.streaming import jobs
+    assert_same_rows(exports.json_records_export(spark, sf001), sf001, SR.JSON_RECORDS_SQL)
+    assert_same_rows(jobs.search_stream_counts(spark, sf001), sf001, SR.SEARCH_STREAM_COUNTS_SQL)
+    assert_same_rows(jobs.search_stream_answers(spark, sf001), sf001,
+                     SR.SEARCH_STREAM_ANSWERS_SQL)
