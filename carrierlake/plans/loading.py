@@ -117,7 +117,11 @@ def ledger_etl_job(spark: SparkSession, base_dir: str, warehouse: str,
     over the stored tables."""
     raw_reg = raw_registry(spark, base_dir)
     registry = registry_load(raw_reg, warehouse)
-    lines = landed_ledger_lines(raw_ledger_lines(spark, base_dir), raw_archives(spark, base_dir))
+    # Archive members are unpacked and parsed once and landed as a table; the
+    # load, its report and any rerun read the landed lines from there.
+    landed_path = f"{warehouse.rstrip('/')}/landed_archive_lines"
+    archive_ledger_lines(raw_archives(spark, base_dir)).write.mode("overwrite").parquet(landed_path)
+    lines = raw_ledger_lines(spark, base_dir).unionByName(spark.read.parquet(landed_path))
     ledger = ledger_load(lines, R.registry_ids(raw_reg), warehouse)
     quarter = P.top_quarter(ledger, registry, pattern, yr, qtr, k) \
         .withColumn("ranking", F.lit("quarter"))
