@@ -27,6 +27,9 @@ from carrierlake.sources.archives import csv_records, zip_expand
 from carrierlake.sources.tables import read_table
 
 LATE_ARRIVAL = "3 hours"
+LANDED_SCHEMA = ("file_name string, line_no bigint, landed_at timestamp_ntz, entry_date string, "
+                 "entity_id string, account_code string, description string, opening string, "
+                 "closing string, extra_field string, yr int, qtr int, batch_id bigint")
 WINDOW = "10 minutes"
 
 
@@ -134,15 +137,27 @@ def archive_ingest_stream(archives: DataFrame, registered: DataFrame, warehouse:
                   .join(usable.select("path", F.col("modified_at").alias("landed_at")), "path")
                   .select(F.col("member").alias("file_name"), "line_no", "landed_at",
                           *L.RAW_FIELDS, "extra_field"))
-        landed.write.mode("overwrite").parquet(f"{root}/landed/batch_id={batch_id}")
-        touched = (spark.read.parquet(f"{root}/landed/batch_id={batch_id}")
-                   .select(period_year("file_name").alias("yr"),
-                           period_quarter("file_name").alias("qtr")).distinct()
-                   .filter(F.col("yr").isNotNull()))
-        all_lines = spark.read.parquet(f"{root}/landed").drop("batch_id")
-        quarter_lines = (all_lines.withColumn("yr", period_year("file_name"))
-                         .withColumn("qtr", period_quarter("file_name"))
-                         .join(touched, ["yr", "qtr"], "left_semi").drop("yr", "qtr"))
+        # Landed lines are partitioned by the file's quarter and the batch id:
+        # a replayed batch overwrites exactly its own partitions, and a
+        # rebuild reads only the quarters it touches.
+        (landed.withColumn("yr", period_year("file_name"))
+         .withColumn("qtr", period_quarter("file_name"))
+         .withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("yr", "qtr", "batch_id").parquet(f"{root}/landed"))
+        # The quarters of one micro-batch: a handful of values.
+        landed_table = spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/landed")
+        touched = [(r.yr, r.qtr) for r in landed_table
+                   .filter(F.col("batch_id") == batch_id).select("yr", "qtr").distinct()
+                   .collect() if r.yr is not None]
+        if not touched:
+            return
+        wanted = None
+        for yr, qtr in touched:
+            cond = (F.col("yr") == yr) & (F.col("qtr") == qtr)
+            wanted = cond if wanted is None else wanted | cond
+        quarter_lines = (landed_table.filter(wanted)
+                         .drop("yr", "qtr", "batch_id"))
         rows = L.ledger_rows(quarter_lines, registered)
         (rows.hint("rebalance", "yr", "qtr").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("yr", "qtr")
