@@ -277,7 +277,9 @@ def restatement_diff(lines: DataFrame) -> DataFrame:
             .withColumn("side", F.when(F.col("k") == 1, "new").otherwise("old")))
     restated = pair.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).filter("n = 2")
     pair = pair.join(restated.select("file_name"), "file_name", "left_semi")
-    rows = distinct_lines(lines).join(pair.select(*DELIVERY_KEY, "side"), DELIVERY_KEY)
+    # Keep only the two compared deliveries (a small table) before collapsing
+    # copies, so the shuffle carries restated files only.
+    rows = distinct_lines(lines.join(pair.select(*DELIVERY_KEY, "side"), DELIVERY_KEY))
     fields = RAW_FIELDS + ["extra_field"]
     body = F.struct(*[F.col(c) for c in fields])
     new = rows.filter("side = 'new'").select("file_name", "line_no", body.alias("new"))
