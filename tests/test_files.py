@@ -99,3 +99,29 @@ def test_zip_export_members(spark, tmp_path):
             assert z.read(infos[0]).startswith(b"\xef\xbb\xbfid,name,v\n")
     back = files.read_zip_export(spark, out, df.columns).select(*df.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_document_export_pipeline(spark, sf0001, tmp_path):
+    """Documents (here JSON documents built from the extracted tables) are
+    decoded, flattened, recoded and exported as CSV and ZIP."""
+    from pyspark.sql import functions as F
+
+    from carrierlake.operators import tables as T
+    from carrierlake.plans.harvest import run_document_export
+    from carrierlake.sources.documents import json_tables
+    pages = spark.read.parquet(os.path.join(sf0001, "attachment_tables.parquet"))
+    docs = (pages.groupBy("path")
+            .agg(F.max("page").alias("n"),
+                 F.map_from_entries(F.collect_list(F.struct("page", "tables"))).alias("m")))
+    empty = F.array().cast("array<array<array<string>>>")
+    body = F.transform(F.sequence(F.lit(1), F.col("n")),
+                       lambda p: F.coalesce(F.element_at("m", p), empty))
+    files_df = docs.select("path", F.encode(F.to_json(body), "UTF-8").alias("content"))
+    out = str(tmp_path / "export")
+    rows = run_document_export(files_df, out, json_tables)
+    want = T.expand_codes(T.tables_flatten(pages))
+    assert rows.exceptAll(want).count() == 0 and want.exceptAll(rows).count() == 0
+    csv_parts = [p for p in glob.glob(os.path.join(out, "csv", "part-*.csv"))
+                 if os.path.getsize(p) > 0]
+    assert csv_parts and open(sorted(csv_parts)[0], "rb").read().startswith(b"\xef\xbb\xbf0,1,")
+    assert glob.glob(os.path.join(out, "zip", "*.zip"))
