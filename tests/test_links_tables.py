@@ -113,3 +113,41 @@ def test_tables_flatten_and_codes(spark):
         (0, 1, 2, ["x", "Seg. Odontologica", ""]),
         (2, 1, 1, ["OD x", "od", None]),
         (2, 2, 1, ["y", None, "Seg. Ambulatorial"])]
+
+
+def test_attachment_harvest_lands_files(spark, tmp_path):
+    import datetime as dt
+
+    from carrierlake.plans.harvest import run_attachment_harvest
+    # Made-up attachments on local disk, linked from a made-up page; one link
+    # points to a file that does not exist.
+    folder = tmp_path / "site"
+    folder.mkdir()
+    (folder / "a.pdf").write_bytes(b"%PDF-1.4 first")
+    (folder / "b.PDF").write_bytes(b"%PDF-1.4 second")
+    page = (f'<a href="file://{folder}/a.pdf">a</a><a href="b.PDF">b</a>'
+            f'<a href="missing.pdf">c</a>')
+    pages = spark.createDataFrame(
+        [(1, f"file://{folder}/index.html", dt.datetime(2025, 1, 1), page),
+         (2, f"file://{folder}/other.html", dt.datetime(2025, 1, 2),
+          '<a href="missing.pdf">x</a><a href="a.pdf">y</a>')],
+        "page_id bigint, url string, fetched_at timestamp_ntz, html string")
+    selected, landed = run_attachment_harvest(pages, str(tmp_path / "landed"),
+                                              allowed_schemes=("file",), timeout=5)
+    assert sorted((r.page_id, r.pos) for r in selected.collect()) == [(1, 1), (1, 2), (2, 1),
+                                                                      (2, 2)]
+    got = {r.url: r for r in landed.collect()}
+    assert len(got) == 3
+    assert got[f"file://{folder}/a.pdf"].content == b"%PDF-1.4 first"
+    assert got[f"file://{folder}/b.PDF"].content == b"%PDF-1.4 second"
+    assert got[f"file://{folder}/missing.pdf"].error and got[f"file://{folder}/missing.pdf"].content is None
+
+
+def test_fetch_refuses_schemes_not_allowed(spark, tmp_path):
+    from carrierlake.sources.fetch import fetch_manifest
+    target = tmp_path / "secret.txt"
+    target.write_bytes(b"local file")
+    manifest = spark.createDataFrame([(f"file://{target}", "secret.txt")],
+                                     "url string, file_name string")
+    row = fetch_manifest(manifest).collect()[0]
+    assert row.content is None and "not allowed" in row.error
