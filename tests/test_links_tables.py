@@ -151,3 +151,13 @@ def test_fetch_refuses_schemes_not_allowed(spark, tmp_path):
                                      "url string, file_name string")
     row = fetch_manifest(manifest).collect()[0]
     assert row.content is None and "not allowed" in row.error
+
+
+def test_fetch_can_raise_on_failure(spark, tmp_path):
+    import pytest
+
+    from carrierlake.sources.fetch import fetch_manifest
+    manifest = spark.createDataFrame([(f"file://{tmp_path}/absent.pdf", "absent.pdf")],
+                                     "url string, file_name string")
+    with pytest.raises(Exception):
+        fetch_manifest(manifest, on_error="raise", allowed_schemes=("file",)).collect()
