@@ -31,6 +31,9 @@ DELIVERY_KEY = ["file_name", "landed_at"]
 LINE_KEY = ["file_name", "landed_at", "line_no"]
 LEDGER_COLUMNS = ["file_name", "line_no", "id", "entry_date", "entity_id", "account_code",
                   "description", "opening", "closing", "yr", "qtr"]
+LEDGER_SCHEMA = ("file_name string, line_no bigint, id bigint, entry_date date, entity_id string, "
+                 "account_code string, description string, opening decimal(15,2), "
+                 "closing decimal(15,2), yr int, qtr int")
 # Bit fields of the 64-bit line id: quarter since FIRST_ID_YEAR, file number
 # within the quarter, line number within the file.
 FIRST_ID_YEAR = 1900

@@ -1,8 +1,9 @@
 """Incremental merges into stored tables: registry history and restated ledger.
 
 Both keep their state as versioned Parquet folders plus a pointer file that is
-replaced by an atomic rename after each successful step, and a progress log
-of what was applied. A restarted run reads the pointer and the log and
+replaced by an atomic rename after each successful step (the ledger keeps one
+version per quarter, so a step rewrites only the quarters it changes), and a
+progress log of what was applied. A restarted run reads the pointer and the log and
 continues after the last applied step; a step that failed half way left only
 an unreferenced folder behind, so nothing is applied twice.
 """
@@ -14,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierlake.functions.fields import is_ledger_file
+from carrierlake.functions.fields import is_ledger_file, period_quarter, period_year
 from carrierlake.operators import ledger as L
 from carrierlake.operators import registry as R
 from carrierlake.plans.loading import _read_pointer, _write_pointer
@@ -100,6 +101,20 @@ def registry_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
                           "legal_name", "tax_id", "city", "phone")
 
 
+def _read_quarters(spark: SparkSession, folder: str, mapping: dict[str, str],
+                   quarters=None) -> DataFrame | None:
+    keys = [k for k in mapping if quarters is None or k in quarters]
+    if not keys:
+        return None
+    return spark.read.schema(L.LEDGER_SCHEMA).parquet(*[f"{folder}/{mapping[k]}" for k in keys])
+
+
+def _exists(path: str) -> bool:
+    import pyarrow.fs as pafs
+    fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+    return fs.get_file_info(root).type != pafs.FileType.NotFound
+
+
 def restatement_job(lines: DataFrame, registered: DataFrame, warehouse: str,
                     until=None) -> DataFrame:
     """Apply landed deliveries in landing order to the stored ledger.
@@ -111,35 +126,55 @@ def restatement_job(lines: DataFrame, registered: DataFrame, warehouse: str,
     applied in one step, which gives the same table as applying them one by
     one: per file, the latest applicable pending delivery wins. Ids come from
     the file names of the whole input, so unchanged lines keep their id.
+
+    The stored ledger is one version folder per quarter, named in a pointer
+    file; a step rewrites only the quarters of the files it applies, then
+    replaces the pointer.
     """
+    import json
     spark = lines.sparkSession
     folder = f"{warehouse.rstrip('/')}/ledger_merge"
     progress = _read_pointer(f"{folder}/_progress")
-    deliveries = L.deliveries(lines)
-    pending = deliveries
+    mapping = json.loads(_read_pointer(folder) or "{}")
+    pending = L.deliveries(lines)
     if progress is not None:
         pending = pending.filter(F.col("landed_at") > F.lit(progress).cast("timestamp_ntz"))
     if until is not None:
         pending = pending.filter(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz"))
     bound = pending.agg(F.max("landed_at")).collect()[0][0]
-    current = _current(spark, folder)
     if bound is None:
+        current = _read_quarters(spark, folder, mapping)
         return current if current is not None else L.ledger_rows(lines.limit(0), registered)
     applicable = pending.filter(F.col("valid_name") & (F.col("n_extra") == 0))
-    latest = (applicable.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")))
+    latest = applicable.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    # Quarters of the files applied in this step: one value per quarter.
+    touched = {f"{r.yr}-{r.qtr}" for r in latest.select(
+        period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr"))
+        .distinct().collect()}
     chosen = lines.filter(is_ledger_file("file_name")).join(latest, L.DELIVERY_KEY, "left_semi")
     typed = L.typed_lines(chosen).distinct() \
         .join(registered.select("entity_id"), "entity_id", "left_semi")
     numbers = L.file_numbers(lines.filter(is_ledger_file("file_name")).select("file_name"))
     fresh = L.with_line_ids(typed, numbers).select(*L.LEDGER_COLUMNS)
-    if current is None:
-        merged = fresh
-    else:
-        merged = current.join(latest.select("file_name"), "file_name", "left_anti") \
+    before = _read_quarters(spark, folder, mapping, touched)
+    merged = fresh
+    if before is not None:
+        merged = before.join(latest.select("file_name"), "file_name", "left_anti") \
             .select(*L.LEDGER_COLUMNS).unionByName(fresh)
-    result = _publish(merged.hint("rebalance", "yr", "qtr"), folder)
+    version = f"v-{uuid.uuid4().hex[:12]}"
+    (merged.withColumn("_yr", F.col("yr")).withColumn("_qtr", F.col("qtr"))
+     .hint("rebalance", "_yr", "_qtr").write.mode("errorifexists")
+     .partitionBy("_yr", "_qtr").parquet(f"{folder}/{version}"))
+    for key in touched:
+        yr, qtr = key.split("-")
+        part = f"{version}/_yr={yr}/_qtr={qtr}"
+        if _exists(f"{folder}/{part}"):
+            mapping[key] = part
+        else:
+            mapping.pop(key, None)
+    _write_pointer(folder, json.dumps(mapping, sort_keys=True))
     _write_pointer(f"{folder}/_progress", bound.isoformat(sep=" "))
-    return result
+    return _read_quarters(spark, folder, mapping)
 
 
 def ledger_restatement_merge(spark: SparkSession, base_dir: str) -> DataFrame:
