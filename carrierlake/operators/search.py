@@ -231,8 +231,11 @@ def heavy_terms(log: DataFrame, phi: float = 0.001) -> DataFrame:
     """Terms requested by at least ``phi`` of all distinct requests, with their
     counts. Counts are combined per partition before the shuffle, so a hot
     term costs one row per map task; the counts reported are exact, which is
-    within any error bound."""
-    requests = distinct_requests(log).select("term")
-    total = requests.agg(F.count(F.lit(1))).scalar()
-    counts = requests.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
+    within any error bound. The per-term counts are checkpointed, so the total
+    comes from them and the log is deduplicated once."""
+    from carrierlake.session import checkpoint_root
+    checkpoint_root(log.sparkSession)
+    counts = (distinct_requests(log).groupBy("term")
+              .agg(F.count(F.lit(1)).alias("est_count")).checkpoint())
+    total = counts.agg(F.sum("est_count")).scalar()
     return counts.filter(F.col("est_count") >= total * F.lit(phi))
