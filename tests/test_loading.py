@@ -94,3 +94,18 @@ def test_ledger_load_twice_replaces_quarters(spark, sf0001, tmp_path):
     assert os.path.isdir(os.path.join(warehouse, "ledger", "yr=2024", "qtr=4"))
     report = loading.read_load_report(spark, warehouse)
     assert report.filter("status = 'ignored'").count() >= 1
+
+
+def test_conform_schema_lists_coerced_and_cut_fields(spark):
+    # Made-up landed lines with missing tokens, unreadable values and long text.
+    raw = lines(spark, [
+        ("1T2024_000.csv", "1" * 25, "D", "NA", "1,00", {"entry_date": "01/02/2024"}),
+        ("1T2024_000.csv", "2", "x" * 300, "R$ 5,00", None, {"entry_date": "NA"}),
+        ("1T2024_000.csv", "3", "ok", "", "12345678901234567890", {"entry_date": "20240102"}),
+    ])
+    got = {r.line_no: r for r in L.conform_schema(raw).collect()}
+    assert got[1].issues == ["entry_date", "entity_id"]
+    assert got[1].entity_id == "1" * 20 and got[1].opening == Decimal("0.00")
+    assert got[2].issues == ["description", "opening"] and got[2].entry_date is None
+    assert len(got[2].description) == 255 and got[2].closing == Decimal("0.00")
+    assert got[3].issues == ["closing"] and got[3].entry_date.isoformat() == "2024-01-02"
