@@ -109,3 +109,27 @@ def test_conform_schema_lists_coerced_and_cut_fields(spark):
     assert got[2].issues == ["description", "opening"] and got[2].entry_date is None
     assert len(got[2].description) == 255 and got[2].closing == Decimal("0.00")
     assert got[3].issues == ["closing"] and got[3].entry_date.isoformat() == "2024-01-02"
+
+
+def test_registry_changes_keys_and_history(spark):
+    # Made-up snapshots: 2 changes city, 3 disappears, 4 appears, 5 has two
+    # different rows in the second snapshot, and an empty key.
+    d1, d2 = dt.date(2024, 7, 1), dt.date(2025, 1, 2)
+    raw = registry(spark, [
+        ("1", "", "A", {"snapshot_date": d1}), ("2", "", "B", {"snapshot_date": d1}),
+        ("3", "", "C", {"snapshot_date": d1}), ("5", "", "E", {"snapshot_date": d1}),
+        ("1", "", "A", {"snapshot_date": d2}), ("1", "", "A", {"snapshot_date": d2}),
+        ("2", "", "B", {"snapshot_date": d2, "city": "Natal"}),
+        ("4", "", "D", {"snapshot_date": d2}), ("5", "", "E", {"snapshot_date": d2}),
+        ("5", "", "E2", {"snapshot_date": d2}), ("NA", "", "F", {"snapshot_date": d2}),
+    ])
+    keys = {(r.snapshot_date, r.entity_id, r.n) for r in R.key_violations(raw).collect()}
+    assert keys == {(d2, "1", 2), (d2, "5", 2), (d2, "", 1)}
+    changes = {(r.entity_id, r.change, tuple(r.changed_columns))
+               for r in R.registry_changes(raw).collect()}
+    assert changes == {("2", "changed", ("city",)), ("3", "removed", ()), ("4", "added", ()),
+                       ("5", "removed", ()), ("", "added", ())}
+    history = {(r.entity_id, r.valid_from, r.valid_to, r.is_current)
+               for r in R.registry_history(raw).collect()}
+    assert ("2", d1, d2, False) in history and ("2", d2, None, True) in history
+    assert ("5", d1, d2, False) in history and ("1", d1, None, True) in history
