@@ -9,16 +9,16 @@ The join never compares documents that cannot link:
 * Documents with equal sets become one class before anything is joined.
 * N-grams are ordered rarest first. Two linked sets must share an n-gram among
   the first few of each (the prefix), so only prefix n-grams are joined.
-* Set sizes, the positions of the shared n-gram and the split of what follows it
-  bound the overlap; pairs that cannot reach the threshold are dropped.
+* Set sizes, the positions of the shared n-gram and how the n-grams after it spread
+  over hash ranges bound the overlap; pairs that cannot reach the threshold are dropped.
 * Each remaining pair is verified once on the whole sets.
 
-Components need few pairs. In each list of classes that share a prefix n-gram,
-all are first compared with one of them, the pivot. Lists whose classes then lie
-in one component are finished, which settles large groups of copies in time
-proportional to their size. What is left is compared in full as soon as its
-pairs are no more than a few per listed class, else with the next pivot. No link
-between components is lost, and no list is cut.
+Components do not need all pairs. Where lists of classes that share a prefix
+n-gram are long, all classes are first compared with one of them, the pivot. Lists
+whose classes then lie in one component are finished, which settles large groups of
+copies in time proportional to their size. The rest goes on with another pivot, or is
+compared in full once the pairs to check are bounded by the number of classes. No
+link between components is lost, and no list is cut.
 """
 
 from __future__ import annotations
@@ -38,11 +38,12 @@ from carrierlake.llm.texts import as_long, chunks, mix, windows
 FREQUENCY_BUCKETS = 1 << 18
 #: Up to this many document ids are broadcast to a scan; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-#: Lists are compared in full when that makes at most this many pairs per listed class.
-PAIRS_PER_MEMBER = 4
+#: Lists are compared in full when that checks at most this many pairs per listed class;
+#: the bound rises tenfold with each pivot, as each settles less than the one before.
+PAIRS_PER_CLASS = 50
 
 _SETS = "doc_id long, size long, set_a long, set_b long, bucket int, uses long"
-_PREFIXES = "gram long, set_a long, size int, place int, low int"
+_PREFIXES = "gram long, set_a long, size int, place int, later long"
 
 
 def near_duplicate_components(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -151,9 +152,7 @@ def _prefixes(shingle: int, percent: int, frequencies):
                 else:
                     near = np.arange(n)
                 order = near[np.lexsort((grams[near], rarity[near]))][:length]
-                low = (grams >> np.uint64(63)) == 0
-                after = np.count_nonzero(low) - np.cumsum(low[order])
-                out.append((grams[order], sign[0], n, after))
+                out.append((grams[order], sign[0], n, _later(grams, order)))
             if out:
                 lengths = [len(x[0]) for x in out]
                 repeat = lambda values, kind: pa.array(np.repeat(np.array(values, kind), lengths))
@@ -161,75 +160,87 @@ def _prefixes(shingle: int, percent: int, frequencies):
                     [as_long(np.concatenate([x[0] for x in out])), repeat([x[1] for x in out], np.int64),
                      repeat([x[2] for x in out], np.int32),
                      pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in lengths])),
-                     pa.array(np.concatenate([x[3] for x in out]).astype(np.int32))],
-                    names=["gram", "set_a", "size", "place", "low"])
+                     as_long(np.concatenate([x[3] for x in out]))],
+                    names=["gram", "set_a", "size", "place", "later"])
     return scan
 
 
+def _later(grams: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each prefix n-gram, how many n-grams after it fall in each of 16 hash ranges.
+
+    The 16 counts are kept modulo 16 in one number.
+    """
+    ranges = (grams >> np.uint64(60)).astype(np.int64)
+    passed = np.cumsum(ranges[order][:, None] == np.arange(16), axis=0)
+    left = (np.bincount(ranges, minlength=16) - passed) & 15
+    return (left.astype(np.uint64) << (4 * np.arange(16, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+
+
 def _links(docs: DataFrame, classes: DataFrame, frequencies: np.ndarray,
            shingle: int, percent: int) -> DataFrame:
     """Verified links between classes, enough of them to connect every component."""
     spark = docs.sparkSession
     prefixes = docs.select("text").mapInArrow(
         _prefixes(shingle, percent, spark.sparkContext.broadcast(frequencies)), _PREFIXES)
-    groups = (prefixes.groupBy("gram").agg(F.min("set_a").alias("pivot"), F.max("set_a").alias("other"))
-              .where("pivot <> other").drop("other"))
-    members = store(prefixes.join(groups, "gram"), "prefix-lists")
-    pivots = members.where("set_a = pivot").select(
-        "gram", *[F.col(c).alias(f"p_{c}") for c in ("size", "place", "low")]).dropDuplicates(["gram"])
-    pairs = _possible(members.where("set_a <> pivot").join(pivots, "gram"), percent)
+    shared = (prefixes.groupBy("gram").agg(F.min("set_a").alias("one"), F.max("set_a").alias("other"))
+              .where("one <> other").select("gram"))
+    lists = store(prefixes.join(shared, "gram").dropDuplicates(["gram", "set_a"]), "prefix-lists")
     firsts = store(classes.select("set_a", "size", "first_id")
-                   .join(members.select("set_a").distinct(), "set_a", "left_semi"), "classes")
-    links = _verified(docs, firsts, pairs, shingle, percent)
-    members = members.select("gram", "set_a", "size", "place", "low", F.col("pivot").alias("done"))
+                   .join(lists.select("set_a").distinct(), "set_a", "left_semi"), "classes")
+    most_pairs = PAIRS_PER_CLASS * firsts.count()
+    lists = lists.join(firsts.select("set_a", F.col("first_id").alias("component")), "set_a")
+    links = None
     while True:
-        members = store(_open_lists(members, firsts, links), "open-lists")
-        rows, full = members.agg(F.count("*"), F.sum("others")).first()
-        if not rows:
-            return links
-        complete = full / 2 <= PAIRS_PER_MEMBER * rows
-        partner = members.select("gram", *[F.col(c).alias(f"p_{c}") for c in
-                                           ("set_a", "size", "place", "low", "component")])
-        if complete:
-            pairs = members.join(partner, "gram").where("set_a > p_set_a")
-        else:
-            chosen = members.groupBy("gram").agg(F.min_by("set_a", F.xxhash64("set_a")).alias("p_set_a"))
-            pairs = members.join(partner.join(chosen, ["gram", "p_set_a"]), "gram")
-            members = members.join(chosen, "gram").withColumn("done", F.col("p_set_a"))
-        pairs = _possible(pairs.where("component <> p_component")
-                          .withColumn("pivot", F.col("p_set_a")), percent)
-        links = store(links.union(_verified(docs, firsts, pairs, shingle, percent)), "links")
-        if complete:
-            return links
-
-
-def _open_lists(members: DataFrame, firsts: DataFrame, links: DataFrame) -> DataFrame:
-    """Lists whose classes, without those compared with all others, lie in several components."""
-    merged = connected_components(links).withColumnRenamed("node", "first_id")
-    named = (firsts.join(merged, "first_id", "left")
-             .select("set_a", F.coalesce("component", "first_id").alias("component")))
-    left = (members.where("set_a <> done").select("gram", "set_a", "size", "place", "low")
-            .dropDuplicates(["gram", "set_a"]).join(named, "set_a"))
-    several = (left.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                        (F.count("*") - 1).alias("others"))
-               .where("least <> most").select("gram", "others"))
-    return left.join(several, "gram")
-
-
-def _possible(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``set_a, pivot`` whose overlap can still reach the threshold.
-
-    Of the n-grams after the shared one, those in the lower and in the upper half
-    of the hash range can each match at most as often as the smaller count.
+        open_lists = (lists.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                                (F.count("*") - 1).alias("others")).where("least <> most"))
+        lists = store(lists.join(open_lists.select("gram", "others"), "gram"), "open-lists")
+        rows, twice = lists.agg(F.count("*"), F.sum("others")).first()
+        if rows or links is None:
+            partner = lists.select("gram", *[F.col(c).alias(f"p_{c}") for c in
+                                             ("set_a", "size", "place", "later", "component")])
+            complete = (twice or 0) <= 2 * most_pairs
+            if not complete:
+                pivots = store(_pivots(lists), "pivots")
+                partner = partner.join(pivots, ["gram", "p_set_a"])
+            found = _verified(docs, firsts, _possible(lists, partner, percent), shingle, percent)
+            links = store(found if links is None else links.union(found), "links")
+            if not complete:
+                most_pairs *= 10
+                merged = connected_components(links).withColumnRenamed("node", "first_id")
+                named = (firsts.join(merged, "first_id", "left")
+                         .select("set_a", F.coalesce("component", "first_id").alias("component")))
+                lists = (lists.drop("component", "others").join(named, "set_a")
+                         .join(pivots.withColumnRenamed("p_set_a", "set_a"), ["gram", "set_a"], "left_anti"))
+                continue
+        return links
+
+
+def _pivots(lists: DataFrame) -> DataFrame:
+    """For each list the class that is in most lists: the one with fewest n-grams of its own."""
+    uses = lists.groupBy("set_a").agg(F.count("*").alias("uses"))
+    return (lists.select("gram", "set_a").join(uses, "set_a")
+            .groupBy("gram").agg(F.max(F.struct("uses", "set_a")).alias("top"))
+            .select("gram", F.col("top.set_a").alias("p_set_a")))
+
+
+def _possible(lists: DataFrame, partner: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``set_a, pivot`` of different components that can reach the threshold.
+
+    It is enough to find a pair by its first common n-gram. Then none before it
+    match, and after it at least as many differ as the counts by hash range do.
     """
     c = F.col
-    after = c("size") - c("place") - 1
-    p_after = c("p_size") - c("p_place") - 1
-    most = (F.least("place", "p_place") + 1 + F.least("low", "p_low")
-            + F.least(after - c("low"), p_after - c("p_low")))
-    return (pairs.where((100 * F.least("size", "p_size") >= percent * F.greatest("size", "p_size"))
-                        & ((100 + percent) * most >= percent * (c("size") + c("p_size"))))
-            .select("set_a", "pivot").distinct())
+    apart = c("place") + c("p_place")
+    for k in range(0, 64, 4):
+        more = F.abs(F.shiftright("later", k).bitwiseAND(15) - F.shiftright("p_later", k).bitwiseAND(15))
+        apart = apart + F.least(more, 16 - more)
+    return (lists.withColumnRenamed("gram", "own_gram")
+            .join(partner, (c("own_gram") == c("gram")) & (c("set_a") != c("p_set_a"))
+                  & (c("component") != c("p_component"))
+                  & (100 * F.least("size", "p_size") >= percent * F.greatest("size", "p_size"))
+                  & ((100 + percent) * apart <= (100 - percent) * (c("size") + c("p_size"))))
+            .select(F.greatest("set_a", "p_set_a").alias("set_a"), F.least("set_a", "p_set_a").alias("pivot"))
+            .distinct())
 
 
 def _verified(docs: DataFrame, firsts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:

@@ -48,10 +48,9 @@ def copies(prose, seed, n, edits):
     return out
 
 
-@pytest.mark.parametrize("pairs_per_member", [0, 4])
-@pytest.mark.parametrize("shingle,percent", [(3, 90), (5, 80), (2, 60)])
-def test_equals_comparison_of_all_pairs(spark, prose, monkeypatch, shingle, percent, pairs_per_member):
-    monkeypatch.setattr(near_duplicates, "PAIRS_PER_MEMBER", pairs_per_member)
+@pytest.mark.parametrize("pairs_per_class,shingle,percent", [(50, 3, 90), (50, 2, 60), (1, 5, 80)])
+def test_equals_comparison_of_all_pairs(spark, prose, monkeypatch, shingle, percent, pairs_per_class):
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_CLASS", pairs_per_class)
     texts = [None, "", " \n\t ", "one", "One", "one two", "TWO one", "ação é", "AÇÃO é", "x " * 5000]
     for seed in range(8):
         texts += copies(prose, seed, 9, 1 + seed % 4)
