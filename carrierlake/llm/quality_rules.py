@@ -14,7 +14,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrierlake.llm.stored import store, with_tasks_importing
@@ -56,19 +56,29 @@ def score_quality(docs: DataFrame) -> DataFrame:
     pass and the posterior is at least one half. A null text counts as empty, so it
     is not kept. Repeated rows are kept apart; an empty table gives an empty result.
     """
-    names = [name for name, *_ in RULES]
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", pattern int"
-    counted = store(with_tasks_importing(docs).select("doc_id", "text").mapInArrow(_count, schema),
+    judged = _judged(docs, F.col("doc_id"))
+    return judged.select(F.col("carried").alias("doc_id"), *[f"figures.{c}" for c in COUNTS],
+                         "base_failed", "kept", "posterior")
+
+
+def drop_poor_quality(docs: DataFrame) -> DataFrame:
+    """Return the rows of ``docs`` whose text ``score_quality`` keeps, with all columns."""
+    return _judged(docs, F.struct("*")).where("kept").select("carried.*")
+
+
+def _judged(docs: DataFrame, carried: Column) -> DataFrame:
+    """``carried`` of every row with the text's figures and verdicts."""
+    figures = F.arrow_udf(_figures_of, ", ".join(f"{c} long" for c in COUNTS) + ", pattern int")
+    counted = store(with_tasks_importing(docs).select(carried.alias("carried"), figures("text").alias("figures")),
                     "quality-votes")
-    patterns = counted.groupBy("pattern").count().collect()  # at most 3 ** len(RULES) rows
-    posteriors = fit_votes({_votes(r["pattern"], len(names)): r["count"] for r in patterns})
+    patterns = counted.groupBy("figures.pattern").count().collect()  # at most 3 ** len(RULES) rows
+    posteriors = fit_votes({_votes(r["pattern"]): r["count"] for r in patterns})
     table = docs.sparkSession.createDataFrame(
-        [(r["pattern"], float(posteriors[_votes(r["pattern"], len(names))])) for r in patterns],
-        "pattern int, posterior double")
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (counted.join(F.broadcast(table), "pattern")
-            .select("doc_id", *COUNTS, failed.alias("base_failed"),
-                    (~failed & (F.col("posterior") >= 0.5)).alias("kept"), "posterior"))
+        [(r["pattern"], float(posteriors[_votes(r["pattern"])])) for r in patterns], "pattern int, posterior double")
+    failed = F.expr("figures.n_words < 50 or 100 * figures.n_repeat_words > 50 * figures.n_words")
+    return (counted.join(F.broadcast(table), F.col("figures.pattern") == F.col("pattern"))
+            .withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("posterior") >= 0.5)))
 
 
 def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 200) -> dict[tuple[int, ...], float]:
@@ -103,18 +113,17 @@ def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 200) -> dict[tup
     return dict(zip(counts, good))
 
 
-def _votes(pattern: int, rules: int) -> tuple[int, ...]:
-    return tuple(pattern // 3 ** k % 3 - 1 for k in range(rules))
+def _votes(pattern: int) -> tuple[int, ...]:
+    return tuple(pattern // 3 ** k % 3 - 1 for k in range(len(RULES)))
 
 
-def _count(batches):
-    for batch in batches:
-        parts = [_figures(chunk) for chunk in chunks(batch.column("text"))]
-        columns = [np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, np.int64)
-                   for k in range(len(COUNTS) + 1)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(x.astype(np.int64)) for x in columns[:-1]),
-             pa.array(columns[-1].astype(np.int32))], names=["doc_id", *COUNTS, "pattern"])
+def _figures_of(texts: pa.Array) -> pa.Array:
+    parts = [_figures(chunk) for chunk in chunks(texts)]
+    columns = [np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, np.int64)
+               for k in range(len(COUNTS) + 1)]
+    return pa.StructArray.from_arrays(
+        [*(pa.array(x.astype(np.int64)) for x in columns[:-1]), pa.array(columns[-1].astype(np.int32))],
+        names=[*COUNTS, "pattern"])
 
 
 def _figures(chunk) -> list[np.ndarray]:
