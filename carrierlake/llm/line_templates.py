@@ -30,7 +30,7 @@ CONSTANT_SHARE = 0.7
 #: A document's other lines are summarised by so many independent smallest hashes.
 SURROUNDINGS = 3
 
-_LINES = ("doc_id long, text_id long, line int, leaf long, line_id long, words array<int>, "
+_LINES = ("text_id long, line int, leaf long, line_id long, words array<int>, "
           + ", ".join(f"around_{k} long" for k in range(SURROUNDINGS)))
 
 
@@ -42,12 +42,13 @@ def drop_recurring_lines(docs: DataFrame, min_surroundings: int = 3) -> DataFram
     surroundings. No row is dropped: a text may become empty, a null text stays null.
     All other columns are kept; ``n_dropped`` replaces a column of that name.
     """
-    docs = with_tasks_importing(docs)
-    own_id = F.xxhash64("text")
-    lines = store(docs.where("text is not null").select("doc_id", own_id.alias("text_id"), "text")
-                  .mapInArrow(_lines, _LINES), "lines")
-    busy = store(lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("line_id").alias("a"), F.max("line_id").alias("b"))
-                 .where(F.col("n") >= min_surroundings).select("leaf", (F.col("a") != F.col("b")).alias("mixed")), "leaves")
+    docs = with_tasks_importing(docs).drop("n_dropped")
+    own_id = F.xxhash64("text").alias("text_id")
+    lines = store(docs.where("text is not null").select(own_id, "text").mapInArrow(_lines, _LINES), "lines")
+    busy = store(lines.groupBy("leaf")
+                 .agg(F.count("*").alias("n"), F.min("line_id").alias("a"), F.max("line_id").alias("b"))
+                 .where(F.col("n") >= min_surroundings)
+                 .select("leaf", (F.col("a") != F.col("b")).alias("mixed")), "leaves")
     recurring = store(lines.join(busy, "leaf"), "recurring-leaves")
     templates = _templates(recurring.where("mixed"), min_surroundings)
     named = (recurring.drop("words").join(templates, ["leaf", "line_id"], "left")
@@ -56,14 +57,13 @@ def drop_recurring_lines(docs: DataFrame, min_surroundings: int = 3) -> DataFram
     dropped = (named.groupBy("leaf", "template").agg(*around)
                .where(F.least(*[f"n_{k}" for k in range(SURROUNDINGS)]) >= min_surroundings).select("leaf", "template"))
     places = (named.join(dropped, ["leaf", "template"], "left_semi")
-              .groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("drop_lines")))
-    marked = docs.drop("n_dropped").withColumn("text_id", own_id).alias("d").join(
-        places.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("d.text_id") == F.col("p.text_id")), "left")
-    rest = F.array_join(F.filter(F.split("d.text", "\n", -1), lambda line, k: ~F.array_contains("drop_lines", k)), "\n")
-    keep = [F.col(f"d.`{c}`") for c in docs.columns if c != "n_dropped"]
-    return (marked.select(*[F.when(F.col("drop_lines").isNull(), F.col("d.text")).otherwise(rest).alias("text")
-                            if c == "text" else k for c, k in zip([c for c in docs.columns if c != "n_dropped"], keep)],
-                          F.coalesce(F.size("drop_lines"), F.lit(0)).cast("long").alias("n_dropped")))
+              .groupBy("text_id").agg(F.collect_set("line").alias("drop_lines")))
+    rest = F.filter(F.split("row.text", "\n", -1), lambda line, k: ~F.array_contains("drop_lines", k))
+    text = F.when(F.col("drop_lines").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n"))
+    return (docs.select(own_id, F.struct("*").alias("row")).join(places, "text_id", "left")
+            .select(F.col("row").withField("text", text).alias("row"),
+                    F.coalesce(F.size("drop_lines"), F.lit(0)).cast("long").alias("n_dropped"))
+            .select("row.*", "n_dropped"))
 
 
 def _templates(lines: DataFrame, support: int) -> DataFrame:
@@ -110,11 +110,11 @@ def _lines(batches):
             around = [as_long(_smallest_other(mix(line_id ^ np.uint64(k + 1)), owner)) for k in range(SURROUNDINGS)]
             rows = pa.array(owner + chunk.first_row)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(rows), batch.column("text_id").take(rows), pa.array(line_of[edge].astype(np.int32)),
+                [batch.column("text_id").take(rows), pa.array(line_of[edge].astype(np.int32)),
                  as_long(leaf), as_long(line_id),
                  pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)),
                                           pa.array((words[part] >> np.uint64(32)).astype(np.uint32).view(np.int32))), *around],
-                names=["doc_id", "text_id", "line", "leaf", "line_id", "words", *(f"around_{k}" for k in range(SURROUNDINGS))])
+                names=["text_id", "line", "leaf", "line_id", "words", *(f"around_{k}" for k in range(SURROUNDINGS))])
 
 
 def _smallest_other(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
