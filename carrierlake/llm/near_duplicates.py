@@ -70,6 +70,19 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 5, percent: int =
                     F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """Return ``docs`` with one row of each component, and all columns.
+
+    Rows without words link with nothing, so they stay; of rows with equal ``doc_id`` and
+    ``text`` one stays in any case. Missing and repeated ids are no hindrance.
+    """
+    own_id = F.xxhash64("doc_id", "text")
+    found = near_duplicate_components(docs.select(own_id.alias("doc_id"), "text"), shingle, percent)
+    kept = store(found.where("doc_id = component_id").select(F.col("doc_id").alias("own_id")).distinct(), "kept-rows")
+    return (docs.select(own_id.alias("own_id"), F.struct("*").alias("row"))
+            .join(kept, "own_id", "left_semi").dropDuplicates(["own_id"]).select("row.*"))
+
+
 def shingles(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text of a column, in order."""
     for chunk in chunks(column):
