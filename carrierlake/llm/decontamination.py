@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrierlake.llm.stored import store, with_tasks_importing
@@ -38,11 +38,34 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, min_words: int
     ``min_words`` words, or the whole item if that is shorter, agrees word by word
     except for single differing words, each made up for by three equal ones. Words are
     runs of ASCII letters, digits and other non-ASCII characters, with A to Z in lower
-    case. Each pair of document and item is returned once, with its longest stretch.
-    Null and empty texts hold nothing, and items of under eight words are
-    found only where they stand unchanged.
+    case. Each pair of document and item is returned once, with its longest stretch;
+    rows that share a ``doc_id`` but not the text can each add one. Null and empty texts
+    hold nothing, items without an id are left out, and items of under eight words
+    are found only where they stand unchanged.
     """
-    items = (with_tasks_importing(benchmark).where("text is not null").select("item_id", "text"))
+    found = _passages(docs, benchmark, min_words)
+    rows = docs.select("doc_id", _text_id("text"))
+    small = found.select("text_id").distinct().count() <= BROADCAST_IDS
+    return (rows.join(F.broadcast(found) if small else found, "text_id")
+            .select("doc_id", "item_id", "first_word", "n_words", "n_equal").distinct())
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """Return the rows of ``docs`` whose text holds no benchmark passage, with all columns."""
+    found = store(_passages(docs, benchmark, min_words).select("text_id").distinct(), "contaminated")
+    return (docs.select(_text_id("text"), F.struct("*").alias("row"))
+            .join(F.broadcast(found) if found.count() <= BROADCAST_IDS else found, "text_id", "left_anti")
+            .select("row.*"))
+
+
+def _text_id(column: str) -> Column:
+    return F.xxhash64(column).alias("text_id")
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFrame:
+    """The longest stretch for each pair of distinct text and item: ``text_id`` instead of ``doc_id``."""
+    items = (with_tasks_importing(benchmark).where("text is not null and item_id is not null")
+             .select("item_id", "text").distinct())
     seeds = store(items.mapInArrow(_item_seeds, "seed long, item_id long, item_place int, size int").distinct(),
                   "benchmark-seeds")
     slots = np.zeros(1 << FILTER_BITS, dtype=bool)
@@ -51,19 +74,20 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, min_words: int
     sizes = sorted({SPAN, *(row[0] for row in seeds.select("size").distinct().collect())})
     known = docs.sparkSession.sparkContext.broadcast((np.packbits(slots), sizes))
 
-    hits = (with_tasks_importing(docs).select("doc_id", "text").mapInArrow(_document_seeds(known), "doc_id long, seed long, place int")
-            .join(seeds, "seed").select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
-    shifts = store(hits.groupBy("doc_id", "item_id").agg(F.sort_array(F.collect_set("shift")).alias("shifts")), "seed-hits")
-    # One row per document and benchmark item with a hit; the texts are joined to it.
-    found = shifts.select("doc_id").distinct()
+    texts = docs.where("text is not null").select(_text_id("text"), "text")
+    hits = (texts.mapInArrow(_document_seeds(known), "text_id long, seed long, place int").join(seeds, "seed")
+            .select("text_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    shifts = store(hits.groupBy("text_id", "item_id").agg(F.collect_list("shift").alias("shifts")), "seed-hits")
+    found = shifts.select("text_id").distinct()
     few = found.count() <= BROADCAST_IDS
-    texts = docs.select("doc_id", "text").join(F.broadcast(found) if few else found, "doc_id", "left_semi")
-    pairs = shifts.join(items.select("item_id", F.col("text").alias("item")), "item_id").join(texts, "doc_id")
-    return (pairs.select("doc_id", "item_id", "shifts", "item", "text")
-            .mapInArrow(_verify(min_words), "doc_id long, item_id long, first_word long, n_words long, n_equal long")
-            .groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("n_equal", "n_words", (-F.col("first_word")).alias("before"))).alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.n_words", "best.n_equal"))
+    held = texts.join(F.broadcast(found) if few else found, "text_id", "left_semi").dropDuplicates(["text_id"])
+    pairs = shifts.join(items.select("item_id", F.col("text").alias("item")), "item_id").join(held, "text_id")
+    return store(pairs.select("text_id", "item_id", "shifts", "item", "text")
+                 .mapInArrow(_verify(min_words), "text_id long, item_id long, first_word long, n_words long, n_equal long")
+                 .groupBy("text_id", "item_id")
+                 .agg(F.max(F.struct("n_equal", "n_words", (-F.col("first_word")).alias("before"))).alias("best"))
+                 .select("text_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.n_words", "best.n_equal"),
+                 "passages")
 
 
 def _words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +146,8 @@ def _document_seeds(known):
                     keep = slots[(found & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)]
                     found, first = found[keep], first[keep]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(owners[first] + chunk.first_row)), as_long(found),
-                         pa.array((first - begins[owners[first]]).astype(np.int32))], names=["doc_id", "seed", "place"])
+                        [batch.column("text_id").take(pa.array(owners[first] + chunk.first_row)), as_long(found),
+                         pa.array((first - begins[owners[first]]).astype(np.int32))], names=["text_id", "seed", "place"])
     return scan
 
 
@@ -139,9 +163,9 @@ def _verify(min_words: int):
             rows, first, size, equal = zip(*out) if out else ((), (), (), ())
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(at), batch.column("item_id").take(at),
+                [batch.column("text_id").take(at), batch.column("item_id").take(at),
                  *(pa.array(x, pa.int64()) for x in (first, size, equal))],
-                names=["doc_id", "item_id", "first_word", "n_words", "n_equal"])
+                names=["text_id", "item_id", "first_word", "n_words", "n_equal"])
     return scan
 
 
