@@ -63,7 +63,9 @@ class Cipher:
         return int.from_bytes(hashlib.blake2b(text, key=self.key, digest_size=64).digest(), "little")
 
     def characters(self, text: str, kind: str) -> str:
-        """Replace letters by letters of the same case and digits by digits."""
+        """Replace letters by letters of the same case and digits by digits; hexadecimal text stays so."""
+        if len(text) >= 16 and not set(text) - set("0123456789abcdef"):
+            return f"{self.permute(int(text, 16), 16 ** len(text), kind):0{len(text)}x}"
         value, n = 0, 1
         radix = [(26, 97) if "a" <= c <= "z" else (26, 65) if "A" <= c <= "Z" else (10, 48) if "0" <= c <= "9"
                  else None for c in text]
