@@ -26,10 +26,10 @@ DAYS = dt.date(2100, 1, 1).toordinal() - FIRST_DAY
 
 _MAIL = re.compile(r"[A-Za-z0-9][\w.+%-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 _ASSIGNED = re.compile(r"""(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']?\s*[=:]\s*["']?([A-Za-z0-9+/_-]{8,})""")
-_KEY = re.compile(r"AKIA[0-9A-Z]{16}|(?<![0-9A-Za-z])(?:gh[pousr]_|sk-|xox[bp]-)[0-9A-Za-z_-]{16,}"
-                  r"|(?<![0-9A-Za-z])(?=[0-9a-f]{0,39}[a-f])(?=[0-9a-f]{0,39}\d)[0-9a-f]{32,}(?![0-9A-Za-z])")
+_KEY = re.compile(r"(?<![0-9A-Za-z])(?=[0-9A-Za-z_-]{19})(?:AKIA[0-9A-Z]{16}|(?:gh[pousr]_|sk-|xox[bp]-)[0-9A-Za-z_-]{16,}"
+                  r"|(?=[0-9a-f]{0,39}[a-f])(?=[0-9a-f]{0,39}\d)[0-9a-f]{32,}(?![0-9A-Za-z]))")
 _NUMBER = re.compile(
-    r"(?<!\d)(?:"
+    r"(?<!\d)(?=[\d+(])(?:"
     r"(?P<address>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)"
     r"|(?P<year_first>\d{4}([-/.])\d\d?\3\d\d?)(?!\d)"
     r"|(?P<year_last>\d\d?([-/.])\d\d?\5\d{4})(?!\d)"
@@ -64,7 +64,7 @@ class Cipher:
 
     def characters(self, text: str, kind: str) -> str:
         """Replace letters by letters of the same case and digits by digits; hexadecimal text stays so."""
-        if len(text) >= 16 and not set(text) - set("0123456789abcdef"):
+        if kind == "key" and not set(text) - set("0123456789abcdef"):
             return f"{self.permute(int(text, 16), 16 ** len(text), kind):0{len(text)}x}"
         value, n = 0, 1
         radix = [(26, 97) if "a" <= c <= "z" else (26, 65) if "A" <= c <= "Z" else (10, 48) if "0" <= c <= "9"
