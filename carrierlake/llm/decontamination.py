@@ -14,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrierlake.llm.filters import bitmap, in_bitmap
 from carrierlake.llm.stored import store, with_tasks_importing
 from carrierlake.llm.texts import Chunk, as_long, chunks, mix
 
 #: Marked words count; all masks span eight words.
 MASKS = ("11101011", "11010111", "10111101")
 SPAN = len(MASKS[0])
-#: The seeds of the benchmark are looked up in a table of fixed size before the join.
-FILTER_BITS = 24
 #: Up to this many document ids are broadcast to a scan; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: A differing word costs as much as so many equal words gain.
@@ -68,11 +67,8 @@ def _passages(docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFram
              .select("item_id", "text").distinct())
     seeds = store(items.mapInArrow(_item_seeds, "seed long, item_id long, item_place int, size int").distinct(),
                   "benchmark-seeds")
-    slots = np.zeros(1 << FILTER_BITS, dtype=bool)
-    taken = seeds.select(F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("slot")).distinct()
-    slots[[row[0] for row in taken.toLocalIterator()]] = True  # at most 2 ** FILTER_BITS slots
     sizes = sorted({SPAN, *(row[0] for row in seeds.select("size").distinct().collect())})
-    known = docs.sparkSession.sparkContext.broadcast((np.packbits(slots), sizes))
+    known = docs.sparkSession.sparkContext.broadcast((bitmap(seeds, "seed"), sizes))
 
     texts = docs.where("text is not null").select(_text_id("text"), "text")
     hits = (texts.mapInArrow(_document_seeds(known), "text_id long, seed long, place int").join(seeds, "seed")
@@ -135,15 +131,14 @@ def _item_seeds(batches):
 
 def _document_seeds(known):
     def scan(batches):
-        packed, sizes = known.value
-        slots = np.unpackbits(packed).astype(bool)
+        wanted, sizes = known.value
         for batch in batches:
             for chunk in chunks(batch.column("text")):
                 words, owners = _words(chunk)
                 begins = np.searchsorted(owners, np.arange(chunk.rows))
                 for mask in (m for size in sizes for m in _masks(size)):
                     found, first = _seeds(words, owners, mask)
-                    keep = slots[(found & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)]
+                    keep = in_bitmap(wanted, found)
                     found, first = found[keep], first[keep]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("text_id").take(pa.array(owners[first] + chunk.first_row)), as_long(found),
