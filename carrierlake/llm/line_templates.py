@@ -6,9 +6,10 @@ enough lines have it at the same place, and every other word is a variable field
 with the same constant words share a template. Templates that recur across documents are
 boilerplate, and their lines are dropped.
 
-Whole copies of a document would make all its lines recur. So what counts is not the
-number of documents but in how many different surroundings a template occurs: copies
-surround it with the same lines. Removing copies is the work of ``near_duplicates``.
+Copies of a document would make all its lines recur. So a template must occur in
+different surroundings, and no surrounding may hold over half of its lines: copies and near
+copies surround a line with mostly the same words. Removing copies is the work of
+``near_duplicates``.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrierlake.llm.filters import bitmap, in_bitmap
 from carrierlake.llm.stored import store, with_tasks_importing
-from carrierlake.llm.texts import as_long, chunks, mix
+from carrierlake.llm.texts import Chunk, as_long, chunks, mix
 
 #: Leading words on the way to a leaf.
 DEPTH = 3
@@ -27,9 +29,11 @@ DEPTH = 3
 MIN_WORDS = 3
 #: A template needs this share of constant words; lines with more variable words stand alone.
 CONSTANT_SHARE = 0.7
-#: A document's other lines are summarised by so many independent smallest hashes.
+#: A document's other lines are summarised by so many independent smallest hashes of
+#: three-word runs. Lines that recur together can hide each other in one of them, not in all.
 SURROUNDINGS = 3
 
+_LARGEST = np.uint64(2**64 - 1)
 _LINES = ("text_id long, line int, leaf long, line_id long, words array<int>, "
           + ", ".join(f"around_{k} long" for k in range(SURROUNDINGS)))
 
@@ -39,23 +43,28 @@ def drop_recurring_lines(docs: DataFrame, min_surroundings: int = 3) -> DataFram
 
     Lines end at a line feed; the rest of a text is joined by line feeds again. A
     template is dropped when it occurs in at least ``min_surroundings`` different
-    surroundings. No row is dropped: a text may become empty, a null text stays null.
+    surroundings, none of them with over half of its lines. A line that is a text's only
+    one stays. No row is dropped: a text may become empty, a null text stays null.
     All other columns are kept; ``n_dropped`` replaces a column of that name.
     """
     docs = with_tasks_importing(docs).drop("n_dropped")
     own_id = F.xxhash64("text").alias("text_id")
-    lines = store(docs.where("text is not null").select(own_id, "text").mapInArrow(_lines, _LINES), "lines")
-    busy = store(lines.groupBy("leaf")
-                 .agg(F.count("*").alias("n"), F.min("line_id").alias("a"), F.max("line_id").alias("b"))
-                 .where(F.col("n") >= min_surroundings)
-                 .select("leaf", (F.col("a") != F.col("b")).alias("mixed")), "leaves")
-    recurring = store(lines.join(busy, "leaf"), "recurring-leaves")
-    templates = _templates(recurring.where("mixed"), min_surroundings)
+    texts = docs.where("text is not null").select(own_id, "text")
+    # A leaf with one surrounding holds no recurring template; most lines end here.
+    leaves = (texts.mapInArrow(_leaves, "leaf long, around long").groupBy("leaf")
+              .agg(F.min("around").alias("a"), F.max("around").alias("b"), F.count("*").alias("n"))
+              .where((F.col("a") != F.col("b")) & (F.col("n") >= min_surroundings)))
+    busy = docs.sparkSession.sparkContext.broadcast(bitmap(leaves, "leaf"))
+    recurring = store(texts.mapInArrow(_lines(busy), _LINES), "lines")
+    templates = _templates(recurring, min_surroundings)
     named = (recurring.drop("words").join(templates, ["leaf", "line_id"], "left")
              .withColumn("template", F.coalesce("template", "line_id")))
-    around = [F.count_distinct(f"around_{k}").alias(f"n_{k}") for k in range(SURROUNDINGS)]
-    dropped = (named.groupBy("leaf", "template").agg(*around)
-               .where(F.least(*[f"n_{k}" for k in range(SURROUNDINGS)]) >= min_surroundings).select("leaf", "template"))
+    around = F.posexplode(F.array(*[f"around_{k}" for k in range(SURROUNDINGS)])).alias("k", "around")
+    dropped = (named.select("leaf", "template", around).groupBy("leaf", "template", "k", "around").count()
+               .groupBy("leaf", "template", "k")
+               .agg(F.count("*").alias("different"), F.max("count").alias("most"), F.sum("count").alias("lines"))
+               .where((F.col("different") >= min_surroundings) & (2 * F.col("most") <= F.col("lines")))
+               .select("leaf", "template").distinct())
     places = (named.join(dropped, ["leaf", "template"], "left_semi")
               .groupBy("text_id").agg(F.collect_set("line").alias("drop_lines")))
     rest = F.filter(F.split("row.text", "\n", -1), lambda line, k: ~F.array_contains("drop_lines", k))
@@ -67,7 +76,7 @@ def drop_recurring_lines(docs: DataFrame, min_surroundings: int = 3) -> DataFram
 
 
 def _templates(lines: DataFrame, support: int) -> DataFrame:
-    """The template of each distinct line in leaves with several: its constant words."""
+    """The template of each distinct line: its constant words."""
     distinct = store(lines.groupBy("leaf", "line_id").agg(F.count("*").alias("n"), F.first("words").alias("words")),
                      "distinct-lines")
     words = distinct.select("leaf", "line_id", "n", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
@@ -80,53 +89,81 @@ def _templates(lines: DataFrame, support: int) -> DataFrame:
             .select("leaf", "line_id", F.xxhash64("sum", "kept").alias("template")))
 
 
-def _lines(batches):
-    """One row per line that is long enough, with the smallest hashes of the text's other lines."""
+def _lines_of(chunk: Chunk) -> tuple[np.ndarray, ...]:
+    """Words of a chunk, and for each line its first word, number of words, text, number, leaf and hash."""
+    starts, ends = chunk.words()
+    digits = np.zeros(len(chunk.data) + 1, dtype=np.int64)
+    np.cumsum((chunk.data >= 48) & (chunk.data <= 57), out=digits[1:])
+    words = np.where(digits[ends] > digits[starts], np.uint64(1), chunk.hashes(starts, ends))
+    breaks = np.zeros(len(chunk.data) + 1, dtype=np.int64)
+    np.cumsum(chunk.data == 10, out=breaks[1:])
+    owners = chunk.owner(starts)
+    line_of = breaks[starts] - breaks[chunk.bounds[owners]]
+    first = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (np.diff(line_of) != 0)))[:len(words)]
+    size = np.diff(np.append(first, len(words)))
+    total = np.append(np.uint64(0), np.cumsum(
+        mix(words + mix((np.arange(len(words)) - np.repeat(first, size)).astype(np.uint64)))))
+    long_enough = size >= MIN_WORDS
+    first, size = first[long_enough], size[long_enough]
+    leaf = size.astype(np.uint64)
+    for k in range(DEPTH):
+        leaf = mix(leaf + words[first + k])
+    line_id = mix(total[first + size] - total[first] + size.astype(np.uint64))
+    return words, first, size, owners[first], line_of[first], leaf, line_id
+
+
+def _around(words: np.ndarray, first: np.ndarray, size: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
+    """For each line the smallest hashes of the three-word runs in its text's other lines."""
+    if not len(first):
+        return [np.zeros(0, np.uint64)] * SURROUNDINGS
+    runs = words.copy()
+    runs[:-2] = mix(mix(words[:-2]) + words[1:-1]) + words[2:]
+    inside = np.zeros(len(words) + 1, dtype=np.int8)
+    inside[first] += 1
+    inside[first + size - 2] -= 1
+    outside = np.cumsum(inside[:-1], dtype=np.int8) == 0
+    found = []
+    for k in range(SURROUNDINGS):
+        hashes = mix(runs ^ np.uint64(k + 1))
+        hashes[outside] = _LARGEST
+        found.append(_smallest_other(np.minimum.reduceat(hashes, first), owner))
+    return found
+
+
+def _leaves(batches):
     for batch in batches:
         for chunk in chunks(batch.column("text")):
-            data = chunk.data
-            starts, ends = chunk.words()
-            digits = np.zeros(len(data) + 1, dtype=np.int64)
-            np.cumsum((data >= 48) & (data <= 57), out=digits[1:])
-            words = np.where(digits[ends] > digits[starts], np.uint64(1), chunk.hashes(starts, ends))
-            breaks = np.zeros(len(data) + 1, dtype=np.int64)
-            np.cumsum(data == 10, out=breaks[1:])
-            owners = chunk.owner(starts)
-            line_of = breaks[starts] - breaks[chunk.bounds[owners]]
-            edge = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (np.diff(line_of) != 0)))[:len(words)]
-            size = np.diff(np.append(edge, len(words)))
-            place = np.arange(len(words)) - np.repeat(edge, size)
-            keep = size >= MIN_WORDS
-            edge, size = edge[keep], size[keep]
-            if not len(edge):
-                continue
-            leaf = size.astype(np.uint64)
-            for k in range(DEPTH):
-                leaf = mix(leaf + words[edge + k])
-            total = np.concatenate([[np.uint64(0)], np.cumsum(mix(words + mix(place.astype(np.uint64))))])
-            line_id = mix(total[edge + size] - total[edge] + size.astype(np.uint64))
-            owner = owners[edge]
-            part = np.repeat(edge - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
-            around = [as_long(_smallest_other(mix(line_id ^ np.uint64(k + 1)), owner)) for k in range(SURROUNDINGS)]
-            rows = pa.array(owner + chunk.first_row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("text_id").take(rows), pa.array(line_of[edge].astype(np.int32)),
-                 as_long(leaf), as_long(line_id),
-                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)),
-                                          pa.array((words[part] >> np.uint64(32)).astype(np.uint32).view(np.int32))), *around],
-                names=["text_id", "line", "leaf", "line_id", "words", *(f"around_{k}" for k in range(SURROUNDINGS))])
+            words, first, size, owner, _, leaf, _ = _lines_of(chunk)
+            around = np.zeros(len(leaf), np.uint64)
+            for part in _around(words, first, size, owner):
+                around = mix(around + part)
+            yield pa.RecordBatch.from_arrays([as_long(leaf), as_long(around)], names=["leaf", "around"])
+
+
+def _lines(busy):
+    """One row for each line in a busy leaf, with its surroundings."""
+    def scan(batches):
+        for batch in batches:
+            for chunk in chunks(batch.column("text")):
+                words, first, size, owner, line, leaf, line_id = _lines_of(chunk)
+                keep = in_bitmap(busy.value, leaf)
+                around = [as_long(part[keep]) for part in _around(words, first, size, owner)]
+                first, size = first[keep], size[keep]
+                ends = np.cumsum(size)
+                part = np.repeat(first - ends + size, size) + np.arange(size.sum())
+                short = (words[part] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("text_id").take(pa.array(owner[keep] + chunk.first_row)), pa.array(line[keep].astype(np.int32)),
+                     as_long(leaf[keep]), as_long(line_id[keep]),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(short)), *around],
+                    names=["text_id", "line", "leaf", "line_id", "words", *(f"around_{k}" for k in range(SURROUNDINGS))])
+    return scan
 
 
 def _smallest_other(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For each line the smallest hash of different lines of its text, or 0."""
-    order = np.lexsort((hashes, owners))
-    h, o = hashes[order], owners[order]
-    first = np.flatnonzero(np.append(True, np.diff(o) != 0))
-    group = np.cumsum(np.append(True, np.diff(o) != 0)) - 1
-    least = h[first][group]
-    # The next larger hash of the same text, for the lines that are the smallest themselves.
-    larger = np.where(h > least, h, np.uint64(2**64 - 1))
-    second = np.minimum.reduceat(larger, first)[group]
-    out = np.empty_like(h)
-    out[order] = np.where(h == least, np.where(second == np.uint64(2**64 - 1), np.uint64(0), second), least)
-    return out
+    """For each line the smallest hash among different ones of its text, or 0."""
+    start = np.flatnonzero(np.append(True, np.diff(owners) != 0))
+    text = np.cumsum(np.append(False, np.diff(owners) != 0))
+    least = np.minimum.reduceat(hashes, start)[text]
+    second = np.minimum.reduceat(np.where(hashes > least, hashes, _LARGEST), start)[text]
+    return np.where(hashes > least, least, np.where(second == _LARGEST, np.uint64(0), second))
