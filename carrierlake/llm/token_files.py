@@ -155,20 +155,39 @@ def _segments(model, end_id: int):
 
 
 def _encoder(model: bytes):
-    """A function from texts to their ids, which asks the tokenizer once per piece of text."""
+    """A function from texts to their ids, which encodes each piece of text once.
+
+    New pieces are encoded as one text in which their boundaries hold, as a single space
+    or line feed always parts pieces. The tokens' lengths tell where each piece ends.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab()
+    size = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+    size[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one character stands for a byte
     known: dict[str, bytes] = {}
 
+    def learn(new: set[str]) -> None:
+        plain = [p for p in new if p[:2] != "  " and p.split() == [p.lstrip(" ")]]
+        if plain:
+            parts = [p if p[0] == " " else "\n" + p for p in plain]
+            ids = np.array(tokenizer.encode_batch_fast(["".join(parts)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.searchsorted(np.cumsum(size[ids]), np.cumsum([len(p.encode()) for p in parts])) + 1
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(plain, (4 * ends).tolist()):
+                known[piece] = data[start if piece[0] == " " else start + 4:end]
+                start = end
+        rest = list(new.difference(plain))
+        for piece, found in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            known[piece] = np.array(found.ids, "<u4").tobytes()
+
     def encode(texts: list[str | None]) -> list[bytes]:
         if len(known) > REMEMBERED_PIECES:
             known.clear()
         parts = [pieces(text) for text in texts]
-        new = list(set().union(*parts).difference(known))
-        for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(found.ids, "<u4").tobytes()
+        learn(set().union(*parts).difference(known))
         return [b"".join(map(known.__getitem__, part)) for part in parts]
     return encode
 
