@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ FREQUENCY_BUCKETS = 1 << 18
 BROADCAST_IDS = 1_000_000
 #: Lists are compared in full when that checks at most this many pairs per listed class;
 #: the bound rises tenfold with each pivot, as each settles less than the one before.
-PAIRS_PER_CLASS = 50
+PAIRS_PER_CLASS = 4
 
 _SETS = "doc_id long, size long, set_a long, set_b long, bucket int, uses long"
 _PREFIXES = "gram long, set_a long, size int, place int, later long"
@@ -264,25 +265,34 @@ def _verified(docs: DataFrame, firsts: DataFrame, pairs: DataFrame, shingle: int
                    "compared")
     few = wanted.count() <= BROADCAST_IDS
     texts = docs.join(F.broadcast(wanted) if few else wanted, "doc_id").select("doc_id", "set_a", "text")
-    sets = store(texts.mapInArrow(_whole_sets(shingle), "set_a long, id long, grams array<long>")
-                 .dropDuplicates(["set_a"]), "whole-sets")
-    other = sets.select(F.col("set_a").alias("pivot"), F.col("id").alias("b"), F.col("grams").alias("p_grams"))
-    size = F.size(F.array_intersect("grams", "p_grams"))
-    return (pairs.join(sets, "set_a").join(other, "pivot")
-            .where(100 * size >= percent * (F.size("grams") + F.size("p_grams") - size))
-            .select(F.col("id").alias("a"), "b"))
+    texts = store(texts.mapInArrow(_own_texts(shingle), "set_a long, id long, text string")
+                  .withColumn("mark", F.monotonically_increasing_id()), "compared-texts")
+    # Rows may repeat; each class is compared by one of them.
+    chosen = texts.groupBy("set_a").agg(F.min("mark").alias("mark"))
+    marks = (pairs.join(chosen, "set_a")
+             .join(chosen.select(F.col("set_a").alias("pivot"), F.col("mark").alias("p_mark")), "pivot"))
+    other = texts.select(F.col("mark").alias("p_mark"), F.col("id").alias("b"), F.col("text").alias("p_text"))
+    return (marks.select("mark", "p_mark").join(texts.select("mark", F.col("id").alias("a"), "text"), "mark")
+            .join(other, "p_mark").select("a", "b", "text", "p_text")
+            .mapInArrow(_similar(shingle, percent), "a long, b long"))
+
+
+def _own_texts(shingle: int):
+    """Texts that belong to the class they were fetched for: a ``doc_id`` may repeat with others."""
+    def scan(batches):
+        for batch in batches:
+            signs = [_signature(x)[0] if len(x) else None for x in shingles(batch.column("text"), shingle)]
+            own = batch.filter(pc.equal(batch.column("set_a"), pa.array(signs, pa.int64())))
+            yield own.select(["set_a", "doc_id", "text"]).rename_columns(["set_a", "id", "text"])
+    return scan
 
 
-def _whole_sets(shingle: int):
+def _similar(shingle: int, percent: int):
     def scan(batches):
         for batch in batches:
-            found = list(shingles(batch.column("text"), shingle))
-            # Where a doc_id repeats with other texts, only the text of that class counts.
-            keep = [i for i, x in enumerate(found) if len(x) and _signature(x)[0] == batch.column("set_a")[i].as_py()]
-            offsets = np.cumsum([0, *(len(found[i]) for i in keep)]).astype(np.int32)
-            values = np.concatenate([found[i] for i in keep]) if keep else np.zeros(0, np.uint64)
-            rows = pa.array(keep, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_a").take(rows), batch.column("doc_id").take(rows),
-                 pa.ListArray.from_arrays(pa.array(offsets), as_long(values))], names=["set_a", "id", "grams"])
+            keep = []
+            for one, other in zip(shingles(batch.column("text"), shingle), shingles(batch.column("p_text"), shingle)):
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                keep.append(100 * common >= percent * (len(one) + len(other) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return scan
