@@ -15,6 +15,7 @@ per exception the difference (u32); per exception the place in its block (u8).
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -154,6 +155,7 @@ def _segments(model, end_id: int):
     return scan
 
 
+@functools.lru_cache(maxsize=1)  # a worker keeps it, with the pieces it knows, for its next tasks
 def _encoder(model: bytes):
     """A function from texts to their ids, which encodes each piece of text once.
 
