@@ -7,15 +7,17 @@ instead of duplicating (the file sink's own log, or one output folder per
 batch id written by ``foreachBatch``). A job stopped at any point and started
 again with the same checkpoint processes each input once.
 
-Duplicate search requests are dropped by a stateful ``dropDuplicates`` under
-a 3-hour event-time watermark on ``ts``: a copy arriving later is dropped,
-and state older than the watermark is evicted, so state stays bounded.
+Search requests can be logged twice and can arrive at any delay. The keys of all
+requests are kept as a table beside the output, and a micro-batch drops those
+that an earlier one held. Copies have the same ``ts``, so only the stored keys of the
+batch's own time span are read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from carrierlake.functions.fields import LEDGER_ARCHIVE_PATTERN, period_quarter, period_year
 from carrierlake.operators import ledger as L
@@ -26,7 +28,6 @@ from carrierlake.session import ship_package, work_dir
 from carrierlake.sources.archives import csv_records, zip_expand
 from carrierlake.sources.tables import read_table
 
-LATE_ARRIVAL = "3 hours"
 LANDED_SCHEMA = ("file_name string, line_no bigint, landed_at timestamp_ntz, entry_date string, "
                  "entity_id string, account_code string, description string, opening string, "
                  "closing string, extra_field string, yr int, qtr int, batch_id bigint")
@@ -61,40 +62,48 @@ def page_links_stream(pages: DataFrame, output: str, checkpoint: str) -> DataFra
     return pages.sparkSession.read.parquet(output)
 
 
-def utc_instant(col: str) -> F.Column:
-    """A UTC wall-clock ``timestamp_ntz`` as an instant (``timestamp``), the
-    type event-time watermarks need; independent of the session time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(col)))
+REQUEST_KEY = ["request_id", "ts"]
 
 
-def unique_requests(log: DataFrame) -> DataFrame:
-    """Requests of a log stream with copies dropped across micro-batches; ``ts``
-    becomes an instant for the event-time watermark."""
-    return (log.withColumn("logged_ts", F.col("ts")).withColumn("ts", utc_instant("ts"))
-            .withWatermark("ts", LATE_ARRIVAL).dropDuplicates(["request_id", "ts"]))
+def new_requests(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The requests of a micro-batch that no earlier one held, each once.
+
+    The batch's keys are stored in ``seen`` first, so a replay of the batch
+    overwrites them and compares with the same earlier batches again."""
+    batch = batch.dropDuplicates(REQUEST_KEY)
+    keys = batch.select(*REQUEST_KEY)
+    keys.write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+    spark = batch.sparkSession
+    first, last = spark.read.schema(keys.schema).parquet(f"{seen}/batch_id={batch_id}") \
+        .agg(F.min("ts"), F.max("ts")).first()
+    earlier = (spark.read.schema(StructType([*keys.schema, StructField("batch_id", LongType())])).parquet(seen)
+               .filter((F.col("batch_id") < batch_id) & F.col("ts").between(F.lit(first), F.lit(last))))
+    return batch.join(earlier.select(*REQUEST_KEY), REQUEST_KEY, "left_anti")
 
 
 def _batch_folder_writer(output: str, build):
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            build(new_requests(batch, batch_id, f"{output}/seen")) \
+                .write.mode("overwrite").parquet(f"{output}/rows/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
 def search_counts_stream(log: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Requests per 10-minute window and client (late requests counted in the
     window of their ts), with distinct sessions."""
-    requests = unique_requests(log).select("request_id", "ts", "logged_ts", "session_id",
-                                           "client")
+    requests = log.select("request_id", "ts", "session_id", "client")
 
     def per_batch(batch: DataFrame) -> DataFrame:
-        # Windows are taken on the logged time, so window_start keeps its type.
-        return (batch.groupBy(F.window("logged_ts", WINDOW).start.alias("window_start"),
+        return (batch.groupBy(F.window("ts", WINDOW).start.alias("window_start"),
                               "client", "session_id")
                 .agg(F.count(F.lit(1)).alias("n")))
 
     _run(requests.writeStream.foreachBatch(_batch_folder_writer(output, per_batch)), checkpoint)
-    parts = log.sparkSession.read.parquet(output)
+    parts = log.sparkSession.read.parquet(f"{output}/rows")
     return (parts.groupBy("window_start", "client", "session_id").agg(F.sum("n").alias("n"))
             .groupBy("window_start", "client")
             .agg(F.sum("n").cast("bigint").alias("n_requests"),
@@ -104,7 +113,7 @@ def search_counts_stream(log: DataFrame, output: str, checkpoint: str) -> DataFr
 def search_answers_stream(log: DataFrame, registry: DataFrame, output: str,
                           checkpoint: str, k: int = 10) -> DataFrame:
     """(request_id, rank, entity_id) for every request as it arrives, once."""
-    requests = unique_requests(log).select("request_id", "ts", "term")
+    requests = log.select("request_id", "ts", "term")
 
     def per_batch(batch: DataFrame) -> DataFrame:
         hits = S.batch_search(batch.select("term"), registry, k)
@@ -112,7 +121,7 @@ def search_answers_stream(log: DataFrame, registry: DataFrame, output: str,
             .select("request_id", "rank", "entity_id")
 
     _run(requests.writeStream.foreachBatch(_batch_folder_writer(output, per_batch)), checkpoint)
-    return log.sparkSession.read.parquet(output).select("request_id", "rank", "entity_id")
+    return log.sparkSession.read.parquet(f"{output}/rows").select("request_id", "rank", "entity_id")
 
 
 def archive_ingest_stream(archives: DataFrame, registered: DataFrame, warehouse: str,
