@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 HIDDEN_PATTERN = (r"(?is)<!--.*?(?:-->|$)"
                   r"|<script\b.*?(?:</script\s*>|$)"
                   r"|<style\b.*?(?:</style\s*>|$)")
-# An 'a' start tag; quoted attribute values may contain '>'.
-ANCHOR_PATTERN = r"""(?i)<a(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# An 'a' start tag; quoted attribute values may contain '>'. Its parts never give back
+# characters, so a stray '<a ' before long text costs one pass and no stack.
+ANCHOR_PATTERN = (r"""(?i)<a(?=[\s/>])(?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+"""
+                  r"""|["'])*+>""")
 # One attribute: name, then an optional double-quoted, single-quoted or bare value.
-ATTRIBUTE_PATTERN = r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?"""
+ATTRIBUTE_PATTERN = r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?"""
 # Scheme, authority, path and the rest (query and fragment) of a URL reference.
 URL_PARTS_PATTERN = r"^([A-Za-z][A-Za-z0-9+.\-]*:)?(//[^/?#]*)?([^?#]*)(.*)$"
 
