@@ -18,7 +18,7 @@ from carrierlake.functions.text import clean_field, clean_text
 
 # Stored registry columns in order, with their declared maximum lengths.
 REGISTRY_LIMITS = {
-    "entity_id": 20, "tax_id": 14, "legal_name": 255, "trade_name": 255,
+    "entity_id": 255, "tax_id": 14, "legal_name": 255, "trade_name": 255,
     "category": 100, "street": 255, "street_number": 100, "address_extra": 100,
     "district": 100, "city": 100, "state": 2, "postal_code": 8, "area_code": 4,
     "phone": 100, "fax": 20, "email": 255, "representative": 255,
@@ -60,9 +60,10 @@ def cleaned_registry(raw: DataFrame) -> DataFrame:
 
 
 def registry_ids(raw: DataFrame) -> DataFrame:
-    """Distinct cleaned entity_id values of the newest snapshot."""
+    """Distinct cleaned entity_id values of the newest snapshot; an empty id
+    registers nobody."""
     return (newest_snapshot(raw).select(clean_field("entity_id").alias("entity_id"))
-            .distinct())
+            .filter(F.col("entity_id") != "").distinct())
 
 
 def registry_violations(clean: DataFrame) -> DataFrame:

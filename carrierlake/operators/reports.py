@@ -9,7 +9,7 @@ which Spark plans as a bounded ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrierlake.functions.fields import quarter_index
@@ -21,9 +21,15 @@ HOSPITAL_EXPENSE_PATTERN = "%EVENTOS  DE ATENDIMENTO CLINICO HOSPITALAR%"
 MOVEMENT_TYPE = "decimal(26,2)"
 
 
+def _describes(pattern: str) -> Column:
+    """Whether the description matches: '%' and '_' are wildcards, all else is
+    literal (also a backslash), and case is ignored."""
+    return F.col("description").ilike(pattern.replace("\\", "\\\\"))
+
+
 def description_filter(ledger: DataFrame, pattern: str = HOSPITAL_EXPENSE_PATTERN) -> DataFrame:
-    """Lines whose description matches the LIKE pattern, ignoring case."""
-    return ledger.filter(F.col("description").ilike(pattern))
+    """Lines whose description matches the pattern."""
+    return ledger.filter(_describes(pattern))
 
 
 def period_filter(ledger: DataFrame, yr: int = 2024, qtr: int = 4) -> DataFrame:
@@ -112,7 +118,7 @@ def top_latest_year(ledger: DataFrame, registry: DataFrame,
     both the matching movement and whether the year has lines at all; the
     newest year and the ranking are both taken from it, so the ledger is not
     scanned again for the maximum."""
-    matches = F.col("description").ilike(pattern)
+    matches = _describes(pattern)
     per = (ledger.groupBy("entity_id", "yr")
            .agg(F.sum(F.when(matches, F.col("closing") - F.col("opening")))
                 .cast(MOVEMENT_TYPE).alias("total_expense"),
@@ -274,26 +280,30 @@ def expense_anomalies(series: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Operator quarters far from the operator's own history or from the other
     operators in the same quarter, by robust z-scores (median and median
     absolute deviation, both from approximate percentiles so hot groups are
-    merged from partial sketches)."""
+    merged from partial sketches). Where over half of the values are equal that
+    deviation is zero, and the mean absolute deviation takes its place."""
     v = F.col("total_expense").cast("double")
     median = F.percentile_approx(v, 0.5, 10000)
     own = series.groupBy("entity_id").agg(median.alias("own_median"),
                                           F.count(F.lit(1)).alias("own_n"))
     peer = series.groupBy("yr", "qtr").agg(median.alias("peer_median"))
     joined = series.join(own, "entity_id").join(peer, ["yr", "qtr"])
-    own_mad = (joined.groupBy("entity_id")
-               .agg(F.percentile_approx(F.abs(v - F.col("own_median")), 0.5, 10000)
-                    .alias("own_mad")))
-    peer_mad = (joined.groupBy("yr", "qtr")
-                .agg(F.percentile_approx(F.abs(v - F.col("peer_median")), 0.5, 10000)
-                     .alias("peer_mad")))
-    scored = joined.join(own_mad, "entity_id").join(peer_mad, ["yr", "qtr"])
-
-    def score(center: str, spread: str):
-        return F.when(F.col(spread) > 0, (v - F.col(center)) / (F.lit(1.4826) * F.col(spread)))
-
-    own_score = score("own_median", "own_mad")
-    peer_score = score("peer_median", "peer_mad")
+
+    def spread(center: str) -> Column:
+        """An estimate of the standard deviation of normal values."""
+        apart = F.abs(v - F.col(center))
+        usual = F.percentile_approx(apart, 0.5, 10000)
+        return F.when(usual > 0, 1.4826 * usual).otherwise(1.2533 * F.avg(apart))
+
+    own_spread = joined.groupBy("entity_id").agg(spread("own_median").alias("own_spread"))
+    peer_spread = joined.groupBy("yr", "qtr").agg(spread("peer_median").alias("peer_spread"))
+    scored = joined.join(own_spread, "entity_id").join(peer_spread, ["yr", "qtr"])
+
+    def score(center: str, spread: str) -> Column:
+        return F.when(F.col(spread) > 0, (v - F.col(center)) / F.col(spread))
+
+    own_score = score("own_median", "own_spread")
+    peer_score = score("peer_median", "peer_spread")
     flagged = ((F.col("own_n") >= 3) & (F.abs(own_score) > threshold)) \
         | (F.abs(peer_score) > threshold)
     return scored.select("entity_id", "yr", "qtr", "total_expense",

@@ -26,6 +26,8 @@ RECORD_SCHEMA = ("path string, member string, line_no bigint, n_fields int, entr
                  "closing string, extra_field string")
 # Rows per Arrow batch handed back to Spark by the parsers.
 BATCH_ROWS = 8192
+# Characters of one field: as many as a column value can hold.
+MAX_FIELD = (1 << 31) - 1
 
 
 def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +67,9 @@ def zip_expand(files: DataFrame) -> DataFrame:
 
 def parse_delimited(text: str, delimiter: str = ";") -> Iterator[list[str | None]]:
     """Records of a delimited text: '"' quotes, '""' is one quote, quoted line
-    breaks are data, an empty unquoted field is None."""
+    breaks are data, an empty unquoted field is None. A quote that is never
+    closed makes the rest of the text one field."""
+    csv.field_size_limit(MAX_FIELD)
     return csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar='"',
                       doublequote=True, quoting=csv.QUOTE_NOTNULL, strict=False)
 
@@ -134,6 +138,7 @@ def _delimited_batches(columns: list[str], delimiter: str):
     width = len(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(MAX_FIELD)
         for batch in batches:
             for path, member, content in zip(batch.column("path").to_pylist(),
                                              batch.column("member").to_pylist(),
