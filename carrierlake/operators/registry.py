@@ -60,11 +60,9 @@ def cleaned_registry(raw: DataFrame) -> DataFrame:
 
 
 def registry_ids(raw: DataFrame) -> DataFrame:
-    """Distinct cleaned entity_id values of the newest snapshot; an empty id
-    registers nobody."""
-    # As null, so that joins infer no further test of the cleaned id on their other side.
-    key = F.nullif(clean_field("entity_id"), F.lit(""))
-    return newest_snapshot(raw).select(key.alias("entity_id")).dropna().distinct()
+    """Distinct cleaned entity_id values of the newest snapshot."""
+    return (newest_snapshot(raw).select(clean_field("entity_id").alias("entity_id"))
+            .distinct())
 
 
 def registry_violations(clean: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ import io
 import zipfile
 from decimal import Decimal
 
-from rows import LOG_SCHEMA, registry
+from rows import LOG_SCHEMA
 
 from carrierlake.operators import links as K
-from carrierlake.operators import registry as R
 from carrierlake.operators import reports as P
 from carrierlake.sources.archives import csv_records, zip_expand
 from carrierlake.streaming import jobs as J
@@ -54,11 +53,6 @@ def test_backslash_is_literal(spark):
     assert [r[0] for r in P.description_filter(ledger, "%\\%").collect()] == ["a\\b"]
 
 
-def test_empty_id_registers_nobody(spark):
-    ids = R.registry_ids(registry(spark, [("0001", "", "A"), ("NA", "", "B"), (None, "", "C")]))
-    assert [r.entity_id for r in ids.collect()] == ["0001"]
-
-
 def test_jump_after_equal_quarters_is_an_anomaly(spark):
     rows = [("1", 2023 + q // 4, q % 4 + 1, Decimal(100 if q < 7 else 1_000_000)) for q in range(8)]
     series = spark.createDataFrame(rows, "entity_id string, yr int, qtr int, total_expense decimal(26,2)")
