@@ -1,13 +1,13 @@
-"""Byte-level BPE encoding and decoding as a join on distinct words.
+"""Byte-level BPE encoding and decoding with one encoding per distinct word.
 
-A corpus repeats its words, so each distinct word is encoded once:
+A corpus repeats its words, so words are encoded and not texts:
 
-1. Every task counts the words of its texts, and a shuffle of these counts gives
-   the distinct words of all documents. Each is encoded into token ids.
-2. The most frequent words, up to a fixed number, go to every task, which fills
-   their ids in where they stand.
-3. The positions of all other words are shuffled to the words' ids, joined, and
-   put back in place document by document.
+1. Words are counted over all documents. The most frequent, up to a fixed number, are
+   encoded and sent to every task.
+2. Every other word of a document is shuffled, with its document and its place among
+   them, to the task that has all uses of the word and encodes it once.
+3. The ids return to their documents, which meanwhile travel as numbers of words, and
+   are put in place.
 
 Decoding looks up the bytes of each token id in the vocabulary table.
 """
@@ -15,8 +15,8 @@ Decoding looks up the bytes of each token id in the vocabulary table.
 from __future__ import annotations
 
 import base64
-import zlib
 from collections import Counter
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from carrierlake.llm.pretokens import SPLIT_PATTERN, pieces
-from carrierlake.llm.stored import store, with_tasks_importing
+from carrierlake.llm.stored import with_tasks_importing
 
-#: So many of the most frequent words are sent to every task (about 5 MB).
-FREQUENT_WORDS = 200_000
-#: A task hands on its word counts when it holds so many distinct words.
-COUNTED_WORDS = 500_000
-#: Ids per word that stand for one word still to be joined.
-_HOLE = 0xFFFFFFFF
+#: So many of the most frequent words are sent to every task (about 10 MB).
+FREQUENT_WORDS = 400_000
+#: A task hands on its word counts when it holds so many distinct words, and forgets the
+#: ids of words that it has encoded when it holds as many of them.
+HELD_WORDS = 500_000
 
 TOKENS = "doc_id long, n_tokens int, token_ids binary"
 
@@ -51,25 +50,29 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     that look like special tokens are ordinary text. A null or empty text has no
     tokens. Rows that repeat a ``doc_id`` are encoded each for itself.
     """
-    spark = with_tasks_importing(docs).sparkSession
-    vocabulary = spark.sparkContext.broadcast(ranks)
-    words = (docs.select("text").mapInArrow(_count_words, "word string, uses long")
-             .groupBy("word").agg(F.sum("uses").alias("uses")))
-    encoded = store(words.mapInArrow(_encode_words(vocabulary), "word string, uses long, ids binary"),
-                    "encoded-words")
-    frequent = encoded.orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS).select("word", "ids").toPandas()
-    known = spark.sparkContext.broadcast(dict(zip(frequent["word"], map(bytes, frequent["ids"]))))
-
-    # A row without a document's ids carries one rare word of it, and its place.
-    parts = store(docs.select("doc_id", "text").mapInArrow(
-        _fill_frequent(known), "doc_id long, row long, length int, ids binary, place int, word string"),
-        "partly-encoded")
-    rare = (parts.where("word is not null").select("doc_id", "row", "place", "word")
-            .join(encoded.select("word", F.col("ids").alias("word_ids")), "word")
-            .groupBy("row").agg(F.collect_list(F.struct("place", "word_ids")).alias("rare")))
-    whole = parts.where("word is null").select("doc_id", "row", "length", "ids").join(rare, "row", "left")
-    return whole.select("doc_id", "length", "ids", F.col("rare.place").alias("places"),
-                        F.col("rare.word_ids").alias("word_ids")).mapInArrow(_fill_rare, TOKENS)
+    context = with_tasks_importing(docs).sparkSession.sparkContext
+    vocabulary = context.broadcast(ranks)
+    frequent = (docs.select("text").mapInArrow(_count_words, "word string, uses long")
+                .groupBy("word").agg(F.sum("uses").alias("uses"))
+                .orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS).select("word")
+                .mapInArrow(_encode_words(vocabulary), "word string, ids binary").toArrow())
+    numbers = context.broadcast({word: k for k, word in enumerate(frequent["word"].to_pylist())})
+    frequent_ids = context.broadcast(frequent["ids"].to_pylist())
+
+    # Rows that agree in both keys have the same text, so they can share its rare words.
+    keys = ["id_key", "text_key"]
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).cast("long").alias("id_key"),
+                       F.xxhash64("text").alias("text_key"), "text")
+    rare = (docs.select(*keys, "text")
+            .mapInArrow(_rare_words(numbers), "id_key long, text_key long, place int, word string")
+            .repartition("word")
+            .mapInArrow(_encode_words(vocabulary), "id_key long, text_key long, place int, ids binary")
+            .groupBy(*keys).agg(F.collect_list(F.struct("place", "ids")).alias("rare")))
+    numbered = docs.mapInArrow(_number_words(numbers),
+                               "doc_id long, id_key long, text_key long, size int, numbers binary")
+    return (numbered.join(rare, keys, "left")
+            .select("doc_id", "size", "numbers", F.col("rare.place").alias("places"), F.col("rare.ids").alias("ids"))
+            .mapInArrow(_join_ids(frequent_ids), TOKENS))
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -91,76 +94,99 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def _count_words(batches):
+    """Uses of the words that a task sees more than once; no other can be frequent."""
     uses: Counter[str] = Counter()
 
     def rows():
+        repeated = {word: n for word, n in uses.items() if n > 1}
         return pa.RecordBatch.from_arrays(
-            [pa.array(uses.keys(), pa.string()), pa.array(uses.values(), pa.int64())], names=["word", "uses"])
+            [pa.array(repeated.keys(), pa.string()), pa.array(repeated.values(), pa.int64())], names=["word", "uses"])
 
     for batch in batches:
         for text in batch.column("text"):
             uses.update(pieces(text.as_py()))
-            if len(uses) > COUNTED_WORDS:
+            if len(uses) > HELD_WORDS:
                 yield rows()
                 uses.clear()
     yield rows()
 
 
 def _encode_words(vocabulary):
+    """Replace the last column, ``word``, by its ``ids``, or add them if it is the only one."""
     def scan(batches):
         encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value,
                                     special_tokens={})
+        known: dict[str, bytes] = {}
         for batch in batches:
-            ids = [np.array(encoder.encode_ordinary(word), "<u4").tobytes()
-                   for word in batch.column("word").to_pylist()]
-            yield batch.append_column("ids", pa.array(ids, pa.binary()))
+            words = batch.column("word").to_pylist()
+            if len(known) > HELD_WORDS:
+                known.clear()
+            for word in set(words).difference(known):
+                known[word] = np.array(encoder.encode_ordinary(word), "<u4").tobytes()
+            if batch.num_columns > 1:
+                batch = batch.drop_columns("word")
+            yield batch.append_column("ids", pa.array(map(known.__getitem__, words), pa.binary()))
     return scan
 
 
-def _fill_frequent(known):
-    """One row with each text's ids, a hole for every rare word, and a row for each hole."""
-    hole = np.array([_HOLE], "<u4").tobytes()
+def _rare(words: list[str], numbers: dict[str, int]) -> dict[str, None]:
+    """The distinct words without a number, in the order of their first use."""
+    return dict.fromkeys(filterfalse(numbers.__contains__, words))
 
+
+def _rare_words(numbers):
     def scan(batches):
-        from pyspark import TaskContext
-        ids_of = known.value.get
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            out = [[], [], [], [], [], []]
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                words = pieces(text.as_py())
-                found = list(map(ids_of, words))
-                if None in found:
-                    for place, ids in enumerate(found):
-                        if ids is None:
-                            found[place] = hole
-                            _add(out, doc_id, row, None, None, place, words[place])
-                ids = b"".join(found)
-                _add(out, doc_id, row, len(ids), zlib.compress(ids, 1), None, None)
-                row += 1
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)],
-                                             names=["doc_id", "row", "length", "ids", "place", "word"])
+            texts = dict(zip(zip(batch.column("id_key").to_pylist(), batch.column("text_key").to_pylist()),
+                             batch.column("text")))
+            found = [list(_rare(pieces(text.as_py()), numbers.value)) for text in texts.values()]
+            lengths = [len(words) for words in found]
+            keys = np.array(list(texts), np.int64).reshape(-1, 2).repeat(lengths, axis=0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[:, 0]), pa.array(keys[:, 1]),
+                 pa.array([place for n in lengths for place in range(n)], pa.int32()),
+                 pa.array([word for words in found for word in words], pa.string())],
+                names=["id_key", "text_key", "place", "word"])
     return scan
 
 
-def _add(columns, *values):
-    for column, value in zip(columns, values):
-        column.append(value)
+def _number_words(numbers):
+    """Texts as numbers of words, those of rare words following on the frequent ones'.
+
+    The numbers' low bytes come first, then the next ones, and so on, which packs well.
+    """
+    def scan(batches):
+        known, codec = numbers.value, pa.Codec("zstd")
+        for batch in batches:
+            sizes, packed = [], []
+            for text in batch.column("text"):
+                words = pieces(text.as_py())
+                found = list(map(known.get, words))
+                if None in found:
+                    own = {word: len(known) + k for k, word in enumerate(_rare(words, known))}
+                    found = [own[word] if n is None else n for n, word in zip(found, words)]
+                sizes.append(len(found))
+                packed.append(codec.compress(np.array(found, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("doc_id", "id_key", "text_key")), pa.array(sizes, pa.int32()),
+                 pa.array(packed, pa.binary())], names=["doc_id", "id_key", "text_key", "size", "numbers"])
+    return scan
 
 
-def _fill_rare(batches):
-    for batch in batches:
-        tokens = []
-        for ids, places, words in zip(*(batch.column(c).to_pylist() for c in ("ids", "places", "word_ids"))):
-            ids = np.frombuffer(zlib.decompress(ids), "<u4")
-            if places:
-                holes = np.flatnonzero(ids == _HOLE)
-                words = [words[k] for k in np.argsort(places)]
-                cuts = np.split(ids, holes)
-                ids = np.frombuffer(b"".join([cuts[0].tobytes(), *(
-                    part for word, cut in zip(words, cuts[1:]) for part in (word, cut[1:].tobytes()))]), "<u4")
-            tokens.append(ids.tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(x) // 4 for x in tokens], pa.int32()), pa.array(tokens, pa.binary())],
-            names=["doc_id", "n_tokens", "token_ids"])
+def _join_ids(frequent_ids):
+    def scan(batches):
+        ids_of, codec = list(frequent_ids.value), pa.Codec("zstd")
+        frequent = len(ids_of)
+        for batch in batches:
+            tokens = []
+            for size, packed, places, ids in zip(*(batch.column(c).to_pylist()
+                                                   for c in ("size", "numbers", "places", "ids"))):
+                own = dict(zip(places or (), ids or ()))
+                ids_of[frequent:] = map(own.__getitem__, range(len(own)))
+                numbers = np.frombuffer(codec.decompress(packed, 4 * size, asbytes=True), np.uint8)
+                numbers = np.ascontiguousarray(numbers.reshape(4, -1).T).view("<u4").ravel()
+                tokens.append(b"".join(map(ids_of.__getitem__, numbers.tolist())))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(x) // 4 for x in tokens], pa.int32()), pa.array(tokens, pa.binary())],
+                names=["doc_id", "n_tokens", "token_ids"])
+    return scan
