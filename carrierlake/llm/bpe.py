@@ -66,12 +66,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     rare = (docs.select(*keys, "text")
             .mapInArrow(_rare_words(numbers), "id_key long, text_key long, place int, word string")
             .repartition("word")
-            .mapInArrow(_encode_words(vocabulary), "id_key long, text_key long, place int, ids binary")
-            .groupBy(*keys).agg(F.collect_list(F.struct("place", "ids")).alias("rare")))
+            .mapInArrow(_encode_rare(vocabulary), "id_key long, text_key long, packed binary")
+            .groupBy(*keys).agg(F.collect_list("packed").alias("rare")))
     numbered = docs.mapInArrow(_number_words(numbers),
                                "doc_id long, id_key long, text_key long, size int, numbers binary")
     return (numbered.join(rare, keys, "left")
-            .select("doc_id", "size", "numbers", F.col("rare.place").alias("places"), F.col("rare.ids").alias("ids"))
+            .select("doc_id", "size", "numbers", "rare")
             .mapInArrow(_join_ids(frequent_ids), TOKENS))
 
 
@@ -111,24 +111,59 @@ def _count_words(batches):
     yield rows()
 
 
+def _word_encoder(ranks: dict[bytes, int]):
+    """A function from a list of words to the ids of each, which encodes repeated words once."""
+    encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    known: dict[str, list[int]] = {}
+
+    def encode(words: list[str]) -> list[list[int]]:
+        if len(known) > HELD_WORDS:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = encoder.encode_ordinary(word)
+        return list(map(known.__getitem__, words))
+    return encode
+
+
 def _encode_words(vocabulary):
-    """Replace the last column, ``word``, by its ``ids``, or add them if it is the only one."""
     def scan(batches):
-        encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value,
-                                    special_tokens={})
-        known: dict[str, bytes] = {}
+        encode = _word_encoder(vocabulary.value)
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            if len(known) > HELD_WORDS:
-                known.clear()
-            for word in set(words).difference(known):
-                known[word] = np.array(encoder.encode_ordinary(word), "<u4").tobytes()
-            if batch.num_columns > 1:
-                batch = batch.drop_columns("word")
-            yield batch.append_column("ids", pa.array(map(known.__getitem__, words), pa.binary()))
+            ids = [np.array(x, "<u4").tobytes() for x in encode(batch.column("word").to_pylist())]
+            yield batch.append_column("ids", pa.array(ids, pa.binary()))
     return scan
 
 
+def _encode_rare(vocabulary):
+    """One row for the words of a document that a batch holds."""
+    def scan(batches):
+        encode = _word_encoder(vocabulary.value)
+        for batch in batches:
+            found: dict[tuple[int, int], dict[int, list[int]]] = {}
+            for id_key, text_key, place, ids in zip(*(batch.column(c).to_pylist() for c in ("id_key", "text_key", "place")),
+                                                    encode(batch.column("word").to_pylist())):
+                found.setdefault((id_key, text_key), {})[place] = ids
+            keys = np.array(list(found), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(map(_pack, found.values()), pa.binary())],
+                names=["id_key", "text_key", "packed"])
+    return scan
+
+
+def _pack(words: dict[int, list[int]]) -> bytes:
+    """Ids by place: the bytes per value (2 or 4), then the values: how many words, places, lengths, ids."""
+    values = [len(words), *words, *map(len, words.values()), *(i for ids in words.values() for i in ids)]
+    width = 2 if max(values) < 1 << 16 else 4
+    return bytes([width]) + np.array(values, f"<u{width}").tobytes()
+
+
+def _unpack(packed: bytes) -> dict[int, bytes]:
+    values = np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype("<u4")
+    n = int(values[0])
+    ids, ends = values[1 + 2 * n:].tobytes(), 4 * np.cumsum(values[1 + n:1 + 2 * n])
+    return {place: ids[start:end] for place, start, end in zip(values[1:1 + n].tolist(), [0, *ends.tolist()], ends.tolist())}
+
+
 def _rare(words: list[str], numbers: dict[str, int]) -> dict[str, None]:
     """The distinct words without a number, in the order of their first use."""
     return dict.fromkeys(filterfalse(numbers.__contains__, words))
@@ -179,9 +214,8 @@ def _join_ids(frequent_ids):
         frequent = len(ids_of)
         for batch in batches:
             tokens = []
-            for size, packed, places, ids in zip(*(batch.column(c).to_pylist()
-                                                   for c in ("size", "numbers", "places", "ids"))):
-                own = dict(zip(places or (), ids or ()))
+            for size, packed, rare in zip(*(batch.column(c).to_pylist() for c in ("size", "numbers", "rare"))):
+                own = {place: ids for part in rare or () for place, ids in _unpack(part).items()}
                 ids_of[frequent:] = map(own.__getitem__, range(len(own)))
                 numbers = np.frombuffer(codec.decompress(packed, 4 * size, asbytes=True), np.uint8)
                 numbers = np.ascontiguousarray(numbers.reshape(4, -1).T).view("<u4").ravel()
