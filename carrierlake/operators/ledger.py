@@ -34,10 +34,8 @@ LEDGER_COLUMNS = ["file_name", "line_no", "id", "entry_date", "entity_id", "acco
 LEDGER_SCHEMA = ("file_name string, line_no bigint, id bigint, entry_date date, entity_id string, "
                  "account_code string, description string, opening decimal(15,2), "
                  "closing decimal(15,2), yr int, qtr int")
-# Bit fields of the 64-bit line id: quarter since FIRST_ID_YEAR, file number
-# within the quarter, line number within the file.
-FIRST_ID_YEAR = 1900
-PERIOD_BITS = 10
+# Bit fields of the 64-bit line id: quarter since year 0, file number within the
+# quarter, line number within the file. A file name's four-digit year always fits.
 FILE_NO_BITS = 16
 LINE_NO_BITS = 32
 
@@ -190,20 +188,19 @@ def file_numbers(names: DataFrame) -> DataFrame:
 
 def line_id() -> Column:
     """``id`` from yr, qtr, file_no and line_no: the quarter, the file's number
-    within its quarter and the line number packed into 64 bits (10 + 16 + 32).
+    within its quarter and the line number packed into 64 bits (16 + 16 + 32).
     It is unique per (file_name, line_no), the same on every run over the same
     file names, and a quarter's ids depend only on that quarter's files, so
     reloading one quarter never clashes with another. Values outside the
     fields fail the job rather than risk a clash."""
-    period = (F.col("yr") - FIRST_ID_YEAR) * 4 + (F.col("qtr") - 1)
+    period = F.col("yr") * 4 + (F.col("qtr") - 1)
     ok = ((F.col("line_no") >= 0) & (F.col("line_no") < (1 << LINE_NO_BITS))
-          & (F.col("file_no") < (1 << FILE_NO_BITS))
-          & (period >= 0) & (period < (1 << PERIOD_BITS)))
+          & (F.col("file_no") < (1 << FILE_NO_BITS)))
     packed = (F.shiftleft(period.cast("bigint"), FILE_NO_BITS + LINE_NO_BITS)
               + F.shiftleft(F.col("file_no").cast("bigint"), LINE_NO_BITS)
               + F.col("line_no").cast("bigint"))
     return F.when(ok, packed).otherwise(
-        F.raise_error(F.lit("ledger line outside the id range (year, files per quarter or line_no)")))
+        F.raise_error(F.lit("ledger line outside the id range (files per quarter or line_no)")))
 
 
 def with_line_ids(df: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -220,13 +217,13 @@ def typed_lines(accepted: DataFrame) -> DataFrame:
 
 
 def orphan_split(lines: DataFrame, registered: DataFrame) -> DataFrame:
-    """Accepted lines with ``is_orphan``: its cleaned entity_id is not among the
-    registered ids (one column ``entity_id``, distinct)."""
+    """Accepted lines with ``is_orphan``: its cleaned entity_id is empty or not among
+    the registered ids (one column ``entity_id``, distinct)."""
     typed = accepted_typed_lines(lines)
     ids = registered.select(F.col("entity_id").alias("_rid"), F.lit(True).alias("_known"))
     return (typed.join(ids, typed["entity_id"] == ids["_rid"], "left")
             .select("file_name", "line_no", "entity_id",
-                    F.col("_known").isNull().alias("is_orphan")))
+                    (F.col("_known").isNull() | (F.col("entity_id") == "")).alias("is_orphan")))
 
 
 def ledger_rows(lines: DataFrame, registered: DataFrame) -> DataFrame:
@@ -271,6 +268,20 @@ def load_report(lines: DataFrame, registered: DataFrame) -> DataFrame:
                     "n_orphans", "status"))
 
 
+def load_report_by_quarter(report: DataFrame) -> DataFrame:
+    """Deliveries by status and their summed counts per reporting quarter.
+
+    ``report`` is the result of :func:`load_report`. Deliveries without a valid file
+    name belong to no quarter and are left out; a restated file's lines count once
+    per delivery.
+    """
+    counts = [F.count_if(F.col("status") == s).alias(f"n_{s}") for s in ("loaded", "rejected", "superseded")]
+    sums = [F.sum(c).alias(c) for c in ("n_rows", "n_corrupt", "n_coerced", "n_orphans")]
+    return (report.filter("status <> 'ignored'")
+            .groupBy(period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr"))
+            .agg(*counts, *sums))
+
+
 def restatement_diff(lines: DataFrame) -> DataFrame:
     """For each restated file, the lines its newest delivery added, removed or
     changed against the delivery just before it."""

@@ -309,3 +309,49 @@ def expense_anomalies(series: DataFrame, threshold: float = 3.5) -> DataFrame:
     return scored.select("entity_id", "yr", "qtr", "total_expense",
                          own_score.alias("own_score"), peer_score.alias("peer_score"),
                          F.coalesce(flagged, F.lit(False)).alias("is_anomaly"))
+
+
+def claims_ratio(ledger: DataFrame, expense_account: str = "411111",
+                 revenue_account: str = "311111") -> DataFrame:
+    """Hospital claims over premium revenue per operator and quarter.
+
+    Accounts are compared exactly. A quarter with lines of one account only shows 0.00
+    for the other; the ratio is null when revenue is zero.
+    """
+    def total(account: str) -> Column:
+        moved = F.when(F.col("account_code") == account, F.col("closing") - F.col("opening"))
+        return F.coalesce(F.sum(moved), F.lit(0)).cast(MOVEMENT_TYPE)
+
+    ratio = F.when(F.col("revenue") != 0, F.col("expense").cast("double") / F.col("revenue").cast("double"))
+    return (ledger.filter(F.col("account_code").isin(expense_account, revenue_account))
+            .groupBy("entity_id", "yr", "qtr")
+            .agg(total(expense_account).alias("expense"), total(revenue_account).alias("revenue"))
+            .withColumn("ratio", ratio))
+
+
+PROFILE_ATTRIBUTES = ["tax_id", "legal_name", "trade_name", "category", "city", "state"]
+
+
+def operator_profile(operators: DataFrame, lines: DataFrame,
+                     pattern: str = HOSPITAL_EXPENSE_PATTERN) -> DataFrame:
+    """One row per operator: attributes, quarters reported, expense and last delivery.
+
+    ``operators`` are cleaned registry rows; where an id repeats, each attribute is its
+    smallest non-empty value. ``lines`` are typed ledger lines with ``landed_at``. An
+    operator without lines has no quarters, 0.00 expense and no delivery. Lines are
+    summed by operator and quarter first, so a busy operator costs few shuffled rows.
+    """
+    named = (operators.filter("entity_id <> ''").groupBy("entity_id")
+             .agg(*[F.coalesce(F.min(F.nullif(F.col(c), F.lit(""))), F.lit("")).alias(c)
+                    for c in PROFILE_ATTRIBUTES]))
+    moved = F.when(_describes(pattern), F.col("closing") - F.col("opening"))
+    activity = (lines.groupBy("entity_id", "yr", "qtr")
+                .agg(F.sum(moved).alias("expense"), F.max("landed_at").alias("landed_at"))
+                .groupBy("entity_id")
+                .agg(F.count(F.lit(1)).alias("n_quarters"), F.sum("expense").alias("expense"),
+                     F.max("landed_at").alias("last_delivery")))
+    return (named.join(activity, "entity_id", "left")
+            .select("entity_id", *PROFILE_ATTRIBUTES,
+                    F.coalesce("n_quarters", F.lit(0)).cast("bigint").alias("n_quarters"),
+                    F.coalesce("expense", F.lit(0)).cast(MOVEMENT_TYPE).alias("total_expense"),
+                    "last_delivery"))

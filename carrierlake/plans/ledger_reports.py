@@ -108,7 +108,7 @@ def orphan_report(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = raw_registry(spark, base_dir)
     registered = R.registry_ids(raw)
     typed = L.accepted_typed_lines(lines)
-    orphans = typed.join(registered, "entity_id", "left_anti")
+    orphans = typed.join(registered.filter("entity_id <> ''"), "entity_id", "left_anti")
     newest = raw.agg(F.max("snapshot_date")).scalar()
     older = (raw.filter(F.col("snapshot_date") != newest)
              .select(clean_field("entity_id").alias("entity_id")))
@@ -120,6 +120,23 @@ def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
                          R.registry_ids(raw_registry(spark, base_dir)))
 
 
+def load_report_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publication quality over time: deliveries, lines and faults per quarter."""
+    return L.load_report_by_quarter(load_report(spark, base_dir))
+
+
+def claims_ratio(spark: SparkSession, base_dir: str, expense_account: str = "411111",
+                 revenue_account: str = "311111") -> DataFrame:
+    """Claims over premium revenue per operator and quarter of the stored ledger."""
+    return P.claims_ratio(stored_ledger(spark, base_dir), expense_account, revenue_account)
+
+
+def operator_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of every registered operator, for the search result page."""
+    return P.operator_profile(R.cleaned_registry(R.newest_snapshot(raw_registry(spark, base_dir))),
+                              L.accepted_typed_lines(raw_ledger_lines(spark, base_dir)))
+
+
 def surrogate_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.surrogate_ids(stored_ledger(spark, base_dir))
 
@@ -325,6 +342,35 @@ SELECT file_name, landed_at, n_rows, n_corrupt, n_coerced, n_orphans,
        WHEN n_corrupt > 0 THEN 'rejected' ELSE 'loaded' END AS status
 FROM per
 """
+LOAD_REPORT_BY_QUARTER_SQL = f"""
+WITH report AS ({LOAD_REPORT_SQL})
+SELECT CAST(substr(file_name, 3, 4) AS INTEGER) AS yr, CAST(substr(file_name, 1, 1) AS INTEGER) AS qtr,
+  count(*) FILTER (WHERE status = 'loaded') AS n_loaded, count(*) FILTER (WHERE status = 'rejected') AS n_rejected,
+  count(*) FILTER (WHERE status = 'superseded') AS n_superseded, CAST(sum(n_rows) AS BIGINT) AS n_rows,
+  CAST(sum(n_corrupt) AS BIGINT) AS n_corrupt, CAST(sum(n_coerced) AS BIGINT) AS n_coerced,
+  CAST(sum(n_orphans) AS BIGINT) AS n_orphans
+FROM report WHERE status <> 'ignored' GROUP BY 1, 2
+"""
+CLAIMS_RATIO_SQL = STORED_TABLES_SQL + """
+, totals AS (
+  SELECT entity_id, yr, qtr,
+    CAST(sum(CASE WHEN account_code = '411111' THEN closing - opening ELSE 0 END) AS DECIMAL(26,2)) AS expense,
+    CAST(sum(CASE WHEN account_code = '311111' THEN closing - opening ELSE 0 END) AS DECIMAL(26,2)) AS revenue
+  FROM ledger WHERE account_code IN ('411111', '311111') GROUP BY 1, 2, 3
+)
+SELECT *, CASE WHEN revenue <> 0 THEN CAST(expense AS DOUBLE) / CAST(revenue AS DOUBLE) END AS ratio FROM totals
+"""
+OPERATOR_PROFILE_SQL = STORED_TABLES_SQL + f"""
+, named AS (
+  SELECT entity_id, {", ".join(f"coalesce(min(nullif({c}, '')), '') AS {c}" for c in P.PROFILE_ATTRIBUTES)}
+  FROM registry WHERE entity_id <> '' GROUP BY entity_id
+)
+SELECT n.*, count(DISTINCT l.yr * 10 + l.qtr) AS n_quarters,
+  CAST(coalesce(sum(closing - opening) FILTER (WHERE lower(description) LIKE lower('{_PATTERN}')), 0)
+       AS DECIMAL(26,2)) AS total_expense,
+  max(l.landed_at) AS last_delivery
+FROM named n LEFT JOIN ledger l USING (entity_id) GROUP BY ALL
+"""
 PERIOD_FILES_UNION_SQL = """
 SELECT * FROM ledger_lines WHERE regexp_full_match(file_name, '[1-4]T[0-9]{4}.*\\.csv')
 """
@@ -456,7 +502,7 @@ _IDS_CTE = """
   FROM (SELECT DISTINCT file_name FROM loaded)
 ), stored AS (
   SELECT l.file_name, l.line_no,
-         CAST((((l.yr - 1900) * 4 + l.qtr - 1)::BIGINT << 48) + (f.file_no::BIGINT << 32) + l.line_no AS BIGINT) AS id,
+         CAST(((l.yr * 4 + l.qtr - 1)::BIGINT << 48) + (f.file_no::BIGINT << 32) + l.line_no AS BIGINT) AS id,
          l.entry_date, l.entity_id, l.account_code, l.description, l.opening, l.closing, l.yr, l.qtr
   FROM ledger l JOIN file_numbers f USING (file_name)
 )

@@ -222,7 +222,7 @@ LEDGER_RESTATEMENT_MERGE_SQL = stored_tables_sql(MERGED_LOADED) + """
   FROM (SELECT DISTINCT file_name FROM valid_lines)
 )
 SELECT l.file_name, l.line_no,
-       CAST((((l.yr - 1900) * 4 + l.qtr - 1)::BIGINT << 48) + (f.file_no::BIGINT << 32) + l.line_no
+       CAST(((l.yr * 4 + l.qtr - 1)::BIGINT << 48) + (f.file_no::BIGINT << 32) + l.line_no
             AS BIGINT) AS id,
        l.entry_date, l.entity_id, l.account_code, l.description, l.opening, l.closing, l.yr, l.qtr
 FROM ledger l JOIN file_numbers f USING (file_name)

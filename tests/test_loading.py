@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carrierlake.operators import ledger as L
 from carrierlake.operators import registry as R
+from carrierlake.operators.reports import claims_ratio
 from carrierlake.plans import loading
 from rows import lines, registry
 
@@ -133,3 +134,22 @@ def test_registry_changes_keys_and_history(spark):
                for r in R.registry_history(raw).collect()}
     assert ("2", d1, d2, False) in history and ("2", d2, None, True) in history
     assert ("5", d1, d2, False) in history and ("1", d1, None, True) in history
+
+
+def test_any_four_digit_year_has_ids_and_empty_ids_are_orphans(spark):
+    raw = lines(spark, [("1T2424_000.csv", "1", "A", "0", "1"), ("4T9999.csv", "1", "A", "0", "1"),
+                             ("1T0001.csv", "1", "A", "0", "1"), ("1T0001.csv", "", "A", "0", "1")])
+    ids = spark.createDataFrame([("1",), ("",)], "entity_id string")
+    stored = L.ledger_rows(raw, ids).collect()
+    assert len({r.id for r in stored}) == len(stored) == 4
+    assert {r.entity_id: r.is_orphan for r in L.orphan_split(raw, ids).collect()} == {"1": False, "": True}
+
+
+def test_claims_ratio_of_hand_made_lines(spark):
+    other = {"account": "311111"}
+    raw = lines(spark, [("1T2024.csv", "1", "A", "0,00", "30,00"), ("1T2024.csv", "1", "A", "0,00", "60,00", other),
+                             ("1T2024.csv", "2", "A", "0,00", "5,00"), ("2T2024.csv", "2", "A", "9,00", "5,00", other),
+                             ("2T2024.csv", "1", "A", "0,00", "7,00", {"account": "4111111"})])
+    ledger = L.ledger_rows(raw, spark.createDataFrame([("1",), ("2",)], "entity_id string"))
+    got = {(r.entity_id, r.qtr): (float(r.expense), float(r.revenue), r.ratio) for r in claims_ratio(ledger).collect()}
+    assert got == {("1", 1): (30.0, 60.0, 0.5), ("2", 1): (5.0, 0.0, None), ("2", 2): (0.0, -4.0, 0.0)}

@@ -18,7 +18,8 @@ LEDGER = ["top_quarter", "top_latest_year", "net_movement", "registry_join",
           "orphan_report", "load_report", "period_files_union", "period_from_filename",
           "ledger_dedup", "conform_schema", "parse_money", "restatement_diff", "sanitize_table",
           "key_violations", "duplicate_names", "tax_id_validation", "registry_changes",
-          "surrogate_id", "company_groups"]
+          "surrogate_id", "company_groups", "load_report_by_quarter", "claims_ratio",
+          "operator_profile"]
 SEARCH = ["registry_search", "batch_search", "result_cards", "search_hit_rate",
           "popular_terms", "search_sessions", "typing_burst_final_terms", "search_service"]
 
@@ -34,7 +35,8 @@ def test_search_report_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["top_quarter", "top_latest_year", "load_report",
-                                  "conform_schema", "registry_changes", "key_violations"])
+                                  "conform_schema", "registry_changes", "key_violations",
+                                  "load_report_by_quarter", "claims_ratio", "operator_profile"])
 def test_odd_tables_match_sql(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
