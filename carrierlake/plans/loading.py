@@ -24,7 +24,7 @@ from carrierlake.operators import ledger as L
 from carrierlake.operators import registry as R
 from carrierlake.operators import reports as P
 from carrierlake.session import work_dir
-from carrierlake.sources.archives import archive_ledger_lines
+from carrierlake.sources.archives import archive_ledger_lines, zip_expand as expand_archives
 from carrierlake.sources.tables import raw_archives, raw_ledger_lines, raw_registry
 
 # Violations shown in the error message of a failed registry load.
@@ -90,7 +90,7 @@ def ledger_load(lines: DataFrame, registered: DataFrame, warehouse: str) -> Data
     (rows.hint("rebalance", "yr", "qtr")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("yr", "qtr").parquet(ledger_path))
-    (L.load_report(lines, registered).coalesce(1)
+    (L.load_report(lines, registered).repartition(1)
      .write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/load_report"))
     return read_ledger(spark, warehouse)
 
@@ -113,14 +113,17 @@ def ledger_etl_job(spark: SparkSession, base_dir: str, warehouse: str,
                    pattern: str = P.HOSPITAL_EXPENSE_PATTERN, yr: int = 2024, qtr: int = 4,
                    k: int = 10) -> DataFrame:
     """Land, clean, validate and store registry and ledger, write the load
-    report, then rank the top operators for one quarter and the newest year
+    report and the archives that could not be read (``path, error``), then rank the top operators for one quarter and the newest year
     over the stored tables."""
     raw_reg = raw_registry(spark, base_dir)
     registry = registry_load(raw_reg, warehouse)
     # Archive members are unpacked and parsed once and landed as a table; the
     # load, its report and any rerun read the landed lines from there.
     landed_path = f"{warehouse.rstrip('/')}/landed_archive_lines"
-    archive_ledger_lines(raw_archives(spark, base_dir)).write.mode("overwrite").parquet(landed_path)
+    archives = raw_archives(spark, base_dir)
+    archive_ledger_lines(archives).write.mode("overwrite").parquet(landed_path)
+    (expand_archives(archives).where("error IS NOT NULL").select("path", "error")
+     .write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/unreadable_archives"))
     lines = raw_ledger_lines(spark, base_dir).unionByName(spark.read.parquet(landed_path))
     ledger = ledger_load(lines, R.registry_ids(raw_reg), warehouse)
     quarter = P.top_quarter(ledger, registry, pattern, yr, qtr, k) \
@@ -154,5 +157,4 @@ def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zip_expand(spark: SparkSession, base_dir: str) -> DataFrame:
-    from carrierlake.sources.archives import zip_expand as expand
-    return expand(raw_archives(spark, base_dir))
+    return expand_archives(raw_archives(spark, base_dir))

@@ -42,8 +42,9 @@ def search_service(spark: SparkSession, base_dir: str) -> DataFrame:
     run's folder, and the written answers are returned."""
     answers = S.search_service(raw_search_log(spark, base_dir), stored_registry(spark, base_dir))
     path = f"{work_dir(spark, 'search_service')}/answers"
+    card = ", ".join(f"{c}: string" for c in S.CARD_FIELDS)
     line = F.to_json(F.struct("request_id", "term", "skipped", "n_hits", "hit_ids",
-                              F.col("response").alias("cards")))
+                              F.from_json("response", f"array<struct<{card}>>").alias("cards")))
     answers.withColumn("_line", line).write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
     write_json_lines(stored, "_line", f"{path}_jsonl")

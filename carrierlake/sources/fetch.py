@@ -20,17 +20,19 @@ from pyspark.sql import functions as F
 
 from carrierlake.session import ship_package
 
-FETCH_SCHEMA = "url string, content binary, error string"
+FETCH_SCHEMA = "url string, file_name string, content binary, error string"
+#: Downloads wait for the network, so there are more tasks than cores.
+TASKS_PER_CORE = 4
 DEFAULT_TIMEOUT = 30
 
 
 def _fetcher(timeout: float, schemes: tuple[str, ...], on_error: str):
-    out_schema = pa.schema([("url", pa.string()), ("content", pa.binary()),
+    out_schema = pa.schema([("url", pa.string()), ("file_name", pa.string()), ("content", pa.binary()),
                             ("error", pa.string())])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for url in batch.column("url").to_pylist():
+            for url, file_name in zip(batch.column("url").to_pylist(), batch.column("file_name").to_pylist()):
                 content, error = None, None
                 try:
                     scheme = urllib.parse.urlsplit(url or "").scheme.lower()
@@ -43,7 +45,7 @@ def _fetcher(timeout: float, schemes: tuple[str, ...], on_error: str):
                         raise
                     error = f"{type(exc).__name__}: {exc}"
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([url], pa.string()), pa.array([content], pa.binary()),
+                    [pa.array([url], pa.string()), pa.array([file_name], pa.string()), pa.array([content], pa.binary()),
                      pa.array([error], pa.string())], schema=out_schema)
     return fetch
 
@@ -58,13 +60,13 @@ def fetch_manifest(manifest: DataFrame, on_error: str = "record",
     if on_error not in ("record", "raise"):
         raise ValueError("on_error must be 'record' or 'raise'")
     ship_package(manifest.sparkSession)
-    urls = manifest.select("url").filter(F.col("url").isNotNull()).distinct()
-    if partitions:
-        urls = urls.repartition(partitions)
-    fetched = urls.mapInArrow(_fetcher(timeout, tuple(s.lower() for s in allowed_schemes),
-                                       on_error), FETCH_SCHEMA)
-    names = manifest.groupBy("url").agg(F.min("file_name").alias("file_name"))
-    return fetched.join(names, "url").select("url", "file_name", "content", "error")
+    # A given number of partitions keeps adaptive execution from merging the small rows
+    # of many URLs into one task; the downloaded bytes are not shuffled again.
+    tasks = partitions or TASKS_PER_CORE * manifest.sparkSession.sparkContext.defaultParallelism
+    urls = (manifest.filter(F.col("url").isNotNull()).groupBy("url")
+            .agg(F.min("file_name").alias("file_name")).repartition(tasks))
+    return urls.mapInArrow(_fetcher(timeout, tuple(s.lower() for s in allowed_schemes),
+                                    on_error), FETCH_SCHEMA)
 
 
 def land_fetches(fetched: DataFrame, path: str) -> DataFrame:

@@ -36,12 +36,16 @@ WINDOW = "10 minutes"
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  files_per_batch: int = 1) -> DataFrame:
-    """Parquet files in ``folder`` (those named ``<name>.parquet`` when a name
-    is given) read as a stream, oldest file first, ``files_per_batch`` files
-    per micro-batch."""
-    pattern = f"{name}.parquet" if name else "*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files in ``folder``, or those of its table ``<name>.parquet`` (one file or
+    a folder of part files), read as a stream, oldest file first, ``files_per_batch``
+    files per micro-batch."""
+    pattern = "*.parquet"
+    table = read_table(spark, folder, name) if name else spark.read.parquet(folder)
+    if name and [f for f in table.inputFiles() if f.endswith(f"/{name}.parquet")]:
+        pattern = f"{name}.parquet"  # a stream reads folders only, so one file is picked by its name
+    elif name:
+        folder = f"{folder.rstrip('/')}/{name}.parquet"
+    return (spark.readStream.schema(table.schema).option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
             .parquet(folder))
 

@@ -10,6 +10,7 @@ import zipfile
 import duckdb
 
 from carrierlake.sinks import files
+from carrierlake.sources.fetch import fetch_manifest
 from carrierlake.sources import archives as A
 
 
@@ -125,3 +126,13 @@ def test_document_export_pipeline(spark, sf0001, tmp_path):
                  if os.path.getsize(p) > 0]
     assert csv_parts and open(sorted(csv_parts)[0], "rb").read().startswith(b"\xef\xbb\xbf0,1,")
     assert glob.glob(os.path.join(out, "zip", "*.zip"))
+
+
+def test_downloads_spread_over_tasks_and_keep_names(spark, tmp_path):
+    # Made-up URLs that no scheme allows: every row comes back with its error.
+    manifest = spark.createDataFrame([(f"none://h/{i % 50}", f"f{i}") for i in range(100)], "url string, file_name string")
+    fetched = fetch_manifest(manifest)
+    assert fetched.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    rows = fetched.collect()
+    assert len(rows) == 50 and all(r.error and r.content is None for r in rows)
+    assert {r.url: r.file_name for r in rows}["none://h/7"] == "f57"

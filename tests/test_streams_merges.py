@@ -153,3 +153,11 @@ def test_company_groups_collapse_long_chains(spark):
     rows = [(f"{i:04d}", f"{(i + 1) // 2:08d}000100", f"N{i // 2}") for i in range(64)]
     groups = R.company_groups(registry(spark, rows)).collect()
     assert {(r.group_id, r.group_size) for r in groups} == {("0000", 64)}
+
+
+def test_table_of_part_files_streams_like_one_file(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/search_log.parquet")
+    log.repartition(3).write.parquet(f"{tmp_path}/search_log.parquet")
+    got = J.search_counts_stream(J.table_stream(spark, str(tmp_path), "search_log"), f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    want = J.search_counts_stream(J.table_stream(spark, sf0001, "search_log"), f"{tmp_path}/out1", f"{tmp_path}/ckpt1")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
