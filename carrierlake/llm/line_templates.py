@@ -6,14 +6,16 @@ enough lines have it at the same place, and every other word is a variable field
 with the same constant words share a template. Templates that recur across documents are
 boilerplate, and their lines are dropped.
 
-Copies of a document would make all its lines recur. So a template must occur in
-different surroundings, and no surrounding may hold over half of its lines: copies and near
-copies surround a line with mostly the same words. Removing copies is the work of
-``near_duplicates``.
+Copies of a document would make all its lines recur. So copies and near copies count
+once, however many there are: a template must occur in several texts of which no two are
+copies of each other. Samples of their three-word runs tell how much two texts share.
+Removing copies is the work of ``near_duplicates``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,22 +31,28 @@ DEPTH = 3
 MIN_WORDS = 3
 #: A template needs this share of constant words; lines with more variable words stand alone.
 CONSTANT_SHARE = 0.7
-#: A document's other lines are summarised by so many independent smallest hashes of
-#: three-word runs. Lines that recur together can hide each other in one of them, not in all.
-SURROUNDINGS = 3
-
+#: A text is summarised by its smallest hash of a three-word run in each of so many classes.
+SAMPLES = 128
+#: Two texts are copies if they share so much of all their runs, and so much of those outside
+#: the line in question. Near copies share over 0.8; pages with a long common frame share less,
+#: or nothing but the line.
+COPY_SHARE, COPY_SHARE_AROUND = 0.72, 0.3
+
+#: Marks a sample that comes from the line in question.
+_OWN = np.uint8(128)
 _LARGEST = np.uint64(2**64 - 1)
-_LINES = ("text_id long, line int, leaf long, line_id long, words array<int>, "
-          + ", ".join(f"around_{k} long" for k in range(SURROUNDINGS)))
+#: So many lines get their samples at a time.
+_SLICE = 1 << 14
+_LINES = "text_id long, line int, leaf long, line_id long, words array<int>, around binary"
 
 
 def drop_recurring_lines(docs: DataFrame, min_surroundings: int = 3) -> DataFrame:
     """Return ``docs`` with recurring lines taken out of ``text``, and ``n_dropped``.
 
     Lines end at a line feed; the rest of a text is joined by line feeds again. A
-    template is dropped when it occurs in at least ``min_surroundings`` different
-    surroundings, none of them with over half of its lines. A line that is a text's only
-    one stays. No row is dropped: a text may become empty, a null text stays null.
+    template is dropped when it occurs in at least ``min_surroundings`` texts of which no
+    two are copies or near copies of each other. No row is dropped: a text may become
+    empty, a null text stays null.
     All other columns are kept; ``n_dropped`` replaces a column of that name.
     """
     docs = with_tasks_importing(docs).drop("n_dropped")
@@ -59,12 +67,13 @@ def drop_recurring_lines(docs: DataFrame, min_surroundings: int = 3) -> DataFram
     templates = _templates(recurring, min_surroundings)
     named = (recurring.drop("words").join(templates, ["leaf", "line_id"], "left")
              .withColumn("template", F.coalesce("template", "line_id")))
-    around = F.posexplode(F.array(*[f"around_{k}" for k in range(SURROUNDINGS)])).alias("k", "around")
-    dropped = (named.select("leaf", "template", around).groupBy("leaf", "template", "k", "around").count()
-               .groupBy("leaf", "template", "k")
-               .agg(F.count("*").alias("different"), F.max("count").alias("most"), F.sum("count").alias("lines"))
-               .where((F.col("different") >= min_surroundings) & (2 * F.col("most") <= F.col("lines")))
-               .select("leaf", "template").distinct())
+    # Spread by template and surrounding, so that a frequent line is compared in many tasks.
+    groups = (named.select("leaf", "template", "around").distinct()
+              .mapInArrow(_different(min_surroundings), "leaf long, template long, n int, around array<binary>")
+              .groupBy("leaf", "template")
+              .agg(F.max("n").alias("n"), F.flatten(F.collect_list("around")).alias("around"))
+              .where((F.col("n") >= min_surroundings) | (F.size("around") >= min_surroundings)))
+    dropped = store(groups.mapInArrow(_recurs(min_surroundings), "leaf long, template long"), "recurring-templates")
     places = (named.join(dropped, ["leaf", "template"], "left_semi")
               .groupBy("text_id").agg(F.collect_set("line").alias("drop_lines")))
     rest = F.filter(F.split("row.text", "\n", -1), lambda line, k: ~F.array_contains("drop_lines", k))
@@ -112,32 +121,102 @@ def _lines_of(chunk: Chunk) -> tuple[np.ndarray, ...]:
     return words, first, size, owners[first], line_of[first], leaf, line_id
 
 
-def _around(words: np.ndarray, first: np.ndarray, size: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
-    """For each line the smallest hashes of the three-word runs in its text's other lines."""
-    if not len(first):
-        return [np.zeros(0, np.uint64)] * SURROUNDINGS
+def _around(words: np.ndarray, first: np.ndarray, size: np.ndarray, owner: np.ndarray, leaf: np.ndarray,
+            line_id: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray]:
+    """Samples of the texts around the wanted lines, a slice of lines at a time.
+
+    A sample is seven bits of a hash, or 0 if the text has none in that class. The eighth
+    bit is set where it comes from the line itself or an equal one.
+    """
     runs = words.copy()
     runs[:-2] = mix(mix(words[:-2]) + words[1:-1]) + words[2:]
-    inside = np.zeros(len(words) + 1, dtype=np.int8)
-    inside[first] += 1
-    inside[first + size - 2] -= 1
-    outside = np.cumsum(inside[:-1], dtype=np.int8) == 0
-    found = []
-    for k in range(SURROUNDINGS):
-        hashes = mix(runs ^ np.uint64(k + 1))
-        hashes[outside] = _LARGEST
-        found.append(_smallest_other(np.minimum.reduceat(hashes, first), owner))
-    return found
+    short = size < 3
+    runs[first[short]] = leaf[short]
+    n = np.maximum(size - 2, 1)
+    line = np.repeat(np.arange(len(first)), n)
+    hashes = mix(runs[np.repeat(first - np.cumsum(n) + n, n) + np.arange(len(line))])
+    text = np.cumsum(np.append(False, np.diff(owner) != 0))[:len(first)]
+    place = text[line] * SAMPLES + (hashes % np.uint64(SAMPLES)).astype(np.int64)
+    least = np.full((int(text[-1]) + 1 if len(text) else 0) * SAMPLES, _LARGEST)
+    np.minimum.at(least, place, hashes)
+    source = np.zeros(len(least), np.uint64)
+    smallest = np.flatnonzero(hashes == least[place])
+    source[place[smallest]] = line_id[line[smallest]]
+    sample = np.where(least == _LARGEST, 0, 1 + (least >> np.uint64(32)) % np.uint64(127)).astype(np.uint8)
+    sample, source = sample.reshape(-1, SAMPLES), source.reshape(-1, SAMPLES)
+    for k in range(0, len(wanted), _SLICE):
+        part = wanted[k:k + _SLICE]
+        own = (source[text[part]] == line_id[part, None]) & (sample[text[part]] > 0)
+        yield sample[text[part]] | own * _OWN
+
+
+def _share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The share of equal samples in each row; 1 where neither side has any."""
+    some = ((a | b) > 0).sum(axis=1)
+    return np.where(some > 0, ((a == b) & (a > 0)).sum(axis=1) / np.maximum(some, 1), 1.0)
+
+
+def _copies(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the texts around a line are copies of each other, for each row."""
+    outside = _share(np.where(a < _OWN, a, 0), np.where(b < _OWN, b, 0))
+    return (_share(a & ~_OWN, b & ~_OWN) >= COPY_SHARE) & (outside >= COPY_SHARE_AROUND)
+
+
+def _representatives(group: np.ndarray, around: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` rows of each group that are no copies of each other.
+
+    Where a group has fewer, all its other rows are copies of one of them.
+    """
+    left, found = np.argsort(group, kind="stable"), []
+    while len(left) and len(found) < most:
+        head = np.append(True, np.diff(group[left]) != 0)
+        found.append(left[head])
+        left = left[~_copies(around[found[-1]][np.cumsum(head) - 1], around[left])]
+    return np.concatenate(found) if found else left
+
+
+def _samples(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SAMPLES)
+
+
+def _different(most: int):
+    """Representatives of each template's surroundings in a batch; none are sent where their number is enough."""
+    def scan(batches):
+        for batch in batches:
+            keys = np.stack([batch.column(name).to_numpy() for name in ("leaf", "template")], axis=1)
+            keys, group = np.unique(keys, axis=0, return_inverse=True)
+            group = group.reshape(-1)
+            rows = _representatives(group, _samples(batch.column("around")), most)
+            rows = rows[np.argsort(group[rows], kind="stable")]
+            n = np.bincount(group[rows], minlength=len(keys))
+            sent = np.where(n < most, n, 0)
+            around = batch.column("around").take(pa.array(rows[n[group[rows]] < most]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(n.astype(np.int32)),
+                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sent)).astype(np.int32)), around)],
+                names=["leaf", "template", "n", "around"])
+    return scan
+
+
+def _recurs(most: int):
+    """The templates with enough surroundings that are no copies of each other."""
+    def scan(batches):
+        for batch in batches:
+            keep = [n >= most or len(_representatives(np.zeros(len(around), int), _samples(around), most)) >= most
+                    for n, around in zip(batch.column("n").to_pylist(), (x.values for x in batch.column("around")))]
+            yield batch.select(["leaf", "template"]).filter(pa.array(keep, pa.bool_()))
+    return scan
 
 
 def _leaves(batches):
     for batch in batches:
         for chunk in chunks(batch.column("text")):
-            words, first, size, owner, _, leaf, _ = _lines_of(chunk)
-            around = np.zeros(len(leaf), np.uint64)
-            for part in _around(words, first, size, owner):
-                around = mix(around + part)
-            yield pa.RecordBatch.from_arrays([as_long(leaf), as_long(around)], names=["leaf", "around"])
+            words, first, size, owner, _, leaf, line_id = _lines_of(chunk)
+            weights = mix(np.arange(1, SAMPLES // 8 + 1, dtype=np.uint64)) | np.uint64(1)
+            parts = _around(words, first, size, owner, leaf, line_id, np.arange(len(first)))
+            around = [(mix(part.view(np.uint64)) * weights).sum(axis=1, dtype=np.uint64) for part in parts]
+            yield pa.RecordBatch.from_arrays(
+                [as_long(leaf), as_long(np.concatenate([np.zeros(0, np.uint64), *around]))], names=["leaf", "around"])
 
 
 def _lines(busy):
@@ -146,24 +225,19 @@ def _lines(busy):
         for batch in batches:
             for chunk in chunks(batch.column("text")):
                 words, first, size, owner, line, leaf, line_id = _lines_of(chunk)
-                keep = in_bitmap(busy.value, leaf)
-                around = [as_long(part[keep]) for part in _around(words, first, size, owner)]
-                first, size = first[keep], size[keep]
-                ends = np.cumsum(size)
-                part = np.repeat(first - ends + size, size) + np.arange(size.sum())
-                short = (words[part] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("text_id").take(pa.array(owner[keep] + chunk.first_row)), pa.array(line[keep].astype(np.int32)),
-                     as_long(leaf[keep]), as_long(line_id[keep]),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(short)), *around],
-                    names=["text_id", "line", "leaf", "line_id", "words", *(f"around_{k}" for k in range(SURROUNDINGS))])
+                keep = np.flatnonzero(in_bitmap(busy.value, leaf))
+                done = 0
+                for around in _around(words, first, size, owner, leaf, line_id, keep):
+                    part = keep[done:done + len(around)]
+                    done += len(around)
+                    ends = np.cumsum(size[part])
+                    word = np.repeat(first[part] - ends + size[part], size[part]) + np.arange(ends[-1])
+                    short = (words[word] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    samples = pa.Array.from_buffers(pa.binary(), len(part), [
+                        None, pa.py_buffer(np.arange(len(part) + 1, dtype=np.int32) * np.int32(SAMPLES)), pa.py_buffer(around)])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("text_id").take(pa.array(owner[part] + chunk.first_row)),
+                         pa.array(line[part].astype(np.int32)), as_long(leaf[part]), as_long(line_id[part]),
+                         pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(short)), samples],
+                        names=["text_id", "line", "leaf", "line_id", "words", "around"])
     return scan
-
-
-def _smallest_other(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For each line the smallest hash among different ones of its text, or 0."""
-    start = np.flatnonzero(np.append(True, np.diff(owners) != 0))
-    text = np.cumsum(np.append(False, np.diff(owners) != 0))
-    least = np.minimum.reduceat(hashes, start)[text]
-    second = np.minimum.reduceat(np.where(hashes > least, hashes, _LARGEST), start)[text]
-    return np.where(hashes > least, least, np.where(second == _LARGEST, np.uint64(0), second))

@@ -36,6 +36,20 @@ def test_copies_do_not_make_lines_recur(spark, prose):
     assert len(got) == 42 and {(r.text, r.n_dropped) for r in got} == {(text, 0)}
 
 
+def test_many_copies_of_one_text_do_not_keep_a_recurring_line(spark, prose):
+    passage = " ".join(prose(9999, 20))
+    page = lambda d: [" ".join(prose(100 * d + k, 12)) for k in range(4)]
+    rows = [(0, "\n".join([*page(0), passage]))] * 60
+    for k in range(60):  # near copies, each with another word changed
+        words = "\n".join([*page(1), passage]).split(" ")
+        words[k % 40] += "x"
+        rows.append((1, " ".join(words)))
+    rows += [(d, "\n".join([passage, *page(d)])) for d in range(2, 12)]
+    got = drop_recurring_lines(table(spark, rows)).collect()
+    assert len(got) == len(rows) and {r.n_dropped for r in got} == {1}
+    assert not any(passage in r.text for r in got)
+
+
 def test_odd_texts_stay(spark, prose):
     repeated = "\n".join(["the same line again here"] * 50 + ["and one more of its own"])
     texts = [None, "", "\n\n", " ", "short", "one two\r\n", "é à ü", " ".join(prose(1, 20000)), repeated, "x\0y z w"]
