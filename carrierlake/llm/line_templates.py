@@ -8,8 +8,10 @@ boilerplate, and their lines are dropped.
 
 Copies of a document would make all its lines recur. So copies and near copies count
 once, however many there are: a template must occur in several texts of which no two are
-copies of each other. Samples of their three-word runs tell how much two texts share.
-Removing copies is the work of ``near_duplicates``.
+copies of each other. Samples of three-word runs tell that: what stands in the lines that
+only one text has is found again in its copies, with a few words changed, but not in a page
+that merely has the same header and footer. Removing copies is the work of
+``near_duplicates``.
 """
 
 from __future__ import annotations
@@ -33,13 +35,13 @@ MIN_WORDS = 3
 CONSTANT_SHARE = 0.7
 #: A text is summarised by its smallest hash of a three-word run in each of so many classes.
 SAMPLES = 128
-#: Two texts are copies if they share so much of all their runs, and so much of those outside
-#: the line in question. Near copies share over 0.8; pages with a long common frame share less,
-#: or nothing but the line.
-COPY_SHARE, COPY_SHARE_AROUND = 0.72, 0.3
+#: Two texts are copies if they share so much of what stands in lines of their own.
+COPY_SHARE = 0.1
+#: With less than this in lines of their own, two texts are compared by all other lines.
+OWN_SHARE = 0.08
 
-#: Marks a sample that comes from the line in question.
-_OWN = np.uint8(128)
+#: Marks a sample from a line that other texts have too, and one from the line in question.
+_SHARED, _SAME = np.uint8(64), np.uint8(128)
 _LARGEST = np.uint64(2**64 - 1)
 #: So many lines get their samples at a time.
 _SLICE = 1 << 14
@@ -58,12 +60,14 @@ def drop_recurring_lines(docs: DataFrame, min_surroundings: int = 3) -> DataFram
     docs = with_tasks_importing(docs).drop("n_dropped")
     own_id = F.xxhash64("text").alias("text_id")
     texts = docs.where("text is not null").select(own_id, "text")
-    # A leaf with one surrounding holds no recurring template; most lines end here.
-    leaves = (texts.mapInArrow(_leaves, "leaf long, around long").groupBy("leaf")
-              .agg(F.min("around").alias("a"), F.max("around").alias("b"), F.count("*").alias("n"))
+    seen = store(texts.mapInArrow(_leaves, "leaf long, line_id long, text_id long").groupBy("leaf", "line_id")
+                 .agg(F.min("text_id").alias("a"), F.max("text_id").alias("b"), F.count("*").alias("n")), "seen-lines")
+    # A leaf with one text holds no recurring template; most lines end here.
+    leaves = (seen.groupBy("leaf").agg(F.min("a").alias("a"), F.max("b").alias("b"), F.sum("n").alias("n"))
               .where((F.col("a") != F.col("b")) & (F.col("n") >= min_surroundings)))
-    busy = docs.sparkSession.sparkContext.broadcast(bitmap(leaves, "leaf"))
-    recurring = store(texts.mapInArrow(_lines(busy), _LINES), "lines")
+    known = docs.sparkSession.sparkContext.broadcast(
+        (bitmap(leaves, "leaf"), bitmap(seen.where("a <> b"), "line_id")))
+    recurring = store(texts.mapInArrow(_lines(known), _LINES), "lines")
     templates = _templates(recurring, min_surroundings)
     named = (recurring.drop("words").join(templates, ["leaf", "line_id"], "left")
              .withColumn("template", F.coalesce("template", "line_id")))
@@ -122,11 +126,11 @@ def _lines_of(chunk: Chunk) -> tuple[np.ndarray, ...]:
 
 
 def _around(words: np.ndarray, first: np.ndarray, size: np.ndarray, owner: np.ndarray, leaf: np.ndarray,
-            line_id: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray]:
+            line_id: np.ndarray, shared: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray]:
     """Samples of the texts around the wanted lines, a slice of lines at a time.
 
-    A sample is seven bits of a hash, or 0 if the text has none in that class. The eighth
-    bit is set where it comes from the line itself or an equal one.
+    A sample is six bits of a hash, or 0 if the text has none in that class. The other bits
+    tell whether it comes from a line that other texts share, and from the line itself.
     """
     runs = words.copy()
     runs[:-2] = mix(mix(words[:-2]) + words[1:-1]) + words[2:]
@@ -139,27 +143,26 @@ def _around(words: np.ndarray, first: np.ndarray, size: np.ndarray, owner: np.nd
     place = text[line] * SAMPLES + (hashes % np.uint64(SAMPLES)).astype(np.int64)
     least = np.full((int(text[-1]) + 1 if len(text) else 0) * SAMPLES, _LARGEST)
     np.minimum.at(least, place, hashes)
-    source = np.zeros(len(least), np.uint64)
+    source, common = np.zeros(len(least), np.uint64), np.zeros(len(least), bool)
     smallest = np.flatnonzero(hashes == least[place])
     source[place[smallest]] = line_id[line[smallest]]
-    sample = np.where(least == _LARGEST, 0, 1 + (least >> np.uint64(32)) % np.uint64(127)).astype(np.uint8)
+    common[place[smallest]] = shared[line[smallest]]
+    sample = np.where(least == _LARGEST, 0, 1 + (least >> np.uint64(32)) % np.uint64(63)).astype(np.uint8) | common * _SHARED
     sample, source = sample.reshape(-1, SAMPLES), source.reshape(-1, SAMPLES)
     for k in range(0, len(wanted), _SLICE):
         part = wanted[k:k + _SLICE]
-        own = (source[text[part]] == line_id[part, None]) & (sample[text[part]] > 0)
-        yield sample[text[part]] | own * _OWN
-
-
-def _share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The share of equal samples in each row; 1 where neither side has any."""
-    some = ((a | b) > 0).sum(axis=1)
-    return np.where(some > 0, ((a == b) & (a > 0)).sum(axis=1) / np.maximum(some, 1), 1.0)
+        same = (source[text[part]] == line_id[part, None]) & (sample[text[part]] > 0)
+        yield sample[text[part]] | same * _SAME
 
 
 def _copies(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the texts around a line are copies of each other, for each row."""
-    outside = _share(np.where(a < _OWN, a, 0), np.where(b < _OWN, b, 0))
-    return (_share(a & ~_OWN, b & ~_OWN) >= COPY_SHARE) & (outside >= COPY_SHARE_AROUND)
+    equal = (a ^ b) % _SHARED == 0
+    own = ((a > 0) & (a < _SHARED)) | ((b > 0) & (b < _SHARED))
+    other = ((a > 0) & (a < _SAME)) | ((b > 0) & (b < _SAME))
+    few = own.sum(axis=1) < OWN_SHARE * other.sum(axis=1)
+    compared = np.where(few[:, None], other, own)
+    return (equal & compared).sum(axis=1) >= COPY_SHARE * compared.sum(axis=1)
 
 
 def _representatives(group: np.ndarray, around: np.ndarray, most: int) -> np.ndarray:
@@ -211,23 +214,22 @@ def _recurs(most: int):
 def _leaves(batches):
     for batch in batches:
         for chunk in chunks(batch.column("text")):
-            words, first, size, owner, _, leaf, line_id = _lines_of(chunk)
-            weights = mix(np.arange(1, SAMPLES // 8 + 1, dtype=np.uint64)) | np.uint64(1)
-            parts = _around(words, first, size, owner, leaf, line_id, np.arange(len(first)))
-            around = [(mix(part.view(np.uint64)) * weights).sum(axis=1, dtype=np.uint64) for part in parts]
+            _, _, _, owner, _, leaf, line_id = _lines_of(chunk)
             yield pa.RecordBatch.from_arrays(
-                [as_long(leaf), as_long(np.concatenate([np.zeros(0, np.uint64), *around]))], names=["leaf", "around"])
+                [as_long(leaf), as_long(line_id), batch.column("text_id").take(pa.array(owner + chunk.first_row))],
+                names=["leaf", "line_id", "text_id"])
 
 
-def _lines(busy):
+def _lines(known):
     """One row for each line in a busy leaf, with its surroundings."""
     def scan(batches):
+        busy, common = known.value
         for batch in batches:
             for chunk in chunks(batch.column("text")):
                 words, first, size, owner, line, leaf, line_id = _lines_of(chunk)
-                keep = np.flatnonzero(in_bitmap(busy.value, leaf))
-                done = 0
-                for around in _around(words, first, size, owner, leaf, line_id, keep):
+                keep = np.flatnonzero(in_bitmap(busy, leaf))
+                shared, done = in_bitmap(common, line_id), 0
+                for around in _around(words, first, size, owner, leaf, line_id, shared, keep):
                     part = keep[done:done + len(around)]
                     done += len(around)
                     ends = np.cumsum(size[part])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from carrierlake.llm.line_templates import drop_recurring_lines
 
 SCHEMA = "doc_id long, text string, text_id string, line string, row string, n_dropped string"
@@ -50,6 +52,26 @@ def test_many_copies_of_one_text_do_not_keep_a_recurring_line(spark, prose):
     assert not any(passage in r.text for r in got)
 
 
+@pytest.mark.parametrize("common,own", [(60, 60), (200, 50), (300, 30)])
+def test_a_long_common_frame_is_no_sign_of_copies(spark, prose, common, own):
+    frame = [" ".join(prose(9000 + k, common // 5)) for k in range(5)]
+    body = [" ".join(prose(d, own)) for d in range(12)]
+    rows = [(d, "\n".join([*frame[:3], text, *frame[3:]])) for d, text in enumerate(body)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(table(spark, rows)).collect()}
+    assert got == dict(enumerate(body))
+
+
+def test_near_copies_keep_their_lines(spark, prose):
+    lines = [prose(k, 15) for k in range(10)]
+    rows = []
+    for d in range(40):
+        changed = [list(line) for line in lines]
+        changed[d % 10][d % 15] = f"changed{'abcdefghij'[d % 10]}"
+        rows.append((d, "\n".join(map(" ".join, changed))))
+    got = {r.doc_id: r.text for r in drop_recurring_lines(table(spark, rows)).collect()}
+    assert got == dict(rows)
+
+
 def test_odd_texts_stay(spark, prose):
     repeated = "\n".join(["the same line again here"] * 50 + ["and one more of its own"])
     texts = [None, "", "\n\n", " ", "short", "one two\r\n", "é à ü", " ".join(prose(1, 20000)), repeated, "x\0y z w"]
