@@ -1,7 +1,7 @@
 """Boilerplate lines by a log-template tree.
 
 Lines reach a leaf of a tree of fixed depth by their number of words and their first
-words; words with a digit count as variable. In a leaf, a word stays constant where
+words; words with a digit count as variable, except in lines of one or two words. In a leaf, a word stays constant where
 enough lines have it at the same place, and every other word is a variable field. Lines
 with the same constant words share a template. Templates that recur across documents are
 boilerplate, and their lines are dropped.
@@ -29,8 +29,8 @@ from carrierlake.llm.texts import Chunk, as_long, chunks, mix
 
 #: Leading words on the way to a leaf.
 DEPTH = 3
-#: Lines of fewer words are too short to be a template.
-MIN_WORDS = 3
+#: In shorter lines words with a digit are no variables: little else would be left of the line.
+VARIABLE_FROM = 3
 #: A template needs this share of constant words; lines with more variable words stand alone.
 CONSTANT_SHARE = 0.7
 #: A text is summarised by its smallest hash of a three-word run in each of so many classes.
@@ -107,20 +107,20 @@ def _lines_of(chunk: Chunk) -> tuple[np.ndarray, ...]:
     starts, ends = chunk.words()
     digits = np.zeros(len(chunk.data) + 1, dtype=np.int64)
     np.cumsum((chunk.data >= 48) & (chunk.data <= 57), out=digits[1:])
-    words = np.where(digits[ends] > digits[starts], np.uint64(1), chunk.hashes(starts, ends))
     breaks = np.zeros(len(chunk.data) + 1, dtype=np.int64)
     np.cumsum(chunk.data == 10, out=breaks[1:])
     owners = chunk.owner(starts)
     line_of = breaks[starts] - breaks[chunk.bounds[owners]]
-    first = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (np.diff(line_of) != 0)))[:len(words)]
-    size = np.diff(np.append(first, len(words)))
+    first = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (np.diff(line_of) != 0)))[:len(starts)]
+    size = np.diff(np.append(first, len(starts)))
+    variable = (digits[ends] > digits[starts]) & np.repeat(size >= VARIABLE_FROM, size)
+    words = np.where(variable, np.uint64(1), chunk.hashes(starts, ends))
     total = np.append(np.uint64(0), np.cumsum(
         mix(words + mix((np.arange(len(words)) - np.repeat(first, size)).astype(np.uint64)))))
-    long_enough = size >= MIN_WORDS
-    first, size = first[long_enough], size[long_enough]
     leaf = size.astype(np.uint64)
     for k in range(DEPTH):
-        leaf = mix(leaf + words[first + k])
+        deep = size > k
+        leaf[deep] = mix(leaf[deep] + words[first[deep] + k])
     line_id = mix(total[first + size] - total[first] + size.astype(np.uint64))
     return words, first, size, owners[first], line_of[first], leaf, line_id
 

@@ -61,6 +61,13 @@ def test_a_long_common_frame_is_no_sign_of_copies(spark, prose, common, own):
     assert got == dict(enumerate(body))
 
 
+def test_lines_of_one_or_two_words_go_too(spark, prose):
+    body = [" ".join(prose(d, 30)) for d in range(12)]
+    rows = [(d, f"Menu\n{text}\nRead on\nItem {d}\n{d}") for d, text in enumerate(body)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(table(spark, rows)).collect()}
+    assert got == {d: f"{text}\nItem {d}\n{d}" for d, text in enumerate(body)}
+
+
 def test_near_copies_keep_their_lines(spark, prose):
     lines = [prose(k, 15) for k in range(10)]
     rows = []
