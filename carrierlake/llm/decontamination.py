@@ -25,6 +25,8 @@ SPAN = len(MASKS[0])
 BROADCAST_IDS = 1_000_000
 #: A differing word costs as much as so many equal words gain.
 MISMATCH = 3
+#: A whole item may differ in one of so many words, wherever they stand.
+WORDS_PER_CHANGE = 8
 
 _IS_WORD = np.zeros(256, dtype=bool)
 _IS_WORD[48:58] = _IS_WORD[97:123] = _IS_WORD[128:] = True
@@ -35,7 +37,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, min_words: int
 
     A document holds a benchmark item (``item_id, text``) if a stretch of at least
     ``min_words`` words, or the whole item if that is shorter, agrees word by word
-    except for single differing words, each made up for by three equal ones. Words are
+    except for single differing words, each made up for by three equal ones. It also holds
+    an item that stands there from end to end with at most one in eight words changed. Words are
     runs of ASCII letters, digits and other non-ASCII characters, with A to Z in lower
     case. Each pair of document and item is returned once, with its longest stretch;
     rows that share a ``doc_id`` but not the text can each add one. Null and empty texts
@@ -106,6 +109,11 @@ def _seeds(words: np.ndarray, owners: np.ndarray, mask: str) -> tuple[np.ndarray
     return value[first], first
 
 
+def _item_masks(size: int) -> tuple[str, ...]:
+    """Masks for an item; one that is as long as a mask can also differ in its first or last word."""
+    return _masks(min(size, SPAN)) + (_masks(SPAN - 1) if size == SPAN else ())
+
+
 def _masks(size: int) -> tuple[str, ...]:
     return MASKS if size == SPAN else ("1" * size,)
 
@@ -117,16 +125,15 @@ def _item_seeds(batches):
             lengths = np.bincount(owners, minlength=chunk.rows)
             bounds = np.concatenate([[0], np.cumsum(lengths)])
             for i in range(chunk.rows):
-                size = int(min(lengths[i], SPAN))
-                if not size:
+                if not lengths[i]:
                     continue
                 part = words[bounds[i]:bounds[i + 1]]
-                for mask in _masks(size):
+                for mask in _item_masks(int(lengths[i])):
                     found, first = _seeds(part, np.zeros(len(part)), mask)
                     item = batch.column("item_id")[chunk.first_row + i].as_py()
                     yield pa.RecordBatch.from_arrays(
                         [as_long(found), pa.array([item] * len(found), pa.int64()), pa.array(first.astype(np.int32)),
-                         pa.array([size] * len(found), pa.int32())], names=["seed", "item_id", "item_place", "size"])
+                         pa.array([len(mask)] * len(found), pa.int32())], names=["seed", "item_id", "item_place", "size"])
 
 
 def _document_seeds(known):
@@ -153,6 +160,8 @@ def _verify(min_words: int):
             texts = [[w for c in chunks(batch.column(name)) for w in _by_text(c)] for name in ("text", "item")]
             for row, (doc, item, shifts) in enumerate(zip(*texts, batch.column("shifts").to_pylist())):
                 best = max((_overlap(doc, item, shift) for shift in shifts), default=(0, 0, 0))
+                if best[1] < min(min_words, len(item)):
+                    best = max((_whole(doc, item, shift) for shift in shifts), default=(0, 0, 0))
                 if best[1] >= min(min_words, len(item)) > 0:
                     out.append((row, -best[2], best[1], best[0]))
             rows, first, size, equal = zip(*out) if out else ((), (), (), ())
@@ -180,3 +189,11 @@ def _overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, i
     end = int(np.argmax(total - least))
     start = int(np.flatnonzero(total[:end + 1] == least[end])[-1])
     return int(equal[start:end].sum()), end - start, -(low + start)
+
+
+def _whole(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
+    """As ``_overlap`` for the item from end to end, or zeros if too many words differ."""
+    if shift < 0 or shift + len(item) > len(doc):
+        return 0, 0, 0
+    equal = int((doc[shift:shift + len(item)] == item).sum())
+    return (equal, len(item), -shift) if (len(item) - equal) * WORDS_PER_CHANGE <= len(item) else (0, 0, 0)

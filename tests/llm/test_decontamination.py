@@ -55,6 +55,19 @@ def test_finds_whole_partial_and_changed_passages(spark, prose):
     assert sorted(r.doc_id for r in left.collect()) == sorted(d for d, _ in clean)
 
 
+def test_short_items_are_found_with_any_single_word_changed(spark, prose):
+    bench = {size: prose(3000 + size, size) for size in range(8, 18)}
+    rows, want = [], {}
+    for size, item in bench.items():
+        for k in range(size):
+            passage = [*item[:k], "changed", *item[k + 1:]]
+            want[len(rows)] = size
+            rows.append((len(rows), " ".join(prose(len(rows), 20) + passage + prose(7000 + len(rows), 20))))
+    found = contaminated_passages(docs(spark, rows), items(spark, [(i, " ".join(w)) for i, w in bench.items()])).collect()
+    assert {r.doc_id: r.item_id for r in found} == want
+    assert all(r.n_equal >= r.item_id - 4 and 20 <= r.first_word <= 24 for r in found)
+
+
 def test_odd_rows(spark, prose):
     item = " ".join(prose(1, 30))
     bench = items(spark, [(1, item), (1, item), (2, None), (3, ""), (None, item), (4, "two words"), (5, "é")])
