@@ -111,12 +111,23 @@ def pseudonymise(text: str, cipher: Cipher) -> tuple[str, int]:
 
     if "@" in text:
         text = _MAIL.sub(put(lambda m: _mail(m[0], cipher)), text)
-    if "=" in text or ":" in text:
-        text = _ASSIGNED.sub(put(lambda m: m[0][:m.start(1) - m.start()] + cipher.characters(m[1], "key")), text)
-    text = _KEY.sub(put(lambda m: m[0][:4] + cipher.characters(m[0][4:], "key")), text)
+    key = put(lambda m: _key(m[0], cipher))
+    parts, done = [], 0
+    for match in _ASSIGNED.finditer(text) if "=" in text or ":" in text else ():
+        new = _key(match[1], cipher)
+        replaced += new != match[1]
+        parts += [_KEY.sub(key, text[done:match.start()]), text[match.start():match.start(1)], new]
+        done = match.end()
+    text = "".join([*parts, _KEY.sub(key, text[done:])])
     return _NUMBER.sub(put(lambda m: _number(m, cipher)), text), replaced
 
 
+def _key(key: str, cipher: Cipher) -> str:
+    """The pseudonym of a key, assigned or not; a prefix that tells its kind stays."""
+    kept = 4 if _KEY.fullmatch(key) and not re.fullmatch("[0-9a-f]+", key) else 0
+    return key[:kept] + cipher.characters(key[kept:], "key")
+
+
 def _mail(mail: str, cipher: Cipher) -> str:
     stem, dot, country = mail.rpartition(".")
     return cipher.characters(stem, "mail") + dot + country

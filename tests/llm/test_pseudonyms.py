@@ -41,6 +41,13 @@ def test_formats_stay_valid():
     assert not set(re.findall(r"\d{3,}", text)) & set(re.findall(r"\d{3,}", new))
 
 
+@pytest.mark.parametrize("key", ["0af3" * 10, "AKIA" + "ABCD1234" * 2, "ghp_" + "aB3d" * 6])
+def test_a_key_has_one_pseudonym_assigned_or_not(key):
+    new, replaced = pseudonymise(f'{key} and token = "{key}" and {key}', CIPHER)
+    first, second, third = re.fullmatch(r'(\S+) and token = "(\S+)" and (\S+)', new).groups()
+    assert first == second == third != key and replaced == 3
+
+
 @pytest.mark.parametrize("text", ["", "version 1.2.3", "300.1.2.3", "1980-02-30", "in 1999 and 2001", "page 12 of 345",
                                   "3.14159", "a@b", "word " * 1000])
 def test_other_text_stays(text):
