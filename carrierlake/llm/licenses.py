@@ -87,6 +87,10 @@ PHRASES = (
     (1, 0.4, r"@"),
 )
 
+#: Names that are clear only after one of the phrases that announce a license.
+SHORT_NAMES = (("mit", "mit", "mit"), ("isc", "isc", "isc"), ("zlib", "zlib", "zlib"), ("bsd", "bsd", "bsd"))
+ANNOUNCING = PHRASES[:4]
+
 #: Sentences that belong to one license, or to none: label, keyword, priority, score, words.
 SENTENCES = (
     ("mit", "hereby", 5, 1.0, r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -118,6 +122,8 @@ def build_rules() -> list[Rule]:
     compiled = lambda words: re.compile(rb"(?<= )(?:" + words.encode() + rb")(?= )")
     rules = [Rule(label, keyword.encode(), priority, score, compiled(phrase.replace("@", f"(?:{name})")))
              for priority, score, phrase in PHRASES for label, keyword, name in LICENSES]
+    rules += [Rule(label, keyword.encode(), priority, score, compiled(phrase.replace("@", name)))
+              for priority, score, phrase in ANNOUNCING for label, keyword, name in SHORT_NAMES]
     rules += [Rule(label, keyword.encode(), priority, score, compiled(words))
               for label, keyword, priority, score, words in SENTENCES]
     return sorted(rules, key=lambda rule: -rule.priority)
@@ -153,7 +159,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def scan(batches):
         rules = build_rules()
         keyword = re.compile(b"|".join(sorted({rule.keyword for rule in rules} - {b"cc", b"mit"} | {b"cc0", b"licen"}))
-                             + rb"|(?<![0-9a-z\x80-\xff])cc[^0-9a-z\x80-\xff]+by")
+                             + rb"|(?<![0-9a-z\x80-\xff])cc[^0-9a-z\x80-\xff]+by"
+                             + rb"|under(?:[^0-9a-z\x80-\xff]+[a-z]+){0,7}[^0-9a-z\x80-\xff]+mit(?![0-9a-z\x80-\xff])")
         is_word = np.zeros(256, dtype=bool)
         is_word[48:58] = is_word[97:123] = is_word[128:] = True
         for batch in batches:

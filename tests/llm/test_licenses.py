@@ -47,5 +47,13 @@ def test_the_widest_rule_of_highest_priority_wins(text, labels):
     assert {rule.label for *_, rule in detect(f" {text} ".encode(), build_rules())} == labels
 
 
+def test_short_names_count_after_an_announcing_phrase(spark):
+    want = {"SPDX-License-Identifier: MIT": "mit", "licensed under MIT": "mit", "License: ISC": "isc",
+            "Released under the terms of the MIT.": "mit", "license: zlib": "zlib", "distributed under BSD": "bsd",
+            "License: BSD 3-Clause": "bsd-3", "komm mit": "", "MIT and ISC and BSD": ""}
+    got = scan_licenses(spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(want)], SCHEMA)).collect()
+    assert {list(want)[r.doc_id]: r.labels for r in got} == want
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
