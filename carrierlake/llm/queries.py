@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carrierlake.llm import bpe, classifier
 from carrierlake.llm.decontamination import contaminated_passages
+from carrierlake.llm.fill_in_middle import fill_in_middle, with_digests
 from carrierlake.llm.licenses import scan_licenses
 from carrierlake.llm.line_templates import drop_recurring_lines
 from carrierlake.llm.main_text import extract_main_text
@@ -21,6 +22,7 @@ from carrierlake.llm.near_duplicates import near_duplicate_components
 from carrierlake.llm.pseudonyms import pseudonymise_texts
 from carrierlake.llm.quality_rules import score_quality
 from carrierlake.llm.token_files import read_token_files, write_token_files
+from carrierlake.llm.whitening import whiten
 from carrierlake.session import work_dir
 from carrierlake.sources.tables import read_table
 
@@ -96,3 +98,13 @@ def licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of documents and benchmark items of which the document holds a passage."""
     return contaminated_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def gap_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forms, cuts and digests of every document's fill-in-the-middle example."""
+    return with_digests(fill_in_middle(read_table(spark, base_dir, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's values on the four strongest whitened components."""
+    return whiten(read_table(spark, base_dir, "embeddings"))
