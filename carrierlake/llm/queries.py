@@ -22,6 +22,7 @@ from carrierlake.llm.near_duplicates import near_duplicate_components
 from carrierlake.llm.pseudonyms import pseudonymise_texts
 from carrierlake.llm.quality_rules import score_quality
 from carrierlake.llm.token_files import read_token_files, write_token_files
+from carrierlake.llm.toxicity import learn, score_toxicity
 from carrierlake.llm.whitening import whiten
 from carrierlake.session import work_dir
 from carrierlake.sources.tables import read_table
@@ -61,6 +62,15 @@ def token_files(spark: SparkSession, base_dir: str, tokenizer_dir: str | None =
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is held out from learning."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, base_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return score_toxicity(docs, learn(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learned quality scores; a third of the documents is held out from training."""
     docs = read_table(spark, base_dir, "documents")
