@@ -25,6 +25,9 @@ PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 FORMS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 FRAMES = pa.list_(pa.struct([("first_char", pa.int64()), ("data", pa.binary())]))
 _INNER_BYTES = bytes(range(0x80, 0xC0))  # bytes that continue a UTF-8 character
+# Each holds working memory of its own, so all texts of a worker share one.
+_PACK = zstandard.ZstdCompressor(level=1)
+_UNPACK = zstandard.ZstdDecompressor()
 
 
 class Frames:
@@ -35,8 +38,6 @@ class Frames:
         self.data: list[bytes] = []
         self.chars = 0
         self._open: list[bytes] = []
-        self._pack = zstandard.ZstdCompressor(level=1)
-        self._unpack = zstandard.ZstdDecompressor()
         self._last: tuple[int, bytes] = (-1, b"")
 
     @classmethod
@@ -62,7 +63,7 @@ class Frames:
         text = b"".join(self._open)
         self._open = []
         if text:
-            self._add(self._pack.compress(text), len(text.translate(None, _INNER_BYTES)))
+            self._add(_PACK.compress(text), len(text.translate(None, _INNER_BYTES)))
 
     def _add(self, frame: bytes, chars: int) -> None:
         self.firsts.append(self.chars)
@@ -71,7 +72,7 @@ class Frames:
 
     def read(self, k: int) -> bytes:
         if self._last[0] != k:
-            self._last = k, self._unpack.decompress(self.data[k])
+            self._last = k, _UNPACK.decompress(self.data[k])
         return self._last[1]
 
     def copy(self, start: int, end: int, target: Frames) -> None:
@@ -140,8 +141,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 1, plain_percent: int = 10, spm_
 
 def pieces(frames: list[bytes]) -> Iterator[bytes]:
     """The text of compressed frames, one frame at a time."""
-    unpack = zstandard.ZstdDecompressor()
-    return (unpack.decompress(frame) for frame in frames)
+    return map(_UNPACK.decompress, frames)
 
 
 def restored(frames: list[bytes], form: str) -> Iterator[bytes]:
@@ -159,11 +159,11 @@ def restored(frames: list[bytes], form: str) -> Iterator[bytes]:
             current, start = marks.pop(0), at + len(PREFIX)
             parts[current] = []
         parts[current].append((k, start, len(text)))
-    unpack, last, text = zstandard.ZstdDecompressor(), -1, b""
+    last, text = -1, b""
     for mark in (PREFIX, MIDDLE, SUFFIX):
         for k, start, end in parts[mark]:
             if k != last:
-                last, text = k, unpack.decompress(frames[k])
+                last, text = k, _UNPACK.decompress(frames[k])
             yield text[start:end]
 
 
