@@ -24,7 +24,10 @@ ROUNDS = 8
 FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 DAYS = dt.date(2100, 1, 1).toordinal() - FIRST_DAY
 
-_MAIL = re.compile(r"[A-Za-z0-9][\w.+%-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+# Characters that are permuted together; longer values are permuted block by block.
+BLOCK = 128
+
+_MAIL = re.compile(r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 _ASSIGNED = re.compile(r"""(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']?\s*[=:]\s*["']?([A-Za-z0-9+/_-]{8,})""")
 _KEY = re.compile(r"(?<![0-9A-Za-z])(?=[0-9A-Za-z_-]{19})(?:AKIA[0-9A-Z]{16}|(?:gh[pousr]_|sk-|xox[bp]-)[0-9A-Za-z_-]{16,}"
                   r"|(?=[0-9a-f]{0,39}[a-f])(?=[0-9a-f]{0,39}\d)[0-9a-f]{32,}(?![0-9A-Za-z]))")
@@ -35,7 +38,7 @@ _NUMBER = re.compile(
     r"|(?P<year_last>\d\d?([-/.])\d\d?\5\d{4})(?!\d)"
     r"|(?P<person>\d{3}\.\d{3}\.\d{3}-\d\d)(?!\d)"
     r"|(?P<security>\d{3}-\d\d-\d{4})(?!\d)"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})(?!\d)"
+    r"|(?P<card>\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,5}[ .-]\d{3,4})(?!\d)"
     r"|(?P<plain_phone>\+\d{9,15})(?!\d))")
 
@@ -64,8 +67,13 @@ class Cipher:
 
     def characters(self, text: str, kind: str) -> str:
         """Replace letters by letters of the same case and digits by digits; hexadecimal text stays so."""
-        if kind == "key" and not set(text) - set("0123456789abcdef"):
-            return f"{self.permute(int(text, 16), 16 ** len(text), kind):0{len(text)}x}"
+        change = self._hexadecimal if kind == "key" and not set(text) - set("0123456789abcdef") else self._mixed
+        return "".join(change(text[k:k + BLOCK], f"{kind}{k}" if k else kind) for k in range(0, len(text), BLOCK))
+
+    def _hexadecimal(self, text: str, kind: str) -> str:
+        return f"{self.permute(int(text, 16), 16 ** len(text), kind):0{len(text)}x}"
+
+    def _mixed(self, text: str, kind: str) -> str:
         value, n = 0, 1
         radix = [(26, 97) if "a" <= c <= "z" else (26, 65) if "A" <= c <= "Z" else (10, 48) if "0" <= c <= "9"
                  else None for c in text]
@@ -111,15 +119,24 @@ def pseudonymise(text: str, cipher: Cipher) -> tuple[str, int]:
 
     if "@" in text:
         text = _MAIL.sub(put(lambda m: _mail(m[0], cipher)), text)
-    key = put(lambda m: _key(m[0], cipher))
+    number = put(lambda m: _number(m, cipher))
     parts, done = [], 0
+
+    def hide(start: int, end: int) -> None:
+        """Replace the numbers up to ``start`` and the key from there to ``end``."""
+        nonlocal replaced, done
+        new = _key(text[start:end], cipher)
+        replaced += new != text[start:end]
+        parts.extend([_NUMBER.sub(number, text[done:start]), new])
+        done = end
+
     for match in _ASSIGNED.finditer(text) if "=" in text or ":" in text else ():
-        new = _key(match[1], cipher)
-        replaced += new != match[1]
-        parts += [_KEY.sub(key, text[done:match.start()]), text[match.start():match.start(1)], new]
-        done = match.end()
-    text = "".join([*parts, _KEY.sub(key, text[done:])])
-    return _NUMBER.sub(put(lambda m: _number(m, cipher)), text), replaced
+        for key in _KEY.finditer(text, done, match.start()):
+            hide(*key.span())
+        hide(*match.span(1))
+    for key in _KEY.finditer(text, done):
+        hide(*key.span())
+    return "".join([*parts, _NUMBER.sub(number, text[done:])]), replaced
 
 
 def _key(key: str, cipher: Cipher) -> str:
@@ -150,11 +167,12 @@ def _number(match: re.Match, cipher: Cipher) -> str:
         nine = cipher.characters(digits[:9], kind)
         return _refill(text, nine + person_digits(nine))
     if kind == "card":
-        if luhn_digit(digits[:-1]) != digits[-1]:
-            # Without a valid check digit it can still be an account number.
-            return _refill(text, cipher.characters(digits, "account"))
+        if luhn_digit(digits[:-1]) != digits[-1] or len(digits) == 13 and digits[:3] in ("978", "979"):  # book numbers
+            return text
         body = cipher.characters(digits[:-1], kind)
         return _refill(text, body + luhn_digit(body))
+    if kind == "phone" and text[0] not in "+(" and "(" not in text and not (len(digits) >= 10 and text[-4:].isdigit()):
+        return text  # a number written in groups of thousands, say
     if kind in ("phone", "plain_phone"):
         country = len(re.match(r"\+?(\d{0,3})", text)[1]) if kind == "phone" and text[0] == "+" else 0
         return _refill(text, digits[:country] + cipher.characters(digits[country:], "phone"))
@@ -191,7 +209,9 @@ def pseudonymise_texts(docs: DataFrame, key: bytes) -> DataFrame:
 
     ``key`` (1 to 64 bytes) decides the pseudonyms; keep it secret and use it again
     to link values across runs. A null text stays null. Everything outside the
-    recognised values stays as it is, and rows are never merged or dropped.
+    recognised values stays as it is, and rows are never merged or dropped. Values of any
+    length are replaced whole. Repeated rows get equal texts, an empty table gives an
+    empty result, and further columns are ignored.
     """
     shared = with_tasks_importing(docs).sparkSession.sparkContext.broadcast(key)
 

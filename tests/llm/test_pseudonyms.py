@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 
 import pytest
 
@@ -48,8 +49,24 @@ def test_a_key_has_one_pseudonym_assigned_or_not(key):
     assert first == second == third != key and replaced == 3
 
 
+@pytest.mark.parametrize("key", ["0af39" * 20_000, "9" * 599 + "a", "Zk3b9" * 100, "Zk3b9" * 20_000])
+def test_no_part_of_a_long_key_stays(key):
+    new, replaced = pseudonymise(f"token = {key}", CIPHER)
+    new = new.removeprefix("token = ")
+    assert replaced == 1 and len(new) == len(key)
+    same = [a == b for a, b in zip(key, new)]
+    assert sum(same) < 0.2 * len(key) and "1" * 12 not in "".join("01"[x] for x in same)
+
+
+def test_long_runs_take_linear_time():
+    start = time.perf_counter()
+    assert pseudonymise("a" * 2_000_000 + " @ " + "b." * 500_000, CIPHER)[1] == 0
+    assert time.perf_counter() - start < 5
+
+
 @pytest.mark.parametrize("text", ["", "version 1.2.3", "300.1.2.3", "1980-02-30", "in 1999 and 2001", "page 12 of 345",
-                                  "3.14159", "a@b", "word " * 1000])
+                                  "3.14159", "a@b", "word " * 1000, "population 12 345 678", "sum 100 200 300",
+                                  "ISBN 978-3-16-148410-0", "ISBN 9783161484100", "order 4111111111111112"])
 def test_other_text_stays(text):
     assert pseudonymise(text, CIPHER) == (text, 0)
 
