@@ -30,9 +30,8 @@ from carrierlake.llm.stored import with_tasks_importing
 
 #: So many of the most frequent words are sent to every task (about 10 MB).
 FREQUENT_WORDS = 400_000
-#: A task hands on its word counts when it holds so many distinct words, and forgets the
-#: ids of words that it has encoded when it holds as many of them.
-HELD_WORDS = 500_000
+#: A task hands on its word counts when it holds so many distinct words.
+HELD_WORDS = 150_000
 
 TOKENS = "doc_id long, n_tokens int, token_ids binary"
 
@@ -65,7 +64,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                        F.xxhash64("text").alias("text_key"), "text")
     rare = (docs.select(*keys, "text")
             .mapInArrow(_rare_words(numbers), "id_key long, text_key long, place int, word string")
-            .repartition("word")
+            .repartition("word").sortWithinPartitions("word")
             .mapInArrow(_encode_rare(vocabulary), "id_key long, text_key long, packed binary")
             .groupBy(*keys).agg(F.collect_list("packed").alias("rare")))
     numbered = docs.mapInArrow(_number_words(numbers),
@@ -112,16 +111,17 @@ def _count_words(batches):
 
 
 def _word_encoder(ranks: dict[bytes, int]):
-    """A function from a list of words to the ids of each, which encodes repeated words once."""
+    """A function from a sorted list of words to the ids of each, which encodes repeated words once."""
     encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    known: dict[str, list[int]] = {}
+    last: list = [None, []]  # a word may go on in the next list
 
     def encode(words: list[str]) -> list[list[int]]:
-        if len(known) > HELD_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = encoder.encode_ordinary(word)
-        return list(map(known.__getitem__, words))
+        found = []
+        for word in words:
+            if word != last[0]:
+                last[:] = word, encoder.encode_ordinary(word)
+            found.append(last[1])
+        return found
     return encode
 
 
