@@ -34,9 +34,7 @@ LEDGER_COLUMNS = ["file_name", "line_no", "id", "entry_date", "entity_id", "acco
 LEDGER_SCHEMA = ("file_name string, line_no bigint, id bigint, entry_date date, entity_id string, "
                  "account_code string, description string, opening decimal(15,2), "
                  "closing decimal(15,2), yr int, qtr int")
-# Bit fields of the 64-bit line id: quarter since year 0, file number within the
-# quarter, line number within the file. A file name's four-digit year always fits.
-FILE_NO_BITS = 16
+# The line number's bits in the 64-bit line id; the file number takes the others.
 LINE_NO_BITS = 32
 
 
@@ -68,27 +66,28 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+def delivery_status(valid_name: Column, n_malformed: Column) -> Column:
+    """What becomes of a delivery, for a table with one row per delivery."""
+    newest = F.max("landed_at").over(Window.partitionBy("file_name"))
+    return (F.when(~valid_name, "ignored").when(F.col("landed_at") < newest, "superseded")
+            .when(n_malformed > 0, "rejected").otherwise("loaded"))
+
+
 def deliveries(lines: DataFrame) -> DataFrame:
-    """One row per delivery: malformed-line count, whether the name is a valid
-    ledger file, whether a later delivery of the same name supersedes it, and
-    the resulting status. Small: one row per landed file."""
+    """One row per delivery: malformed-line count and status. Small: one row per
+    landed file."""
     per = (lines.groupBy(*DELIVERY_KEY)
            .agg(F.count_if(F.col("extra_field").isNotNull()).alias("n_extra")))
-    newest = Window.partitionBy("file_name")
-    per = (per.withColumn("valid_name", is_ledger_file("file_name"))
-           .withColumn("superseded", F.col("landed_at") < F.max("landed_at").over(newest)))
-    status = (F.when(~F.col("valid_name"), "ignored")
-              .when(F.col("superseded"), "superseded")
-              .when(F.col("n_extra") > 0, "rejected")
-              .otherwise("loaded"))
-    return per.withColumn("status", status)
+    return per.withColumn("status", delivery_status(is_ledger_file("file_name"), F.col("n_extra")))
 
 
 def loaded_deliveries(lines: DataFrame) -> DataFrame:
-    """(file_name, landed_at) of the deliveries that load: valid name, newest
-    of its name, no malformed line. One row per file."""
-    valid = lines.filter(is_ledger_file("file_name"))
-    return deliveries(valid).filter(F.col("status") == "loaded").select(*DELIVERY_KEY)
+    """(file_name, landed_at, file_no) of the deliveries that load: valid name, newest
+    of its name, no malformed line. One row per file; files are numbered from 1 in
+    the order of their names."""
+    valid = deliveries(lines.filter(is_ledger_file("file_name")))
+    return (valid.withColumn("file_no", F.dense_rank().over(Window.orderBy("file_name")))
+            .filter(F.col("status") == "loaded").select(*DELIVERY_KEY, "file_no"))
 
 
 def accepted_lines(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
@@ -176,36 +175,13 @@ def parse_money(lines: DataFrame) -> DataFrame:
         decimal_comma_amount("closing").alias("closing_dc"))
 
 
-def file_numbers(names: DataFrame) -> DataFrame:
-    """(file_name, file_no): per reporting quarter, a dense number for each
-    distinct file name in name order, computed on the small table of file
-    names (one row per file)."""
-    names = names.select("file_name").distinct().select(
-        "file_name", period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr"))
-    w = Window.partitionBy("yr", "qtr").orderBy("file_name")
-    return names.select("file_name", F.row_number().over(w).alias("file_no"))
-
-
 def line_id() -> Column:
-    """``id`` from yr, qtr, file_no and line_no: the quarter, the file's number
-    within its quarter and the line number packed into 64 bits (16 + 16 + 32).
-    It is unique per (file_name, line_no), the same on every run over the same
-    file names, and a quarter's ids depend only on that quarter's files, so
-    reloading one quarter never clashes with another. Values outside the
-    fields fail the job rather than risk a clash."""
-    period = F.col("yr") * 4 + (F.col("qtr") - 1)
-    ok = ((F.col("line_no") >= 0) & (F.col("line_no") < (1 << LINE_NO_BITS))
-          & (F.col("file_no") < (1 << FILE_NO_BITS)))
-    packed = (F.shiftleft(period.cast("bigint"), FILE_NO_BITS + LINE_NO_BITS)
-              + F.shiftleft(F.col("file_no").cast("bigint"), LINE_NO_BITS)
-              + F.col("line_no").cast("bigint"))
-    return F.when(ok, packed).otherwise(
-        F.raise_error(F.lit("ledger line outside the id range (files per quarter or line_no)")))
-
-
-def with_line_ids(df: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Add ``id`` (see :func:`line_id`) with file numbers from ``numbers``."""
-    return df.join(numbers, "file_name").withColumn("id", line_id()).drop("file_no")
+    """``id`` from file_no and line_no, 31 and 32 bits of a long. It is unique per
+    (file_name, line_no) and depends on nothing else than the file's number. Values
+    outside these ranges fail the job rather than risk a clash."""
+    ok = F.col("line_no").between(0, (1 << LINE_NO_BITS) - 1) & (F.col("file_no") < (1 << (63 - LINE_NO_BITS)))
+    packed = F.shiftleft(F.col("file_no").cast("bigint"), LINE_NO_BITS) + F.col("line_no").cast("bigint")
+    return F.when(ok, packed).otherwise(F.raise_error(F.lit("file number or line number outside the range of ids")))
 
 
 def typed_lines(accepted: DataFrame) -> DataFrame:
@@ -216,24 +192,24 @@ def typed_lines(accepted: DataFrame) -> DataFrame:
                            period_quarter("file_name").alias("qtr"))
 
 
-def orphan_split(lines: DataFrame, registered: DataFrame) -> DataFrame:
+def orphan_split(lines: DataFrame, registered: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """Accepted lines with ``is_orphan``: its cleaned entity_id is empty or not among
     the registered ids (one column ``entity_id``, distinct)."""
-    typed = accepted_typed_lines(lines)
+    typed = accepted_typed_lines(lines, loaded)
     ids = registered.select(F.col("entity_id").alias("_rid"), F.lit(True).alias("_known"))
     return (typed.join(ids, typed["entity_id"] == ids["_rid"], "left")
             .select("file_name", "line_no", "entity_id",
                     (F.col("_known").isNull() | (F.col("entity_id") == "")).alias("is_orphan")))
 
 
-def ledger_rows(lines: DataFrame, registered: DataFrame) -> DataFrame:
-    """The stored ledger: accepted, cleaned, typed lines of registered
-    operators, each with a reproducible unique id."""
-    # One small table per loaded delivery, numbered within its quarter: the
-    # join with it both keeps the loaded lines and brings the file number.
-    loaded = loaded_deliveries(lines).withColumn(
-        "file_no", F.row_number().over(Window.partitionBy(
-            period_year("file_name"), period_quarter("file_name")).orderBy("file_name")))
+def ledger_rows(lines: DataFrame, registered: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """The ledger of all landed lines: accepted, cleaned, typed lines of registered
+    operators, each with a reproducible unique id.
+
+    ``loaded`` is the table of :func:`loaded_deliveries`; passing it stored tells
+    Spark its size before the plan is made, so the lines are not shuffled to join it."""
+    if loaded is None:
+        loaded = loaded_deliveries(lines)
     valid = lines.filter(is_ledger_file("file_name")).join(loaded, DELIVERY_KEY)
     typed = with_clean_fields(valid).select(
         "file_name", "line_no", "file_no", *typed_fields(),

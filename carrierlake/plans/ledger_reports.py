@@ -1,8 +1,9 @@
 """Ledger and registry reports, each a function of (spark, base_dir).
 
 ``base_dir`` holds the raw tables (see :mod:`carrierlake.sources.tables`). The
-stored ledger and registry are derived exactly as the loading jobs store them,
-as lazy DataFrames, so each report is one Catalyst plan from the raw scans.
+stored ledger and registry are derived exactly as the loading jobs store them. Which
+deliveries load is decided and stored first (one row per file); the rest of each report
+is one Catalyst plan from the raw scans.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from carrierlake.operators import reports as P
 from carrierlake.functions.taxid import FIRST_CHECK_WEIGHTS, SECOND_CHECK_WEIGHTS
 from carrierlake.plans.stored_tables_sql import (MISSING_TOKENS_SQL, REGISTRY_COLUMNS, STORED_TABLES_SQL,
                                                 cents_sql, clean_sql, date_sql, sanitize_sql)
+from carrierlake.session import stored
 from carrierlake.sources.tables import raw_ledger_lines, raw_registry
 
 
@@ -25,10 +27,15 @@ def stored_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.stored_registry(raw_registry(spark, base_dir))
 
 
+def loaded_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The deliveries that load, stored before the lines are joined with them."""
+    return stored(L.loaded_deliveries(raw_ledger_lines(spark, base_dir)), "loaded-deliveries")
+
+
 def stored_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ledger as the load stores it."""
-    return L.ledger_rows(raw_ledger_lines(spark, base_dir),
-                         R.registry_ids(raw_registry(spark, base_dir)))
+    return L.ledger_rows(raw_ledger_lines(spark, base_dir), R.registry_ids(raw_registry(spark, base_dir)),
+                         loaded_deliveries(spark, base_dir))
 
 
 def top_quarter(spark: SparkSession, base_dir: str, pattern: str = P.HOSPITAL_EXPENSE_PATTERN,
@@ -98,8 +105,8 @@ def balance_continuity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.orphan_split(raw_ledger_lines(spark, base_dir),
-                          R.registry_ids(raw_registry(spark, base_dir)))
+    return L.orphan_split(raw_ledger_lines(spark, base_dir), R.registry_ids(raw_registry(spark, base_dir)),
+                          loaded_deliveries(spark, base_dir))
 
 
 def orphan_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,7 +114,7 @@ def orphan_report(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = raw_ledger_lines(spark, base_dir)
     raw = raw_registry(spark, base_dir)
     registered = R.registry_ids(raw)
-    typed = L.accepted_typed_lines(lines)
+    typed = L.accepted_typed_lines(lines, loaded_deliveries(spark, base_dir))
     orphans = typed.join(registered.filter("entity_id <> ''"), "entity_id", "left_anti")
     newest = raw.agg(F.max("snapshot_date")).scalar()
     older = (raw.filter(F.col("snapshot_date") != newest)
@@ -134,7 +141,8 @@ def claims_ratio(spark: SparkSession, base_dir: str, expense_account: str = "411
 def operator_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of every registered operator, for the search result page."""
     return P.operator_profile(R.cleaned_registry(R.newest_snapshot(raw_registry(spark, base_dir))),
-                              L.accepted_typed_lines(raw_ledger_lines(spark, base_dir)))
+                              L.accepted_typed_lines(raw_ledger_lines(spark, base_dir),
+                                                     loaded_deliveries(spark, base_dir)))
 
 
 def surrogate_id(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -497,12 +505,11 @@ FROM j WHERE new OR gone OR len(diff) > 0
 """
 _IDS_CTE = """
 , file_numbers AS (
-  SELECT file_name, row_number() OVER (PARTITION BY substr(file_name, 3, 4), substr(file_name, 1, 1)
-                                       ORDER BY file_name) AS file_no
-  FROM (SELECT DISTINCT file_name FROM loaded)
+  SELECT file_name, row_number() OVER (ORDER BY file_name) AS file_no
+  FROM (SELECT DISTINCT file_name FROM valid_lines)
 ), stored AS (
   SELECT l.file_name, l.line_no,
-         CAST(((l.yr * 4 + l.qtr - 1)::BIGINT << 48) + (f.file_no::BIGINT << 32) + l.line_no AS BIGINT) AS id,
+         CAST((f.file_no::BIGINT << 32) + l.line_no AS BIGINT) AS id,
          l.entry_date, l.entity_id, l.account_code, l.description, l.opening, l.closing, l.yr, l.qtr
   FROM ledger l JOIN file_numbers f USING (file_name)
 )

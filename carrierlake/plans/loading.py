@@ -7,10 +7,9 @@ Stored tables live below a warehouse folder given by the caller:
   first and writes a new version, then replaces the pointer with an atomic
   rename, so readers see the old or the new registry, never a mix, and a
   failed validation leaves the stored registry unchanged.
-* ``<warehouse>/ledger/`` is the ledger, partitioned by ``yr`` and ``qtr``
-  and written with dynamic partition overwrite: loading a quarter again
-  replaces that quarter instead of adding to it.
-* ``<warehouse>/load_report/`` is the report of the latest ledger load.
+* ``<warehouse>/ledger/`` and ``<warehouse>/ledger_state/`` are the stored ledger
+  (see :mod:`carrierlake.plans.ledger_store`); loading a file again replaces its lines.
+* ``<warehouse>/load_report/`` reports on all stored deliveries.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from pyspark.sql import functions as F
 from carrierlake.operators import ledger as L
 from carrierlake.operators import registry as R
 from carrierlake.operators import reports as P
+from carrierlake.plans import ledger_store
+from carrierlake.plans.pointers import read_pointer, write_pointer
 from carrierlake.session import work_dir
 from carrierlake.sources.archives import archive_ledger_lines, zip_expand as expand_archives
 from carrierlake.sources.tables import raw_archives, raw_ledger_lines, raw_registry
@@ -31,26 +32,6 @@ from carrierlake.sources.tables import raw_archives, raw_ledger_lines, raw_regis
 SHOWN_VIOLATIONS = 20
 
 
-def _write_pointer(folder: str, version: str) -> None:
-    import pyarrow.fs as pafs
-    fs, root = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder)
-    fs.create_dir(root, recursive=True)
-    temp = f"{root}/_CURRENT.{uuid.uuid4().hex}"
-    with fs.open_output_stream(temp) as out:
-        out.write(version.encode())
-    fs.move(temp, f"{root}/_CURRENT")
-
-
-def _read_pointer(folder: str) -> str | None:
-    import pyarrow.fs as pafs
-    fs, root = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder)
-    info = fs.get_file_info(f"{root}/_CURRENT")
-    if info.type == pafs.FileType.NotFound:
-        return None
-    with fs.open_input_stream(f"{root}/_CURRENT") as inp:
-        return inp.read().decode()
-
-
 def registry_load(raw: DataFrame, warehouse: str, snapshot_date=None) -> DataFrame:
     """Validate one registry snapshot and store it as the registry, all rows or
     none. Raises :class:`RegistryViolation` (and writes nothing) on an empty or
@@ -65,13 +46,13 @@ def registry_load(raw: DataFrame, warehouse: str, snapshot_date=None) -> DataFra
     folder = f"{warehouse.rstrip('/')}/registry"
     version = f"v-{uuid.uuid4().hex[:12]}"
     R.typed_registry(clean).write.mode("errorifexists").parquet(f"{folder}/{version}")
-    _write_pointer(folder, version)
+    write_pointer(folder, version)
     return read_registry(spark, warehouse)
 
 
 def read_registry(spark: SparkSession, warehouse: str) -> DataFrame:
     folder = f"{warehouse.rstrip('/')}/registry"
-    version = _read_pointer(folder)
+    version = read_pointer(folder)
     if version is None:
         raise FileNotFoundError(f"no stored registry under {folder}")
     return spark.read.parquet(f"{folder}/{version}")
@@ -80,23 +61,14 @@ def read_registry(spark: SparkSession, warehouse: str) -> DataFrame:
 def ledger_load(lines: DataFrame, registered: DataFrame, warehouse: str) -> DataFrame:
     """Clean, type and store the landed ledger lines, and write the load report.
 
-    ``registered`` holds the registered ids (column ``entity_id``). Quarters in
-    the input replace their stored partitions."""
+    ``registered`` holds the registered ids (column ``entity_id``). Files that were
+    loaded before are replaced, all others stay."""
     spark = lines.sparkSession
-    ledger_path = f"{warehouse.rstrip('/')}/ledger"
-    rows = L.ledger_rows(lines, registered)
-    # Rebalance lets adaptive execution size the write tasks per quarter and
-    # split a quarter dominated by one hot operator or file over many tasks.
-    (rows.hint("rebalance", "yr", "qtr")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("yr", "qtr").parquet(ledger_path))
-    (L.load_report(lines, registered).repartition(1)
+    ledger_store.register_operators(registered, warehouse)
+    ledger_store.load_deliveries(lines, warehouse, again=True)
+    (ledger_store.load_report(spark, warehouse).coalesce(1)
      .write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/load_report"))
-    return read_ledger(spark, warehouse)
-
-
-def read_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse.rstrip('/')}/ledger").select(*L.LEDGER_COLUMNS)
+    return ledger_store.read_ledger(spark, warehouse)
 
 
 def read_load_report(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """Incremental merges into stored tables: registry history and restated ledger.
 
 Both keep their state as versioned Parquet folders plus a pointer file that is
-replaced by an atomic rename after each successful step (the ledger keeps one
-version per quarter, so a step rewrites only the quarters it changes), and a
-progress log of what was applied. A restarted run reads the pointer and the log and
-continues after the last applied step; a step that failed half way left only
-an unreferenced folder behind, so nothing is applied twice.
+replaced by an atomic rename after each successful step, and know what was applied. A
+restarted run continues after the last applied step; a step that failed half way left
+only an unreferenced folder behind, so nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -15,10 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierlake.functions.fields import is_ledger_file, period_quarter, period_year
-from carrierlake.operators import ledger as L
 from carrierlake.operators import registry as R
-from carrierlake.plans.loading import _read_pointer, _write_pointer
+from carrierlake.plans import ledger_store
+from carrierlake.plans.pointers import read_pointer, write_pointer
 from carrierlake.plans.stored_tables_sql import (MERGED_LOADED, REGISTRY_COLUMNS, clean_sql,
                                                 stored_tables_sql)
 from carrierlake.session import checkpoint_root, work_dir
@@ -28,14 +25,14 @@ HISTORY_COLUMNS = ["entity_id", "valid_from", "valid_to", "is_current", *R.ATTRI
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame | None:
-    version = _read_pointer(folder)
+    version = read_pointer(folder)
     return None if version is None else spark.read.parquet(f"{folder}/{version}")
 
 
 def _publish(df: DataFrame, folder: str) -> DataFrame:
     version = f"v-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(f"{folder}/{version}")
-    _write_pointer(folder, version)
+    write_pointer(folder, version)
     return df.sparkSession.read.parquet(f"{folder}/{version}")
 
 
@@ -79,7 +76,7 @@ def registry_history_job(raw: DataFrame, warehouse: str) -> tuple[DataFrame, Dat
     checkpoint_root(spark)
     rows = rows.checkpoint()
     conflicts.write.mode("overwrite").parquet(f"{folder}/_skipped_keys")
-    applied = _read_pointer(f"{folder}/_progress")
+    applied = read_pointer(f"{folder}/_progress")
     # Snapshot dates: one value per published snapshot, a short list.
     dates = [r[0] for r in raw.select("snapshot_date").distinct().orderBy("snapshot_date")
              .collect()]
@@ -89,7 +86,7 @@ def registry_history_job(raw: DataFrame, warehouse: str) -> tuple[DataFrame, Dat
             continue
         snap = rows.filter(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
         history = _publish(merge_registry_snapshot(history, snap, day), folder)
-        _write_pointer(f"{folder}/_progress", day.isoformat())
+        write_pointer(f"{folder}/_progress", day.isoformat())
     return history, spark.read.parquet(f"{folder}/_skipped_keys")
 
 
@@ -101,80 +98,21 @@ def registry_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
                           "legal_name", "tax_id", "city", "phone")
 
 
-def _read_quarters(spark: SparkSession, folder: str, mapping: dict[str, str],
-                   quarters=None) -> DataFrame | None:
-    keys = [k for k in mapping if quarters is None or k in quarters]
-    if not keys:
-        return None
-    return spark.read.schema(L.LEDGER_SCHEMA).parquet(*[f"{folder}/{mapping[k]}" for k in keys])
-
-
-def _exists(path: str) -> bool:
-    import pyarrow.fs as pafs
-    fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
-    return fs.get_file_info(root).type != pafs.FileType.NotFound
-
-
 def restatement_job(lines: DataFrame, registered: DataFrame, warehouse: str,
                     until=None) -> DataFrame:
-    """Apply landed deliveries in landing order to the stored ledger.
-
-    Applying a delivery of a valid, non-rejected file makes the stored lines of
-    that file equal to the delivery's lines (new line numbers inserted, changed
-    ones updated, missing ones deleted); other deliveries change nothing. All
-    pending deliveries up to ``until`` (a landed_at bound, None for all) are
-    applied in one step, which gives the same table as applying them one by
-    one: per file, the latest applicable pending delivery wins. Ids come from
-    the file names of the whole input, so unchanged lines keep their id.
-
-    The stored ledger is one version folder per quarter, named in a pointer
-    file; a step rewrites only the quarters of the files it applies, then
-    replaces the pointer.
+    """Apply landed deliveries to the stored ledger as if one by one in landing order.
+
+    A delivery of a valid file name without malformed lines makes the stored lines of that
+    file equal to its own; others change nothing. Deliveries applied before are
+    skipped, and one that turns up late takes its place in landing order.
+    ``until`` (a landed_at bound) leaves later ones for another run. Unchanged
+    lines keep their ids.
     """
-    import json
-    spark = lines.sparkSession
-    folder = f"{warehouse.rstrip('/')}/ledger_merge"
-    progress = _read_pointer(f"{folder}/_progress")
-    mapping = json.loads(_read_pointer(folder) or "{}")
-    pending = L.deliveries(lines)
-    if progress is not None:
-        pending = pending.filter(F.col("landed_at") > F.lit(progress).cast("timestamp_ntz"))
     if until is not None:
-        pending = pending.filter(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz"))
-    bound = pending.agg(F.max("landed_at")).collect()[0][0]
-    if bound is None:
-        current = _read_quarters(spark, folder, mapping)
-        return current if current is not None else L.ledger_rows(lines.limit(0), registered)
-    applicable = pending.filter(F.col("valid_name") & (F.col("n_extra") == 0))
-    latest = applicable.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    # Quarters of the files applied in this step: one value per quarter.
-    touched = {f"{r.yr}-{r.qtr}" for r in latest.select(
-        period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr"))
-        .distinct().collect()}
-    chosen = lines.filter(is_ledger_file("file_name")).join(latest, L.DELIVERY_KEY, "left_semi")
-    typed = L.typed_lines(chosen).distinct() \
-        .join(registered.select("entity_id"), "entity_id", "left_semi")
-    numbers = L.file_numbers(lines.filter(is_ledger_file("file_name")).select("file_name"))
-    fresh = L.with_line_ids(typed, numbers).select(*L.LEDGER_COLUMNS)
-    before = _read_quarters(spark, folder, mapping, touched)
-    merged = fresh
-    if before is not None:
-        merged = before.join(latest.select("file_name"), "file_name", "left_anti") \
-            .select(*L.LEDGER_COLUMNS).unionByName(fresh)
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    (merged.withColumn("_yr", F.col("yr")).withColumn("_qtr", F.col("qtr"))
-     .hint("rebalance", "_yr", "_qtr").write.mode("errorifexists")
-     .partitionBy("_yr", "_qtr").parquet(f"{folder}/{version}"))
-    for key in touched:
-        yr, qtr = key.split("-")
-        part = f"{version}/_yr={yr}/_qtr={qtr}"
-        if _exists(f"{folder}/{part}"):
-            mapping[key] = part
-        else:
-            mapping.pop(key, None)
-    _write_pointer(folder, json.dumps(mapping, sort_keys=True))
-    _write_pointer(f"{folder}/_progress", bound.isoformat(sep=" "))
-    return _read_quarters(spark, folder, mapping)
+        lines = lines.filter(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz"))
+    ledger_store.register_operators(registered, warehouse)
+    ledger_store.load_deliveries(lines, warehouse)
+    return ledger_store.read_ledger(lines.sparkSession, warehouse, keep_when_rejected=True)
 
 
 def ledger_restatement_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -217,13 +155,11 @@ FROM g LEFT JOIN snaps s ON s.sn = g.last_sn + 1
 """
 LEDGER_RESTATEMENT_MERGE_SQL = stored_tables_sql(MERGED_LOADED) + """
 , file_numbers AS (
-  SELECT file_name, row_number() OVER (PARTITION BY substr(file_name, 3, 4), substr(file_name, 1, 1)
-                                       ORDER BY file_name) AS file_no
+  SELECT file_name, row_number() OVER (ORDER BY file_name) AS file_no
   FROM (SELECT DISTINCT file_name FROM valid_lines)
 )
 SELECT l.file_name, l.line_no,
-       CAST(((l.yr * 4 + l.qtr - 1)::BIGINT << 48) + (f.file_no::BIGINT << 32) + l.line_no
-            AS BIGINT) AS id,
+       CAST((f.file_no::BIGINT << 32) + l.line_no AS BIGINT) AS id,
        l.entry_date, l.entity_id, l.account_code, l.description, l.opening, l.closing, l.yr, l.qtr
 FROM ledger l JOIN file_numbers f USING (file_name)
 """

@@ -19,18 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from carrierlake.functions.fields import LEDGER_ARCHIVE_PATTERN, period_quarter, period_year
+from carrierlake.functions.fields import LEDGER_ARCHIVE_PATTERN
 from carrierlake.operators import ledger as L
 from carrierlake.operators import links as K
 from carrierlake.operators import registry as R
 from carrierlake.operators import search as S
+from carrierlake.plans import ledger_store
 from carrierlake.session import ship_package, work_dir
 from carrierlake.sources.archives import csv_records, zip_expand
 from carrierlake.sources.tables import read_table
 
-LANDED_SCHEMA = ("file_name string, line_no bigint, landed_at timestamp_ntz, entry_date string, "
-                 "entity_id string, account_code string, description string, opening string, "
-                 "closing string, extra_field string, yr int, qtr int, batch_id bigint")
 WINDOW = "10 minutes"
 
 
@@ -132,13 +130,12 @@ def archive_ingest_stream(archives: DataFrame, registered: DataFrame, warehouse:
                           checkpoint: str) -> DataFrame:
     """Ledger archives loaded into the stored ledger as they land.
 
-    Each micro-batch lands the CSV lines of its archives (one folder per batch
-    id, so a replay overwrites), records unreadable archives, then rebuilds
-    the quarters it touched from all landed lines of those quarters with
-    dynamic partition overwrite."""
+    Each micro-batch records its unreadable archives and loads the CSV lines of the others.
+    The stored ledger skips deliveries that it has, so a replayed batch adds nothing."""
     spark = archives.sparkSession
     ship_package(spark)
     root = warehouse.rstrip("/")
+    ledger_store.register_operators(registered, root)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         named = batch.withColumn("archive", F.regexp_extract("path", r"([^/]*)$", 1))
@@ -150,34 +147,10 @@ def archive_ingest_stream(archives: DataFrame, registered: DataFrame, warehouse:
                   .join(usable.select("path", F.col("modified_at").alias("landed_at")), "path")
                   .select(F.col("member").alias("file_name"), "line_no", "landed_at",
                           *L.RAW_FIELDS, "extra_field"))
-        # Landed lines are partitioned by the file's quarter and the batch id:
-        # a replayed batch overwrites exactly its own partitions, and a
-        # rebuild reads only the quarters it touches.
-        (landed.withColumn("yr", period_year("file_name"))
-         .withColumn("qtr", period_quarter("file_name"))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("yr", "qtr", "batch_id").parquet(f"{root}/landed"))
-        # The quarters of one micro-batch: a handful of values.
-        landed_table = spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/landed")
-        touched = [(r.yr, r.qtr) for r in landed_table
-                   .filter(F.col("batch_id") == batch_id).select("yr", "qtr").distinct()
-                   .collect() if r.yr is not None]
-        if not touched:
-            return
-        wanted = None
-        for yr, qtr in touched:
-            cond = (F.col("yr") == yr) & (F.col("qtr") == qtr)
-            wanted = cond if wanted is None else wanted | cond
-        quarter_lines = (landed_table.filter(wanted)
-                         .drop("yr", "qtr", "batch_id"))
-        rows = L.ledger_rows(quarter_lines, registered)
-        (rows.hint("rebalance", "yr", "qtr").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("yr", "qtr")
-         .parquet(f"{root}/ledger"))
+        ledger_store.load_deliveries(landed, root)
 
     _run(archives.writeStream.foreachBatch(per_batch), checkpoint)
-    return spark.read.parquet(f"{root}/ledger").select(*L.LEDGER_COLUMNS)
+    return ledger_store.read_ledger(spark, root)
 
 
 def page_stream_links(spark: SparkSession, base_dir: str) -> DataFrame:

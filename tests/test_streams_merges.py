@@ -83,7 +83,9 @@ def test_archive_stream_equals_batch_load(spark, sf0001, tmp_path):
     arch = spark.read.parquet(src)
     arch = arch.filter(F.regexp_extract("path", r"([^/]*)$", 1).rlike(r"^[1-4]T[0-9]{4}.*\.zip$"))
     want = L.ledger_rows(archive_ledger_lines(arch), registered)
-    assert _as_set(got) == _as_set(want)
+    # Ids follow the order of arrival here.
+    assert _as_set(got.drop("id")) == _as_set(want.drop("id"))
+    assert got.select("id").distinct().count() == got.count() == want.count()
     assert os.listdir(os.path.join(wh, "archive_errors"))
 
 
@@ -103,7 +105,8 @@ def test_restatement_merge_resumes(spark, sf001, tmp_path):
     one = merges.restatement_job(lines, registered, str(tmp_path / "one"))
     merges.restatement_job(lines, registered, str(tmp_path / "two"), until="2024-06-01 00:00:00")
     two = merges.restatement_job(lines, registered, str(tmp_path / "two"))
-    assert _as_set(one) == _as_set(two)
+    assert _as_set(one.drop("id")) == _as_set(two.drop("id"))
+    assert two.select("id").distinct().count() == one.count() == two.count()
     again = merges.restatement_job(lines, registered, str(tmp_path / "two"))
     assert _as_set(again) == _as_set(two)
     rejected = {r.file_name for r in L.deliveries(lines)
