@@ -65,18 +65,20 @@ def registry_ids(raw: DataFrame) -> DataFrame:
             .distinct())
 
 
-def registry_violations(clean: DataFrame) -> DataFrame:
-    """(rule, entity_id, n) for every violation in one cleaned snapshot:
-    empty or repeated keys, over-long values and bad registration dates."""
-    keys = (clean.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n"))
+def registry_violations(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """(rule, entity_id, n) for every violation in one cleaned snapshot: empty or repeated
+    keys, over-long values and bad registration dates. With ``by`` (such as
+    ``snapshot_date``), each group of rows is a snapshot of its own."""
+    by = by or []
+    keys = (clean.groupBy(*by, "entity_id").agg(F.count(F.lit(1)).alias("n"))
             .filter((F.col("entity_id") == "") | (F.col("n") > 1))
-            .select(F.lit("key").alias("rule"), "entity_id", "n"))
+            .select(*by, F.lit("key").alias("rule"), "entity_id", "n"))
     too_long = [F.when(F.length(c) > lim, F.lit(f"length:{c}"))
                 for c, lim in REGISTRY_LIMITS.items()]
     bad_date = F.when(parse_date("registered_on").isNull(), F.lit("date:registered_on"))
-    rows = (clean.select("entity_id", F.explode(F.array_compact(F.array(*too_long, bad_date)))
+    rows = (clean.select(*by, "entity_id", F.explode(F.array_compact(F.array(*too_long, bad_date)))
                          .alias("rule"))
-            .groupBy("rule", "entity_id").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy(*by, "rule", "entity_id").agg(F.count(F.lit(1)).alias("n")))
     return keys.unionByName(rows)
 
 

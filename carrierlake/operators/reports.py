@@ -355,3 +355,25 @@ def operator_profile(operators: DataFrame, lines: DataFrame,
                     F.coalesce("n_quarters", F.lit(0)).cast("bigint").alias("n_quarters"),
                     F.coalesce("expense", F.lit(0)).cast(MOVEMENT_TYPE).alias("total_expense"),
                     "last_delivery"))
+
+
+def filing_gaps(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+    """Quarters that a registered operator owes but for which the ledger has no line of it.
+
+    An operator owes every quarter present in the ledger that did not end before its
+    registration. ``last_filed_yr`` and ``last_filed_qtr`` name its latest earlier quarter with a line.
+    """
+    quarter = quarter_index("yr", "qtr").alias("quarter")
+    filed = ledger.select("entity_id", quarter).distinct()
+    # One number per quarter of the ledger, a short list.
+    present = sorted(r.quarter for r in filed.select("quarter").distinct().collect())
+    first_owed = quarter_index(F.year("registered_on"), F.quarter("registered_on"))
+    owed = (registry.select("entity_id", first_owed.alias("first_owed"),
+                            F.explode(F.array(*map(F.lit, present)).cast("array<int>")).alias("quarter"))
+            .where("quarter >= first_owed").select("entity_id", "quarter", F.lit(True).alias("owed")))
+    before = Window.partitionBy("entity_id").orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)
+    return (owed.join(filed.withColumn("filed", F.col("quarter")), ["entity_id", "quarter"], "full_outer")
+            .withColumn("last", F.last("filed", ignorenulls=True).over(before))
+            .where("owed AND filed IS NULL")
+            .selectExpr("entity_id", "int(quarter div 4) AS yr", "int(quarter % 4 + 1) AS qtr",
+                        "int(last div 4) AS last_filed_yr", "int(last % 4 + 1) AS last_filed_qtr"))

@@ -127,6 +127,30 @@ def read_ledger(spark: SparkSession, warehouse: str, keep_when_rejected: bool =
             .withColumn("id", L.line_id()).select(*L.LEDGER_COLUMNS))
 
 
+def read_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every version of every ledger line, with the time during which it was valid.
+
+    A line's version lasts while the accepted deliveries of its file hold it unchanged:
+    from the ``landed_at`` of the first (``valid_from``) to that of the next one which lacks or changes it
+    (``valid_to``, null if there is none). As it follows from the stored deliveries, one that
+    turned up late has its place in it. Lines of unregistered operators are included.
+    """
+    accepted = _deliveries(spark, warehouse, _state(warehouse)).where("file_no IS NOT NULL AND n_corrupt = 0")
+    order = Window.partitionBy("file_name").orderBy("landed_at")
+    accepted = accepted.select(*L.DELIVERY_KEY, "run", F.row_number().over(order).alias("place"),
+                               F.lead("landed_at").over(order).alias("next_at"))
+    fields = [c for c in L.LEDGER_COLUMNS if c not in ("file_name", "line_no", "id", "yr", "qtr")]
+    line = Window.partitionBy("file_name", "line_no").orderBy("place")
+    body = F.struct(*fields)
+    goes_on = (F.lag("place").over(line) == F.col("place") - 1) & F.lag(body).over(line).eqNullSafe(body)
+    marked = (_lines(spark, warehouse).where("yr IS NOT NULL").join(accepted, [*L.DELIVERY_KEY, "run"])
+              .withColumn("starts", ~F.coalesce(goes_on, F.lit(False)))
+              .withColumn("version", F.sum(F.col("starts").cast("int")).over(line)))
+    return (marked.groupBy("file_name", "line_no", "version", *fields, "yr", "qtr")
+            .agg(F.min("landed_at").alias("valid_from"), F.max_by("next_at", "place").alias("valid_to"))
+            .select("file_name", "line_no", "valid_from", "valid_to", *fields, "yr", "qtr"))
+
+
 def load_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every stored delivery with its counts of lines, faults and orphans, and what became of it."""
     state = _state(warehouse)

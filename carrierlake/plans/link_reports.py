@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrierlake.operators import attachments as A
 from carrierlake.operators import links as K
 from carrierlake.session import work_dir
-from carrierlake.sources.tables import raw_portal_pages
+from carrierlake.sources.tables import raw_portal_pages, read_table
 
 # Home page of the portal: where the crawl starts by default.
 DEFAULT_SEED = "https://portal.saude-reguladora.example/inicio"
@@ -53,3 +54,19 @@ def new_attachment_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crawl_reachability(spark: SparkSession, base_dir: str, seed: str = DEFAULT_SEED) -> DataFrame:
     return K.crawl_reachability(raw_portal_pages(spark, base_dir), seed)
+
+
+def attachment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attachments whose bytes changed from one download to the next."""
+    return A.attachment_changes(read_table(spark, base_dir, "attachment_landings"))
+
+
+ATTACHMENT_CHANGES_SQL = """
+WITH l AS (
+  SELECT *, lag(fetched_at) OVER w AS old_fetched_at, lag(content) OVER w AS old_content
+  FROM attachment_landings WHERE content IS NOT NULL
+  WINDOW w AS (PARTITION BY url ORDER BY fetched_at, landing_id)
+)
+SELECT landing_id, url, fetched_at, old_fetched_at, octet_length(content) AS size, octet_length(old_content) AS old_size
+FROM l WHERE content <> old_content
+"""

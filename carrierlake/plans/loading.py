@@ -43,11 +43,16 @@ def registry_load(raw: DataFrame, warehouse: str, snapshot_date=None) -> DataFra
     if shown:
         detail = "; ".join(f"{r['rule']} {r['entity_id']!r} x{r['n']}" for r in shown)
         raise R.RegistryViolation(f"registry snapshot rejected: {detail}")
+    store_registry(R.typed_registry(clean), warehouse)
+    return read_registry(spark, warehouse)
+
+
+def store_registry(registry: DataFrame, warehouse: str) -> None:
+    """Replace the stored registry; readers see the old or the new one."""
     folder = f"{warehouse.rstrip('/')}/registry"
     version = f"v-{uuid.uuid4().hex[:12]}"
-    R.typed_registry(clean).write.mode("errorifexists").parquet(f"{folder}/{version}")
+    registry.write.mode("errorifexists").parquet(f"{folder}/{version}")
     write_pointer(folder, version)
-    return read_registry(spark, warehouse)
 
 
 def read_registry(spark: SparkSession, warehouse: str) -> DataFrame:

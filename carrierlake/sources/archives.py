@@ -12,6 +12,7 @@ import csv
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,49 +21,53 @@ from pyspark.sql import functions as F
 from carrierlake.operators.ledger import RAW_FIELDS
 from carrierlake.session import ship_package
 
-MEMBER_SCHEMA = "path string, member string, content binary, error string"
-RECORD_SCHEMA = ("path string, member string, line_no bigint, n_fields int, entry_date string, "
-                 "entity_id string, account_code string, description string, opening string, "
-                 "closing string, extra_field string")
+RECORD_FIELDS = ["line_no", "n_fields", *RAW_FIELDS, "extra_field"]
 # Rows per Arrow batch handed back to Spark by the parsers.
 BATCH_ROWS = 8192
 # Characters of one field: as many as a column value can hold.
 MAX_FIELD = (1 << 31) - 1
 
 
-def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out_schema = pa.schema([("path", pa.string()), ("member", pa.string()),
-                            ("content", pa.binary()), ("error", pa.string())])
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            rows: list[tuple] = []
-            if path is not None and path.lower().endswith(".zip"):
-                try:
-                    with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-                        bad = archive.testzip()
-                        if bad is not None:
-                            raise zipfile.BadZipFile(f"bad CRC in member {bad}")
-                        rows = [(path, info.filename, archive.read(info), None)
-                                for info in archive.infolist()]
-                except Exception as exc:
-                    rows = [(path, None, None, f"{type(exc).__name__}: {exc}")]
-            else:
-                rows = [(path, None, content, None)]
-            for row in rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row[0]], pa.string()), pa.array([row[1]], pa.string()),
-                     pa.array([row[2]], pa.binary()), pa.array([row[3]], pa.string())],
-                    schema=out_schema)
-
-
-def zip_expand(files: DataFrame) -> DataFrame:
+def _schema(df: DataFrame, columns: list[str], added: str) -> str:
+    """The schema of some columns of ``df`` with others added."""
+    return ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns), added])
+
+
+def _repeated(batch: pa.RecordBatch, row: int, columns: list[str], n: int) -> list[pa.Array]:
+    return [batch.column(c).slice(row, 1).take(pa.nulls(n, pa.int8()).fill_null(0)) for c in columns]
+
+
+def _members(path: str | None, content: bytes | None) -> Iterator[tuple[str | None, bytes | None, str | None]]:
+    """(member, content, error) of one landed file. All members are read before the first is
+    handed on, as a file with a damaged member gives no members at all."""
+    if path is None or not path.lower().endswith(".zip"):
+        yield None, content, None
+        return
+    try:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+            found = [(info.filename, archive.read(info), None) for info in archive.infolist()]
+    except Exception as exc:
+        found = [(None, None, f"{type(exc).__name__}: {exc}")]
+    yield from found
+
+
+def zip_expand(files: DataFrame, carried: list[str] | None = None) -> DataFrame:
     """(path, member, content, error): one row per member of every readable
     ``.zip`` (any case); one error row per unreadable archive; other files pass
-    through with member null."""
+    through with member null. The columns named in ``carried`` go with each row."""
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInArrow(_expand_batches, MEMBER_SCHEMA)
+    kept = ["path", *(carried or [])]
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, path in enumerate(batch.column("path").to_pylist()):
+                for member, content, error in _members(path, batch.column("content")[row].as_py()):
+                    yield pa.RecordBatch.from_arrays(
+                        [*_repeated(batch, row, kept, 1), pa.array([member], pa.string()), pa.array([content], pa.binary()),
+                         pa.array([error], pa.string())], names=[*kept, "member", "content", "error"])
+
+    return files.select(*kept, "content").mapInArrow(
+        expand, _schema(files, kept, "member string, content binary, error string"))
 
 
 def parse_delimited(text: str, delimiter: str = ";") -> Iterator[list[str | None]]:
@@ -74,45 +79,36 @@ def parse_delimited(text: str, delimiter: str = ";") -> Iterator[list[str | None
                       doublequote=True, quoting=csv.QUOTE_NOTNULL, strict=False)
 
 
-def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["path", "member", "line_no", "n_fields", *RAW_FIELDS, "extra_field"]
-    types = [pa.string(), pa.string(), pa.int64(), pa.int32(), *[pa.string()] * 7]
-    schema = pa.schema(list(zip(names, types)))
+def ledger_records(files: DataFrame, carried: list[str]) -> DataFrame:
+    """Records of delimited ledger files (column ``content``), with the ``carried`` columns.
+
+    ``line_no`` counts from 1 after the header; blank lines are no records. Fields 1 to 6
+    are text (missing ones null). ``extra_field`` is non-null exactly when the
+    record has not six fields: those after the sixth joined by ';', '' for a short record."""
+    ship_package(files.sparkSession)
+    types = [pa.int64(), pa.int32(), *[pa.string()] * 7]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                text = (batch.column("content")[row].as_py() or b"").decode("utf-8", errors="replace")
+                records = enumerate(islice(filter(None, parse_delimited(text)), 1, None), 1)
+                while part := list(islice(records, BATCH_ROWS)):
+                    rows = [(n, len(r), *(r + [None] * 6)[:6], None if len(r) == 6 else ";".join(v or "" for v in r[6:]))
+                            for n, r in part]
+                    yield pa.RecordBatch.from_arrays(
+                        [*_repeated(batch, row, carried, len(rows)), *(pa.array(v, t) for v, t in zip(zip(*rows), types))],
+                        names=[*carried, *RECORD_FIELDS])
+
+    fields = ", ".join(f"{c} string" for c in [*RAW_FIELDS, "extra_field"])
+    return files.select(*carried, "content").mapInArrow(
+        read, _schema(files, carried, f"line_no bigint, n_fields int, {fields}"))
+
 
-    def flush(buf):
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in buf], t) for i, t in enumerate(types)], schema=schema)
-
-    for batch in batches:
-        for path, member, content in zip(batch.column("path").to_pylist(),
-                                         batch.column("member").to_pylist(),
-                                         batch.column("content").to_pylist()):
-            buf = []
-            records = parse_delimited((content or b"").decode("utf-8", errors="replace"))
-            for line_no, record in enumerate(records):
-                if line_no == 0:
-                    continue
-                fields = list(record) + [None] * (6 - len(record))
-                extra = None
-                if len(record) != 6:
-                    extra = ";".join(v or "" for v in record[6:])
-                buf.append((path, member, line_no, len(record), *fields[:6], extra))
-                if len(buf) >= BATCH_ROWS:
-                    yield flush(buf)
-                    buf = []
-            if buf:
-                yield flush(buf)
-
-
-def csv_records(members: DataFrame) -> DataFrame:
-    """Records of every '.csv' member of readable archives: ``line_no`` from 1
-    after the header, ``n_fields``, fields 1 to 6 as text (missing ones null)
-    and ``extra_field``, non-null exactly when the record has not six fields
-    (the fields after the sixth joined by ';', '' for a short record)."""
-    ship_package(members.sparkSession)
+def csv_records(members: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """:func:`ledger_records` of every '.csv' member of readable archives."""
     csv_members = members.filter(F.col("member").endswith(".csv") & F.col("error").isNull())
-    return csv_members.select("path", "member", "content").mapInArrow(_record_batches,
-                                                                     RECORD_SCHEMA)
+    return ledger_records(csv_members, ["path", "member", *(carried or [])])
 
 
 def csv_scan(files: DataFrame) -> DataFrame:
@@ -124,10 +120,8 @@ def csv_scan(files: DataFrame) -> DataFrame:
 def archive_ledger_lines(files: DataFrame) -> DataFrame:
     """Archive members as landed ledger lines: file_name is the member name,
     landed_at the archive's modification time."""
-    landed = files.select("path", F.col("modified_at").alias("landed_at"))
-    records = csv_records(zip_expand(files))
-    return (records.join(landed, "path")
-            .select(F.col("member").alias("file_name"), "line_no", "landed_at", *RAW_FIELDS,
+    return (csv_records(zip_expand(files, ["modified_at"]), ["modified_at"])
+            .select(F.col("member").alias("file_name"), "line_no", F.col("modified_at").alias("landed_at"), *RAW_FIELDS,
                     "extra_field"))
 
 

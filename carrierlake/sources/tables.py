@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("carrier_registry", "ledger_lines", "ledger_archives", "portal_pages",
-              "attachment_tables", "search_log")
+              "attachment_tables", "search_log", "published_files", "attachment_landings")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -140,12 +140,11 @@ def archive_ingest_stream(archives: DataFrame, registered: DataFrame, warehouse:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         named = batch.withColumn("archive", F.regexp_extract("path", r"([^/]*)$", 1))
         usable = named.filter(F.col("archive").rlike(LEDGER_ARCHIVE_PATTERN))
-        members = zip_expand(usable.select("path", "content"))
+        members = zip_expand(usable, ["modified_at"])
         members.filter(F.col("error").isNotNull()).select("path", "error") \
             .write.mode("overwrite").parquet(f"{root}/archive_errors/batch_id={batch_id}")
-        landed = (csv_records(members)
-                  .join(usable.select("path", F.col("modified_at").alias("landed_at")), "path")
-                  .select(F.col("member").alias("file_name"), "line_no", "landed_at",
+        landed = (csv_records(members, ["modified_at"])
+                  .select(F.col("member").alias("file_name"), "line_no", F.col("modified_at").alias("landed_at"),
                           *L.RAW_FIELDS, "extra_field"))
         ledger_store.load_deliveries(landed, root)
 
