@@ -5,13 +5,14 @@ case (``%`` and ``_`` in the term stay wildcards, a backslash is literal) and
 returns the first k by entity_id.
 
 Answering a whole table of terms is a theta join. Instead of comparing every
-term with every operator, terms are joined to operators through an index of
-3-character substrings (grams): each term picks its rarest literal gram, the
-equi-join on that gram yields candidates, and LIKE verifies them exactly. Only
-terms without any literal gram (e.g. ``'1%3'``) fall back to comparing with
-every operator; they are few, and that residual join is the only non-equi
-join. Per-term top-k runs as a window limit, which Spark applies partially
-before the shuffle.
+term with every operator, terms are joined to operators through an index of runs
+of up to 3 characters: each term picks the rarest of its longest literal runs, the
+equi-join on that run yields candidates, and LIKE verifies them exactly. A term of
+wildcards alone uses the empty run, which every operator has. Per-term top-k runs
+as a window limit, which Spark applies partially before the shuffle.
+
+The directory search matches names, cities and tax ids without wildcards through an
+index of the same kind. Texts that many operators share are indexed once.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from carrierlake.functions.fields import contains_term, contains_term_col
 from carrierlake.functions.taxid import mask_tax_id
+from carrierlake.functions.text import clean_field
 
 MIN_TERM_LENGTH = 3
 GRAM = 3
@@ -36,13 +38,29 @@ def registry_search(registry: DataFrame, term: str, k: int = 10) -> DataFrame:
                       ["entity_id", "tax_id", "legal_name", "city", "state"])
 
 
-def _grams(text: Column) -> Column:
-    """array<struct<pos,gram>> of every substring of length GRAM."""
-    n = F.length(text) - (GRAM - 1)
-    return F.when(n >= 1, F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.struct(i.alias("pos"), text.substr(i, F.lit(GRAM)).alias("gram")))
-    ).otherwise(F.array().cast("array<struct<pos:int,gram:string>>"))
+def _runs(text: Column, n: int) -> Column:
+    """The distinct substrings of ``n`` characters."""
+    last = F.length(text) - (n - 1)
+    return F.when(last >= 1, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: text.substr(i, F.lit(n))))
+    ).otherwise(F.array().cast("array<string>"))
+
+
+def _literal_runs(pattern: Column) -> Column:
+    """The longest runs (3 to 0 characters) of a LIKE pattern that hold no wildcard."""
+    found = F.array(F.lit(""))
+    for n in range(1, GRAM + 1):
+        literal = F.filter(_runs(pattern, n), lambda run: ~run.rlike("[%_]"))
+        found = F.when(F.size(literal) > 0, literal).otherwise(found)
+    return found
+
+
+def _rarest(needles: DataFrame, key: list[str], frequency: DataFrame) -> DataFrame:
+    """``key`` and ``gram`` of each needle: the rarest of its grams; those that no text has go out."""
+    return (needles.join(frequency, [c for c in frequency.columns if c != "df"], "left")
+            .groupBy(*key).agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram"),
+                               F.min(F.coalesce("df", F.lit(0))).alias("df"))
+            .filter("df > 0").drop("df"))
 
 
 def term_matches(terms: DataFrame, registry: DataFrame) -> DataFrame:
@@ -51,27 +69,58 @@ def term_matches(terms: DataFrame, registry: DataFrame) -> DataFrame:
     ``terms`` has one column ``term`` with distinct values.
     """
     reg = registry.select("entity_id", F.lower("tax_id").alias("tax_key"), "tax_id")
-    postings = (reg.select("entity_id", F.explode(_grams(F.col("tax_key"))).alias("g"))
-                .select(F.col("g.gram").alias("gram"), "entity_id").distinct())
+    runs = F.concat(F.array(F.lit("")), *(_runs(F.col("tax_key"), n) for n in range(1, GRAM + 1)))
+    postings = reg.select(F.explode(runs).alias("gram"), "entity_id", "tax_id")
     frequency = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    grams = terms.select("term", F.explode(_literal_runs(F.lower("term"))).alias("gram"))
+    return (_rarest(grams, ["term"], frequency).join(postings, "gram")
+            .filter(F.ilike(F.col("tax_id"), contains_term_col(F.col("term"))))
+            .select("term", "entity_id").distinct())
+
 
-    keyed = terms.select("term", F.lower("term").alias("term_key"))
-    literal = (keyed.select("term", F.explode(_grams(F.col("term_key"))).alias("g"))
-               .select("term", F.col("g.gram").alias("gram"), F.col("g.pos").alias("pos"))
-               .filter(~F.col("gram").rlike("[%_]")))
-    # Rarest gram per term; a gram absent from the registry means no match.
-    chosen = (literal.join(frequency, "gram", "left")
-              .withColumn("df", F.coalesce("df", F.lit(0)))
-              .groupBy("term").agg(F.min_by("gram", F.struct("df", "pos")).alias("gram")))
-    indexed = (chosen.join(postings, "gram")
-               .join(reg, "entity_id")
-               .filter(F.ilike(F.col("tax_id"), contains_term_col(F.col("term"))))
-               .select("term", "entity_id"))
-    residual_terms = terms.join(chosen.select("term"), "term", "left_anti")
-    residual = (residual_terms.join(
-        reg, F.ilike(F.col("tax_id"), contains_term_col(F.col("term"))))
-        .select("term", "entity_id"))
-    return indexed.unionByName(residual)
+TAX_ID, NAME, CITY = range(3)
+TAX_PUNCTUATION = ".- "
+
+
+def directory_search(terms: DataFrame, operators: DataFrame, k: int = 10) -> DataFrame:
+    """(term, rank, entity_id, matched_on): for every distinct term, the first k operators by
+    entity_id whose tax id, name or city contains it.
+
+    ``operators`` is the cleaned registry. Terms are cleaned in the same way; letter case, accents, edge
+    spaces and the punctuation of tax ids don't matter, and there are no wildcards. Terms of fewer
+    than three characters give no rows. ``matched_on`` is the first of ``tax_id``, ``name`` and ``city`` that matches.
+    """
+    def bare(text: str | Column) -> Column:
+        return F.translate(text, TAX_PUNCTUATION, "")
+
+    def texts(tax_id: Column, name: Column, city: Column) -> Column:
+        return F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), text.alias("text"))
+                                   for kind, text in ((TAX_ID, tax_id), (NAME, name), (CITY, city)))))
+
+    # Of operators with the same text, only the first k can be among a term's first k.
+    held = (operators.filter("entity_id <> ''")
+            .select("entity_id", texts(bare("tax_id"), F.lower("legal_name"), F.lower("city")).alias("t"))
+            .select("t.*", "entity_id").distinct())
+    first = Window.partitionBy("kind", "text").orderBy("entity_id")
+    held = held.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= k)
+    held = held.groupBy("kind", "text").agg(F.collect_list("entity_id").alias("ids"))
+    postings = held.select("kind", F.explode(_runs(F.col("text"), GRAM)).alias("gram"), "text", "ids")
+    frequency = postings.groupBy("kind", "gram").agg(F.count(F.lit(1)).alias("df"))
+
+    keys = (terms.select("term").distinct().select("term", F.trim(F.lower(clean_field("term"))).alias("key"))
+            .filter(F.length("key") >= MIN_TERM_LENGTH))
+    digits = F.when(bare("key").rlike("^[0-9]{3,}$"), bare("key"))
+    needles = (keys.select("key").distinct().select("key", texts(digits, F.col("key"), F.col("key")).alias("t"))
+               .select("key", "t.kind", F.col("t.text").alias("needle")).filter("needle IS NOT NULL"))
+    grams = needles.select("key", "kind", "needle", F.explode(_runs(F.col("needle"), GRAM)).alias("gram"))
+    hits = (_rarest(grams, ["key", "kind", "needle"], frequency).join(postings, ["kind", "gram"])
+            .filter(F.contains("text", "needle"))
+            .select("key", "kind", F.explode("ids").alias("entity_id"))
+            .groupBy("key", "entity_id").agg(F.min("kind").alias("kind")))
+    order = Window.partitionBy("key").orderBy("entity_id")
+    top = hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    names = F.when(F.col("kind") == TAX_ID, "tax_id").when(F.col("kind") == NAME, "name").otherwise("city")
+    return keys.join(top, "key").select("term", "rank", "entity_id", names.alias("matched_on"))
 
 
 def batch_search(terms: DataFrame, registry: DataFrame, k: int = 10) -> DataFrame:

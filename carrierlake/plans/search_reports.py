@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrierlake.operators import registry as R
 from carrierlake.operators import search as S
 from carrierlake.plans.ledger_reports import stored_registry
-from carrierlake.plans.stored_tables_sql import STORED_TABLES_SQL
+from carrierlake.plans.stored_tables_sql import STORED_TABLES_SQL, clean_sql
 from carrierlake.session import work_dir
 from carrierlake.sinks.files import write_json_lines
-from carrierlake.sources.tables import raw_search_log
+from carrierlake.sources.tables import raw_registry, raw_search_log
 
 # Default term of the single-term search: a wildcard term that matches more
 # operators than the page size.
@@ -28,6 +29,12 @@ def batch_search(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return S.batch_search(raw_search_log(spark, base_dir), stored_registry(spark, base_dir), k)
 
 
+def directory_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every logged term answered by operator name, city or tax id."""
+    return S.directory_search(raw_search_log(spark, base_dir),
+                              R.cleaned_registry(R.newest_snapshot(raw_registry(spark, base_dir))))
+
+
 def result_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.result_cards(stored_registry(spark, base_dir))
 
@@ -174,3 +181,18 @@ SEARCH_STREAM_ANSWERS_SQL = STORED_TABLES_SQL + _MATCHES_CTE + """
 , req AS (SELECT DISTINCT ON (request_id) request_id, term FROM search_log)
 SELECT r.request_id, h.rank, h.entity_id FROM req r JOIN hits h USING (term)
 """
+DIRECTORY_SEARCH_SQL = STORED_TABLES_SQL + f"""
+, keys AS (
+  SELECT DISTINCT term, trim(lower({clean_sql('term')}), ' ') AS key FROM search_log
+), k AS (
+  SELECT *, translate(key, '.- ', '') AS bare FROM keys WHERE length(key) >= 3
+), hits AS (
+  SELECT k.term, r.entity_id, min(CASE
+      WHEN regexp_full_match(bare, '[0-9]{{3,}}') AND contains(translate(r.tax_id, '.- ', ''), bare) THEN 0
+      WHEN contains(lower(r.legal_name), key) THEN 1 WHEN contains(lower(r.city), key) THEN 2 END) AS kind
+  FROM k, registry r WHERE r.entity_id <> '' GROUP BY ALL HAVING kind IS NOT NULL
+)
+SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY entity_id) AS INTEGER) AS rank, entity_id,
+       ['tax_id', 'name', 'city'][kind + 1] AS matched_on
+FROM hits QUALIFY rank <= 10
+"""

@@ -6,10 +6,13 @@ import datetime as dt
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from carrierlake.operators import registry as R
 from carrierlake.operators import search as S
+from carrierlake.plans import search_reports as SR
+from compare import assert_same_rows
 from rows import LOG_SCHEMA, registry
 
 
@@ -73,6 +76,42 @@ def test_batch_search_equals_brute_force(spark):
     assert got == want
 
 
+def test_searches_compare_no_term_with_every_operator(spark):
+    terms = spark.createDataFrame([("1%3",), ("123",)], "term string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found in (S.batch_search(terms, _registry(spark)), S.directory_search(terms, _registry(spark))):
+            plan = found._jdf.queryExecution().toString()
+            assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_directory_search(spark):
+    # Made-up operators: more than ten share a city, one has two rows, one is called like a city.
+    rows = [(f"{i:03d}", f"{i:014d}", f"Plano {i:02d}", {"city": "São Luís"}) for i in range(12)]
+    rows += [("100", "11222333000181", "Saúde Recife", {"city": "Natal"}), ("100", "", "Other name", {"city": "Olinda"}),
+             ("101", "", "B", {"city": "Recife"}), ("", "11222333000181", "Recife", {})]
+    operators = R.cleaned_registry(registry(spark, rows))
+    terms = ["recife", " RECIFE ", "sao luis", "11.222.333/0001", "11.222", "1 1 2", "re", "NA", "olin", "no such", "%%%", "p_ano", "100"]
+    log = spark.createDataFrame([(t,) for t in [*terms, "recife", None]], "term string")
+    got = {}
+    for r in S.directory_search(log, operators).orderBy("term", "rank").collect():
+        got.setdefault(r.term, []).append((r.rank, r.entity_id, r.matched_on))
+    recife = [(1, "100", "name"), (2, "101", "city")]
+    assert got == {
+        "recife": recife, " RECIFE ": recife, "sao luis": [(k + 1, f"{k:03d}", "city") for k in range(10)],
+        "11.222.333/0001": [(1, "100", "tax_id")], "11.222": [(1, "100", "tax_id")], "1 1 2": [(1, "100", "tax_id")],
+        "olin": [(1, "100", "city")]}
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_directory_search_matches_sql(spark, data_root, table):
+    base = f"{data_root}/{table}"
+    assert_same_rows(SR.directory_search(spark, base), base, SR.DIRECTORY_SEARCH_SQL)
+
+
 def test_result_cards_and_json(spark):
     reg = _registry(spark)
     cards = {r.entity_id: r for r in S.result_cards(reg).collect()}
