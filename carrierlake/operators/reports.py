@@ -161,9 +161,11 @@ def expense_growth(series: DataFrame) -> DataFrame:
 
 
 def top_by_category(series: DataFrame, registry: DataFrame, k: int = 3) -> DataFrame:
-    """Top k operators per registry category and quarter. Spark limits each
+    """Top k operators per registry category and quarter; an operator with several
+    registry rows is ranked once in each category they name. Spark limits each
     window group before its shuffle (WindowGroupLimit)."""
-    joined = series.join(registry.select("entity_id", "category", "legal_name"), "entity_id")
+    named = registry.groupBy("entity_id", "category").agg(F.min("legal_name").alias("legal_name"))
+    joined = series.join(named, "entity_id")
     w = Window.partitionBy("category", "yr", "qtr").orderBy(
         F.col("total_expense").desc(), F.col("entity_id").asc())
     return (joined.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

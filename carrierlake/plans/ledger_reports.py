@@ -275,7 +275,8 @@ TOP_BY_CATEGORY_SQL = STORED_TABLES_SQL + _SERIES_CTE + """
          CAST(row_number() OVER (PARTITION BY r.category, s.yr, s.qtr
                                  ORDER BY s.total_expense DESC, s.entity_id) AS INTEGER) AS rank,
          s.entity_id, r.legal_name, s.total_expense
-  FROM series s JOIN registry r USING (entity_id)
+  FROM series s JOIN (SELECT entity_id, category, min(legal_name) AS legal_name FROM registry GROUP BY 1, 2) r
+    USING (entity_id)
 )
 SELECT * FROM ranked WHERE rank <= 3
 """

@@ -80,12 +80,6 @@ def read_load_report(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.parquet(f"{warehouse.rstrip('/')}/load_report")
 
 
-def landed_ledger_lines(lines: DataFrame, archives: DataFrame) -> DataFrame:
-    """Landed lines from both sources: already-read lines and the CSV members
-    of the landed archives."""
-    return lines.unionByName(archive_ledger_lines(archives))
-
-
 def ledger_etl_job(spark: SparkSession, base_dir: str, warehouse: str,
                    pattern: str = P.HOSPITAL_EXPENSE_PATTERN, yr: int = 2024, qtr: int = 4,
                    k: int = 10) -> DataFrame:
@@ -97,11 +91,12 @@ def ledger_etl_job(spark: SparkSession, base_dir: str, warehouse: str,
     # Archive members are unpacked and parsed once and landed as a table; the
     # load, its report and any rerun read the landed lines from there.
     landed_path = f"{warehouse.rstrip('/')}/landed_archive_lines"
-    archives = raw_archives(spark, base_dir)
-    archive_ledger_lines(archives).write.mode("overwrite").parquet(landed_path)
-    (expand_archives(archives).where("error IS NOT NULL").select("path", "error")
+    landed = archive_ledger_lines(raw_archives(spark, base_dir), with_errors=True)
+    landed.write.mode("overwrite").parquet(landed_path)
+    landed = spark.read.schema(landed.schema).parquet(landed_path)
+    (landed.where("error IS NOT NULL").select("path", "error").coalesce(1)
      .write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/unreadable_archives"))
-    lines = raw_ledger_lines(spark, base_dir).unionByName(spark.read.parquet(landed_path))
+    lines = raw_ledger_lines(spark, base_dir).unionByName(landed.where("line_no IS NOT NULL").drop("path", "error"))
     ledger = ledger_load(lines, R.registry_ids(raw_reg), warehouse)
     quarter = P.top_quarter(ledger, registry, pattern, yr, qtr, k) \
         .withColumn("ranking", F.lit("quarter"))

@@ -84,14 +84,20 @@ def ledger_records(files: DataFrame, carried: list[str]) -> DataFrame:
 
     ``line_no`` counts from 1 after the header; blank lines are no records. Fields 1 to 6
     are text (missing ones null). ``extra_field`` is non-null exactly when the
-    record has not six fields: those after the sixth joined by ';', '' for a short record."""
+    record has not six fields: those after the sixth joined by ';', '' for a short record.
+    A null content gives one row without a record (``line_no`` null)."""
     ship_package(files.sparkSession)
     types = [pa.int64(), pa.int32(), *[pa.string()] * 7]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                text = (batch.column("content")[row].as_py() or b"").decode("utf-8", errors="replace")
+                content = batch.column("content")[row].as_py()
+                if content is None:
+                    yield pa.RecordBatch.from_arrays(
+                        [*_repeated(batch, row, carried, 1), *(pa.nulls(1, t) for t in types)], names=[*carried, *RECORD_FIELDS])
+                    continue
+                text = content.decode("utf-8", errors="replace")
                 records = enumerate(islice(filter(None, parse_delimited(text)), 1, None), 1)
                 while part := list(islice(records, BATCH_ROWS)):
                     rows = [(n, len(r), *(r + [None] * 6)[:6], None if len(r) == 6 else ";".join(v or "" for v in r[6:]))
@@ -106,9 +112,13 @@ def ledger_records(files: DataFrame, carried: list[str]) -> DataFrame:
 
 
 def csv_records(members: DataFrame, carried: list[str] | None = None) -> DataFrame:
-    """:func:`ledger_records` of every '.csv' member of readable archives."""
-    csv_members = members.filter(F.col("member").endswith(".csv") & F.col("error").isNull())
-    return ledger_records(csv_members, ["path", "member", *(carried or [])])
+    """:func:`ledger_records` of every '.csv' member of readable archives. With ``error`` among
+    the carried columns, each unreadable archive gives one row, which has no ``line_no``."""
+    carried = carried or []
+    wanted = F.col("member").endswith(".csv") & F.col("error").isNull()
+    if "error" in carried:
+        wanted = F.coalesce(wanted, F.lit(False)) | F.col("error").isNotNull()
+    return ledger_records(members.filter(wanted), ["path", "member", *carried])
 
 
 def csv_scan(files: DataFrame) -> DataFrame:
@@ -117,12 +127,15 @@ def csv_scan(files: DataFrame) -> DataFrame:
             .select("path", "member", "line_no", "n_fields", *RAW_FIELDS))
 
 
-def archive_ledger_lines(files: DataFrame) -> DataFrame:
+def archive_ledger_lines(files: DataFrame, with_errors: bool = False) -> DataFrame:
     """Archive members as landed ledger lines: file_name is the member name,
-    landed_at the archive's modification time."""
-    return (csv_records(zip_expand(files, ["modified_at"]), ["modified_at"])
+    landed_at the archive's modification time.
+
+    ``with_errors`` adds ``path`` and ``error``, and a row without ``line_no`` for each unreadable archive."""
+    added = ["error"] if with_errors else []
+    return (csv_records(zip_expand(files, ["modified_at"]), ["modified_at", *added])
             .select(F.col("member").alias("file_name"), "line_no", F.col("modified_at").alias("landed_at"), *RAW_FIELDS,
-                    "extra_field"))
+                    "extra_field", *(["path", *added] if added else [])))
 
 
 def _delimited_batches(columns: list[str], delimiter: str):

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from carrierlake.operators.reports import top_by_category
 from carrierlake.plans import ledger_store as store
 from carrierlake.plans import loading, merges
 from rows import lines
@@ -85,3 +86,11 @@ def test_empty_loads(spark, registered, tmp_path):
     none = delivery(spark, "1T2024.csv", FEB)
     assert loading.ledger_load(none, registered, str(tmp_path)).collect() == []
     assert loading.read_load_report(spark, str(tmp_path)).collect() == []
+
+
+def test_an_operator_with_two_registry_rows_is_ranked_once(spark):
+    series = spark.createDataFrame([("1", 2024, 1, 9.0), ("2", 2024, 1, 5.0)], "entity_id string, yr int, qtr int, total_expense double")
+    registry = spark.createDataFrame([("1", "A", "Y"), ("1", "A", "X"), ("1", "B", "Z"), ("2", "A", "W")],
+                                     "entity_id string, category string, legal_name string")
+    got = {(r.category, r["rank"], r.entity_id, r.legal_name) for r in top_by_category(series, registry).collect()}
+    assert got == {("A", 1, "1", "X"), ("A", 2, "2", "W"), ("B", 1, "1", "Z")}
