@@ -67,7 +67,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def _local_form(path: str) -> str:
+def local_form(path: str) -> str:
     """'file:/x' and 'file:///x' as '/x'; other URIs unchanged."""
     if path.startswith("file:"):
         rest = path[len("file:"):]
@@ -77,7 +77,7 @@ def _local_form(path: str) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, below the checkpoint folder."""
-    root = _local_form(checkpoint_root(spark))
+    root = local_form(checkpoint_root(spark))
     path = f"{root}/carrierlake/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path:
         os.makedirs(path, exist_ok=True)

@@ -70,15 +70,27 @@ def zip_expand(files: DataFrame, carried: list[str] | None = None) -> DataFrame:
         expand, _schema(files, kept, "member string, content binary, error string"))
 
 
-def parse_delimited(text: str, delimiter: str = ";") -> Iterator[list[str | None]]:
-    """Records of a delimited text: '"' quotes, '""' is one quote, quoted line
-    breaks are data, an empty unquoted field is None. A quote that is never
-    closed makes the rest of the text one field."""
+def parse_delimited(text: str | io.TextIOBase, delimiter: str = ";") -> Iterator[list[str | None]]:
+    """Records of a delimited text (or of a text stream that keeps line ends): '"' quotes, '""' is
+    one quote, quoted line breaks are data, an empty unquoted field is None. A quote
+    that is never closed makes the rest of the text one field."""
     csv.field_size_limit(MAX_FIELD)
-    return csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar='"',
+    return csv.reader(io.StringIO(text, newline="") if isinstance(text, str) else text, delimiter=delimiter, quotechar='"',
                       doublequote=True, quoting=csv.QUOTE_NOTNULL, strict=False)
 
 
+RECORD_TYPES = [pa.int64(), pa.int32(), *[pa.string()] * 7]
+
+
+def record_parts(text: str | io.TextIOBase) -> Iterator[tuple[int, list[pa.Array]]]:
+    """The records of a ledger file, some thousand at a time: how many, and their :data:`RECORD_FIELDS`."""
+    records = enumerate(islice(filter(None, parse_delimited(text)), 1, None), 1)
+    while part := list(islice(records, BATCH_ROWS)):
+        rows = [(n, len(r), *(r + [None] * 6)[:6], None if len(r) == 6 else ";".join(v or "" for v in r[6:]))
+                for n, r in part]
+        yield len(rows), [pa.array(v, t) for v, t in zip(zip(*rows), RECORD_TYPES)]
+
+
 def ledger_records(files: DataFrame, carried: list[str]) -> DataFrame:
     """Records of delimited ledger files (column ``content``), with the ``carried`` columns.
 
@@ -87,7 +99,6 @@ def ledger_records(files: DataFrame, carried: list[str]) -> DataFrame:
     record has not six fields: those after the sixth joined by ';', '' for a short record.
     A null content gives one row without a record (``line_no`` null)."""
     ship_package(files.sparkSession)
-    types = [pa.int64(), pa.int32(), *[pa.string()] * 7]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,16 +106,11 @@ def ledger_records(files: DataFrame, carried: list[str]) -> DataFrame:
                 content = batch.column("content")[row].as_py()
                 if content is None:
                     yield pa.RecordBatch.from_arrays(
-                        [*_repeated(batch, row, carried, 1), *(pa.nulls(1, t) for t in types)], names=[*carried, *RECORD_FIELDS])
+                        [*_repeated(batch, row, carried, 1), *(pa.nulls(1, t) for t in RECORD_TYPES)], names=[*carried, *RECORD_FIELDS])
                     continue
-                text = content.decode("utf-8", errors="replace")
-                records = enumerate(islice(filter(None, parse_delimited(text)), 1, None), 1)
-                while part := list(islice(records, BATCH_ROWS)):
-                    rows = [(n, len(r), *(r + [None] * 6)[:6], None if len(r) == 6 else ";".join(v or "" for v in r[6:]))
-                            for n, r in part]
-                    yield pa.RecordBatch.from_arrays(
-                        [*_repeated(batch, row, carried, len(rows)), *(pa.array(v, t) for v, t in zip(zip(*rows), types))],
-                        names=[*carried, *RECORD_FIELDS])
+                for n, columns in record_parts(content.decode("utf-8", errors="replace")):
+                    yield pa.RecordBatch.from_arrays([*_repeated(batch, row, carried, n), *columns],
+                                                     names=[*carried, *RECORD_FIELDS])
 
     fields = ", ".join(f"{c} string" for c in [*RAW_FIELDS, "extra_field"])
     return files.select(*carried, "content").mapInArrow(
