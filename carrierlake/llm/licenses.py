@@ -10,6 +10,7 @@ lies inside another of the same or a higher priority is suppressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,10 +135,20 @@ def detect(words: bytes, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
     present = {keyword: keyword in words for keyword in {rule.keyword for rule in rules}}
     found = [(m.start(), m.end(), rule) for rule in rules if present[rule.keyword] for m in rule.pattern.finditer(words)]
     found.sort(key=lambda d: (-d[2].priority, d[0] - d[1], d[0]))
+    starts = sorted({start for start, *_ in found})
+    reach = [0] * (len(starts) + 1)  # binary indexed tree: the furthest end of a kept detection by its start
     kept: list[tuple[int, int, Rule]] = []
     for start, end, rule in found:
-        if not any(a <= start and end <= b for a, b, _ in kept):
+        place = at = bisect_left(starts, start) + 1
+        furthest = 0
+        while at:
+            furthest = max(furthest, reach[at])
+            at &= at - 1
+        if furthest < end:
             kept.append((start, end, rule))
+            while place < len(reach):
+                reach[place] = max(reach[place], end)
+                place += place & -place
     return kept
 
 
@@ -186,8 +197,11 @@ def _findings(text: bytes, rules: list[Rule]) -> tuple:
     words = b" " + b" ".join(_WORD.findall(text)) + b" "
     places, base = [], set()
     for phrase, label in BASE_PHRASES.items():
+        place = last = 0
         for match in re.finditer(rb"(?= " + phrase.encode() + rb" )", words):
-            places.append(words.count(b" ", 0, match.start()))
+            place += words.count(b" ", last, match.start())
+            last = match.start()
+            places.append(place)
             base.add(label)
     kept = detect(words, rules)
     labels = base | {rule.label for *_, rule in kept}

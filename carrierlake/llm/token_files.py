@@ -32,7 +32,7 @@ PACKED_SHARE = 0.9
 #: A segment ends with the document that brings it to so many ids.
 SEGMENT_IDS = 1 << 18
 #: Each worker remembers the ids of so many pieces of text.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 
 SEGMENTS = "shard int, segment int, doc_ids array<long>, n_tokens array<int>, ids binary"
 
@@ -170,6 +170,7 @@ def _encoder(model: bytes):
     size = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
     size[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one character stands for a byte
     known: dict[str, bytes] = {}
+    before: dict[str, bytes] = {}  # what was known before the last clearing; pieces in use return from here
 
     def learn(new: set[str]) -> None:
         plain = [p for p in new if p[:2] != "  " and p.split() == [p.lstrip(" ")]]
@@ -186,10 +187,14 @@ def _encoder(model: bytes):
             known[piece] = np.array(found.ids, "<u4").tobytes()
 
     def encode(texts: list[str | None]) -> list[bytes]:
+        nonlocal known, before
         if len(known) > REMEMBERED_PIECES:
-            known.clear()
+            known, before = {}, known
         parts = [pieces(text) for text in texts]
-        learn(set().union(*parts).difference(known))
+        new = set().union(*parts).difference(known)
+        again = new.intersection(before)
+        known.update(zip(again, map(before.__getitem__, again)))
+        learn(new.difference(again))
         return [b"".join(map(known.__getitem__, part)) for part in parts]
     return encode
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import time
+
 import pytest
 
 from carrierlake.llm.licenses import BASE_PHRASES, build_rules, detect, scan_licenses
@@ -55,5 +57,12 @@ def test_short_names_count_after_an_announcing_phrase(spark):
     assert {list(want)[r.doc_id]: r.labels for r in got} == want
 
 
+def test_many_findings_in_one_text_take_linear_time(spark):
+    start = time.perf_counter()
+    row = scan_licenses(spark.createDataFrame([(1, "under the mit license and gpl version 2 " * 30_000, "", "")], SCHEMA)).first()
+    assert (row.n_base, row.first_word, row.last_word) == (30_000, 0, 29_999 * 8)
+    assert time.perf_counter() - start < 20
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from carrierlake.llm.main_text import extract_main_text, main_text
@@ -29,6 +31,27 @@ def test_menus_comments_and_adverts_are_left_out(page):
     assert main_text(f"<html><head><title>High water, a report</title></head>{page}</html>") == WANTED
 
 
+@pytest.mark.parametrize("page", [
+    f"<div class='content-sidebar-wrap'>{ARTICLE}<div class='sidebar'>{COMMENTS[:60]}</div></div>",
+    f"<div class='main has-sidebar'>{ARTICLE}</div>",
+    f"<form action='/'><div>{ARTICLE}</div><div class='footer'>Imprint</div></form>",
+    f"<div class='sidebar'><p>Short, but, beside.</p></div><div>{ARTICLE}</div>",
+])
+def test_layout_words_around_a_whole_page_do_not_empty_it(page):
+    assert main_text(page) == WANTED
+
+
+def test_titles_and_stray_quotes():
+    page = f"<article><div class='entry-header'><h1>High water</h1></div><p class=\"x\"\" id=y>{FIRST}</p></article>"
+    assert main_text(page) == f"High water\n\n{FIRST}"
+
+
+def test_deep_pages_take_linear_time():
+    start = time.perf_counter()
+    assert main_text("<div>" * 40_000 + f"<p>{FIRST}</p>" + "</div></b>" * 40_000) == FIRST
+    assert time.perf_counter() - start < 5
+
+
 def test_characters_and_white_space():
     page = "<article><p>Fish &amp; chips &#8211; &lt;b&gt;\n\n  <b>5&nbsp;&euro;</b></p><p>a<br>b</p><p> </p></article>"
     assert main_text(page) == "Fish & chips – <b> 5 €\n\na b"
