@@ -4,6 +4,7 @@ runs only in the byte-level jobs."""
 from __future__ import annotations
 
 import os
+import re
 
 from carrierlake.operators import reports as P
 from carrierlake.plans import ledger_reports as LR
@@ -34,13 +35,15 @@ def test_stored_ledger_prunes_partitions_and_limits(spark, sf001, tmp_path):
     warehouse = str(tmp_path / "wh")
     ledger = loading.ledger_load(raw_ledger_lines(spark, sf001),
                                  R.registry_ids(raw_registry(spark, sf001)), warehouse)
-    assert sorted(os.listdir(os.path.join(warehouse, "ledger")))[0].startswith("yr=")
+    folders = [name for name in os.listdir(os.path.join(warehouse, "ledger")) if os.path.isdir(f"{warehouse}/ledger/{name}")]
+    assert folders and all(name.startswith("yr=") for name in folders)
     registry = R.stored_registry(raw_registry(spark, sf001))
     top = P.top_quarter(ledger, registry, yr=2024, qtr=4)
     plan = top._jdf.queryExecution().executedPlan().toString()
     _plan(top)
     final = top._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(yr" in plan or "PartitionFilters" in final
+    assert re.search(r"PartitionFilters: \[[^]]*\(yr#\d+ = 2024\)[^]]*\(qtr#\d+ = 4\)", plan)
+    assert "SortMergeJoin [file_name" not in final
     assert "TakeOrderedAndProject" in final
 
 
