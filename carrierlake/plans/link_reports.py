@@ -61,6 +61,11 @@ def attachment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.attachment_changes(read_table(spark, base_dir, "attachment_landings"))
 
 
+def attachment_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linked and downloaded attachments with those never landed, failing or no longer linked."""
+    return A.attachment_audit(raw_portal_pages(spark, base_dir), read_table(spark, base_dir, "attachment_landings"))
+
+
 ATTACHMENT_CHANGES_SQL = """
 WITH l AS (
   SELECT *, lag(fetched_at) OVER w AS old_fetched_at, lag(content) OVER w AS old_content

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrierlake.operators import lookups as U
 from carrierlake.operators import registry as R
 from carrierlake.operators import search as S
 from carrierlake.plans.ledger_reports import stored_registry
@@ -35,6 +36,20 @@ def directory_search(spark: SparkSession, base_dir: str) -> DataFrame:
                               R.cleaned_registry(R.newest_snapshot(raw_registry(spark, base_dir))))
 
 
+def _operators(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.cleaned_registry(R.newest_snapshot(raw_registry(spark, base_dir)))
+
+
+def search_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search sessions per month that ended on exactly one operator."""
+    return U.search_demand(raw_search_log(spark, base_dir), _operators(spark, base_dir))
+
+
+def search_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Operators suggested for logged tax ids with one wrong digit or two swapped ones."""
+    return U.search_corrections(raw_search_log(spark, base_dir), _operators(spark, base_dir))
+
+
 def result_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.result_cards(stored_registry(spark, base_dir))
 
@@ -196,3 +211,36 @@ SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY entity_id) AS IN
        ['tax_id', 'name', 'city'][kind + 1] AS matched_on
 FROM hits QUALIFY rank <= 10
 """
+SEARCH_DEMAND_SQL = STORED_TABLES_SQL + f"""
+, req AS (SELECT DISTINCT ON (request_id) * FROM search_log),
+sessions AS (
+  SELECT session_id, max(ts) AS last_ts, arg_max(term, (ts, request_id)) AS term FROM req GROUP BY 1
+), t AS (SELECT DISTINCT term FROM sessions WHERE length(term) >= 3),
+single AS (
+  SELECT t.term, min(r.entity_id) AS entity_id FROM t JOIN registry r ON {_LIKE}
+  WHERE r.entity_id <> '' GROUP BY 1 HAVING count(DISTINCT r.entity_id) = 1
+)
+SELECT CAST(date_trunc('month', last_ts) AS DATE) AS month, entity_id,
+       count(*) AS n_sessions, count(DISTINCT term) AS n_terms
+FROM sessions JOIN single USING (term) GROUP BY 1, 2
+"""
+SEARCH_CORRECTIONS_SQL = STORED_TABLES_SQL + """
+, ids AS (SELECT DISTINCT entity_id, translate(tax_id, '.- ', '') AS tax_id FROM registry WHERE entity_id <> ''),
+keys AS (
+  SELECT DISTINCT term, translate(term, '.-/ ', '') AS key FROM search_log
+  WHERE regexp_full_match(translate(term, '.-/ ', ''), '[0-9]{3,}')
+), unknown AS (
+  SELECT DISTINCT key FROM keys WHERE NOT EXISTS (SELECT 1 FROM ids WHERE contains(tax_id, key))
+), places AS (
+  SELECT key, unnest(range(1, length(key) + 1)) AS i FROM unknown
+), corrections AS (
+  SELECT key, substr(key, 1, i - 1) || d || substr(key, i + 1) AS correction FROM places, range(10) digits(d)
+  UNION
+  SELECT key, substr(key, 1, i - 1) || substr(key, i + 1, 1) || substr(key, i, 1) || substr(key, i + 2) FROM places
+), hits AS (
+  SELECT key, entity_id, min(correction) AS correction
+  FROM corrections JOIN ids ON contains(tax_id, correction) WHERE correction <> key GROUP BY 1, 2
+)
+SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY entity_id) AS INTEGER) AS rank, entity_id, correction
+FROM keys JOIN hits USING (key) QUALIFY rank <= 10
+"""
