@@ -192,7 +192,7 @@ def _encoder(model: bytes):
             known, before = {}, known
         parts = [pieces(text) for text in texts]
         new = set().union(*parts).difference(known)
-        again = new.intersection(before)
+        again = set(filter(before.__contains__, new))  # intersection() would walk all of before
         known.update(zip(again, map(before.__getitem__, again)))
         learn(new.difference(again))
         return [b"".join(map(known.__getitem__, part)) for part in parts]
