@@ -15,6 +15,7 @@ Decoding looks up the bytes of each token id in the vocabulary table.
 from __future__ import annotations
 
 import base64
+import functools
 from collections import Counter
 from itertools import filterfalse
 
@@ -32,6 +33,8 @@ from carrierlake.llm.stored import with_tasks_importing
 FREQUENT_WORDS = 400_000
 #: A task hands on its word counts when it holds so many distinct words.
 HELD_WORDS = 150_000
+#: Tasks cut so many texts into words at once.
+SLICE_ROWS = 512
 
 TOKENS = "doc_id long, n_tokens int, token_ids binary"
 
@@ -92,6 +95,13 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return tokens.mapInArrow(scan, StructType([*tokens.schema, StructField("text_bytes", BinaryType())]))
 
 
+def _slices(batches):
+    """The batches in parts of few rows, so that a task holds the words of few texts at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _count_words(batches):
     """Uses of the words that a task sees more than once; no other can be frequent."""
     uses: Counter[str] = Counter()
@@ -110,9 +120,14 @@ def _count_words(batches):
     yield rows()
 
 
-def _word_encoder(ranks: dict[bytes, int]):
+@functools.lru_cache(maxsize=1)  # a worker keeps it for its next tasks
+def _encoding(vocabulary) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
+
+
+def _word_encoder(vocabulary):
     """A function from a sorted list of words to the ids of each, which encodes repeated words once."""
-    encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = _encoding(vocabulary)
     last: list = [None, []]  # a word may go on in the next list
 
     def encode(words: list[str]) -> list[list[int]]:
@@ -127,7 +142,7 @@ def _word_encoder(ranks: dict[bytes, int]):
 
 def _encode_words(vocabulary):
     def scan(batches):
-        encode = _word_encoder(vocabulary.value)
+        encode = _word_encoder(vocabulary)
         for batch in batches:
             ids = [np.array(x, "<u4").tobytes() for x in encode(batch.column("word").to_pylist())]
             yield batch.append_column("ids", pa.array(ids, pa.binary()))
@@ -137,7 +152,7 @@ def _encode_words(vocabulary):
 def _encode_rare(vocabulary):
     """One row for the words of a document that a batch holds."""
     def scan(batches):
-        encode = _word_encoder(vocabulary.value)
+        encode = _word_encoder(vocabulary)
         for batch in batches:
             found: dict[tuple[int, int], dict[int, list[int]]] = {}
             for id_key, text_key, place, ids in zip(*(batch.column(c).to_pylist() for c in ("id_key", "text_key", "place")),
@@ -171,7 +186,7 @@ def _rare(words: list[str], numbers: dict[str, int]) -> dict[str, None]:
 
 def _rare_words(numbers):
     def scan(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             texts = dict(zip(zip(batch.column("id_key").to_pylist(), batch.column("text_key").to_pylist()),
                              batch.column("text")))
             found = [list(_rare(pieces(text.as_py()), numbers.value)) for text in texts.values()]
@@ -192,7 +207,7 @@ def _number_words(numbers):
     """
     def scan(batches):
         known, codec = numbers.value, pa.Codec("zstd")
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, packed = [], []
             for text in batch.column("text"):
                 words = pieces(text.as_py())
@@ -212,7 +227,7 @@ def _join_ids(frequent_ids):
     def scan(batches):
         ids_of, codec = list(frequent_ids.value), pa.Codec("zstd")
         frequent = len(ids_of)
-        for batch in batches:
+        for batch in _slices(batches):
             tokens = []
             for size, packed, rare in zip(*(batch.column(c).to_pylist() for c in ("size", "numbers", "rare"))):
                 own = {place: ids for part in rare or () for place, ids in _unpack(part).items()}
