@@ -25,18 +25,20 @@ from carrierlake.operators import links as K
 from carrierlake.operators import registry as R
 from carrierlake.operators import search as S
 from carrierlake.plans import ledger_store
-from carrierlake.session import ship_package, work_dir
+from carrierlake.session import ship_package, stored, work_dir
 from carrierlake.sources.archives import csv_records, zip_expand
 from carrierlake.sources.tables import read_table
 
 WINDOW = "10 minutes"
+# A micro-batch takes as many waiting files as fit in this, and one at least.
+BATCH_BYTES = 256 << 20
 
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
-                 files_per_batch: int = 1) -> DataFrame:
+                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Parquet files in ``folder``, or those of its table ``<name>.parquet`` (one file or
-    a folder of part files), read as a stream, oldest file first, ``files_per_batch``
-    files per micro-batch."""
+    a folder of part files), read as a stream, oldest file first, about ``batch_bytes``
+    per micro-batch. So the number of batches follows the data, not how many files hold it."""
     pattern = "*.parquet"
     table = read_table(spark, folder, name) if name else spark.read.parquet(folder)
     if name and [f for f in table.inputFiles() if f.endswith(f"/{name}.parquet")]:
@@ -44,7 +46,7 @@ def table_stream(spark: SparkSession, folder: str, name: str | None = None,
     elif name:
         folder = f"{folder.rstrip('/')}/{name}.parquet"
     return (spark.readStream.schema(table.schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
+            .option("maxBytesPerTrigger", batch_bytes).option("latestFirst", "false")
             .parquet(folder))
 
 
@@ -116,6 +118,7 @@ def search_answers_stream(log: DataFrame, registry: DataFrame, output: str,
                           checkpoint: str, k: int = 10) -> DataFrame:
     """(request_id, rank, entity_id) for every request as it arrives, once."""
     requests = log.select("request_id", "ts", "term")
+    registry = stored(registry.select("entity_id", "tax_id"), "searched-registry")  # cleaned once for all batches
 
     def per_batch(batch: DataFrame) -> DataFrame:
         hits = S.batch_search(batch.select("term"), registry, k)

@@ -164,3 +164,19 @@ def test_table_of_part_files_streams_like_one_file(spark, sf0001, tmp_path):
     got = J.search_counts_stream(J.table_stream(spark, str(tmp_path), "search_log"), f"{tmp_path}/out", f"{tmp_path}/ckpt")
     want = J.search_counts_stream(J.table_stream(spark, sf0001, "search_log"), f"{tmp_path}/out1", f"{tmp_path}/ckpt1")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def _requests(spark, n: int):
+    """Made-up search requests, one per second."""
+    return spark.range(n).selectExpr("id AS request_id", "timestamp_ntz'2025-02-01' + make_dt_interval(0, 0, 0, id) AS ts",
+                                     "id % 7 AS session_id", "'123' AS term", "'web' AS client")
+
+
+def test_waiting_small_files_share_a_batch(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    _requests(spark, 60).repartition(3).write.parquet(inbox)
+    for out, size, batches in (("all", J.BATCH_BYTES, 1), ("each", 1, 3)):
+        log = J.table_stream(spark, inbox, batch_bytes=size)
+        counts = J.search_counts_stream(log, f"{tmp_path}/{out}", f"{tmp_path}/{out}-ckpt")
+        assert len(list(tmp_path.glob(f"{out}/rows/batch_id=*"))) == batches
+        assert [(r.n_requests, r.n_sessions) for r in counts.collect()] == [(60, 7)]
