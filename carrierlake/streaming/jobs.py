@@ -82,7 +82,8 @@ def new_requests(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
         .agg(F.min("ts"), F.max("ts")).first()
     earlier = (spark.read.schema(StructType([*keys.schema, StructField("batch_id", LongType())])).parquet(seen)
                .filter((F.col("batch_id") < batch_id) & F.col("ts").between(F.lit(first), F.lit(last))))
-    return batch.join(earlier.select(*REQUEST_KEY), REQUEST_KEY, "left_anti")
+    # Keys of many requests are shuffled; a broadcast would send them through the driver in every batch.
+    return batch.join(earlier.select(*REQUEST_KEY).hint("merge"), REQUEST_KEY, "left_anti")
 
 
 def _batch_folder_writer(output: str, build):

@@ -180,3 +180,12 @@ def test_waiting_small_files_share_a_batch(spark, tmp_path):
         counts = J.search_counts_stream(log, f"{tmp_path}/{out}", f"{tmp_path}/{out}-ckpt")
         assert len(list(tmp_path.glob(f"{out}/rows/batch_id=*"))) == batches
         assert [(r.n_requests, r.n_sessions) for r in counts.collect()] == [(60, 7)]
+
+
+def test_keys_of_earlier_requests_are_not_broadcast(spark, tmp_path, capsys):
+    requests = _requests(spark, 20)
+    J.new_requests(requests, 0, f"{tmp_path}/seen")
+    again = J.new_requests(requests, 1, f"{tmp_path}/seen")
+    again.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert again.isEmpty()
