@@ -11,8 +11,10 @@ Scale notes. Every per-delivery decision is taken on a small aggregate (one
 row per delivery, partially aggregated before its shuffle) that is joined back
 to the lines, so no shuffle ever groups all lines of one file into one task:
 a file holding a third of all lines still spreads over many tasks. The only
-line-level shuffle is the copy collapse, keyed by (file_name, landed_at,
-line_no), which spreads a hot file evenly.
+line-level shuffle is the copy collapse, keyed by file name and line number,
+which spreads a hot file evenly. It deals the lines out before it looks for
+copies, to so many tasks that each holds about the same number of lines
+however large the ledger is.
 """
 
 from __future__ import annotations
@@ -34,6 +36,11 @@ LEDGER_COLUMNS = ["file_name", "line_no", "id", "entry_date", "entity_id", "acco
 LEDGER_SCHEMA = ("file_name string, line_no bigint, id bigint, entry_date date, entity_id string, "
                  "account_code string, description string, opening decimal(15,2), "
                  "closing decimal(15,2), yr int, qtr int")
+# Lines that one task compares to find copies (some 100 MB).
+LINES_PER_TASK = 250_000
+# Up to so many partitions, Spark writes a shuffle without holding rows in memory; beyond, tasks compare up to
+# LINES_PER_TASK * 8 lines before there are more of them.
+UNBUFFERED_PARTITIONS = 200
 # The line number's bits in the 64-bit line id; the file number takes the others.
 LINE_NO_BITS = 32
 
@@ -66,6 +73,29 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+def dealt(rows: DataFrame, key: list[str], n_rows: int | None) -> DataFrame:
+    """Rows dealt out by ``key`` so that a task holds about as many of them however many there are.
+
+    ``n_rows`` is at least their number. Without it, Spark chooses the partitions."""
+    if n_rows is None:
+        return rows.repartition(*key)
+    wanted, least = (-(-n_rows // n) for n in (LINES_PER_TASK, 8 * LINES_PER_TASK))
+    return rows.repartition(max(min(wanted, UNBUFFERED_PARTITIONS), least, 1), *key)
+
+
+def without_copies(typed: DataFrame, n_lines: int | None) -> DataFrame:
+    """The distinct rows among ``n_lines`` typed lines; copies share ``file_name`` and ``line_no``.
+
+    Few lines have copies, so collapsing them in the scan's tasks would hold nearly every line
+    there. They are dealt out first."""
+    return dealt(typed, ["file_name", "line_no"], n_lines).distinct()
+
+
+def count_lines(loaded: DataFrame | None) -> int | None:
+    """Landed lines of the deliveries in a stored table of :func:`loaded_deliveries`."""
+    return None if loaded is None else loaded.agg(F.coalesce(F.sum("n_lines"), F.lit(0))).first()[0]
+
+
 def delivery_status(valid_name: Column, n_malformed: Column) -> Column:
     """What becomes of a delivery, for a table with one row per delivery."""
     newest = F.max("landed_at").over(Window.partitionBy("file_name"))
@@ -74,20 +104,20 @@ def delivery_status(valid_name: Column, n_malformed: Column) -> Column:
 
 
 def deliveries(lines: DataFrame) -> DataFrame:
-    """One row per delivery: malformed-line count and status. Small: one row per
+    """One row per delivery: malformed lines, all lines and status. Small: one row per
     landed file."""
     per = (lines.groupBy(*DELIVERY_KEY)
-           .agg(F.count_if(F.col("extra_field").isNotNull()).alias("n_extra")))
+           .agg(F.count_if(F.col("extra_field").isNotNull()).alias("n_extra"), F.count(F.lit(1)).alias("n_lines")))
     return per.withColumn("status", delivery_status(is_ledger_file("file_name"), F.col("n_extra")))
 
 
 def loaded_deliveries(lines: DataFrame) -> DataFrame:
-    """(file_name, landed_at, file_no) of the deliveries that load: valid name, newest
+    """(file_name, landed_at, file_no, n_lines) of the deliveries that load: valid name, newest
     of its name, no malformed line. One row per file; files are numbered from 1 in
     the order of their names."""
     valid = deliveries(lines.filter(is_ledger_file("file_name")))
     return (valid.withColumn("file_no", F.dense_rank().over(Window.orderBy("file_name")))
-            .filter(F.col("status") == "loaded").select(*DELIVERY_KEY, "file_no"))
+            .filter(F.col("status") == "loaded").select(*DELIVERY_KEY, "file_no", "n_lines"))
 
 
 def accepted_lines(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
@@ -104,12 +134,17 @@ def loaded_lines(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame
     return valid.join(loaded, DELIVERY_KEY, "left_semi")
 
 
-def accepted_typed_lines(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+def accepted_typed_lines(lines: DataFrame, loaded: DataFrame | None = None,
+                         columns: list[str] | None = None) -> DataFrame:
     """Typed lines of loaded deliveries, copies collapsed. Cleaning and typing
     run before the copy collapse, in the scan's tasks, so the shuffle moves
     typed values and the costly expressions use every scan split; copies are
-    identical rows, so they stay identical once typed."""
-    return typed_lines(loaded_lines(lines, loaded)).distinct()
+    identical rows, so they stay identical once typed. With ``columns``, only
+    these are typed and moved besides ``file_name`` and ``line_no``."""
+    typed = typed_lines(loaded_lines(lines, loaded))
+    if columns is not None:
+        typed = typed.select("file_name", "line_no", *columns)
+    return without_copies(typed, count_lines(loaded))
 
 
 CLEAN = "_clean_"
@@ -208,13 +243,14 @@ def ledger_rows(lines: DataFrame, registered: DataFrame, loaded: DataFrame | Non
 
     ``loaded`` is the table of :func:`loaded_deliveries`; passing it stored tells
     Spark its size before the plan is made, so the lines are not shuffled to join it."""
+    n_lines = count_lines(loaded)
     if loaded is None:
         loaded = loaded_deliveries(lines)
-    valid = lines.filter(is_ledger_file("file_name")).join(loaded, DELIVERY_KEY)
+    valid = lines.filter(is_ledger_file("file_name")).join(loaded.drop("n_lines"), DELIVERY_KEY)
     typed = with_clean_fields(valid).select(
         "file_name", "line_no", "file_no", *typed_fields(),
-        period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr")).distinct()
-    kept = typed.join(registered.select("entity_id"), "entity_id", "left_semi")
+        period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr"))
+    kept = without_copies(typed, n_lines).join(registered.select("entity_id"), "entity_id", "left_semi")
     return kept.withColumn("id", line_id()).select(*LEDGER_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carrierlake.operators.ledger import dealt
 from carrierlake.operators.reports import claims_ratio
 
 TOTAL_TYPE = "decimal(25,2)"
@@ -12,16 +13,18 @@ MOVEMENT_TYPE = "decimal(26,2)"
 ALL = "*"
 
 
-def account_rollup(ledger: DataFrame) -> DataFrame:
+def account_rollup(ledger: DataFrame, n_lines: int | None = None) -> DataFrame:
     """Each operator's quarterly balances by every beginning of its account codes.
 
     Ledgers may list totals beside their details, so a code with which a longer code of the same
     operator and quarter begins is left out, as is the empty code. Lines are summed by code
-    first, so a busy operator costs one row per account from there on.
+    first, so a busy operator costs one row per account from there on. ``n_lines``, at least the
+    number of ledger lines, keeps the memory of a task the same for larger ledgers.
     """
     quarter = ["entity_id", "yr", "qtr"]
     sums = [F.sum(c).cast(TOTAL_TYPE).alias(f"{c}_total") for c in ("opening", "closing")]
     codes = ledger.filter("account_code <> ''").groupBy(*quarter, "account_code").agg(*sums)
+    codes = dealt(codes, quarter, n_lines)
     # In text order, codes that begin with a code follow it directly.
     following = F.lead("account_code").over(Window.partitionBy(*quarter).orderBy("account_code"))
     details = (codes.withColumn("following", following)

@@ -78,7 +78,8 @@ def load_deliveries(lines: DataFrame, warehouse: str, again: bool = False) -> No
     run = f"r-{uuid.uuid4().hex[:12]}"
     cleaned = L.with_clean_fields(lines).select(
         *L.LINE_KEY, *L.typed_fields(), F.col("extra_field").isNotNull().alias("corrupt"), L.coerced_flag().alias("coerced"),
-        period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr")).distinct()
+        period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr"))
+    cleaned = L.without_copies(cleaned, lines.count())
     # Rebalancing sizes the files of each quarter and splits a quarter that one file or operator fills.
     (cleaned.withColumn("run", F.lit(run)).hint("rebalance", "yr", "qtr")
      .write.mode("append").partitionBy("yr", "qtr", "run").parquet(f"{warehouse.rstrip('/')}/ledger"))

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from carrierlake.operators import ledger as L
 from carrierlake.operators import registry as R
 from carrierlake.operators import statements as S
-from carrierlake.plans.ledger_reports import loaded_deliveries, stored_ledger
+from carrierlake.plans.ledger_reports import loaded_deliveries
 from carrierlake.plans.stored_tables_sql import STORED_TABLES_SQL, clean_sql
 from carrierlake.sources.tables import raw_ledger_lines, raw_registry
 
 
 def account_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarterly balances of every operator, from single accounts up to account classes."""
-    return S.account_rollup(stored_ledger(spark, base_dir))
+    loaded = loaded_deliveries(spark, base_dir)
+    ledger = L.ledger_rows(raw_ledger_lines(spark, base_dir), R.registry_ids(raw_registry(spark, base_dir)), loaded)
+    return S.account_rollup(ledger, L.count_lines(loaded))
 
 
 def sector_bulletin(spark: SparkSession, base_dir: str) -> DataFrame:

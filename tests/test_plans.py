@@ -7,10 +7,12 @@ import os
 import re
 
 from carrierlake.operators import reports as P
+from carrierlake.operators import ledger
 from carrierlake.plans import ledger_reports as LR
 from carrierlake.plans import link_reports as KR
 from carrierlake.plans import loading
 from carrierlake.plans import search_reports as SR
+from carrierlake.plans import statements
 from carrierlake.sources.tables import raw_ledger_lines, raw_registry
 from carrierlake.operators import registry as R
 
@@ -56,3 +58,26 @@ def test_period_filter_reaches_the_raw_scan(spark, sf001):
                and "ledger_lines" in line and "description" in line)
     above = "\n".join(lines[max(0, scan - 3):scan])
     assert "2024" in above and "substring(file_name" in above
+
+
+def test_lines_are_dealt_out_before_copies_collapse(spark, sf001, monkeypatch):
+    """Collapsing copies in the scan's tasks would hold nearly every line of a scan split."""
+    monkeypatch.setattr(ledger, "LINES_PER_TASK", 5000)
+    lines = LR.orphan_split(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = max(i for i, line in enumerate(lines) if "FileScan parquet" in line and "ledger_lines" in line)
+    dealt = max(i for i, line in enumerate(lines[:scan]) if "Exchange hashpartitioning(file_name" in line)
+    assert "REPARTITION_BY_NUM" in lines[dealt]
+    assert not any("Aggregate" in line for line in lines[dealt:scan])
+
+
+def test_statements_keep_the_memory_of_a_task(spark, sf001, monkeypatch):
+    """Accounts are dealt out by their number, as are the lines before."""
+    monkeypatch.setattr(ledger, "LINES_PER_TASK", 5000)
+    plan = statements.account_rollup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(entity_id#\d+, yr#\d+, qtr#\d+, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_dealing_bounds_the_rows_of_a_task(spark):
+    rows = spark.range(10).toDF("k")
+    tasks = {n: ledger.dealt(rows, ["k"], n).rdd.getNumPartitions() for n in (0, 250_001, 43_000_000, 260_000_000, 4_000_000_000)}
+    assert tasks == {0: 1, 250_001: 2, 43_000_000: 172, 260_000_000: 200, 4_000_000_000: 2000}
