@@ -230,7 +230,7 @@ def typed_lines(accepted: DataFrame) -> DataFrame:
 def orphan_split(lines: DataFrame, registered: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """Accepted lines with ``is_orphan``: its cleaned entity_id is empty or not among
     the registered ids (one column ``entity_id``, distinct)."""
-    typed = accepted_typed_lines(lines, loaded)
+    typed = accepted_typed_lines(lines, loaded, ["entity_id"])
     ids = registered.select(F.col("entity_id").alias("_rid"), F.lit(True).alias("_known"))
     return (typed.join(ids, typed["entity_id"] == ids["_rid"], "left")
             .select("file_name", "line_no", "entity_id",
