@@ -142,7 +142,9 @@ def operator_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of every registered operator, for the search result page."""
     return P.operator_profile(R.cleaned_registry(R.newest_snapshot(raw_registry(spark, base_dir))),
                               L.accepted_typed_lines(raw_ledger_lines(spark, base_dir),
-                                                     loaded_deliveries(spark, base_dir)))
+                                                     loaded_deliveries(spark, base_dir),
+                                                     ["entity_id", "yr", "qtr", "description", "opening", "closing",
+                                                      "landed_at"]))
 
 
 def surrogate_id(spark: SparkSession, base_dir: str) -> DataFrame:
