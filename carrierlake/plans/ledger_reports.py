@@ -213,7 +213,9 @@ def expense_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def expense_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.expense_anomalies(quarterly_expense_series(spark, base_dir))
+    """Unusual operator quarters. The series is read several times, so it is stored first (one row per
+    operator and quarter) and the ledger is read once."""
+    return P.expense_anomalies(stored(quarterly_expense_series(spark, base_dir), "expense-series"))
 
 
 # Reference SQL (DuckDB) for the reports above, over the raw tables as views.

@@ -81,3 +81,8 @@ def test_dealing_bounds_the_rows_of_a_task(spark):
     rows = spark.range(10).toDF("k")
     tasks = {n: ledger.dealt(rows, ["k"], n).rdd.getNumPartitions() for n in (0, 250_001, 43_000_000, 260_000_000, 4_000_000_000)}
     assert tasks == {0: 1, 250_001: 2, 43_000_000: 172, 260_000_000: 200, 4_000_000_000: 2000}
+
+
+def test_anomalies_read_the_ledger_once(spark, sf001):
+    """The series is used several times; what is left to run starts from its stored rows."""
+    assert "ledger_lines" not in _plan(LR.expense_anomalies(spark, sf001))
