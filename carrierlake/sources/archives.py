@@ -38,17 +38,22 @@ def _repeated(batch: pa.RecordBatch, row: int, columns: list[str], n: int) -> li
 
 
 def _members(path: str | None, content: bytes | None) -> Iterator[tuple[str | None, bytes | None, str | None]]:
-    """(member, content, error) of one landed file. All members are read before the first is
-    handed on, as a file with a damaged member gives no members at all."""
+    """(member, content, error) of one landed file. All members are checked before the first is
+    handed on, as a file with a damaged member gives no members at all; one is held at a time."""
     if path is None or not path.lower().endswith(".zip"):
         yield None, content, None
         return
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            found = [(info.filename, archive.read(info), None) for info in archive.infolist()]
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        for info in archive.infolist():
+            with archive.open(info) as member:
+                while member.read(1 << 20):  # the checksum is compared at the end
+                    pass
     except Exception as exc:
-        found = [(None, None, f"{type(exc).__name__}: {exc}")]
-    yield from found
+        yield None, None, f"{type(exc).__name__}: {exc}"
+        return
+    for info in archive.infolist():
+        yield info.filename, archive.read(info), None
 
 
 def zip_expand(files: DataFrame, carried: list[str] | None = None) -> DataFrame:
@@ -79,6 +84,11 @@ def parse_delimited(text: str | io.TextIOBase, delimiter: str = ";") -> Iterator
                       doublequote=True, quoting=csv.QUOTE_NOTNULL, strict=False)
 
 
+def text_of(content: pa.BinaryScalar, encoding: str = "utf-8") -> io.TextIOWrapper:
+    """A file's text as a stream over the bytes of the batch, so that no copy of the file is made."""
+    return io.TextIOWrapper(pa.BufferReader(content.as_buffer()), encoding, errors="replace", newline="")
+
+
 RECORD_TYPES = [pa.int64(), pa.int32(), *[pa.string()] * 7]
 
 
@@ -103,12 +113,12 @@ def ledger_records(files: DataFrame, carried: list[str]) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                content = batch.column("content")[row].as_py()
-                if content is None:
+                content = batch.column("content")[row]
+                if not content.is_valid:
                     yield pa.RecordBatch.from_arrays(
                         [*_repeated(batch, row, carried, 1), *(pa.nulls(1, t) for t in RECORD_TYPES)], names=[*carried, *RECORD_FIELDS])
                     continue
-                for n, columns in record_parts(content.decode("utf-8", errors="replace")):
+                for n, columns in record_parts(text_of(content)):
                     yield pa.RecordBatch.from_arrays([*_repeated(batch, row, carried, n), *columns],
                                                      names=[*carried, *RECORD_FIELDS])
 

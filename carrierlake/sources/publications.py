@@ -6,7 +6,9 @@ download failed. :func:`carrierlake.sources.fetch.fetch_manifest` downloads them
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from carrierlake.functions.fields import is_ledger_file
 from carrierlake.operators.ledger import RAW_FIELDS
 from carrierlake.operators.registry import REGISTRY_COLUMNS
 from carrierlake.session import ship_package
-from carrierlake.sources.archives import BATCH_ROWS, ledger_records, parse_delimited, zip_expand
+from carrierlake.sources.archives import BATCH_ROWS, ledger_records, parse_delimited, text_of, zip_expand
 
 SNAPSHOT_URL = r"/operadoras/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\.csv$"
 
@@ -31,10 +33,10 @@ def registry_files(publications: DataFrame) -> DataFrame:
     return files.join(latest, ["url", "published_at", "file_id"]).select("snapshot_date", "url", "content")
 
 
-def _registry_records(text: str) -> Iterator[tuple[list[str | None], str | None]]:
+def _registry_records(text: io.TextIOBase) -> Iterator[tuple[list[str | None], str | None]]:
     """(values in the order of the stored registry, fault) for each record of a file."""
     nothing: list[str | None] = [None] * len(REGISTRY_COLUMNS)
-    records = filter(None, parse_delimited(text.removeprefix("\ufeff")))
+    records = filter(None, parse_delimited(text))
     header = next(records, [])
     if sorted(name or "" for name in header) != sorted(REGISTRY_COLUMNS):
         yield nothing, "header"
@@ -55,10 +57,9 @@ def registry_rows(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for day, url, content in zip(*(batch.column(c) for c in ("snapshot_date", "url", "content"))):
-                rows = [(*values, fault) for values, fault in
-                        _registry_records(content.as_py().decode("utf-8", errors="replace"))]
-                for start in range(0, len(rows), BATCH_ROWS):
-                    part = rows[start:start + BATCH_ROWS]
+                # A byte order mark is no part of the text.
+                rows = ((*values, fault) for values, fault in _registry_records(text_of(content, "utf-8-sig")))
+                while part := list(islice(rows, BATCH_ROWS)):
                     yield pa.RecordBatch.from_arrays(
                         [pa.repeat(day, len(part)), pa.repeat(url, len(part)), *(pa.array(v, pa.string()) for v in zip(*part))],
                         names=names)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
 import pytest
@@ -90,3 +91,19 @@ def test_filing_gaps(spark, filed, registered, gaps):
     ledger = spark.createDataFrame(filed, "entity_id string, yr int, qtr int")
     registry = spark.createDataFrame([(k, dt.date.fromisoformat(day)) for k, day in registered], "entity_id string, registered_on date")
     assert {tuple(r) for r in filing_gaps(ledger, registry).collect()} == gaps
+
+
+def test_archive_members_are_held_one_at_a_time():
+    from carrierlake.sources.archives import _members
+    target = io.BytesIO()
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for k in range(4):
+            archive.writestr(f"{k}.csv", bytes(8 << 20))
+    tracemalloc.start()
+    try:
+        names = [name for name, _, _ in _members("a.zip", target.getvalue())]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert names == ["0.csv", "1.csv", "2.csv", "3.csv"]
+    assert peak < 28 << 20
