@@ -11,14 +11,13 @@ spreadsheet missing-value tokens. Before storage every text cell is cleaned:
 
 Spark has no NFD function, but none is needed: each non-ASCII code point that
 leaves a kept ASCII character after decomposition leaves exactly one, so one
-``translate`` derived from :mod:`unicodedata` does the folding. The same
-``translate`` deletes every disallowed ASCII character and the non-ASCII
-blocks met in Portuguese text (Latin supplements and extensions, combining
-marks, general punctuation, currency and letterlike symbols, full-width
-forms). A text that still holds a non-ASCII character after it (its byte
-length differs from its character length) goes through a whitelist
-``regexp_replace``; regular expressions cost several times a ``translate`` in
-Spark, so most cells never pay for one.
+``translate`` derived from :mod:`unicodedata` does the folding; it also deletes
+the other characters of the blocks met in Portuguese text (Latin supplements and
+extensions, combining marks, general punctuation, currency and letterlike symbols,
+full-width forms). Only a text with characters of other blocks goes through a
+whitelist ``regexp_replace``, which costs several times a ``translate``. A text that
+is clean already stays as it is, and other ASCII texts, such as amounts, only lose
+their disallowed characters.
 """
 
 from __future__ import annotations
@@ -40,9 +39,12 @@ MISSING_TOKENS = (
 )
 
 DISALLOWED_PATTERN = r"[^A-Za-z0-9@._ \-]"
+CLEAN_PATTERN = r"\A[A-Za-z0-9@._ \-]*+\z"
 # Code point blocks deleted by the translate step (when not folded).
 DELETED_BLOCKS = ((0x0000, 0x007F), (0x0080, 0x024F), (0x0300, 0x036F), (0x2000, 0x206F),
                   (0x20A0, 0x20CF), (0x2100, 0x214F), (0xFF00, 0xFFEF))
+# Texts of these blocks alone are clean after the translate step.
+COVERED_PATTERN = r"\A[" + "".join(f"\\x{{{lo:X}}}-\\x{{{hi:X}}}" for lo, hi in DELETED_BLOCKS) + r"]*+\z"
 
 
 @functools.lru_cache(maxsize=1)
@@ -78,6 +80,12 @@ def clean_translate_map() -> tuple[str, str]:
     return src + "".join(deleted), dst
 
 
+def disallowed_ascii() -> str:
+    """The ASCII characters that cleaning deletes."""
+    kept = set(string.ascii_letters + string.digits + KEPT_PUNCTUATION)
+    return "".join(c for c in map(chr, range(128)) if c not in kept)
+
+
 _BUILT: dict[tuple, Column] = {}
 
 
@@ -105,9 +113,13 @@ def clean_text(col: Column | str) -> Column:
 
 def _clean_text(c: Column) -> Column:
     src, dst = clean_translate_map()
-    folded = F.translate(F.coalesce(c, F.lit("")), src, dst)
-    return F.when(F.length(folded) == F.octet_length(folded), folded) \
-        .otherwise(F.regexp_replace(folded, DISALLOWED_PATTERN, ""))
+    text = F.coalesce(c, F.lit(""))
+    ascii_only = F.length(text) == F.octet_length(text)
+    # The conditions are cheap and no branch translates a text twice.
+    return (F.when(text.rlike(CLEAN_PATTERN), text)
+            .when(ascii_only, F.translate(text, disallowed_ascii(), ""))
+            .when(text.rlike(COVERED_PATTERN), F.translate(text, src, dst))
+            .otherwise(F.regexp_replace(F.translate(text, src, dst), DISALLOWED_PATTERN, "")))
 
 
 def is_missing(col: Column | str) -> Column:
@@ -123,5 +135,4 @@ def is_present(col: Column | str) -> Column:
 def clean_field(col: Column | str) -> Column:
     """Cleaning of a loaded field: a missing token counts as null, then
     :func:`clean_text`."""
-    return per_name("clean_field", col, lambda c: _clean_text(
-        F.when(is_missing(c), F.lit(None).cast("string")).otherwise(c)))
+    return per_name("clean_field", col, lambda c: F.when(is_missing(c), F.lit("")).otherwise(_clean_text(c)))
