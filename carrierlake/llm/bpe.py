@@ -1,39 +1,36 @@
-"""Byte-level BPE encoding and decoding with one encoding per distinct word.
+"""Byte-level BPE encoding and decoding with one encoding per frequent word.
 
 A corpus repeats its words, so words are encoded and not texts:
 
 1. Words are counted over all documents. The most frequent, up to a fixed number, are
-   encoded and sent to every task.
-2. Every other word of a document is shuffled, with its document and its place among
-   them, to the task that has all uses of the word and encodes it once.
-3. The ids return to their documents, which meanwhile travel as numbers of words, and
-   are put in place.
+   encoded once and sent to every task.
+2. Each task cuts its documents into words and puts the ids in their places. It encodes
+   the other words itself, once for each run of documents that it cuts together.
 
-Decoding looks up the bytes of each token id in the vocabulary table.
+So no text and no word of a document is shuffled. Decoding looks up the bytes of each
+token id in the vocabulary table.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
-from collections import Counter
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from carrierlake.llm.pretokens import SPLIT_PATTERN, pieces
+from carrierlake.llm.pretokens import CUT_BYTES, SPLIT_PATTERN, cut, encode_texts, joined
 from carrierlake.llm.stored import with_tasks_importing
+from carrierlake.llm.texts import chunks
 
 #: So many of the most frequent words are sent to every task (about 10 MB).
 FREQUENT_WORDS = 400_000
-#: A task hands on its word counts when it holds so many distinct words.
-HELD_WORDS = 150_000
-#: Tasks cut so many texts into words at once.
+#: Tasks decode so many texts at once.
 SLICE_ROWS = 512
 
 TOKENS = "doc_id long, n_tokens int, token_ids binary"
@@ -57,24 +54,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     frequent = (docs.select("text").mapInArrow(_count_words, "word string, uses long")
                 .groupBy("word").agg(F.sum("uses").alias("uses"))
                 .orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS).select("word")
-                .mapInArrow(_encode_words(vocabulary), "word string, ids binary").toArrow())
-    numbers = context.broadcast({word: k for k, word in enumerate(frequent["word"].to_pylist())})
-    frequent_ids = context.broadcast(frequent["ids"].to_pylist())
-
-    # Rows that agree in both keys have the same text, so they can share its rare words.
-    keys = ["id_key", "text_key"]
-    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).cast("long").alias("id_key"),
-                       F.xxhash64("text").alias("text_key"), "text")
-    rare = (docs.select(*keys, "text")
-            .mapInArrow(_rare_words(numbers), "id_key long, text_key long, place int, word string")
-            .repartition("word").sortWithinPartitions("word")
-            .mapInArrow(_encode_rare(vocabulary), "id_key long, text_key long, packed binary")
-            .groupBy(*keys).agg(F.collect_list("packed").alias("rare")))
-    numbered = docs.mapInArrow(_number_words(numbers),
-                               "doc_id long, id_key long, text_key long, size int, numbers binary")
-    return (numbered.join(rare, keys, "left")
-            .select("doc_id", "size", "numbers", "rare")
-            .mapInArrow(_join_ids(frequent_ids), TOKENS))
+                .mapInArrow(_encode_frequent(vocabulary), "word string, ids binary").toArrow())
+    return docs.select("doc_id", "text").mapInArrow(_encode_documents(context.broadcast(frequent), vocabulary), TOKENS)
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -86,38 +67,31 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def scan(batches):
         token_bytes = {rank: token for token, rank in vocabulary.value.items()}
+        by_id = pa.array(map(token_bytes.get, range(max(token_bytes, default=-1) + 1)), pa.large_binary())
         for batch in batches:
-            ids = batch.column("token_ids").to_pylist()
-            text = [None if x is None else b"".join(map(token_bytes.__getitem__, np.frombuffer(x, "<u4").tolist()))
-                    for x in ids]
-            yield batch.append_column("text_bytes", pa.array(text, pa.binary()))
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                yield part.append_column("text_bytes", _decoded(part.column("token_ids"), by_id))
 
     return tokens.mapInArrow(scan, StructType([*tokens.schema, StructField("text_bytes", BinaryType())]))
 
 
-def _slices(batches):
-    """The batches in parts of few rows, so that a task holds the words of few texts at once."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            yield batch.slice(start, SLICE_ROWS)
+def _decoded(token_ids: pa.Array, by_id: pa.Array) -> pa.Array:
+    ids = [x or b"" for x in token_ids.to_pylist()]
+    found = by_id.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
+    if found.null_count:
+        raise ValueError("a token id is not in the vocabulary")
+    text = joined(found, np.cumsum([0, *(len(x) // 4 for x in ids)]))
+    return pc.if_else(token_ids.is_valid(), text, pa.scalar(None, pa.binary()))
 
 
 def _count_words(batches):
-    """Uses of the words that a task sees more than once; no other can be frequent."""
-    uses: Counter[str] = Counter()
-
-    def rows():
-        repeated = {word: n for word, n in uses.items() if n > 1}
-        return pa.RecordBatch.from_arrays(
-            [pa.array(repeated.keys(), pa.string()), pa.array(repeated.values(), pa.int64())], names=["word", "uses"])
-
+    """Uses of the words that stand more than once in texts cut together; no other can be frequent."""
     for batch in batches:
-        for text in batch.column("text"):
-            uses.update(pieces(text.as_py()))
-            if len(uses) > HELD_WORDS:
-                yield rows()
-                uses.clear()
-    yield rows()
+        for chunk in chunks(batch.column("text"), CUT_BYTES):
+            words, uses = cut(chunk)[0].value_counts().flatten()
+            counted = pa.RecordBatch.from_arrays([words, uses], names=["word", "uses"])
+            yield counted.filter(pc.greater(uses, 1))
 
 
 @functools.lru_cache(maxsize=1)  # a worker keeps it for its next tasks
@@ -125,117 +99,39 @@ def _encoding(vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
 
 
-def _word_encoder(vocabulary):
-    """A function from a sorted list of words to the ids of each, which encodes repeated words once."""
-    encoder = _encoding(vocabulary)
-    last: list = [None, []]  # a word may go on in the next list
-
-    def encode(words: list[str]) -> list[list[int]]:
-        found = []
-        for word in words:
-            if word != last[0]:
-                last[:] = word, encoder.encode_ordinary(word)
-            found.append(last[1])
-        return found
-    return encode
-
-
-def _encode_words(vocabulary):
-    def scan(batches):
-        encode = _word_encoder(vocabulary)
-        for batch in batches:
-            ids = [np.array(x, "<u4").tobytes() for x in encode(batch.column("word").to_pylist())]
-            yield batch.append_column("ids", pa.array(ids, pa.binary()))
-    return scan
+def _encode_words(words: pa.Array, vocabulary) -> pa.Array:
+    """The ids of each word."""
+    encode_word = _encoding(vocabulary).encode_ordinary
+    ids = list(map(encode_word, words.to_numpy(zero_copy_only=False)))
+    ends = 4 * np.cumsum([0, *map(len, ids)], dtype=np.int64)
+    values = np.array([i for word in ids for i in word], "<u4")
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(values)])
 
 
-def _encode_rare(vocabulary):
-    """One row for the words of a document that a batch holds."""
+def _encode_frequent(vocabulary):
     def scan(batches):
-        encode = _word_encoder(vocabulary)
         for batch in batches:
-            found: dict[tuple[int, int], dict[int, list[int]]] = {}
-            for id_key, text_key, place, ids in zip(*(batch.column(c).to_pylist() for c in ("id_key", "text_key", "place")),
-                                                    encode(batch.column("word").to_pylist())):
-                found.setdefault((id_key, text_key), {})[place] = ids
-            keys = np.array(list(found), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(map(_pack, found.values()), pa.binary())],
-                names=["id_key", "text_key", "packed"])
-    return scan
-
-
-def _pack(words: dict[int, list[int]]) -> bytes:
-    """Ids by place: the bytes per value (2 or 4), then the values: how many words, places, lengths, ids."""
-    values = [len(words), *words, *map(len, words.values()), *(i for ids in words.values() for i in ids)]
-    width = 2 if max(values) < 1 << 16 else 4
-    return bytes([width]) + np.array(values, f"<u{width}").tobytes()
-
-
-def _unpack(packed: bytes) -> dict[int, bytes]:
-    values = np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype("<u4")
-    n = int(values[0])
-    ids, ends = values[1 + 2 * n:].tobytes(), 4 * np.cumsum(values[1 + n:1 + 2 * n])
-    return {place: ids[start:end] for place, start, end in zip(values[1:1 + n].tolist(), [0, *ends.tolist()], ends.tolist())}
-
-
-def _rare(words: list[str], numbers: dict[str, int]) -> dict[str, None]:
-    """The distinct words without a number, in the order of their first use."""
-    return dict.fromkeys(filterfalse(numbers.__contains__, words))
-
-
-def _rare_words(numbers):
-    def scan(batches):
-        for batch in _slices(batches):
-            texts = dict(zip(zip(batch.column("id_key").to_pylist(), batch.column("text_key").to_pylist()),
-                             batch.column("text")))
-            found = [list(_rare(pieces(text.as_py()), numbers.value)) for text in texts.values()]
-            lengths = [len(words) for words in found]
-            keys = np.array(list(texts), np.int64).reshape(-1, 2).repeat(lengths, axis=0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[:, 0]), pa.array(keys[:, 1]),
-                 pa.array([place for n in lengths for place in range(n)], pa.int32()),
-                 pa.array([word for words in found for word in words], pa.string())],
-                names=["id_key", "text_key", "place", "word"])
+            yield batch.append_column("ids", _encode_words(batch.column("word"), vocabulary).cast(pa.binary()))
     return scan
 
 
-def _number_words(numbers):
-    """Texts as numbers of words, those of rare words following on the frequent ones'.
-
-    The numbers' low bytes come first, then the next ones, and so on, which packs well.
-    """
+def _encode_documents(frequent, vocabulary):
     def scan(batches):
-        known, codec = numbers.value, pa.Codec("zstd")
-        for batch in _slices(batches):
-            sizes, packed = [], []
-            for text in batch.column("text"):
-                words = pieces(text.as_py())
-                found = list(map(known.get, words))
-                if None in found:
-                    own = {word: len(known) + k for k, word in enumerate(_rare(words, known))}
-                    found = [own[word] if n is None else n for n, word in zip(found, words)]
-                sizes.append(len(found))
-                packed.append(codec.compress(np.array(found, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "id_key", "text_key")), pa.array(sizes, pa.int32()),
-                 pa.array(packed, pa.binary())], names=["doc_id", "id_key", "text_key", "size", "numbers"])
-    return scan
+        known = frequent.value.column("word").combine_chunks()
+        known_ids = frequent.value.column("ids").cast(pa.large_binary()).combine_chunks()
 
+        def ids_of(words: pa.Array) -> pa.Array:
+            place = pc.index_in(words, value_set=known)
+            rare = place.is_null()
+            own = pa.array(np.arange(len(known), len(known) + place.null_count, dtype=np.int32))
+            all_ids = pa.concat_arrays([known_ids, _encode_words(words.filter(rare), vocabulary)])
+            return all_ids.take(pc.replace_with_mask(place, rare, own))
 
-def _join_ids(frequent_ids):
-    def scan(batches):
-        ids_of, codec = list(frequent_ids.value), pa.Codec("zstd")
-        frequent = len(ids_of)
-        for batch in _slices(batches):
-            tokens = []
-            for size, packed, rare in zip(*(batch.column(c).to_pylist() for c in ("size", "numbers", "rare"))):
-                own = {place: ids for part in rare or () for place, ids in _unpack(part).items()}
-                ids_of[frequent:] = map(own.__getitem__, range(len(own)))
-                numbers = np.frombuffer(codec.decompress(packed, 4 * size, asbytes=True), np.uint8)
-                numbers = np.ascontiguousarray(numbers.reshape(4, -1).T).view("<u4").ravel()
-                tokens.append(b"".join(map(ids_of.__getitem__, numbers.tolist())))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) // 4 for x in tokens], pa.int32()), pa.array(tokens, pa.binary())],
-                names=["doc_id", "n_tokens", "token_ids"])
+        for batch in batches:
+            row = 0
+            for ids in encode_texts(batch.column("text"), ids_of):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(row, len(ids)), pc.divide(pc.binary_length(ids), pa.scalar(4, pa.int32())), ids],
+                    names=["doc_id", "n_tokens", "token_ids"])
+                row += len(ids)
     return scan

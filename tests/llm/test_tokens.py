@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -12,7 +14,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from carrierlake.llm import bpe, token_files
-from carrierlake.llm.pretokens import SPLIT_PATTERN, pieces
+from carrierlake.llm.pretokens import SPLIT_PATTERN, cut, pieces
+from carrierlake.llm.texts import chunks
 
 SCHEMA = "doc_id long, text string, ids string, row string"
 TEXTS = [None, "", " ", "\n", "a", "It's we'll  two\n\nlines \n", "tab\tand\r\nreturn\x0b\x0c", "ação 漢字 𝒳 é",
@@ -28,6 +31,12 @@ def folder():
     return path
 
 
+@functools.cache
+def library(folder):
+    ranks = bpe.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")
+    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def rows():
     # A repeated row, a repeated id with another text, and a missing id.
     return list(enumerate(TEXTS)) + [(4, "a"), (5, "other text"), (None, "no id")]
@@ -92,3 +101,23 @@ def test_block_stores_rare_wide_values_as_exceptions():
 @given(st.text(alphabet=st.sampled_from("ab1 \n\t'.é \0sl"), max_size=40))
 def test_pieces_join_to_the_text(text):
     assert "".join(pieces(text)) == text
+
+
+def test_words_share_their_piece_whatever_stands_around_them():
+    found = pieces("(word), word. word!\n12word don't  word")
+    assert found == ["(", "word", "),", " word", ".", " word", "!", "\n", "12", "word", " don", "'t", " ", " word"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from("ab1 \n\t'.é \0sl\x1c\x85\u3000\u200b\u0301漢²-"), max_size=20), max_size=4))
+def test_pieces_have_the_tokens_of_their_text(folder, texts):
+    whole = library(folder)
+    ids = [i for text in texts for i in whole.encode_ordinary(text)]
+    cuts = [piece for chunk in chunks(pa.array(texts, pa.string())) for piece in cut(chunk)[0].to_pylist()]
+    assert [i for piece in cuts for i in whole.encode_ordinary(piece)] == ids
+
+
+def test_encoding_shuffles_no_documents(spark, folder):
+    ranks = bpe.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")
+    encoded = bpe.encode(table(spark, rows()), ranks)
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
