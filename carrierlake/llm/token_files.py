@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import functools
 import os
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carrierlake.llm.pretokens import pieces
+from carrierlake.llm.pretokens import encode_texts
 from carrierlake.llm.stored import with_tasks_importing
 
 BLOCK = 128
@@ -128,7 +129,7 @@ def _segments(model, end_id: int):
     def scan(batches):
         from pyspark import TaskContext
         shard, segment = TaskContext.get().partitionId(), 0
-        encode = _encoder(model.value)
+        ids_of = _encoder(model.value)
         doc_ids, ids, held = [], [], 0
         end = np.array([end_id], "<u4").tobytes()
 
@@ -140,16 +141,15 @@ def _segments(model, end_id: int):
                 names=["shard", "segment", "doc_ids", "n_tokens", "ids"])
 
         for batch in batches:
-            for low in range(0, batch.num_rows, 64):
-                part = batch.slice(low, 64)
-                for doc_id, found in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist())):
-                    doc_ids.append(doc_id)
-                    ids.append(found + end)
-                    held += len(ids[-1]) // 4
-                    if held >= SEGMENT_IDS:
-                        yield row()
-                        doc_ids, ids, held = [], [], 0
-                        segment += 1
+            found = (x for part in encode_texts(batch.column("text"), ids_of) for x in part.to_pylist())
+            for doc_id, text_ids in zip(batch.column("doc_id").to_pylist(), found):
+                doc_ids.append(doc_id)
+                ids.append(text_ids + end)
+                held += len(ids[-1]) // 4
+                if held >= SEGMENT_IDS:
+                    yield row()
+                    doc_ids, ids, held = [], [], 0
+                    segment += 1
         if doc_ids:
             yield row()
     return scan
@@ -157,7 +157,7 @@ def _segments(model, end_id: int):
 
 @functools.lru_cache(maxsize=1)  # a worker keeps it, with the pieces it knows, for its next tasks
 def _encoder(model: bytes):
-    """A function from texts to their ids, which encodes each piece of text once.
+    """A function from distinct pieces of text to their ids, which encodes each piece once.
 
     New pieces are encoded as one text in which their boundaries hold, as a single space
     or line feed always parts pieces. The tokens' lengths tell where each piece ends.
@@ -172,7 +172,7 @@ def _encoder(model: bytes):
     known: dict[str, bytes] = {}
     before: dict[str, bytes] = {}  # what was known before the last clearing; pieces in use return from here
 
-    def learn(new: set[str]) -> None:
+    def learn(new: list[str]) -> None:
         plain = [p for p in new if p[:2] != "  " and p.split() == [p.lstrip(" ")]]
         if plain:
             parts = [p if p[0] == " " else "\n" + p for p in plain]
@@ -182,21 +182,20 @@ def _encoder(model: bytes):
             for piece, end in zip(plain, (4 * ends).tolist()):
                 known[piece] = data[start if piece[0] == " " else start + 4:end]
                 start = end
-        rest = list(new.difference(plain))
+        rest = list(set(new).difference(plain))
         for piece, found in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             known[piece] = np.array(found.ids, "<u4").tobytes()
 
-    def encode(texts: list[str | None]) -> list[bytes]:
+    def ids_of(words: pa.Array) -> pa.Array:
         nonlocal known, before
         if len(known) > REMEMBERED_PIECES:
             known, before = {}, known
-        parts = [pieces(text) for text in texts]
-        new = set().union(*parts).difference(known)
-        again = set(filter(before.__contains__, new))  # intersection() would walk all of before
-        known.update(zip(again, map(before.__getitem__, again)))
-        learn(new.difference(again))
-        return [b"".join(map(known.__getitem__, part)) for part in parts]
-    return encode
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        new = list(filterfalse(known.__contains__, words))
+        known.update((piece, before[piece]) for piece in new if piece in before)
+        learn(list(filterfalse(before.__contains__, new)))
+        return pa.array(map(known.__getitem__, words), pa.large_binary())
+    return ids_of
 
 
 def _documents(batches):
