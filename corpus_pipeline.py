@@ -47,7 +47,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them to the text's bytes."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    # Stored in between, so that a task never needs one Python worker to encode and another to decode.
+    return bpe.decode(store(bpe.encode(docs, ranks), "token-ids"), ranks).select(
         "doc_id", "n_tokens", "token_ids", F.sha2("text_bytes", 256).alias("text_sha256"))
 
 
