@@ -135,4 +135,9 @@ def is_present(col: Column | str) -> Column:
 def clean_field(col: Column | str) -> Column:
     """Cleaning of a loaded field: a missing token counts as null, then
     :func:`clean_text`."""
-    return per_name("clean_field", col, lambda c: F.when(is_missing(c), F.lit("")).otherwise(_clean_text(c)))
+    return per_name("clean_field", col, clean_field_value)
+
+
+def clean_field_value(c: Column) -> Column:
+    """:func:`clean_field` for any expression, such as an element of an array."""
+    return F.when(is_missing(c), F.lit("")).otherwise(_clean_text(c))

@@ -26,7 +26,7 @@ from carrierlake.functions.fields import (LEDGER_TEXT_LIMITS, is_ledger_file, pa
                                           period_quarter, period_year)
 from carrierlake.functions.money import (cents_amount, cents_from_clean, clean_amount_or_zero,
                                          decimal_comma_amount)
-from carrierlake.functions.text import clean_field, is_present
+from carrierlake.functions.text import clean_field, clean_field_value, is_present
 
 RAW_FIELDS = ["entry_date", "entity_id", "account_code", "description", "opening", "closing"]
 DELIVERY_KEY = ["file_name", "landed_at"]
@@ -159,6 +159,15 @@ def with_clean_fields(df: DataFrame) -> DataFrame:
     return df.select("*", *[clean_field(c).alias(CLEAN + c) for c in RAW_FIELDS])
 
 
+def with_all_clean_fields(df: DataFrame) -> DataFrame:
+    """As :func:`with_clean_fields`, for results that need all six fields.
+
+    One short expression cleans them in turn. Six of them, with the typing, make a generated
+    method of more than 8,000 bytes, which the JVM never compiles."""
+    cleaned = df.withColumn("_cleaned", F.transform(F.array(*RAW_FIELDS), clean_field_value))
+    return cleaned.select("*", *[F.col("_cleaned")[i].alias(CLEAN + c) for i, c in enumerate(RAW_FIELDS)]).drop("_cleaned")
+
+
 def _cleaned(c: str) -> Column:
     return F.col(CLEAN + c)
 

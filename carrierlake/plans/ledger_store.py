@@ -9,7 +9,9 @@ the ledger can be read as of any earlier time. Below the warehouse folder lie
 * ``ledger_state/deliveries-<id>``: one row per delivery with the number of its file, its
   line counts and the run that holds its lines;
 * ``ledger_state/registered-<id>``: the ids of the registered operators;
-* ``ledger_state/_CURRENT``: names the valid version of both small tables.
+* ``ledger_state/_CURRENT``: names the valid version of both small tables;
+* ``ledger_totals/part-<id>``: lines and balance sums per delivery and operator, for reports that
+  need no single lines, and ``ledger_totals/_CURRENT``: the runs that each part sums up.
 
 A load becomes visible when ``_CURRENT`` is replaced, which is atomic. A load that
 stopped before leaves lines of a run that nothing refers to. One load runs at a time.
@@ -33,6 +35,8 @@ LINES_SCHEMA = ("file_name string, landed_at timestamp_ntz, line_no bigint, entr
                 "corrupt boolean, coerced boolean, yr int, qtr int, run string")
 DELIVERIES_SCHEMA = ("file_name string, landed_at timestamp_ntz, file_no bigint, n_rows bigint, n_corrupt bigint, "
                      "n_coerced bigint, run string")
+TOTALS_SCHEMA = ("file_name string, landed_at timestamp_ntz, run string, yr int, qtr int, entity_id string, "
+                 "n_lines bigint, opening decimal(25,2), closing decimal(25,2)")
 # Up to so many deliveries (some 200 MB), their table goes to every task instead of through a shuffle.
 SENT_DELIVERIES = 2_000_000
 
@@ -76,10 +80,11 @@ def load_deliveries(lines: DataFrame, warehouse: str, again: bool = False) -> No
     if not again:
         lines = lines.join(known.select(*L.DELIVERY_KEY), L.DELIVERY_KEY, "left_anti")
     run = f"r-{uuid.uuid4().hex[:12]}"
-    cleaned = L.with_clean_fields(lines).select(
+    # Lines that arrived together often lie in few files, so they are dealt out before the costly cleaning.
+    dealt = L.dealt(lines, ["file_name", "line_no"], lines.count())
+    cleaned = L.with_all_clean_fields(dealt).select(
         *L.LINE_KEY, *L.typed_fields(), F.col("extra_field").isNotNull().alias("corrupt"), L.coerced_flag().alias("coerced"),
-        period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr"))
-    cleaned = L.without_copies(cleaned, lines.count())
+        period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr")).distinct()
     # Rebalancing sizes the files of each quarter and splits a quarter that one file or operator fills.
     (cleaned.withColumn("run", F.lit(run)).hint("rebalance", "yr", "qtr")
      .write.mode("append").partitionBy("yr", "qtr", "run").parquet(f"{warehouse.rstrip('/')}/ledger"))
@@ -113,6 +118,41 @@ def read_ledger(spark: SparkSession, warehouse: str, keep_when_rejected: bool =
     state = _state(warehouse)
     if "deliveries" not in state or "registered" not in state:
         return spark.createDataFrame([], L.LEDGER_SCHEMA)
+    lines = _lines(spark, warehouse).where("yr IS NOT NULL")
+    return (_counting(lines, warehouse, state, keep_when_rejected, until)
+            .withColumn("id", L.line_id()).select(*L.LEDGER_COLUMNS))
+
+
+def read_totals(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Lines and exact balance sums of the ledger (see :func:`read_ledger`) per file and operator.
+
+    Runs that were loaded since the last call are summed up first, so each stored line is
+    read once, however often the ledger is reported.
+    """
+    state, folder = _state(warehouse), f"{warehouse.rstrip('/')}/ledger_totals"
+    if "deliveries" not in state or "registered" not in state:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    parts = json.loads(read_pointer(folder) or "{}")
+    runs = {r.run for r in _deliveries(spark, warehouse, state).select("run").distinct().collect()}  # one value per load
+    fresh = sorted(runs.difference(*parts.values()))
+    if fresh:
+        part = f"part-{uuid.uuid4().hex[:12]}"
+        (_lines(spark, warehouse).where(F.col("run").isin(fresh) & F.col("yr").isNotNull())
+         .groupBy(*L.DELIVERY_KEY, "run", "yr", "qtr", "entity_id")
+         .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("opening").alias("opening"), F.sum("closing").alias("closing"))
+         .write.parquet(f"{folder}/{part}"))
+        parts[part] = fresh
+        write_pointer(folder, json.dumps(parts))
+    if not parts:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(*[f"{folder}/{part}" for part in parts])
+    return _counting(totals, warehouse, state).select("file_name", "yr", "qtr", "entity_id", "n_lines", "opening", "closing")
+
+
+def _counting(rows: DataFrame, warehouse: str, state: dict[str, Any], keep_when_rejected: bool = False,
+              until=None) -> DataFrame:
+    """The rows of registered operators in the deliveries that count, with the number of their file."""
+    spark = rows.sparkSession
     valid = _deliveries(spark, warehouse, state).where("file_no IS NOT NULL")
     if until is not None:
         valid = valid.where(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz"))
@@ -123,9 +163,7 @@ def read_ledger(spark: SparkSession, warehouse: str, keep_when_rejected: bool =
     if state["n_deliveries"] <= SENT_DELIVERIES:
         newest = F.broadcast(newest)
     registered = spark.read.schema("entity_id string").parquet(f"{_folder(warehouse)}/{state['registered']}")
-    return (_lines(spark, warehouse).where("yr IS NOT NULL").join(newest, [*L.DELIVERY_KEY, "run"])
-            .join(registered, "entity_id", "left_semi")
-            .withColumn("id", L.line_id()).select(*L.LEDGER_COLUMNS))
+    return rows.join(newest, [*L.DELIVERY_KEY, "run"]).join(registered, "entity_id", "left_semi")
 
 
 def read_history(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrierlake.functions.text import clean_field
-from carrierlake.operators import ledger as L
 from carrierlake.plans import ledger_store
 from carrierlake.plans.pointers import read_pointer, write_pointer
 from carrierlake.plans.stored_tables_sql import stored_tables_sql
@@ -16,11 +15,11 @@ from carrierlake.session import work_dir
 from carrierlake.sources.tables import raw_ledger_lines, raw_registry
 
 
-def ledger_holdings(ledger: DataFrame) -> DataFrame:
-    """Files, lines and exact balance totals per quarter of the ledger."""
-    return ledger.groupBy("yr", "qtr").agg(
-        F.count_distinct("file_name").alias("n_files"), F.count(F.lit(1)).alias("n_lines"),
-        F.sum("opening").alias("opening_total"), F.sum("closing").alias("closing_total"))
+def ledger_holdings(totals: DataFrame) -> DataFrame:
+    """Files, lines and exact balance totals per quarter, from the ledger's totals per file and operator."""
+    return totals.groupBy("yr", "qtr").agg(
+        F.count_distinct("file_name").alias("n_files"), F.sum("n_lines").alias("n_lines"),
+        *[F.sum(c).cast("decimal(25,2)").alias(f"{c}_total") for c in ("opening", "closing")])
 
 
 def run_month(lines: DataFrame, registry: DataFrame, warehouse: str, month: dt.date) -> None:
@@ -38,7 +37,7 @@ def run_month(lines: DataFrame, registry: DataFrame, warehouse: str, month: dt.d
                           & (F.col("landed_at") < F.lit(after).cast("timestamp_ntz")))
     if not arrived.isEmpty():
         ledger_store.load_deliveries(arrived, root)
-    (ledger_holdings(ledger_store.read_ledger(spark, root)).coalesce(1)
+    (ledger_holdings(ledger_store.read_totals(spark, root)).coalesce(1)
      .write.mode("overwrite").parquet(f"{root}/holdings/run_month={month}"))
 
 
@@ -52,7 +51,7 @@ def run_months(lines: DataFrame, registry: DataFrame, warehouse: str) -> DataFra
         if month.isoformat() > done:
             run_month(lines, registry, root, month)
             write_pointer(f"{root}/holdings_state", month.isoformat())
-    schema = ledger_holdings(lines.sparkSession.createDataFrame([], L.LEDGER_SCHEMA)).schema.add("run_month", "date")
+    schema = ledger_holdings(lines.sparkSession.createDataFrame([], ledger_store.TOTALS_SCHEMA)).schema.add("run_month", "date")
     return (lines.sparkSession.read.schema(schema).parquet(f"{root}/holdings")
             .select("run_month", "yr", "qtr", "n_files", "n_lines", "opening_total", "closing_total"))
 

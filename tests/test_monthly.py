@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from carrierlake.operators import ledger as L
 from carrierlake.plans import exports, ledger_store, link_reports, monthly
+from carrierlake.plans.pointers import read_pointer
+from carrierlake.sources.tables import raw_ledger_lines
 from compare import assert_same_rows
 from rows import lines, registry
 
@@ -26,6 +32,37 @@ def test_each_month_reports_what_is_stored_after_it(spark, tmp_path):
     assert {tuple(r) for r in monthly.run_months(landed, snapshots, str(tmp_path)).collect()} == {tuple(r) for r in result.collect()}
 
 
+def test_totals_equal_the_ledger_and_sum_up_each_run_once(spark, tmp_path):
+    # Made-up deliveries: a restated file, and an operator that is registered later.
+    path, days = str(tmp_path), [dt.datetime(2025, 1, d) for d in (1, 2, 3)]
+    for day, rows in zip(days, ([("1T2024.csv", "1", "X", "0", "1,00"), ("1T2024.csv", "2", "X", "0", "2,00")],
+                                [("2T2024.csv", "1", "X", "1,00", "4,00")], [("1T2024.csv", "2", "X", "0", "8,00")] * 2)):
+        ids = ["1"] if day < days[2] else ["1", "2"]
+        ledger_store.register_operators(spark.createDataFrame([(i,) for i in ids], "entity_id string"), path)
+        ledger_store.load_deliveries(lines(spark, rows, day), path)
+        got = ledger_store.read_totals(spark, path).drop("file_name").collect()
+        want = ledger_store.read_ledger(spark, path).groupBy("file_name", "yr", "qtr", "entity_id").agg(
+            F.count("*"), F.sum("opening"), F.sum("closing")).drop("file_name").collect()
+        assert got and sorted(map(tuple, got)) == sorted(map(tuple, want))
+    parts = json.loads(read_pointer(f"{path}/ledger_totals"))
+    assert [len(runs) for runs in parts.values()] == [1, 1, 1]
+
+
+def test_stored_lines_are_cleaned_by_compiled_code(spark, sf0001):
+    """The JVM only interprets generated methods of more than 8,000 bytes."""
+    raw = raw_ledger_lines(spark, sf0001)
+    typed = L.with_all_clean_fields(raw).select(*L.LINE_KEY, *L.typed_fields(), L.coerced_flag().alias("coerced"))
+    assert typed.collect() == L.with_clean_fields(raw).select(*L.LINE_KEY, *L.typed_fields(), L.coerced_flag().alias("coerced")).collect()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shown = typed._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", shown)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_history_matches_sql_and_earlier_states(spark, sf0001, tmp_path):
     history = monthly.ledger_history(spark, sf0001)
     assert_same_rows(history, sf0001, monthly.LEDGER_HISTORY_SQL)
