@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from carrierlake.functions.fields import is_ledger_file, period_quarter, period_year
 from carrierlake.operators import ledger as L
 from carrierlake.plans.pointers import read_pointer, write_pointer
+from carrierlake.session import stored
 
 LINES_SCHEMA = ("file_name string, landed_at timestamp_ntz, line_no bigint, entry_date date, entity_id string, "
                 "account_code string, description string, opening decimal(15,2), closing decimal(15,2), "
@@ -67,12 +68,13 @@ def register_operators(registered: DataFrame, warehouse: str) -> None:
     write_pointer(_folder(warehouse), json.dumps(_state(warehouse) | {"registered": version}))
 
 
-def load_deliveries(lines: DataFrame, warehouse: str, again: bool = False) -> None:
+def load_deliveries(lines: DataFrame, warehouse: str, again: bool = False, n_lines: int | None = None) -> None:
     """Add the deliveries among the landed ``lines`` to the stored ledger.
 
     Deliveries that are stored already are skipped, in whatever order they landed, so a
     repeated or restarted load changes nothing. With ``again`` they are replaced.
     A file keeps its number, and so its lines their ids, in all later loads.
+    ``n_lines`` is the number of ``lines``, for callers that know it; else they are counted.
     """
     spark, state = lines.sparkSession, _state(warehouse)
     known = _deliveries(spark, warehouse, state)
@@ -81,7 +83,7 @@ def load_deliveries(lines: DataFrame, warehouse: str, again: bool = False) -> No
         lines = lines.join(known.select(*L.DELIVERY_KEY), L.DELIVERY_KEY, "left_anti")
     run = f"r-{uuid.uuid4().hex[:12]}"
     # Lines that arrived together often lie in few files, so they are dealt out before the costly cleaning.
-    dealt = L.dealt(lines, ["file_name", "line_no"], lines.count())
+    dealt = L.dealt(lines, ["file_name", "line_no"], lines.count() if n_lines is None else n_lines)
     cleaned = L.with_all_clean_fields(dealt).select(
         *L.LINE_KEY, *L.typed_fields(), F.col("extra_field").isNotNull().alias("corrupt"), L.coerced_flag().alias("coerced"),
         period_year("file_name").alias("yr"), period_quarter("file_name").alias("qtr")).distinct()
@@ -92,6 +94,7 @@ def load_deliveries(lines: DataFrame, warehouse: str, again: bool = False) -> No
     counts = (_lines(spark, warehouse).where(F.col("run") == run).groupBy(*L.DELIVERY_KEY, "run")
               .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("corrupt").alias("n_corrupt"),
                    F.count_if("coerced").alias("n_coerced")))
+    counts = stored(counts, "delivery-counts")  # used several times below, which would read the lines as often
     # One row per file from here on.
     numbers = known.where("file_no IS NOT NULL").select("file_name", "file_no").distinct()
     order = Window.orderBy("file_name")

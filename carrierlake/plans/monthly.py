@@ -22,10 +22,10 @@ def ledger_holdings(totals: DataFrame) -> DataFrame:
         *[F.sum(c).cast("decimal(25,2)").alias(f"{c}_total") for c in ("opening", "closing")])
 
 
-def run_month(lines: DataFrame, registry: DataFrame, warehouse: str, month: dt.date) -> None:
+def run_month(lines: DataFrame, registry: DataFrame, warehouse: str, month: dt.date, n_lines: int) -> None:
     """Take in the deliveries and the newest registry snapshot of one month, then report what is stored.
 
-    Running it again for the last month changes nothing."""
+    ``n_lines`` of the ``lines`` landed in that month. Running it again for the last month changes nothing."""
     spark, root = lines.sparkSession, warehouse.rstrip("/")
     after = (month + dt.timedelta(days=32)).replace(day=1)
     snapshots = registry.where(F.col("snapshot_date").between(F.lit(month), F.lit(after - dt.timedelta(days=1))))
@@ -33,10 +33,10 @@ def run_month(lines: DataFrame, registry: DataFrame, warehouse: str, month: dt.d
     if newest is not None:
         ids = snapshots.where(F.col("snapshot_date") == F.lit(newest)).select(clean_field("entity_id").alias("entity_id"))
         ledger_store.register_operators(ids, root)
-    arrived = lines.where((F.col("landed_at") >= F.lit(month).cast("timestamp_ntz"))
-                          & (F.col("landed_at") < F.lit(after).cast("timestamp_ntz")))
-    if not arrived.isEmpty():
-        ledger_store.load_deliveries(arrived, root)
+    if n_lines:
+        arrived = lines.where((F.col("landed_at") >= F.lit(month).cast("timestamp_ntz"))
+                              & (F.col("landed_at") < F.lit(after).cast("timestamp_ntz")))
+        ledger_store.load_deliveries(arrived, root, n_lines=n_lines)
     (ledger_holdings(ledger_store.read_totals(spark, root)).coalesce(1)
      .write.mode("overwrite").parquet(f"{root}/holdings/run_month={month}"))
 
@@ -44,12 +44,13 @@ def run_month(lines: DataFrame, registry: DataFrame, warehouse: str, month: dt.d
 def run_months(lines: DataFrame, registry: DataFrame, warehouse: str) -> DataFrame:
     """Run every month in which something arrived and that has not run yet, in order; return all reports."""
     root = warehouse.rstrip("/")
-    days = (lines.select(F.trunc("landed_at", "month").alias("month"))
-            .union(registry.select(F.trunc("snapshot_date", "month"))).distinct())
+    # Lines are counted for all months at once, so that each run reads them only to load its own.
+    days = (lines.select(F.trunc("landed_at", "month").alias("month"), F.lit(1).alias("n"))
+            .union(registry.select(F.trunc("snapshot_date", "month"), F.lit(0))).groupBy("month").agg(F.sum("n").alias("n_lines")))
     done = read_pointer(f"{root}/holdings_state") or ""
-    for month in sorted(r.month for r in days.collect()):  # one value per month
+    for month, n_lines in sorted(days.collect()):  # one row per month
         if month.isoformat() > done:
-            run_month(lines, registry, root, month)
+            run_month(lines, registry, root, month, n_lines)
             write_pointer(f"{root}/holdings_state", month.isoformat())
     schema = ledger_holdings(lines.sparkSession.createDataFrame([], ledger_store.TOTALS_SCHEMA)).schema.add("run_month", "date")
     return (lines.sparkSession.read.schema(schema).parquet(f"{root}/holdings")

@@ -32,6 +32,24 @@ def test_each_month_reports_what_is_stored_after_it(spark, tmp_path):
     assert {tuple(r) for r in monthly.run_months(landed, snapshots, str(tmp_path)).collect()} == {tuple(r) for r in result.collect()}
 
 
+def test_a_month_reads_the_landed_lines_once(spark, tmp_path):
+    # Made-up arrivals in two of three months, one line twice.
+    rows = [("1T2024.csv", "1", "X", "0", "1,00"), ("1T2024.csv", "1", "X", "0", "2,00")]
+    landed = lines(spark, rows, dt.datetime(2025, 1, 10)).union(lines(spark, rows[:1], dt.datetime(2025, 3, 31, 23, 59)))
+    landed = landed.union(landed.limit(1)).coalesce(1)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    snapshots = registry(spark, [("1", "", "A")], dt.date(2025, 1, 31)).union(registry(spark, [("1", "", "A")], dt.date(2025, 2, 1)))
+    result = monthly.run_months(landed.mapInArrow(counted, landed.schema), snapshots, str(tmp_path)).collect()
+    assert {(r.run_month.month, r.n_lines, int(r.closing_total)) for r in result} == {(1, 2, 3), (2, 2, 3), (3, 1, 1)}
+    assert n_read.value == 4 * (1 + 2)  # to count all months, and to load each of the two
+
+
 def test_totals_equal_the_ledger_and_sum_up_each_run_once(spark, tmp_path):
     # Made-up deliveries: a restated file, and an operator that is registered later.
     path, days = str(tmp_path), [dt.datetime(2025, 1, d) for d in (1, 2, 3)]
