ledger_restatement_merge: a first load no longer shuffles all lines to look for known deliveries

Symptom: The job shuffled 735.7 MB for 67 MB of landed lines.
Evidence: A load leaves out deliveries that are stored already. In a new warehouse that table is empty, but Spark does not know its size, so it shuffled every landed line (263 MB) by file and time to join it.
Fix: The empty table of deliveries is broadcast, as the filled one is up to its set limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1380 -> 1244 s, shuffle 7.34 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.40 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7417 -> 6601 s, shuffle 43.92 -> 28.33 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 9.00 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1418 -> 1216 s, shuffle 7.34 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.39 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -55,8 +55,8 @@ def _lines(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, warehouse: str, state: dict[str, Any]) -> DataFrame:
-    if "deliveries" not in state:
-        return spark.createDataFrame([], DELIVERIES_SCHEMA)
+    if "deliveries" not in state:  # Spark doesn't know that it is empty and would shuffle all lines to join it
+        return F.broadcast(spark.createDataFrame([], DELIVERIES_SCHEMA))
     table = spark.read.schema(DELIVERIES_SCHEMA).parquet(f"{_folder(warehouse)}/{state['deliveries']}")
     return F.broadcast(table) if state["n_deliveries"] <= SENT_DELIVERIES else table
 

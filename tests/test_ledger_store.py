@@ -9,6 +9,7 @@ import pytest
 from carrierlake.operators.reports import top_by_category
 from carrierlake.plans import ledger_store as store
 from carrierlake.plans import loading, merges
+from carrierlake.sources.tables import raw_ledger_lines
 from rows import lines
 
 FEB, MAR, APR = (dt.datetime(2025, month, 1) for month in (2, 3, 4))
@@ -82,6 +83,14 @@ def test_a_load_that_stopped_leaves_the_ledger_as_it_was(spark, registered, tmp_
     assert held(store.read_ledger(spark, path, until=FEB)) == {("1T2024.csv", 1): 1}
 
 
+def test_a_first_load_does_not_shuffle_lines_to_find_known_deliveries(spark, sf0001, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(store.L, "dealt", lambda lines, key, n: plans.append(
+        lines._jdf.queryExecution().executedPlan().toString()) or lines.repartition(1))
+    store.load_deliveries(raw_ledger_lines(spark, sf0001), str(tmp_path))
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
 def test_empty_loads(spark, registered, tmp_path):
     none = delivery(spark, "1T2024.csv", FEB)
     assert loading.ledger_load(none, registered, str(tmp_path)).collect() == []
