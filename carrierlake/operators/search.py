search_stream_answers: new requests are computed once, and only wildcard terms use LIKE

Symptom: Cost per micro-batch grew with terms times operators, and requests were shuffled more often than needed.
Evidence: LIKE compiles its pattern for every pair of term and operator; on 1.5 million made-up pairs it took 2.6 s, plain containment 1.0 s. Copies of requests were also looked for twice per batch, as the answers use the requests twice.
Fix: Terms without wildcards are matched by containment. The new requests of a batch are kept while its answers are made, instead of all its rows.
Effect: at 1 GB of input CPU 643 -> 477 s, shuffle 0.55 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.79 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 454 -> 454 MB; at 6 GB of input CPU 11696 -> 3799 s, shuffle 3.83 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 5.46 GB, longest task 376 -> 108 s, peak JVM execution memory of a task 1850 -> 1850 MB; with hot keys, at 1 GB of input CPU 677 -> 431 s, shuffle 0.55 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.79 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 454 -> 454 MB.

@@ -73,8 +73,12 @@ def term_matches(terms: DataFrame, registry: DataFrame) -> DataFrame:
     postings = reg.select(F.explode(runs).alias("gram"), "entity_id", "tax_id")
     frequency = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     grams = terms.select("term", F.explode(_literal_runs(F.lower("term"))).alias("gram"))
+    # LIKE compiles its pattern anew for every pair of term and operator, so only terms with wildcards use it.
+    wild = F.contains("term", F.lit("%")) | F.contains("term", F.lit("_"))
+    matches = (F.when(wild, F.ilike("tax_id", contains_term_col(F.col("term"))))
+               .otherwise(F.contains(F.lower("tax_id"), F.lower("term"))))
     return (_rarest(grams, ["term"], frequency).join(postings, "gram")
-            .filter(F.ilike(F.col("tax_id"), contains_term_col(F.col("term"))))
+            .filter(matches)
             .select("term", "entity_id").distinct())
 
 

@@ -88,12 +88,12 @@ def new_requests(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
 
 def _batch_folder_writer(output: str, build):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Kept as a job may use them several times, which would look for copies as often.
+        requests = new_requests(batch, batch_id, f"{output}/seen").persist()
         try:
-            build(new_requests(batch, batch_id, f"{output}/seen")) \
-                .write.mode("overwrite").parquet(f"{output}/rows/batch_id={batch_id}")
+            build(requests).write.mode("overwrite").parquet(f"{output}/rows/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            requests.unpersist()
     return write
 
 

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from carrierlake.functions.fields import contains_term_col
 from carrierlake.operators import registry as R
 from carrierlake.operators import search as S
 from carrierlake.plans import search_reports as SR
@@ -179,3 +180,11 @@ def test_bursts_do_not_depend_on_bucket_size(spark, sf001):
     for seconds in (1, 5):
         bursts = S.typing_bursts(raw_search_log(spark, sf001), bucket_seconds=seconds)
         assert_same_rows(bursts, sf001, SR.TYPING_BURST_FINAL_TERMS_SQL)
+
+
+def test_terms_match_as_like_does(spark):
+    # Made-up tax ids and terms with wildcards, a backslash and other letter case.
+    operators = spark.createDataFrame([("1", "12.A\\4%"), ("2", "12xa_4"), ("3", None), ("4", ""), ("4", "12.a")], "entity_id string, tax_id string")
+    terms = spark.createDataFrame([(t,) for t in ("2.a", "2.A\\", "2_A", "%4", "a\\4", "4%", "zzz", "_", "", "12X", None)], "term string")
+    want = terms.join(operators, F.ilike("tax_id", contains_term_col("term"))).select("term", "entity_id").distinct()
+    assert sorted(map(tuple, S.term_matches(terms, operators).collect())) == sorted(map(tuple, want.collect()))

@@ -189,3 +189,17 @@ def test_keys_of_earlier_requests_are_not_broadcast(spark, tmp_path, capsys):
     again.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert again.isEmpty()
+
+
+def test_a_job_gets_the_new_requests_computed_once(spark, tmp_path):
+    # Made-up requests, one logged twice; the second batch repeats one of the first.
+    def batch(*rows):
+        return spark.createDataFrame(rows, "request_id bigint, term string").selectExpr(
+            "request_id", "timestamp_ntz'2025-01-01' AS ts", "term")
+
+    kept = []
+    write = J._batch_folder_writer(str(tmp_path), lambda requests: kept.append(requests.is_cached) or requests.union(requests))
+    write(batch((1, "123"), (1, "123"), (2, None)), 0)
+    write(batch((2, None), (3, "")), 1)
+    rows = spark.read.parquet(f"{tmp_path}/rows").select("request_id", "term").collect()
+    assert sorted(r.request_id for r in rows) == [1, 1, 2, 2, 3, 3] and kept == [True, True]
